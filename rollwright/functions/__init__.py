@@ -4,6 +4,8 @@ from rollwright.functions.core import (
     blank_null,
     clean_date,
     cut,
+    decode,
+    first_letter_type,
     hmm_timestamp,
     is_yes,
     natural_key_hash,
@@ -20,7 +22,7 @@ from rollwright.functions.core import (
 )
 
 __all__ = [
-    "blank_null", "clean_date", "cut", "hmm_timestamp", "is_yes", "natural_key_hash", "normalise_text", "not_blank",
+    "blank_null", "clean_date", "cut", "decode", "first_letter_type", "hmm_timestamp", "is_yes", "natural_key_hash", "normalise_text", "not_blank",
     "packed_date", "parse_year", "percent_of", "plain_number", "share_fraction", "six_digit_hash", "tri_flag",
     "upper_trim",
 ]

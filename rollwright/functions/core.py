@@ -110,3 +110,24 @@ def natural_key_hash(*cols: str | Column) -> Column:
 
 def cut(c: Column, width: int) -> Column:
     return F.substring(c, 1, width)
+
+
+def decode(c: str | Column, mapping: dict[str, str], default: Column | None = None) -> Column:
+    """Code lookup as a CASE expression (no join, no Python); unlisted values give ``default``."""
+    v = col(c)
+    out = default if default is not None else F.lit(None).cast("string")
+    for src, dst in reversed(list(mapping.items())):
+        out = F.when(v == F.lit(src), F.lit(dst)).otherwise(out)
+    return out
+
+
+def first_letter_type(prop_type: str | Column, usage: str | Column) -> Column:
+    """Target property type from the first letter of the legacy type.
+
+    R is real property (``MH`` when the usage is ``M3``, a mobile home), I or P
+    is business personal property, M is minerals; anything else is null.
+    """
+    first = F.substring(F.trim(col(prop_type)), 1, 1)
+    return (F.when(first == F.lit("R"), F.when(F.trim(col(usage)) == F.lit("M3"), F.lit("MH")).otherwise(F.lit("R")))
+            .when(first.isin("I", "P"), F.lit("P"))
+            .when(first == F.lit("M"), F.lit("MN")))
