@@ -16,6 +16,8 @@ from rollwright.operators import join_asof, small_dimension
 from rollwright.plans.base import typed
 from rollwright.sources.legacy import scan_years
 
+FACTOR = "decimal(12,6)"
+COST = "decimal(18,3)"
 ASSET_KEY = ["year", "PropertyKey", "PerPropSeq", "ALPSEQ"]
 SCHEMA = [("year", "int"), ("property_key", "bigint"), ("segment_seq", "int"), ("asset_seq", "int"), ("age", "int"),
           ("factor", "decimal(12,6)"), ("unit_cost", "decimal(18,3)"), ("unit_value", "decimal(18,2)"),
@@ -40,7 +42,7 @@ def schedule_steps(steps: DataFrame) -> DataFrame:
     f = F.col("DepreciationFactor")
     return (steps.filter(F.trim(F.col("DepreciationScheduleCode")) == F.lit(rules.DEPRECIATION_SCHEDULE))
             .select("year", F.trim(F.col("CategoryCode")).alias("category"), F.col("DSCAGE").alias("step_age"),
-                    F.col("DSCLIF").alias("life"), F.when(f > 1, f / F.lit(100)).otherwise(f).alias("step_factor")))
+                    F.col("DSCLIF").alias("life"), F.when(f > 1, f / F.lit(100)).otherwise(f).cast(FACTOR).alias("step_factor")))
 
 
 def asset_depreciation(attrs: DataFrame, steps: DataFrame) -> DataFrame:
@@ -51,9 +53,10 @@ def asset_depreciation(attrs: DataFrame, steps: DataFrame) -> DataFrame:
     assets = assets.withColumn("age", age)
     valued = join_asof(assets, small_dimension(schedule_steps(steps)), ["year", "category"], "age", "step_age",
                        ["step_factor"], ASSET_KEY)
-    factor = F.coalesce(F.col("step_factor"), F.lit(0))
+    # Values are computed from the factor and unit cost as stored (six and three decimals).
+    factor = F.coalesce(F.col("step_factor"), F.lit(0)).cast(FACTOR)
     unit_cost = F.coalesce(F.col("unit_cost"), F.try_divide(F.col("hist_cost"), F.col("quantity")), F.col("hist_cost"),
-                           F.lit(0))
+                           F.lit(0)).cast(COST)
     out = valued.select(
         "year", F.col("PropertyKey").alias("property_key"), F.col("PerPropSeq").alias("segment_seq"),
         F.col("ALPSEQ").alias("asset_seq"), "age", factor.alias("factor"), unit_cost.alias("unit_cost"),
