@@ -12,12 +12,17 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_FOLDERS = (_HERE, _HERE.parent / "streaming")
 
 
 def reference_sql(name: str) -> str:
     """The plain-SQL statement of what job ``name`` returns."""
-    return (_HERE / f"{name}.sql").read_text()
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise LookupError(name)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))

@@ -47,8 +47,12 @@ def limitation(market: F.Column, limited: F.Column) -> F.Column:
     return F.when(limited > F.lit(0), market - limited).otherwise(F.lit(0))
 
 
-def taxable_values(aa: DataFrame, tj: DataFrame) -> DataFrame:
-    """Value breakdown per account row and taxing unit (sums are not null-guarded)."""
+def taxable_values(aa: DataFrame, tj: DataFrame, with_version: bool = False) -> DataFrame:
+    """Value breakdown per account row and taxing unit (sums are not null-guarded).
+
+    ``with_version`` adds ``source_cid``, the legacy version each row came
+    from, which incremental loads need to let the highest version win.
+    """
     acc = latest_accounts(aa, TAXABLE_SOURCE_COLUMNS)
     rates = small_dimension(unit_rates(tj))
     c = F.col
@@ -67,8 +71,9 @@ def taxable_values(aa: DataFrame, tj: DataFrame) -> DataFrame:
         c("TotalTaxLevy").alias("actual_tax"),
         F.coalesce(share_fraction("UndividedIntFrac") * F.lit(100) != F.lit(100), F.lit(False)).alias("is_udi"),
         F.coalesce(c("rate"), F.lit(0)).alias("total_rate"),
+        c("cID").alias("source_cid"),
     )
-    return typed(out, TAXABLE_SCHEMA)
+    return typed(out, TAXABLE_SCHEMA + ([("source_cid", "bigint")] if with_version else []))
 
 
 def run_taxable_values(spark: SparkSession, root: str) -> DataFrame:

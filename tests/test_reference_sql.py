@@ -11,16 +11,18 @@ import pkgutil
 import pytest
 
 import rollwright.plans as plans
+import rollwright.streaming as streaming
 from rollwright.plans import reference_sql, reference_sql_names
 from tests.compare import diff, duck
 
 
 def runner(name: str):
-    for mod in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"rollwright.plans.{mod.name}")
-        fn = getattr(module, f"run_{name}", None)
-        if fn is not None:
-            return fn
+    for pkg in (plans, streaming):
+        for mod in pkgutil.iter_modules(pkg.__path__):
+            module = importlib.import_module(f"{pkg.__name__}.{mod.name}")
+            fn = getattr(module, f"run_{name}", None)
+            if fn is not None:
+                return fn
     raise LookupError(name)
 
 
