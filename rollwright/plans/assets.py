@@ -67,3 +67,38 @@ def asset_depreciation(attrs: DataFrame, steps: DataFrame) -> DataFrame:
 
 def run_asset_depreciation(spark: SparkSession, root: str) -> DataFrame:
     return asset_depreciation(scan_years(spark, root, "asset_attribute"), scan_years(spark, root, "depreciation_step"))
+
+
+# Business segment categories by the first keyword found in the segment description, in priority order.
+SEGMENT_CATEGORIES = (("INVENTORY", "303"), ("SUPPLIES", "303"), ("VEHICLE", "299"), ("ASSETS", "305"))
+
+DETAIL_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("segment_seq", "int"), ("category", "string"),
+                 ("category_code", "string"), ("asset_count", "bigint"), ("market_value", "decimal(18,0)")]
+
+
+def segment_category_code(category: F.Column) -> F.Column:
+    out = F.lit(None).cast("string")
+    for keyword, code in reversed(SEGMENT_CATEGORIES):
+        out = F.when(category.contains(keyword), F.lit(code)).otherwise(out)
+    return out
+
+
+def personal_details(attrs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Business segments at flat market value: the sum of their assets' depreciated values.
+
+    Asset values come from ``asset_depreciation``; segments are aggregated
+    from those rows, so the segment value always equals the sum of its assets.
+    """
+    values = asset_depreciation(attrs, steps)
+    cats = attrs.groupBy("year", "PropertyKey", "PerPropSeq").agg(F.max(upper_trim("SegmentCategory")).alias("category"))
+    segs = values.groupBy("year", "property_key", "segment_seq").agg(
+        F.count(F.lit(1)).alias("asset_count"), F.sum("total_value").alias("market_value"))
+    joined = segs.join(cats.withColumnRenamed("PropertyKey", "property_key").withColumnRenamed("PerPropSeq", "segment_seq"),
+                       ["year", "property_key", "segment_seq"], "left")
+    out = joined.select("year", "property_key", "segment_seq", "category",
+                        segment_category_code(F.col("category")).alias("category_code"), "asset_count", "market_value")
+    return typed(out, DETAIL_SCHEMA)
+
+
+def run_personal_details(spark: SparkSession, root: str) -> DataFrame:
+    return personal_details(scan_years(spark, root, "asset_attribute"), scan_years(spark, root, "depreciation_step"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwright.config import DEFAULT, RunConfig
 from rollwright.functions import blank_null
 from rollwright.operators import ordered_list
 from rollwright.plans.base import typed
@@ -107,3 +108,24 @@ def audit_ambiguous_subdivisions(py: DataFrame) -> DataFrame:
 
 def run_audit_ambiguous_subdivisions(spark: SparkSession, root: str) -> DataFrame:
     return audit_ambiguous_subdivisions(scan_years(spark, root, "property_year"))
+
+
+MARKET_AREA_SCHEMA = [("area_name", "string"), ("year", "int"), ("land_pct", "decimal(12,6)"),
+                      ("building_pct", "decimal(12,6)")]
+FULL_FACTOR = 100
+
+
+def market_areas(py: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Neighbourhoods (the subdivision names found in legal descriptions) with a row per window year at 100%.
+
+    Years are generated per name with ``sequence`` and ``explode``; there is no join.
+    """
+    names = py.select(subdivision_name(F.col("LegalDescription")).alias("area_name")).filter(
+        F.col("area_name").isNotNull()).distinct()
+    out = names.select("area_name", F.explode(F.sequence(F.lit(cfg.first_year), F.lit(cfg.last_year))).alias("year"),
+                       F.lit(FULL_FACTOR).alias("land_pct"), F.lit(FULL_FACTOR).alias("building_pct"))
+    return typed(out, MARKET_AREA_SCHEMA)
+
+
+def run_market_areas(spark: SparkSession, root: str) -> DataFrame:
+    return market_areas(scan_years(spark, root, "property_year"))

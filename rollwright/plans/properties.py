@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from rollwright import rules
 from rollwright.config import DEFAULT, RunConfig
-from rollwright.functions import blank_null, decode, first_letter_type, packed_date, share_fraction, tri_flag, upper_trim
+from rollwright.functions import (blank_null, decode, first_letter_type, normalise_text, packed_date, share_fraction,
+                                  tri_flag, upper_trim)
 from rollwright.operators import any_flag, first_per_group, lookup_prior_year, ordered_list
 from rollwright.plans.base import account_rows, accounts_of, cad_rows, latest_accounts, typed
-from rollwright.sources.legacy import scan_years
+from rollwright.sources.legacy import read_legacy, scan_years
 
 MONEY = "decimal(18,2)"
 PCT = "decimal(12,6)"
@@ -353,3 +354,54 @@ def code_catalog(py: DataFrame, imp: DataFrame) -> DataFrame:
 
 def run_code_catalog(spark: SparkSession, root: str) -> DataFrame:
     return code_catalog(scan_years(spark, root, "property_year"), scan_years(spark, root, "appraisal_improvement"))
+
+
+CHARACTERISTIC_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("business_code", "string"),
+                         ("late_filing", "boolean")]
+
+
+def property_characteristics(py: DataFrame, aa: DataFrame) -> DataFrame:
+    """Per property-year: the largest business use code of its business account rows and any late-filing flag.
+
+    Each source is aggregated to one row per property-year before the join,
+    so the join never multiplies rows.
+    """
+    first = F.substring(F.trim(F.col("PropType")), 1, 1)
+    acc = aa.groupBy("year", "PropertyKey").agg(
+        F.max(F.when(first.isin("P", "I"), F.upper(blank_null("PropUsage")))).alias("business_code"),
+        any_flag(upper_trim("LateRendition") == F.lit("Y")).alias("_late_acc"))
+    prop = py.groupBy("year", "PropertyKey").agg(
+        any_flag(upper_trim("LateRenditionPenaltyFlag") == F.lit("Y")).alias("_late_py"))
+    joined = prop.join(acc, ["year", "PropertyKey"], "full_outer")
+    out = joined.select(*_key(joined), "business_code",
+                        (F.coalesce(F.col("_late_py"), F.lit(False)) | F.coalesce(F.col("_late_acc"), F.lit(False)))
+                        .alias("late_filing"))
+    return typed(out, CHARACTERISTIC_SCHEMA)
+
+
+def run_property_characteristics(spark: SparkSession, root: str) -> DataFrame:
+    return property_characteristics(scan_years(spark, root, "property_year"), accounts_of(spark, root))
+
+
+DERIVED_CODE_SCHEMA = [("kind", "string"), ("year", "int"), ("code", "string")]
+
+
+def derived_codes(sale: DataFrame, arb: DataFrame, seg: DataFrame, eq: DataFrame) -> DataFrame:
+    """Codes the converted data uses and a code table must hold.
+
+    Deed instrument types, appeal decisions and building segment types (year
+    0), and the undetermined veteran code for each year in which a legacy
+    veteran code converts to it.
+    """
+    deeds = sale.select(F.lit("DeedType").alias("kind"), F.lit(0).alias("year"), normalise_text("DWINSTYPE").alias("code"))
+    decisions = arb.select(F.lit("AppealDecision"), F.lit(0), F.upper(blank_null("DWDISCODE")))
+    segments = seg.select(F.lit("SegmentType"), F.lit(0), F.upper(blank_null("DWSTRCODE")))
+    veterans = eq.filter(upper_trim("ExemptionCode").isin(*rules.UNDETERMINED_VETERAN_CODES)).select(
+        F.lit("ExemptionCode"), F.col("year"), F.lit(rules.UNDETERMINED_VETERAN))
+    out = deeds.union(decisions).union(segments).union(veterans).filter(F.col("code").isNotNull()).distinct()
+    return typed(out, DERIVED_CODE_SCHEMA)
+
+
+def run_derived_codes(spark: SparkSession, root: str) -> DataFrame:
+    return derived_codes(read_legacy(spark, root, "appraisal_sale"), read_legacy(spark, root, "arb_protest"),
+                         read_legacy(spark, root, "improvement_segment"), scan_years(spark, root, "exemption_qualify"))
