@@ -105,15 +105,21 @@ def diff_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], left_name:
             .select(*keys, F.when(F.col("_l"), F.lit(left_name)).otherwise(F.lit(right_name)).alias(side_col)))
 
 
-def unpivot_groups(df: DataFrame, ids: Sequence[str], groups: Iterable[dict[str, Column]], keep: str = "keep") -> DataFrame:
+def unpivot_groups(df: DataFrame, ids: Sequence[str], groups: Iterable[dict[str, Column]], keep: str = "keep",
+                   distinct: bool = False) -> DataFrame:
     """Column groups to rows in one scan: an array of structs, filtered, then inlined.
 
     Each group is a mapping of output field to expression and must contain a
     boolean ``keep`` field that decides whether the group yields a row.
+    With ``distinct`` the groups of one input row that give equal rows yield
+    one row; this is deduplication inside the row, so no shuffle is needed.
     """
     structs = [F.struct(*[e.alias(k) for k, e in g.items()]) for g in groups]
-    arr = F.filter(F.array(*structs), lambda s: s[keep])
-    return df.select(*ids, F.inline(arr)).drop(keep)
+    arr = F.transform(F.filter(F.array(*structs), lambda s: F.coalesce(s[keep], F.lit(False))),
+                      lambda s: s.dropFields(keep))
+    if distinct:
+        arr = F.array_distinct(arr)
+    return df.select(*ids, F.inline(arr))
 
 
 def insert_missing(target: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -101,7 +101,9 @@ def audit_code_profile(aa_raw: DataFrame) -> DataFrame:
     """
     pairs = F.array(*[F.struct(F.lit(g.flag).alias("column_name"), F.col(g.flag).alias("value"),
                                group_fires(g).alias("fires")) for g in rules.EXEMPTION_GROUPS])
-    rows = aa_raw.distinct().select(F.inline(pairs))
+    # Copies share their version (cID), so distinct (version, flags) equals distinct whole rows, with a narrow shuffle.
+    flags = [g.flag for g in rules.EXEMPTION_GROUPS]
+    rows = aa_raw.select("cID", *flags).distinct().select(F.inline(pairs))
     out = rows.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"), F.max("fires").alias("fires"))
     return typed(out, PROFILE_SCHEMA)
 

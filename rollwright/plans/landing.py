@@ -8,6 +8,7 @@ single job that reads only Parquet footers and row groups, not the columns.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from rollwright.sources.schemas import LEGACY_TABLES, YEAR_COLUMNS
 from rollwright.sources.sinks import read_table, write_table
 
 YEAR_COLUMN = "tax_year"
+LANDING_THREADS = 4
 
 
 def _counts(tables: dict[str, DataFrame], count_col: str) -> DataFrame:
@@ -58,11 +60,15 @@ INGEST_SCHEMA = [("table_name", "string"), ("rows_landed", "bigint"), ("year_col
 
 def ingest_legacy_snapshot(spark: SparkSession, root: str, dest: str) -> DataFrame:
     """Land every legacy table under ``dest/<name>`` (overwriting an earlier landing) and count what landed."""
-    out = {}
-    for name in LEGACY_TABLES:
+    def land(name: str) -> tuple[str, str]:
         path = f"{dest.rstrip('/')}/{name}"
         write_table(landed(read_legacy(spark, root, name), name), path, mode="overwrite")
-        out[name] = read_table(spark, path)
+        return name, path
+
+    # The tables are independent, so their writes run as concurrent Spark jobs sharing the cluster.
+    with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
+        paths = dict(pool.map(land, LEGACY_TABLES))
+    out = {name: read_table(spark, paths[name]) for name in LEGACY_TABLES}
     counts = _counts(out, "rows_landed")
     years = spark.createDataFrame([(n, YEAR_COLUMN if YEAR_COLUMNS[n] else None) for n in LEGACY_TABLES],
                                   "table_name string, year_column string")

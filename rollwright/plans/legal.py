@@ -30,11 +30,15 @@ def words(text: Column) -> Column:
 
 
 def words_after(ws: Column, markers: tuple[str, ...]) -> Column:
-    """Every word that directly follows one of ``markers`` (compared upper-cased)."""
-    idx = F.sequence(F.lit(2), F.greatest(F.size(ws), F.lit(2)))
-    picked = F.transform(idx, lambda i: F.when(
-        (i <= F.size(ws)) & F.upper(F.element_at(ws, i - 1)).isin(*markers), F.element_at(ws, i)))
-    return F.filter(picked, lambda w: w.isNotNull())
+    """Every word that directly follows one of ``markers`` (compared upper-cased).
+
+    ``ws`` should be a column reference (not an expression) so the words are
+    split once per row; each word is paired with its successor by zipping the
+    array with itself shifted by one.
+    """
+    n = F.greatest(F.size(ws) - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice(ws, 1, n).alias("w"), F.slice(ws, 2, n).alias("nxt"))
+    return F.transform(F.filter(pairs, lambda p: F.upper(p["w"]).isin(*markers)), lambda p: p["nxt"])
 
 
 def lot_list(ws: Column) -> Column:
@@ -60,7 +64,8 @@ LOT_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("lots", "string"), (
 def legal_lots(py: DataFrame) -> DataFrame:
     """Lot list, block and subdivision per property and year (the largest description when a year repeats)."""
     desc = py.groupBy("year", "PropertyKey").agg(F.max("LegalDescription").alias("d"))
-    ws = words(F.col("d"))
+    desc = desc.withColumn("_ws", words(F.col("d")))
+    ws = F.col("_ws")
     out = desc.select(
         "year", F.col("PropertyKey").alias("property_key"), lot_list(ws).alias("lots"),
         F.upper(F.element_at(words_after(ws, ("BLK",)), 1)).alias("block"),

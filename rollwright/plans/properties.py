@@ -190,14 +190,22 @@ CHURN_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("owner_key", "bigi
 
 
 def account_churn(aa: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Accounts (property and owner) present in only one of two consecutive years, within the window."""
-    acc = aa.select("year", "PropertyKey", "OwnerKey").distinct()
-    prev = acc.select((F.col("year") + 1).alias("year"), "PropertyKey", "OwnerKey", F.lit(True).alias("_was"))
-    now = acc.withColumn("_is", F.lit(True))
-    both = now.join(prev, ["year", "PropertyKey", "OwnerKey"], "full_outer")
-    out = both.filter(F.col("year").between(cfg.first_year, cfg.last_year) & (F.col("_was").isNull() | F.col("_is").isNull()))
-    out = out.select(*_key(out), F.col("OwnerKey").alias("owner_key"),
-                     F.when(F.col("_is").isNull(), F.lit("dropped")).otherwise(F.lit("added")).alias("status"))
+    """Accounts (property and owner) present in only one of two consecutive years, within the window.
+
+    Each account-year is emitted for its own year ("is here") and the next
+    ("was here"); one aggregation per (year, property, owner) then tells added
+    from dropped, with map-side partial aggregation and no join.
+    """
+    acc = aa.select("year", "PropertyKey", "OwnerKey")
+    marks = acc.select("year", "PropertyKey", "OwnerKey", F.lit(True).alias("_is"), F.lit(False).alias("_was")) \
+        .unionByName(acc.select((F.col("year") + 1).alias("year"), "PropertyKey", "OwnerKey", F.lit(False).alias("_is"),
+                                F.lit(True).alias("_was")))
+    marks = marks.filter(F.col("year").between(cfg.first_year, cfg.last_year))
+    per = marks.groupBy("year", "PropertyKey", "OwnerKey").agg(F.bool_or("_is").alias("_is"),
+                                                               F.bool_or("_was").alias("_was"))
+    out = per.filter(F.col("_is") != F.col("_was")).select(
+        *_key(per), F.col("OwnerKey").alias("owner_key"),
+        F.when(F.col("_is"), F.lit("added")).otherwise(F.lit("dropped")).alias("status"))
     return typed(out, CHURN_SCHEMA)
 
 

@@ -140,13 +140,18 @@ def ledger_source_columns() -> list[str]:
 
 
 def exemption_ledger(aa: DataFrame) -> DataFrame:
-    """Ledger rows of every firing exemption group of each latest account row; identical rows once."""
+    """Ledger rows of every firing exemption group of each latest account row; identical rows once.
+
+    Each latest account row has its own key, so equal ledger rows can only
+    come from one account row; they are removed inside the row
+    (``array_distinct``) rather than by a shuffle over the whole ledger.
+    """
     acc = latest_accounts(aa, ledger_source_columns())
-    rows = unpivot_groups(acc, list(ACCOUNT_KEY), _ledger_groups())
+    rows = unpivot_groups(acc, list(ACCOUNT_KEY), _ledger_groups(), distinct=True)
     out = rows.select(
         "year", F.col("PropertyKey").alias("property_key"), F.col("OwnerKey").alias("owner_key"), "unit_code",
         "exemption_code", "calc_type", "amount", "allocation_factor", "prorated")
-    return typed(out, LEDGER_SCHEMA).distinct()
+    return typed(out, LEDGER_SCHEMA)
 
 
 def run_exemption_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -171,14 +176,13 @@ def resolve_veteran_overlap(ledger: DataFrame) -> DataFrame:
     Veteran entries (codes starting ``DV``) are ranked per taxable row; ties at
     rank 1 all keep their amounts. Other entries pass through with rank null.
     """
-    is_vet = F.col("exemption_code").startswith("DV")
-    vets = ledger.filter(is_vet)
-    w = Window.partitionBy(*TAXABLE_ROW).orderBy(*veteran_rank_order())
-    ranked = vets.withColumn("veteran_rank", F.rank().over(w))
-    ranked = ranked.withColumn("amount", F.when(F.col("veteran_rank") == 1, F.col("amount"))
-                               .otherwise(F.lit(0).cast(MONEY)))
-    others = ledger.filter(~is_vet | F.col("exemption_code").isNull()).withColumn("veteran_rank", F.lit(None).cast("int"))
-    return ranked.unionByName(others)
+    is_vet = F.coalesce(F.col("exemption_code").startswith("DV"), F.lit(False))
+    # One pass: veteran and other entries rank in separate window groups of the same taxable row.
+    w = Window.partitionBy(*TAXABLE_ROW, is_vet.alias("_vet")).orderBy(*veteran_rank_order())
+    rank = F.when(is_vet, F.rank().over(w))
+    ranked = ledger.withColumn("veteran_rank", rank)
+    return ranked.withColumn("amount", F.when(is_vet & (F.col("veteran_rank") != 1), F.lit(0).cast(MONEY))
+                             .otherwise(F.col("amount")))
 
 
 def run_resolve_veteran_overlap(spark: SparkSession, root: str) -> DataFrame:
