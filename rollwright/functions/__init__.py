@@ -1,10 +1,12 @@
-"""Column expressions for cleansing legacy values (dates, numbers, flags, text, hashes)."""
+"""Column expressions for cleansing legacy values (dates, numbers, flags, text, hashes, JSON)."""
 
 from rollwright.functions.core import (
     blank_null,
+    build_json,
     clean_date,
     cut,
     decode,
+    extract_json,
     first_letter_type,
     hmm_timestamp,
     is_yes,
@@ -13,16 +15,37 @@ from rollwright.functions.core import (
     not_blank,
     packed_date,
     parse_year,
+    patch_json,
     percent_of,
     plain_number,
     share_fraction,
     six_digit_hash,
     tri_flag,
     upper_trim,
+    year_start,
 )
 
 __all__ = [
-    "blank_null", "clean_date", "cut", "decode", "first_letter_type", "hmm_timestamp", "is_yes", "natural_key_hash", "normalise_text", "not_blank",
-    "packed_date", "parse_year", "percent_of", "plain_number", "share_fraction", "six_digit_hash", "tri_flag",
+    "blank_null",
+    "build_json",
+    "clean_date",
+    "cut",
+    "decode",
+    "extract_json",
+    "first_letter_type",
+    "hmm_timestamp",
+    "is_yes",
+    "natural_key_hash",
+    "normalise_text",
+    "not_blank",
+    "packed_date",
+    "parse_year",
+    "patch_json",
+    "percent_of",
+    "plain_number",
+    "share_fraction",
+    "six_digit_hash",
+    "tri_flag",
     "upper_trim",
+    "year_start",
 ]

@@ -131,3 +131,25 @@ def first_letter_type(prop_type: str | Column, usage: str | Column) -> Column:
     return (F.when(first == F.lit("R"), F.when(F.trim(col(usage)) == F.lit("M3"), F.lit("MH")).otherwise(F.lit("R")))
             .when(first.isin("I", "P"), F.lit("P"))
             .when(first == F.lit("M"), F.lit("MN")))
+
+
+def build_json(fields: dict[str, Column]) -> Column:
+    """A JSON object of named members that keeps null members (keys may hold spaces or '&')."""
+    return F.to_json(F.struct(*[v.alias(k) for k, v in fields.items()]), {"ignoreNullFields": "false"})
+
+
+def extract_json(c: str | Column, path: str) -> Column:
+    """Unquoted value at a JSON path such as ``$.kind``."""
+    return F.get_json_object(col(c), path)
+
+
+def patch_json(c: str | Column, key: str, value: Column) -> Column:
+    """Replace a top-level member's value only when the member exists; other members stay as they are."""
+    m = F.from_json(col(c), "map<string,string>")
+    patched = F.transform_values(m, lambda k, v: F.when(k == F.lit(key), value.cast("string")).otherwise(v))
+    return F.when(m.isNotNull(), F.to_json(patched))
+
+
+def year_start(year: Column) -> Column:
+    """1 January of a year."""
+    return F.make_date(year, F.lit(1), F.lit(1))

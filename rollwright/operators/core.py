@@ -199,3 +199,113 @@ def small_dimension(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# --- lookups and joins ---------------------------------------------------------------------------------------
+
+def lookup_best(left: DataFrame, right: DataFrame, keys: Sequence[str], order: OrderSpec, how: str = "left") -> DataFrame:
+    """Top one right row per key under a total ``order``, joined to every left row of that key.
+
+    The right side is reduced first (one keyed window), so the join never fans out.
+    """
+    return left.join(first_per_group(right, keys, order), on=list(keys), how=how)
+
+
+def lookup_aggregate(left: DataFrame, right: DataFrame, keys: Sequence[str], aggs: dict[str, Column],
+                     zero: dict[str, Column] | None = None) -> DataFrame:
+    """Correlated aggregate: aggregate ``right`` per key, left-join it, and give childless rows ``zero`` values."""
+    agg = right.groupBy(*keys).agg(*[e.alias(n) for n, e in aggs.items()])
+    out = left.join(agg, on=list(keys), how="left")
+    for name, value in (zero or {}).items():
+        out = out.withColumn(name, F.coalesce(F.col(name), value))
+    return out
+
+
+def join_normalized(left: DataFrame, right: DataFrame, key_exprs: dict[str, tuple[Column, Column]],
+                    how: str = "inner") -> DataFrame:
+    """Equi-join on normalised keys: each entry names a key and its (left, right) expressions."""
+    lk = left.withColumns({f"_nk_{k}": l for k, (l, _) in key_exprs.items()})
+    rk = right.withColumns({f"_nk_{k}": r for k, (_, r) in key_exprs.items()})
+    cond = [lk[f"_nk_{k}"].eqNullSafe(rk[f"_nk_{k}"]) for k in key_exprs]
+    out = lk.join(rk, cond, how)
+    return out.drop(*[lk[f"_nk_{k}"] for k in key_exprs]).drop(*[rk[f"_nk_{k}"] for k in key_exprs])
+
+
+def filter_by_scalar(df: DataFrame, column: str, one_row: DataFrame, op: str = "==") -> DataFrame:
+    """Filter by an uncorrelated scalar subquery (one row, one column), kept inside the plan."""
+    value = one_row.scalar()
+    ops = {"==": lambda a, b: a == b, "<": lambda a, b: a < b, "<=": lambda a, b: a <= b,
+           ">": lambda a, b: a > b, ">=": lambda a, b: a >= b}
+    return df.filter(ops[op](F.col(column), value))
+
+
+# --- aggregation ---------------------------------------------------------------------------------------------
+
+def representative_row(df: DataFrame, keys: Sequence[str], order: str | Column, cols: Sequence[str]) -> DataFrame:
+    """One repeatable survivor per group: the columns of the row with the smallest ``order``."""
+    order_col = F.col(order) if isinstance(order, str) else order
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*cols), order_col).alias("_r"))
+    return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def nest_children(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str = "children") -> DataFrame:
+    """Child rows of each key as a sorted array of structs (JSON-ready with ``to_json``)."""
+    return df.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
+
+
+# --- numbering -----------------------------------------------------------------------------------------------
+
+def continue_sequence(new: DataFrame, existing: DataFrame, keys: Sequence[str], seq: str, order: OrderSpec,
+                      out: str | None = None) -> DataFrame:
+    """Number new rows per parent key after the parent's current maximum ``seq`` (from 1 when it has none)."""
+    top = existing.groupBy(*keys).agg(F.max(seq).alias("_top"))
+    w = Window.partitionBy(*keys).orderBy(*_order(order))
+    numbered = new.join(top, on=list(keys), how="left").withColumn(
+        out or seq, F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(w))
+    return numbered.drop("_top")
+
+
+def assign_keys(df: DataFrame, natural_key: Sequence[str], name: str = "id") -> DataFrame:
+    """Surrogate key children can join to: a hash of the natural key, equal across runs and executors.
+
+    No global counter is involved, so assigning keys needs no single-task window.
+    """
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in natural_key]
+    return df.withColumn(name, F.md5(F.concat_ws("|", *parts)))
+
+
+# --- sets, sorting, literal tables ---------------------------------------------------------------------------
+
+def union_tagged(frames: dict[str, DataFrame], tag_col: str = "source") -> DataFrame:
+    """``UNION ALL`` of differently shaped tables by column name, each row tagged with its source."""
+    tagged = [df.withColumn(tag_col, F.lit(tag)) for tag, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.unionByName(right).distinct()
+
+
+def sort_report(df: DataFrame, order: OrderSpec) -> DataFrame:
+    """Order a report (a range-partitioned sort, so it scales past one task)."""
+    return df.orderBy(*_order(order))
+
+
+def filter_pattern(df: DataFrame, column: str, include: str | None = None, exclude: str | None = None) -> DataFrame:
+    """Keep rows whose ``column`` matches ``include`` and not ``exclude`` (case-insensitive regular expressions)."""
+    c = F.col(column)
+    cond = F.lit(True)
+    if include:
+        cond = cond & c.rlike(f"(?i){include}")
+    if exclude:
+        cond = cond & ~F.coalesce(c.rlike(f"(?i){exclude}"), F.lit(False))
+    return df.filter(F.coalesce(cond, F.lit(False)))
+
+
+def explode_json(df: DataFrame, column: str, element_schema: str, keep: Sequence[str] = ()) -> DataFrame:
+    """A JSON array column to typed rows (one row per element), keeping the ``keep`` columns."""
+    parsed = F.from_json(F.col(column), f"array<{element_schema}>")
+    return df.select(*keep, F.inline_outer(parsed))

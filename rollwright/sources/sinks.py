@@ -39,6 +39,12 @@ def write_table(df: DataFrame, dest: str, partition_by: Sequence[str] = (), mode
     writer.parquet(dest)
 
 
+def load_table(df: DataFrame, dest: str, author: str, mode: str = "append", partition_by: Sequence[str] = (),
+               when: str | None = None) -> None:
+    """Append to, or replace, a table with provenance columns stamped on every row."""
+    write_table(stamp(df, author, when), dest, partition_by=partition_by, mode=mode)
+
+
 def read_table(spark: SparkSession, dest: str, schema: str | None = None) -> DataFrame:
     reader = spark.read
     if schema:
