@@ -24,6 +24,7 @@ from rollwright.operators.core import (
     lookup_prior_year,
     nest_children,
     ordered_list,
+    preview_changes,
     rank_with_count,
     representative_row,
     small_dimension,
@@ -60,6 +61,7 @@ __all__ = [
     "lookup_prior_year",
     "nest_children",
     "ordered_list",
+    "preview_changes",
     "rank_with_count",
     "representative_row",
     "small_dimension",

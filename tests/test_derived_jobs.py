@@ -56,3 +56,33 @@ def test_veteran_overlap_keeps_only_top_ranked(spark, data_dir):
     per_code = flagged.groupBy("year", "property_key", "owner_key", "unit_code", "exemption_code").agg(
         F.sum(F.col("counts").cast("int")).alias("n"))
     assert per_code.filter(F.col("n") != 1).count() == 0
+
+
+def test_valuation_links_records(spark, data_dir):
+    from rollwright.plans.links import valuation_links
+    from rollwright.plans.properties import valuations
+
+    aa = accounts_of(spark, f"{data_dir}/odd")
+    vals = valuations(aa).collect()
+    links = valuation_links(aa).collect()
+    kinds = {"cost-local": {"property", "cost"}, "bpp": {"property", "business"}}
+    want = sorted((v.year, v.property_key, v.value_type, k) for v in vals for k in kinds.get(v.value_type, {"property"}))
+    assert sorted((r.year, r.property_key, r.value_type, r.record) for r in links) == want
+    market = {(v.year, v.property_key, v.value_type): v.market_value for v in vals}
+    for r in links:
+        expected = market[(r.year, r.property_key, r.value_type)] if r.record == "business" else None
+        assert r.market_value == r.appraised_value == r.rendered_value == expected
+
+
+def test_event_links_point_at_existing_appeals(spark, data_dir):
+    from rollwright.plans.appeals import appeal_events, appeals
+    from rollwright.plans.links import event_links
+    from rollwright.sources.legacy import read_legacy
+
+    root = f"{data_dir}/odd"
+    raw, arb = read_legacy(spark, root, "arb_protest"), scan_years(spark, root, "arb_protest")
+    cases = {r.case_key: r.property_key for r in appeals(arb).collect()}
+    events = [e for e in appeal_events(raw).collect() if e.case_key in cases]
+    links = event_links(raw, arb).collect()
+    assert len(links) == len(events) and len({r.event_id for r in links}) == len(links)
+    assert all(cases[r.from_id] == r.property_key for r in links)

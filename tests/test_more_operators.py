@@ -89,3 +89,12 @@ def test_literal_tables_and_years(spark):
     assert [r.year for r in ys.orderBy("year").collect()] == [2020, 2021, 2022]
     import datetime as dt
     assert ys.select(year_start(F.col("year"))).orderBy(F.col("year")).first()[0] == dt.date(2020, 1, 1)
+
+
+def test_preview_changes(spark):
+    from rollwright.operators import preview_changes
+
+    cur = spark.createDataFrame([(1, "a", 1), (2, "b", None), (3, "c", 3)], "k int, v string, n int")
+    new = spark.createDataFrame([(1, "a", 2), (2, "b", None), (4, "d", 4)], "k int, v string, n int")
+    got = sorted(tuple(r) for r in preview_changes(cur, new, ["k"], ["v", "n"]).collect())
+    assert got == [(1, "n", "1", "2"), (3, "n", "3", None), (3, "v", "c", None), (4, "n", None, "4"), (4, "v", None, "d")]
