@@ -76,14 +76,18 @@ def lookup_prior_year(df: DataFrame, keys: Sequence[str], year: str, cols: dict[
 
 
 def join_asof(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_step: str,
-              right_cols: Sequence[str], row_key: Sequence[str]) -> DataFrame:
+              right_cols: Sequence[str], row_key: Sequence[str], max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """For each left row, the right row of the same keys with the greatest step not above the value.
 
-    An equi-join on ``keys`` with a ``<=`` residual, then ``max_by`` per left
-    row (``row_key`` identifies a left row), joined back so that rows without a
-    match stay with nulls. The right side is a step table, so the range join
-    multiplies a left row by at most the number of steps of its key.
+    When the right side (a step table) provably holds at most
+    ``max_broadcast_rows`` rows, its steps are gathered per key into a sorted
+    array, broadcast, and the match is picked inside each left row: no shuffle
+    of the left side at all. Otherwise an equi-join with a ``<=`` residual,
+    ``max_by`` per left row (``row_key`` identifies a left row) and a join back
+    keep rows without a match, with nulls.
     """
+    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return _join_asof_broadcast(left, right, keys, left_value, right_step, right_cols)
     r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(right_step).alias("_step"),
                      *[F.col(c).alias(f"_v_{c}") for c in right_cols])
     cond = [left[k] == r[f"_k_{k}"] for k in keys] + [r["_step"] <= left[left_value]]
@@ -95,6 +99,17 @@ def join_asof(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value
     return out.select(*left.columns, *[F.col(f"_m.{c}").alias(c) for c in [right_step, *right_cols]])
 
 
+def _join_asof_broadcast(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_step: str,
+                         right_cols: Sequence[str]) -> DataFrame:
+    steps = right.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.array_sort(F.collect_list(
+        F.struct(F.col(right_step).alias(right_step), *[F.col(c).alias(c) for c in right_cols]))).alias("_steps"))
+    cond = [left[k] == steps[f"_k_{k}"] for k in keys]
+    joined = left.join(F.broadcast(steps), cond, "left")
+    fit = F.filter(F.col("_steps"), lambda s: s[right_step] <= F.col(left_value))
+    last = F.when(F.size(fit) > 0, F.element_at(fit, -1))
+    return joined.select(*[left[c] for c in left.columns], *[last[c].alias(c) for c in [right_step, *right_cols]])
+
+
 def diff_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], left_name: str, right_name: str,
               side_col: str = "side") -> DataFrame:
     """Keys present on exactly one side, labelled by which side holds them."""

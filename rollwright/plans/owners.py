@@ -163,15 +163,20 @@ HOMESTEAD_SCHEMA = [("owner_name", "string"), ("year", "int"), ("property_key",
 
 
 def homestead_groups(aa: DataFrame, ov: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Yearly groups of partial homesteads sharing an owner name across at least two properties."""
+    """Yearly groups of partial homesteads sharing an owner name across at least two properties.
+
+    Each (name, year) group is built once with its sorted member list and
+    then exploded back to its members, so members are not joined back to
+    their groups. Whether a name qualifies is an exact distinct count, which
+    Spark computes with partial aggregation rather than by gathering lists.
+    """
     cand = partial_homesteads(aa, ov, cfg)
     names = _name_spread(cand).filter(F.col("_n") >= 2).select("owner_name")
-    members = cand.join(names, "owner_name", "left_semi")
-    groups = members.groupBy("owner_name", "year").agg(
-        F.concat(F.lit(GROUP_PREFIX), F.array_join(F.array_sort(F.collect_set("PropertyKey")), ",")).alias("group_name"))
-    out = members.join(groups, ["owner_name", "year"]).select(
-        "owner_name", "year", F.col("PropertyKey").alias("property_key"), "group_name",
-        six_digit_hash(F.col("group_name")).alias("group_hash"))
+    groups = cand.join(names, "owner_name", "left_semi").groupBy("owner_name", "year").agg(
+        F.array_sort(F.collect_set("PropertyKey")).alias("_members"))
+    groups = groups.withColumn("group_name", F.concat(F.lit(GROUP_PREFIX), F.array_join("_members", ",")))
+    out = groups.select("owner_name", "year", F.explode("_members").alias("property_key"), "group_name",
+                        six_digit_hash(F.col("group_name")).alias("group_hash"))
     return typed(out, HOMESTEAD_SCHEMA)
 
 

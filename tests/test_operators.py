@@ -32,10 +32,14 @@ def test_join_asof_matches_brute_force(spark):
     left = [(i, rng.choice("ABC"), rng.randint(-2, 35)) for i in range(200)]
     ldf = spark.createDataFrame(left, "id int, cat string, age int")
     rdf = spark.createDataFrame(steps, "cat string, step int, f double")
-    got = {r.id: (r.step, r.f) for r in join_asof(ldf, rdf, ["cat"], "age", "step", ["f"], ["id"]).collect()}
-    for i, cat, age in left:
-        cands = [(a, f) for c, a, f in steps if c == cat and a <= age]
-        assert got[i] == (max(cands) if cands else (None, None))
+    # Both strategies: the broadcast step arrays and the shuffled range join used for large step tables.
+    for limit in (1_000_000, 0):
+        out = join_asof(ldf, rdf, ["cat"], "age", "step", ["f"], ["id"], max_broadcast_rows=limit)
+        got = {r.id: (r.step, r.f) for r in out.collect()}
+        assert len(got) == len(left)
+        for i, cat, age in left:
+            cands = [(a, f) for c, a, f in steps if c == cat and a <= age]
+            assert got[i] == (max(cands) if cands else (None, None))
 
 
 def test_lookup_prior_year_does_not_bridge_gaps(spark):
