@@ -13,10 +13,9 @@ WITH acct AS (
     JOIN top_version t ON p.yr = t.yr AND p.PropertyKey = t.PropertyKey AND p.OwnerKey = t.OwnerKey
         AND p.unit = t.unit AND p.cID = t.top_cid
 ), rates AS (
-    SELECT TRY_CAST(trim(AuditTaxYear) AS INTEGER) AS yr, trim(JurisdictionCode) AS unit,
-           arg_max(TotalTaxRate, cID) AS rate
+    SELECT TRY_CAST(trim(AuditTaxYear) AS INTEGER) AS yr, trim(JurisdictionCode) AS unit, TotalTaxRate AS rate
     FROM taxing_jurisdiction
-    GROUP BY ALL
+    QUALIFY row_number() OVER (PARTITION BY yr, unit ORDER BY cID DESC) = 1
 )
 SELECT DISTINCT
     p.yr AS year,

@@ -27,12 +27,20 @@ def write_table(df: DataFrame, dest: str, partition_by: Sequence[str] = (), mode
 
     ``sort_within`` clusters rows inside each file (for example by property key)
     so that readers of one property touch few row groups.
+
+    Rows are never shuffled by the partition columns alone: a year, or a
+    constant such as an event source, would then land whole in one task. With
+    a clustering key the rows are hash-spread by partition columns and key
+    together (all rows of one key in one file per partition, tasks as many as
+    shuffle partitions); without one, each input task writes its own file per
+    partition value.
     """
     out = df
-    if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+    if partition_by and sort_within:
+        out = out.repartition(*[F.col(c) for c in [*partition_by, *sort_within]])
+    if partition_by or sort_within:
+        # Partition columns first, so the file writer finds its required order and adds no sort of its own.
+        out = out.sortWithinPartitions(*partition_by, *sort_within)
     writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

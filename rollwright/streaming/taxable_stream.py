@@ -10,8 +10,11 @@ version beside each row, so
 * replaying a batch after a restart gives the same table (the merge is
   idempotent), while the stream checkpoint makes sure no file is skipped.
 
-Only the year partitions a batch touches are rewritten (dynamic partition
-overwrite). The merged rows are materialised with ``checkpoint()`` under the
+The stored table is partitioned by year and by a hash bucket of the property
+key, and only the (year, bucket) partitions a batch touches are rewritten
+(dynamic partition overwrite). A batch therefore rewrites about
+``batch rows / rows per bucket`` partitions, not whole years, however large the
+table grows. The merged rows are materialised with ``checkpoint()`` under the
 session's checkpoint folder before the overwrite, so the write never reads
 the partitions it replaces.
 """
@@ -34,14 +37,19 @@ from rollwright.sources.sinks import path_exists, read_table, write_table
 STREAM_COLUMNS = ["year", "property_key", "owner_key", "unit_code", "market_value", "appraised_value", "taxable_value",
                   "total_rate"]
 STREAM_SCHEMA = [(n, t) for n, t in TAXABLE_SCHEMA if n in STREAM_COLUMNS]
-STORED_SCHEMA = [*STREAM_SCHEMA, ("source_cid", "bigint")]
+STORED_SCHEMA = [*STREAM_SCHEMA, ("source_cid", "bigint"), ("bucket", "int")]
 TABLE_KEY = ["year", "property_key", "owner_key", "unit_code"]
+PARTITIONS = ["year", "bucket"]
+# Hash buckets per year of the stored table; fixed when the table is first written.
+DEFAULT_BUCKETS = 64
 
 
-def taxable_stream_rows(batch: DataFrame, tj: DataFrame) -> DataFrame:
-    """Taxable rows of one batch of raw account rows, with the version they came from."""
+def taxable_stream_rows(batch: DataFrame, tj: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Taxable rows of one batch of raw account rows, with the version they came from and their bucket."""
     rows = with_tax_year(batch, "appraisal_account").filter(F.col("year").isNotNull())
-    return typed(taxable_values(rows, tj, with_version=True), STORED_SCHEMA)
+    out = taxable_values(rows, tj, with_version=True).withColumn(
+        "bucket", F.pmod(F.xxhash64("property_key"), F.lit(buckets)).cast("int"))
+    return typed(out, STORED_SCHEMA)
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -54,16 +62,24 @@ def _ddl(schema) -> str:
 
 
 def upsert_batch(spark: SparkSession, incoming: DataFrame, target: str) -> None:
-    """Merge one batch into the year-partitioned table at ``target``, rewriting only touched years."""
+    """Merge one batch into the table at ``target``, rewriting only the (year, bucket) partitions it touches."""
     incoming = incoming.persist()
     try:
         if not path_exists(spark, target):
-            write_table(incoming, target, partition_by=["year"], sort_within=["property_key"])
+            write_table(incoming, target, partition_by=PARTITIONS, sort_within=["property_key"])
             return
-        years = incoming.select("year").distinct()
-        current = read_table(spark, target, _ddl(STORED_SCHEMA)).join(F.broadcast(years), "year", "left_semi")
+        # The touched partition ids are bounded by years x buckets, so they may come to the driver;
+        # listing them as literals lets the scan prune every other partition.
+        touched = [(r["year"], r["bucket"]) for r in incoming.select(*PARTITIONS).distinct().collect()]
+        if not touched:
+            return
+        pairs = spark.createDataFrame(touched, "year int, bucket int")
+        current = (read_table(spark, target, _ddl(STORED_SCHEMA))
+                   .filter(F.col("year").isin(sorted({y for y, _ in touched}))
+                           & F.col("bucket").isin(sorted({b for _, b in touched})))
+                   .join(F.broadcast(pairs), PARTITIONS, "left_semi"))
         merged = merge_latest(current, incoming).checkpoint(eager=True)
-        write_table(merged, target, partition_by=["year"], sort_within=["property_key"])
+        write_table(merged, target, partition_by=PARTITIONS, sort_within=["property_key"])
     finally:
         incoming.unpersist()
 
@@ -80,15 +96,16 @@ def account_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.par
 
 def start_taxable_stream(spark: SparkSession, source_dir: str, tj: DataFrame, target: str, checkpoint: str,
                          file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the stream that keeps the taxable table at ``target`` current.
 
     ``tj`` is the static taxing-unit table; its rates are small and
     broadcast after a size check. With ``available_now`` the stream processes
-    every file present and stops; otherwise it keeps running.
+    every file present and stops; otherwise it keeps running. ``buckets`` must
+    stay the same for the life of the table.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, taxable_stream_rows(batch, tj), target)
+        upsert_batch(spark, taxable_stream_rows(batch, tj, buckets), target)
 
     writer = account_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream \
         .foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -97,7 +114,7 @@ def start_taxable_stream(spark: SparkSession, source_dir: str, tj: DataFrame, ta
 
 
 def read_current_taxable(spark: SparkSession, target: str) -> DataFrame:
-    """The taxable table as the stream left it (without the stored source version)."""
+    """The taxable table as the stream left it (without the stored source version and bucket)."""
     return read_table(spark, target, _ddl(STORED_SCHEMA)).select(*STREAM_COLUMNS)
 
 

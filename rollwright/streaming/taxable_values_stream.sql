@@ -7,8 +7,9 @@ WITH acct AS (
     SELECT * FROM parsed WHERE yr IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY yr, PropertyKey, OwnerKey, unit ORDER BY cID DESC) = 1
 ), rates AS (
-    SELECT TRY_CAST(trim(AuditTaxYear) AS INTEGER) AS yr, trim(JurisdictionCode) AS unit, arg_max(TotalTaxRate, cID) AS rate
-    FROM taxing_jurisdiction GROUP BY ALL
+    SELECT TRY_CAST(trim(AuditTaxYear) AS INTEGER) AS yr, trim(JurisdictionCode) AS unit, TotalTaxRate AS rate
+    FROM taxing_jurisdiction
+    QUALIFY row_number() OVER (PARTITION BY yr, unit ORDER BY cID DESC) = 1
 )
 SELECT p.yr AS year, p.PropertyKey AS property_key, p.OwnerKey AS owner_key, p.unit AS unit_code,
        CAST(p.TotalMarketVal AS DECIMAL(18,2)) AS market_value,

@@ -8,6 +8,7 @@ and restarted from its checkpoint half way.
 
 from __future__ import annotations
 
+import os
 import random
 import tempfile
 
@@ -17,7 +18,7 @@ from rollwright.plans.taxable import taxable_values
 from rollwright.sources.legacy import read_legacy, scan_years
 from rollwright.sources.schemas import SCHEMAS
 from rollwright.streaming import read_current_taxable, start_taxable_stream
-from rollwright.streaming.taxable_stream import STREAM_COLUMNS
+from rollwright.streaming.taxable_stream import STREAM_COLUMNS, taxable_stream_rows, upsert_batch
 from tests.compare import rows_of
 
 
@@ -60,3 +61,36 @@ def test_stream_final_state_equals_batch(spark, data_dir):
     got = read_current_taxable(spark, target)
     want = taxable_values(scan_years(spark, root, "appraisal_account"), tj).select(*STREAM_COLUMNS)
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def _files_by_partition(table: str) -> dict[str, set[str]]:
+    out = {}
+    for year_dir in sorted(os.listdir(table)):
+        if not year_dir.startswith("year="):
+            continue
+        for bucket_dir in sorted(os.listdir(f"{table}/{year_dir}")):
+            part = f"{year_dir}/{bucket_dir}"
+            out[part] = {f for f in os.listdir(f"{table}/{part}") if f.endswith(".parquet")}
+    return out
+
+
+def test_batch_rewrites_only_touched_partitions(spark, data_dir):
+    root = f"{data_dir}/odd"
+    aa = read_legacy(spark, root, "appraisal_account")
+    tj = scan_years(spark, root, "taxing_jurisdiction")
+    target = f"{tempfile.mkdtemp(prefix='taxable-upsert-', dir='/tmp')}/table"
+    upsert_batch(spark, taxable_stream_rows(aa, tj, buckets=4), target)
+    before = _files_by_partition(target)
+    assert len(before) > 1
+    one = aa.filter(F.trim("TaxYear").cast("int").isNotNull()).orderBy("PropertyKey", "cID").limit(1)
+    # A made-up correction: the same account row re-issued with a higher version and a new taxable value.
+    fix = one.withColumn("cID", F.col("cID") + F.lit(10**12)).withColumn("TotalTaxableVal", F.lit(12345).cast("decimal(18,2)"))
+    upsert_batch(spark, taxable_stream_rows(fix, tj, buckets=4), target)
+    after = _files_by_partition(target)
+    changed = {p for p in before if before[p] != after.get(p)}
+    assert len(changed) == 1
+    row = one.select(F.trim("TaxYear").cast("int").alias("y"), "PropertyKey", "OwnerKey").first()
+    got = read_current_taxable(spark, target).filter(
+        (F.col("year") == row["y"]) & (F.col("property_key") == row["PropertyKey"])
+        & (F.col("owner_key") == row["OwnerKey"])).select("taxable_value").collect()
+    assert {float(r[0]) for r in got} >= {12345.0}
