@@ -54,5 +54,5 @@ def accounts_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
-    """Project to the output contract: named columns cast to their declared types, in order."""
+    """Project to the output schema: named columns cast to their declared types, in order."""
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in schema])

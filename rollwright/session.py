@@ -8,10 +8,12 @@ created and recorded in the session.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -61,3 +63,36 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     base = ensure_checkpoint_dir(spark).rstrip("/")
     tail = list(parts) + ([uuid.uuid4().hex] if fresh else [])
     return "/".join([base, "rollwright", *tail])
+
+
+# Shuffle input per task that a default executor core holds without spilling much.
+SHUFFLE_BYTES_PER_PARTITION = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, root: str) -> int:
+    """Bytes stored under ``root``, from the file listing only.
+
+    The ``binaryFile`` source reads no file content when only ``length`` is
+    selected, so this costs a listing, not a scan.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+
+
+def size_shuffles_for_input(spark: SparkSession, root: str,
+                            bytes_per_partition: int = SHUFFLE_BYTES_PER_PARTITION) -> int:
+    """Set the shuffle partition count from the size of the export under ``root`` and return it.
+
+    Adaptive execution merges small shuffle partitions but never splits large
+    ones (apart from skewed join partitions), so the initial count must follow
+    the data: one partition per ``bytes_per_partition`` of input, never fewer
+    than the cluster's cores or the count already configured. Compressed
+    Parquet expands when decoded, and jobs shuffle only the columns they use,
+    so input bytes are a fair proxy for shuffle bytes.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = max(cores, configured, math.ceil(input_bytes(spark, root) / bytes_per_partition))
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(wanted))
+    return wanted

@@ -146,3 +146,19 @@ def test_appeal_events_rerun_replaces_only_appeal_partition(spark, data_dir):
     second = write_appeal_events(spark, events, dest).count()
     assert first == second == events.count()
     assert spark.read.parquet(dest).filter(F.col("source") == "property").count() == 1
+
+
+def test_shuffle_partitions_follow_input_size(spark, data_dir):
+    from rollwright.session import input_bytes, size_shuffles_for_input
+
+    root = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        size = input_bytes(spark, root)
+        assert size > 0
+        n = size_shuffles_for_input(spark, root, bytes_per_partition=max(1, size // 50))
+        assert n >= 50
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
