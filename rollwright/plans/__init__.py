@@ -15,12 +15,25 @@ _HERE = Path(__file__).parent
 _FOLDERS = (_HERE, _HERE.parent / "streaming")
 
 
+_BUILDS_ON = "-- builds on:"
+
+
 def reference_sql(name: str) -> str:
-    """The plain-SQL statement of what job ``name`` returns."""
+    """The plain-SQL statement of what job ``name`` returns.
+
+    A statement whose first line reads ``-- builds on: <job>`` reads that
+    job's result as a table named after the job; the other job's statement is
+    bound to that name as a common table expression.
+    """
     for folder in _FOLDERS:
         path = folder / f"{name}.sql"
         if path.exists():
-            return path.read_text()
+            text = path.read_text()
+            first = text.splitlines()[0] if text else ""
+            if first.startswith(_BUILDS_ON):
+                dep = first[len(_BUILDS_ON):].strip()
+                return f"WITH {dep} AS (\n{reference_sql(dep)}\n)\nSELECT * FROM (\n{text}\n)"
+            return text
     raise LookupError(name)
 
 
