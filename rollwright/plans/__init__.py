@@ -21,9 +21,9 @@ _BUILDS_ON = "-- builds on:"
 def reference_sql(name: str) -> str:
     """The plain-SQL statement of what job ``name`` returns.
 
-    A statement whose first line reads ``-- builds on: <job>`` reads that
-    job's result as a table named after the job; the other job's statement is
-    bound to that name as a common table expression.
+    A statement whose first line reads ``-- builds on: <job>, <job>`` reads
+    those jobs' results as tables named after the jobs; each named job's
+    statement is bound to its name as a common table expression.
     """
     for folder in _FOLDERS:
         path = folder / f"{name}.sql"
@@ -31,8 +31,9 @@ def reference_sql(name: str) -> str:
             text = path.read_text()
             first = text.splitlines()[0] if text else ""
             if first.startswith(_BUILDS_ON):
-                dep = first[len(_BUILDS_ON):].strip()
-                return f"WITH {dep} AS (\n{reference_sql(dep)}\n)\nSELECT * FROM (\n{text}\n)"
+                deps = [d.strip() for d in first[len(_BUILDS_ON):].split(",") if d.strip()]
+                bound = ",\n".join(f"{d} AS (\n{reference_sql(d)}\n)" for d in deps)
+                return f"WITH {bound}\nSELECT * FROM (\n{text}\n)"
             return text
     raise LookupError(name)
 
