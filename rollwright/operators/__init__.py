@@ -32,6 +32,7 @@ from rollwright.operators.core import (
     stitch,
     union_distinct,
     union_tagged,
+    group_rows,
     unpivot_groups,
     update_from,
     update_where,
@@ -69,6 +70,7 @@ __all__ = [
     "stitch",
     "union_distinct",
     "union_tagged",
+    "group_rows",
     "unpivot_groups",
     "update_from",
     "update_where",

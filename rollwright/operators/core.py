@@ -129,12 +129,22 @@ def unpivot_groups(df: DataFrame, ids: Sequence[str], groups: Iterable[dict[str,
     With ``distinct`` the groups of one input row that give equal rows yield
     one row; this is deduplication inside the row, so no shuffle is needed.
     """
-    structs = [F.struct(*[e.alias(k) for k, e in g.items()]) for g in groups]
-    arr = F.transform(F.filter(F.array(*structs), lambda s: F.coalesce(s[keep], F.lit(False))),
-                      lambda s: s.dropFields(keep))
-    if distinct:
-        arr = F.array_distinct(arr)
-    return df.select(*ids, F.inline(arr))
+    return df.select(*ids, F.inline(group_rows(groups, keep, distinct)))
+
+
+def group_rows(groups: Iterable[dict[str, Column]], keep: str = "keep", distinct: bool = False) -> Column:
+    """The rows ``unpivot_groups`` yields for one input row, as an array of structs.
+
+    Useful before a shuffle: the array is usually far narrower than the
+    columns it is computed from, so it can travel in their place and be
+    inlined after the shuffle.
+    """
+    # A group's fields are only evaluated when the group fires (a CASE branch), so rows pay for the groups
+    # they hold, not for every group.
+    entries = [F.when(F.coalesce(g[keep], F.lit(False)), F.struct(*[e.alias(k) for k, e in g.items() if k != keep]))
+               for g in groups]
+    arr = F.filter(F.array(*entries), lambda s: s.isNotNull())
+    return F.array_distinct(arr) if distinct else arr
 
 
 def insert_missing(target: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

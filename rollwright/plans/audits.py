@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollwright import rules
 from rollwright.functions import blank_null, is_yes, not_blank, share_fraction
-from rollwright.plans.base import ACCOUNT_KEY, accounts_of, latest_accounts, typed
+from rollwright.plans.base import ACCOUNT_KEY, accounts_of, latest_account_values, latest_accounts, typed
 from rollwright.session import work_path
 from rollwright.sources.legacy import read_legacy, scan_years
 from rollwright.sources.sinks import read_table, write_table
@@ -38,22 +38,19 @@ def exemption_total() -> Column:
     return total
 
 
-def _exemption_columns() -> list[str]:
-    cols = []
-    for g in rules.EXEMPTION_GROUPS:
-        cols += [g.flag, *g.amounts]
-    return cols
-
-
 BALANCE_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("owner_key", "bigint"), ("unit_code", "string"),
                   ("market_value", MONEY), ("net_appraised", MONEY), ("exemption_total", MONEY),
                   ("taxable_value", MONEY), ("difference", MONEY)]
 
 
 def audit_taxable_balance(aa: DataFrame) -> DataFrame:
-    """Latest account rows whose net appraised value minus exemptions (floored at 0) is not the taxable value."""
-    acc = latest_accounts(aa, ["TotalMarketVal", "TotalAppraisedVal", "TotalTaxableVal", *_exemption_columns()])
-    acc = acc.withColumn("exemption_total", exemption_total())
+    """Latest account rows whose net appraised value minus exemptions (floored at 0) is not the taxable value.
+
+    The exemption total is summed where each row is read, so the version pick
+    shuffles one total instead of the thirty flag and amount columns.
+    """
+    acc = latest_account_values(aa, {c: F.col(c) for c in ["TotalMarketVal", "TotalAppraisedVal", "TotalTaxableVal"]}
+                                | {"exemption_total": exemption_total()})
     net = F.col("TotalAppraisedVal") - F.col("exemption_total")
     expected = F.when(net.isNotNull(), F.greatest(net, F.lit(0)))
     acc = acc.withColumn("expected", expected)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwright.operators import latest_version
@@ -36,6 +36,17 @@ def latest_accounts(aa: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     return latest_version(rows, list(ACCOUNT_KEY))
 
 
+def latest_account_values(aa: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Highest-version row per account key, carrying only values computed from each row.
+
+    The values are computed before the shuffle that picks the version, so the
+    shuffle moves the key, the version and those values instead of the source
+    columns they come from.
+    """
+    rows = account_rows(aa).select(*ACCOUNT_KEY, "cID", *[e.alias(n) for n, e in values.items()])
+    return latest_version(rows, list(ACCOUNT_KEY))
+
+
 def cad_rows(aa: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Highest-version appraisal-district row (trimmed code ``CAD``) per year and property."""
     rows = account_rows(aa).filter(F.col("unit_code") == F.lit("CAD"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from rollwright import rules
 from rollwright.functions import is_yes, not_blank, packed_date, share_fraction
-from rollwright.operators import small_dimension, unpivot_groups
-from rollwright.plans.base import ACCOUNT_KEY, accounts_of, latest_accounts, typed, unit_versions
+from rollwright.operators import group_rows, small_dimension
+from rollwright.plans.base import ACCOUNT_KEY, accounts_of, latest_account_values, latest_accounts, typed, unit_versions
 from rollwright.session import work_path
 from rollwright.sources.legacy import scan_years
 from rollwright.sources.sinks import read_table, write_table
@@ -132,22 +132,18 @@ def _ledger_groups() -> list[dict[str, F.Column]]:
     return groups
 
 
-def ledger_source_columns() -> list[str]:
-    cols = []
-    for g in rules.EXEMPTION_GROUPS:
-        cols += [g.flag, *g.amounts, g.pct, g.begin, g.end]
-    return cols
-
-
 def exemption_ledger(aa: DataFrame) -> DataFrame:
     """Ledger rows of every firing exemption group of each latest account row; identical rows once.
 
-    Each latest account row has its own key, so equal ledger rows can only
-    come from one account row; they are removed inside the row
+    Each account row's ledger entries are built where the row is read, as a
+    small array, and only key, version and that array are shuffled to pick
+    the latest version; the about ninety exemption columns never cross the
+    network. Each latest account row has its own key, so equal ledger rows can
+    only come from one account row; they are removed inside the row
     (``array_distinct``) rather than by a shuffle over the whole ledger.
     """
-    acc = latest_accounts(aa, ledger_source_columns())
-    rows = unpivot_groups(acc, list(ACCOUNT_KEY), _ledger_groups(), distinct=True)
+    acc = latest_account_values(aa, {"_entries": group_rows(_ledger_groups(), distinct=True)})
+    rows = acc.select(*ACCOUNT_KEY, F.inline("_entries"))
     out = rows.select(
         "year", F.col("PropertyKey").alias("property_key"), F.col("OwnerKey").alias("owner_key"), "unit_code",
         "exemption_code", "calc_type", "amount", "allocation_factor", "prorated")

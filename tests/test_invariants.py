@@ -162,3 +162,13 @@ def test_shuffle_partitions_follow_input_size(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+def test_ledger_shuffle_carries_entries_not_source_columns(spark, data_dir):
+    plan = exemption_ledger(accounts_of(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    # Lines before the exchange in the printed tree are the operators after the shuffle.
+    after_shuffle = "\n".join(lines[:exchange + 1])
+    assert "LocalGenHomesteadVal" not in after_shuffle
+    assert "_entries" in after_shuffle
