@@ -22,7 +22,7 @@ def stamp(df: DataFrame, author: str, when: str | None = None) -> DataFrame:
 
 
 def write_table(df: DataFrame, dest: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-                sort_within: Sequence[str] = ()) -> None:
+                sort_within: Sequence[str] = (), spread_by: Sequence[str] | None = None) -> None:
     """Write ``df`` as Parquet; with ``partition_by`` an overwrite replaces only the partitions written.
 
     ``sort_within`` clusters rows inside each file (for example by property key)
@@ -33,11 +33,17 @@ def write_table(df: DataFrame, dest: str, partition_by: Sequence[str] = (), mode
     a clustering key the rows are hash-spread by partition columns and key
     together (all rows of one key in one file per partition, tasks as many as
     shuffle partitions); without one, each input task writes its own file per
-    partition value.
+    partition value. ``spread_by`` names other columns to spread by, for
+    example when a partition column is itself a hash bucket, so that each
+    partition is written by one task as one file.
     """
     out = df
-    if partition_by and sort_within:
-        out = out.repartition(*[F.col(c) for c in [*partition_by, *sort_within]])
+    if spread_by is not None:
+        spread = list(spread_by)
+    else:
+        spread = [*partition_by, *sort_within] if partition_by and sort_within else []
+    if spread:
+        out = out.repartition(*[F.col(c) for c in spread])
     if partition_by or sort_within:
         # Partition columns first, so the file writer finds its required order and adds no sort of its own.
         out = out.sortWithinPartitions(*partition_by, *sort_within)

@@ -21,6 +21,8 @@ the partitions it replaces.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollwright.operators import latest_version
 from rollwright.plans.base import typed
 from rollwright.plans.taxable import TAXABLE_SCHEMA, taxable_values
-from rollwright.session import work_path
+from rollwright.session import input_bytes, work_path
 from rollwright.sources.legacy import scan_years
 from rollwright.sources.legacy import with_tax_year
 from rollwright.sources.schemas import SCHEMAS
@@ -42,6 +44,14 @@ TABLE_KEY = ["year", "property_key", "owner_key", "unit_code"]
 PARTITIONS = ["year", "bucket"]
 # Hash buckets per year of the stored table; fixed when the table is first written.
 DEFAULT_BUCKETS = 64
+# Account source bytes per bucket when the bucket count is sized from the data, and the largest count.
+BYTES_PER_BUCKET = 1024 ** 3
+MAX_BUCKETS = 1024
+
+
+def buckets_for_source(spark: SparkSession, source_dir: str) -> int:
+    """A bucket count for a new table: one per GiB of account files under ``source_dir``, 1 to 1024."""
+    return max(1, min(MAX_BUCKETS, math.ceil(input_bytes(spark, source_dir) / BYTES_PER_BUCKET)))
 
 
 def taxable_stream_rows(batch: DataFrame, tj: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -66,7 +76,7 @@ def upsert_batch(spark: SparkSession, incoming: DataFrame, target: str) -> None:
     incoming = incoming.persist()
     try:
         if not path_exists(spark, target):
-            write_table(incoming, target, partition_by=PARTITIONS, sort_within=["property_key"])
+            write_table(incoming, target, partition_by=PARTITIONS, sort_within=["property_key"], spread_by=PARTITIONS)
             return
         # The touched partition ids are bounded by years x buckets, so they may come to the driver;
         # listing them as literals lets the scan prune every other partition.
@@ -79,7 +89,7 @@ def upsert_batch(spark: SparkSession, incoming: DataFrame, target: str) -> None:
                            & F.col("bucket").isin(sorted({b for _, b in touched})))
                    .join(F.broadcast(pairs), PARTITIONS, "left_semi"))
         merged = merge_latest(current, incoming).checkpoint(eager=True)
-        write_table(merged, target, partition_by=PARTITIONS, sort_within=["property_key"])
+        write_table(merged, target, partition_by=PARTITIONS, sort_within=["property_key"], spread_by=PARTITIONS)
     finally:
         incoming.unpersist()
 
@@ -121,7 +131,8 @@ def read_current_taxable(spark: SparkSession, target: str) -> DataFrame:
 def run_taxable_values_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the account table of an export folder into a fresh taxable table and return its final state."""
     base = work_path(spark, "taxable_stream", fresh=True)
+    buckets = buckets_for_source(spark, f"{root.rstrip('/')}/appraisal_account.parquet")
     query = start_taxable_stream(spark, root, scan_years(spark, root, "taxing_jurisdiction"), f"{base}/table",
-                                 f"{base}/checkpoint", file_glob="appraisal_account.parquet")
+                                 f"{base}/checkpoint", file_glob="appraisal_account.parquet", buckets=buckets)
     query.awaitTermination()
     return read_current_taxable(spark, f"{base}/table")
