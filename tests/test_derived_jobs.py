@@ -1,4 +1,4 @@
-"""Jobs without a SQL statement, checked against a brute-force computation over the same rows."""
+"""Derived jobs checked against brute-force computations over the same rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from rollwright.plans.buildings import building_roll
 from rollwright.plans.assets import asset_depreciation, personal_details, segment_category_code
 from rollwright.plans.land import land_segments
 from rollwright.plans.taxable import exemption_ledger, flag_exemption_counts, resolve_veteran_overlap
@@ -86,3 +87,14 @@ def test_event_links_point_at_existing_appeals(spark, data_dir):
     links = event_links(raw, arb).collect()
     assert len(links) == len(events) and len({r.event_id for r in links}) == len(links)
     assert all(cases[r.from_id] == r.property_key for r in links)
+
+
+def test_building_roll_is_dense_and_keeps_sequence_order(spark, data_dir):
+    rows = building_roll(scan_years(spark, f"{data_dir}/odd", "appraisal_improvement")).collect()
+    by_property = defaultdict(list)
+    for r in rows:
+        by_property[(r.year, r.property_key)].append((r.improvement_seq, r.roll_seq))
+    assert by_property
+    for pairs in by_property.values():
+        pairs.sort()
+        assert [roll for _, roll in pairs] == list(range(1, len(pairs) + 1))

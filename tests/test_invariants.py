@@ -49,6 +49,7 @@ KEYS = {
     "improvements": ["year", "property_key", "improvement_seq"],
     "improvement_details": ["year", "property_key", "improvement_seq", "segment_seq"],
     "building_sketches": ["year", "property_key", "improvement_seq", "segment_seq"],
+    "building_roll": ["year", "property_key", "roll_seq"],
     "improvement_additives": ["year", "property_key", "improvement_seq"],
     "reload_years": ["year", "property_key", "improvement_seq"],
     "land_adjustments": ["year", "property_key", "land_seq"],
