@@ -77,10 +77,15 @@ def taxable_values(aa: DataFrame, tj: DataFrame, with_version: bool = False) ->
 
 
 def run_taxable_values(spark: SparkSession, root: str) -> DataFrame:
-    """Build the taxable table, write it partitioned by year, and return the written table."""
+    """Build the taxable table, write it partitioned by year, and return the written table.
+
+    The rows leave the version pick hash-distributed by account key, which is
+    already balanced, so they are written as they are (each task sorts its rows
+    by year and property) instead of being shuffled a second time.
+    """
     df = taxable_values(accounts_of(spark, root), scan_years(spark, root, "taxing_jurisdiction"))
     dest = work_path(spark, "taxable_values", fresh=True)
-    write_table(df, dest, partition_by=["year"], sort_within=["property_key"])
+    write_table(df, dest, partition_by=["year"], sort_within=["property_key"], spread_by=())
     ddl = ", ".join(f"{n} {t}" for n, t in TAXABLE_SCHEMA)
     return read_table(spark, dest, ddl).select(*[n for n, _ in TAXABLE_SCHEMA])
 
