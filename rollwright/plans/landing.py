@@ -1,6 +1,11 @@
 """Landing the legacy export: every table under its readable name, with a declared schema and an
 integer tax year, plus row counts per table.
 
+Each landing is written to a new folder and recorded in an append-only log
+beside it; the newest logged landing is the current one. A re-run therefore
+replaces the current landing without deleting or rewriting any earlier files,
+and a landing that fails half way is never logged, so readers never see it.
+
 Counts are built as one union of per-table aggregates, so Spark runs them as a
 single job that reads only Parquet footers and row groups, not the columns.
 """
@@ -8,6 +13,7 @@ single job that reads only Parquet footers and row groups, not the columns.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -19,7 +25,7 @@ from rollwright.plans.base import typed
 from rollwright.session import work_path
 from rollwright.sources.legacy import read_legacy
 from rollwright.sources.schemas import LEGACY_TABLES, YEAR_COLUMNS
-from rollwright.sources.sinks import read_table, write_table
+from rollwright.sources.sinks import path_exists, read_table, write_table
 
 YEAR_COLUMN = "tax_year"
 LANDING_THREADS = 4
@@ -51,23 +57,46 @@ def landed(df: DataFrame, name: str) -> DataFrame:
 
 
 def landing_root(spark: SparkSession, root: str) -> str:
-    """The landing folder for one source export; the same export always lands in the same place."""
+    """The landing area of one source export; the same export always lands in the same area."""
     return work_path(spark, "landing", hashlib.sha1(root.encode()).hexdigest()[:16])
 
 
+LOG_SCHEMA = "landed_at timestamp_ntz, run_id string, path string"
+
+
+def _log_path(dest: str) -> str:
+    return f"{dest.rstrip('/')}/_landings"
+
+
+def current_landing(spark: SparkSession, dest: str) -> str | None:
+    """Folder of the newest landing logged in the landing area ``dest`` (None before the first)."""
+    if not path_exists(spark, _log_path(dest)):
+        return None
+    latest = read_table(spark, _log_path(dest), LOG_SCHEMA).orderBy(F.col("landed_at").desc(), F.col("run_id").desc())
+    row = latest.select("path").first()
+    return row["path"] if row else None
+
+
 INGEST_SCHEMA = [("table_name", "string"), ("rows_landed", "bigint"), ("year_column", "string")]
 
 
 def ingest_legacy_snapshot(spark: SparkSession, root: str, dest: str) -> DataFrame:
-    """Land every legacy table under ``dest/<name>`` (overwriting an earlier landing) and count what landed."""
+    """Land every legacy table in a new folder of the landing area ``dest``, log it as current, count what landed."""
+    run_id = uuid.uuid4().hex
+    run = f"{dest.rstrip('/')}/runs/{run_id}"
+
     def land(name: str) -> tuple[str, str]:
-        path = f"{dest.rstrip('/')}/{name}"
-        write_table(landed(read_legacy(spark, root, name), name), path, mode="overwrite")
+        path = f"{run}/{name}"
+        write_table(landed(read_legacy(spark, root, name), name), path, mode="errorifexists")
         return name, path
 
     # The tables are independent, so their writes run as concurrent Spark jobs sharing the cluster.
     with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
         paths = dict(pool.map(land, LEGACY_TABLES))
+    # Logged only once every table has landed: a failed landing never becomes current.
+    entry = spark.createDataFrame([(run_id, run)], "run_id string, path string").select(
+        F.current_timestamp().cast("timestamp_ntz").alias("landed_at"), "run_id", "path")
+    write_table(entry, _log_path(dest), mode="append")
     out = {name: read_table(spark, paths[name]) for name in LEGACY_TABLES}
     counts = _counts(out, "rows_landed")
     years = spark.createDataFrame([(n, YEAR_COLUMN if YEAR_COLUMNS[n] else None) for n in LEGACY_TABLES],

@@ -7,6 +7,8 @@ windows so they scale with any number of years.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,15 +107,16 @@ def unit_version_rows(tj: DataFrame) -> DataFrame:
 def load_unit_versions(spark: SparkSession, tj: DataFrame, dest: str) -> DataFrame:
     """Insert unit-years absent from the table at ``dest`` (lowest version of a repeated key); re-runnable.
 
-    The next state is written to a fresh sibling folder and read back, so a
-    failed write never leaves a half-updated table behind.
+    The next state is written to a new sibling folder (never over an existing
+    one) and read back, so a failed write never leaves a half-updated table
+    behind and no earlier state is deleted.
     """
     new = unit_version_rows(tj)
     ddl = ", ".join(f"{n} {t}" for n, t in VERSION_SCHEMA)
     target = read_table(spark, dest, ddl) if path_exists(spark, dest) else spark.createDataFrame([], ddl)
     nxt = typed(insert_ignore(target, new, ["unit_code", "year"], [F.col("source_cid").asc()]), VERSION_SCHEMA)
-    out = f"{dest.rstrip('/')}.next"
-    write_table(nxt, out, mode="overwrite")
+    out = f"{dest.rstrip('/')}.next-{uuid.uuid4().hex}"
+    write_table(nxt, out)
     return read_table(spark, out, ddl)
 
 
@@ -122,5 +125,5 @@ def run_unit_versions_upsert(spark: SparkSession, root: str) -> DataFrame:
     tj = scan_years(spark, root, "taxing_jurisdiction")
     base = work_path(spark, "unit_versions", fresh=True)
     first = load_unit_versions(spark, tj, f"{base}/v1")
-    write_table(first, f"{base}/v2", mode="overwrite")
+    write_table(first, f"{base}/v2")
     return load_unit_versions(spark, tj, f"{base}/v2")

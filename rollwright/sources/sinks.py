@@ -21,10 +21,13 @@ def stamp(df: DataFrame, author: str, when: str | None = None) -> DataFrame:
     return df.withColumns({"created_by": F.lit(author), "created_at": ts})
 
 
-def write_table(df: DataFrame, dest: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
+def write_table(df: DataFrame, dest: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
                 sort_within: Sequence[str] = (), spread_by: Sequence[str] | None = None) -> None:
     """Write ``df`` as Parquet; with ``partition_by`` an overwrite replaces only the partitions written.
 
+    By default a write refuses to replace existing data; callers that maintain
+    a table pass ``mode="overwrite"`` to replace the partitions they write.
+
     ``sort_within`` clusters rows inside each file (for example by property key)
     so that readers of one property touch few row groups.
 

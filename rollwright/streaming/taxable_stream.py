@@ -89,7 +89,8 @@ def upsert_batch(spark: SparkSession, incoming: DataFrame, target: str) -> None:
                            & F.col("bucket").isin(sorted({b for _, b in touched})))
                    .join(F.broadcast(pairs), PARTITIONS, "left_semi"))
         merged = merge_latest(current, incoming).checkpoint(eager=True)
-        write_table(merged, target, partition_by=PARTITIONS, sort_within=["property_key"], spread_by=PARTITIONS)
+        write_table(merged, target, partition_by=PARTITIONS, sort_within=["property_key"], spread_by=PARTITIONS,
+                    mode="overwrite")
     finally:
         incoming.unpersist()
 

@@ -173,3 +173,24 @@ def test_ledger_shuffle_carries_entries_not_source_columns(spark, data_dir):
     after_shuffle = "\n".join(lines[:exchange + 1])
     assert "LocalGenHomesteadVal" not in after_shuffle
     assert "_entries" in after_shuffle
+
+
+def test_relanding_replaces_current_landing_and_keeps_earlier_files(spark, data_dir):
+    import os
+
+    from rollwright.plans.landing import current_landing, ingest_legacy_snapshot
+
+    root = f"{data_dir}/odd"
+    dest = f"{tempfile.mkdtemp(prefix='landing-', dir='/tmp')}/area"
+    assert current_landing(spark, dest) is None
+    first = rows_of(ingest_legacy_snapshot(spark, root, dest).collect())
+    first_run = current_landing(spark, dest)
+    first_files = sorted(os.listdir(f"{first_run}/appraisal_account"))
+    second = rows_of(ingest_legacy_snapshot(spark, root, dest).collect())
+    second_run = current_landing(spark, dest)
+    assert second_run != first_run
+    assert first == second
+    assert sorted(os.listdir(f"{first_run}/appraisal_account")) == first_files
+    landed = spark.read.parquet(f"{second_run}/appraisal_account")
+    assert landed.count() == read_legacy(spark, root, "appraisal_account").count()
+    assert "tax_year" in landed.columns
