@@ -49,9 +49,16 @@ def build_session(app: str = "rollwright", master: str | None = None, shuffle_pa
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only if none is set."""
+    """Return the session's checkpoint folder, creating a local one only if none is set.
+
+    A local folder is only made for a local master (a laptop, a test): on a
+    cluster the executors could not see the driver's disk, so an unset
+    setting is an error there.
+    """
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder on storage every executor can reach")
         current = tempfile.mkdtemp(prefix="rollwright-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     spark.sparkContext.setCheckpointDir(current)
