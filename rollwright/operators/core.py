@@ -76,27 +76,41 @@ def lookup_prior_year(df: DataFrame, keys: Sequence[str], year: str, cols: dict[
 
 
 def join_asof(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_step: str,
-              right_cols: Sequence[str], row_key: Sequence[str], max_broadcast_rows: int = 1_000_000) -> DataFrame:
+              right_cols: Sequence[str], max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """For each left row, the right row of the same keys with the greatest step not above the value.
 
     When the right side (a step table) provably holds at most
     ``max_broadcast_rows`` rows, its steps are gathered per key into a sorted
     array, broadcast, and the match is picked inside each left row: no shuffle
-    of the left side at all. Otherwise an equi-join with a ``<=`` residual,
-    ``max_by`` per left row (``row_key`` identifies a left row) and a join back
-    keep rows without a match, with nulls.
+    of the left side at all. Otherwise left rows and steps are merged in one
+    sorted pass per key (steps before rows at equal positions) and each row
+    takes the last step seen, so no row is ever paired with every step below
+    it. Rows without a match keep nulls; steps tied on position resolve to the
+    largest, as in the broadcast path.
     """
     if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return _join_asof_broadcast(left, right, keys, left_value, right_step, right_cols)
-    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(right_step).alias("_step"),
-                     *[F.col(c).alias(f"_v_{c}") for c in right_cols])
-    cond = [left[k] == r[f"_k_{k}"] for k in keys] + [r["_step"] <= left[left_value]]
-    best = F.max_by(F.struct(F.col("_step").alias(right_step), *[F.col(f"_v_{c}").alias(c) for c in right_cols]),
-                    F.col("_step"))
-    matched = left.select(*row_key, *[k for k in keys if k not in row_key], left_value).join(r, cond, "inner") \
-        .groupBy(*row_key).agg(best.alias("_m"))
-    out = left.join(matched, list(row_key), "left")
-    return out.select(*left.columns, *[F.col(f"_m.{c}").alias(c) for c in [right_step, *right_cols]])
+    return _join_asof_merge(left, right, keys, left_value, right_step, right_cols)
+
+
+def _join_asof_merge(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_step: str,
+                     right_cols: Sequence[str]) -> DataFrame:
+    match = F.struct(F.col(right_step).alias(right_step), *[F.col(c).alias(c) for c in right_cols])
+    # Steps with a null key or position can never match (an equality or a comparison with null is not true).
+    steps = right.filter(F.col(right_step).isNotNull())
+    for k in keys:
+        steps = steps.filter(F.col(k).isNotNull())
+    steps = steps.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(right_step).alias("_pos"),
+                         F.lit(0).alias("_side"), match.alias("_m"))
+    rows = left.select(*left.columns, *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(left_value).alias("_pos"),
+                       F.lit(1).alias("_side"))
+    merged = rows.unionByName(steps, allowMissingColumns=True)
+    w = (Window.partitionBy(*[f"_k_{k}" for k in keys]).orderBy(F.col("_pos").asc_nulls_first(), "_side", F.col("_m").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    picked = merged.withColumn("_m", F.last("_m", ignorenulls=True).over(w)).filter(F.col("_side") == F.lit(1))
+    # A row whose own position is null matches nothing.
+    best = F.when(F.col("_pos").isNotNull(), F.col("_m"))
+    return picked.select(*[F.col(c) for c in left.columns], *[best[c].alias(c) for c in [right_step, *right_cols]])
 
 
 def _join_asof_broadcast(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_step: str,

@@ -52,7 +52,7 @@ def asset_depreciation(attrs: DataFrame, steps: DataFrame) -> DataFrame:
     age = F.when(acquired.isNull() | (acquired == 0), F.lit(0)).otherwise(F.greatest(F.col("year") - acquired, F.lit(0)))
     assets = assets.withColumn("age", age)
     valued = join_asof(assets, small_dimension(schedule_steps(steps)), ["year", "category"], "age", "step_age",
-                       ["step_factor"], ASSET_KEY)
+                       ["step_factor"])
     # Values are computed from the factor and unit cost as stored (six and three decimals).
     factor = F.coalesce(F.col("step_factor"), F.lit(0)).cast(FACTOR)
     unit_cost = F.coalesce(F.col("unit_cost"), F.try_divide(F.col("hist_cost"), F.col("quantity")), F.col("hist_cost"),

@@ -29,17 +29,20 @@ def test_insert_ignore_is_idempotent(spark):
 def test_join_asof_matches_brute_force(spark):
     rng = random.Random(5)
     steps = [(c, a, round(rng.random(), 3)) for c in "AB" for a in sorted(rng.sample(range(0, 30), 6))]
-    left = [(i, rng.choice("ABC"), rng.randint(-2, 35)) for i in range(200)]
+    # Odd steps: two rows tied on one position, a null position and a null key.
+    steps += [("A", steps[2][1], 0.999), ("A", None, 0.5), (None, 1, 0.5)]
+    left = [(i, rng.choice(["A", "B", "C", None]), rng.choice([None] + list(range(-2, 36)))) for i in range(300)]
     ldf = spark.createDataFrame(left, "id int, cat string, age int")
     rdf = spark.createDataFrame(steps, "cat string, step int, f double")
-    # Both strategies: the broadcast step arrays and the shuffled range join used for large step tables.
+    # Both strategies: the broadcast step arrays and the sorted merge used for large step tables.
     for limit in (1_000_000, 0):
-        out = join_asof(ldf, rdf, ["cat"], "age", "step", ["f"], ["id"], max_broadcast_rows=limit)
+        out = join_asof(ldf, rdf, ["cat"], "age", "step", ["f"], max_broadcast_rows=limit)
         got = {r.id: (r.step, r.f) for r in out.collect()}
         assert len(got) == len(left)
         for i, cat, age in left:
-            cands = [(a, f) for c, a, f in steps if c == cat and a <= age]
-            assert got[i] == (max(cands) if cands else (None, None))
+            cands = [(a, f) for c, a, f in steps
+                     if cat is not None and c == cat and a is not None and age is not None and a <= age]
+            assert got[i] == (max(cands) if cands else (None, None)), (i, cat, age, limit)
 
 
 def test_lookup_prior_year_does_not_bridge_gaps(spark):
