@@ -194,3 +194,31 @@ def test_relanding_replaces_current_landing_and_keeps_earlier_files(spark, data_
     landed = spark.read.parquet(f"{second_run}/appraisal_account")
     assert landed.count() == read_legacy(spark, root, "appraisal_account").count()
     assert "tax_year" in landed.columns
+
+
+# Jobs whose result is one global count per table: the final merge of per-task counts runs in one task.
+GLOBAL_COUNTS = {"table_row_counts", "ingest_legacy_snapshot"}
+
+
+@pytest.mark.parametrize("name", sorted(set(PLAN_CHECKED) - GLOBAL_COUNTS))
+def test_no_single_partition_exchange(spark, data_dir, name):
+    plan = runner(name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+
+
+def test_every_latest_account_is_taxable_and_orphans_are_a_subset(spark, data_dir):
+    from rollwright.plans.audits import audit_orphans
+    from rollwright.plans.base import latest_accounts
+    from rollwright.plans.taxable import taxable_values
+
+    root = f"{data_dir}/odd"
+    aa = accounts_of(spark, root)
+    tj = scan_years(spark, root, "taxing_jurisdiction")
+    key = ["year", "property_key", "owner_key", "unit_code"]
+    latest = latest_accounts(aa, []).select(
+        "year", F.col("PropertyKey").alias("property_key"), F.col("OwnerKey").alias("owner_key"), "unit_code")
+    taxable = taxable_values(aa, tj).select(*key)
+    orphans = audit_orphans(aa, tj).select(*key)
+    assert rows_of(taxable.collect()) == rows_of(latest.collect())
+    assert orphans.join(taxable, key, "left_anti").count() == 0
+    assert orphans.count() > 0
