@@ -120,7 +120,7 @@ def _join_asof_broadcast(left: DataFrame, right: DataFrame, keys: Sequence[str],
     cond = [left[k] == steps[f"_k_{k}"] for k in keys]
     joined = left.join(F.broadcast(steps), cond, "left")
     fit = F.filter(F.col("_steps"), lambda s: s[right_step] <= F.col(left_value))
-    last = F.when(F.size(fit) > 0, F.element_at(fit, -1))
+    last = F.try_element_at(fit, F.lit(-1))
     return joined.select(*[left[c] for c in left.columns], *[last[c].alias(c) for c in [right_step, *right_cols]])
 
 

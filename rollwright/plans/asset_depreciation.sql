@@ -9,7 +9,7 @@ WITH a AS (
     FROM asset_attribute WHERE TRY_CAST(trim(AuditTaxYear) AS INTEGER) IS NOT NULL
     GROUP BY ALL
 ), aged AS (
-    SELECT *, CASE WHEN acq IS NULL OR CAST(acq AS INTEGER) = 0 THEN 0 ELSE greatest(yr - CAST(acq AS INTEGER), 0) END AS age
+    SELECT *, CASE WHEN TRY_CAST(acq AS INTEGER) IS NULL OR TRY_CAST(acq AS INTEGER) = 0 THEN 0 ELSE greatest(yr - TRY_CAST(acq AS INTEGER), 0) END AS age
     FROM a
 ), s AS (
     SELECT TRY_CAST(trim(AuditTaxYear) AS INTEGER) AS yr, trim(CategoryCode) AS category, DSCAGE,

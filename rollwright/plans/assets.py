@@ -48,7 +48,8 @@ def schedule_steps(steps: DataFrame) -> DataFrame:
 def asset_depreciation(attrs: DataFrame, steps: DataFrame) -> DataFrame:
     """Unit and total value of each asset: unit cost times the schedule factor for the asset's age."""
     assets = pivot_assets(attrs)
-    acquired = F.col("year_acquired").cast("int")
+    # An acquisition year outside the integer range is as unknown as a missing one.
+    acquired = F.col("year_acquired").try_cast("int")
     age = F.when(acquired.isNull() | (acquired == 0), F.lit(0)).otherwise(F.greatest(F.col("year") - acquired, F.lit(0)))
     assets = assets.withColumn("age", age)
     valued = join_asof(assets, small_dimension(schedule_steps(steps)), ["year", "category"], "age", "step_age",

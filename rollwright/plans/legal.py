@@ -68,7 +68,7 @@ def legal_lots(py: DataFrame) -> DataFrame:
     ws = F.col("_ws")
     out = desc.select(
         "year", F.col("PropertyKey").alias("property_key"), lot_list(ws).alias("lots"),
-        F.upper(F.element_at(words_after(ws, ("BLK",)), 1)).alias("block"),
+        F.upper(F.try_element_at(words_after(ws, ("BLK",)), F.lit(1))).alias("block"),
         subdivision_name(F.col("d")).alias("subdivision"))
     return typed(out, LOT_SCHEMA)
 
