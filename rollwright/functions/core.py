@@ -89,8 +89,8 @@ def percent_of(fraction: Column, default: float | None = 100, dtype: str = "deci
 def hmm_timestamp(day: Column, hmm: Column) -> Column:
     """A date plus an ``Hmm`` integer time (``930`` is 09:30); null when the time is 0 or missing."""
     text = F.lpad(hmm.cast("string"), 4, "0")
-    hour = F.substring(text, 1, 2).cast("int")
-    minute = F.substring(text, 3, 2).cast("int")
+    hour = F.substring(text, 1, 2).try_cast("int")
+    minute = F.substring(text, 3, 2).try_cast("int")
     ok = day.isNotNull() & hmm.isNotNull() & (hmm != F.lit(0))
     return F.when(ok, F.try_make_timestamp_ntz(
         F.year(day), F.month(day), F.dayofmonth(day), hour, minute, F.lit(0)))

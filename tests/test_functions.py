@@ -54,9 +54,10 @@ def test_normalise_text(spark):
 
 def test_hmm_timestamp(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 1), 930), (dt.date(2024, 3, 1), 0), (None, 930),
-                                (dt.date(2024, 3, 1), 1415), (dt.date(2024, 3, 1), 2575)], "d date, t int")
+                                (dt.date(2024, 3, 1), 1415), (dt.date(2024, 3, 1), 2575),
+                                (dt.date(2024, 3, 1), -12), (dt.date(2024, 3, 1), -930)], "d date, t int")
     got = [r[0] for r in df.select(hmm_timestamp(F.col("d"), F.col("t"))).collect()]
-    assert got == [dt.datetime(2024, 3, 1, 9, 30), None, None, dt.datetime(2024, 3, 1, 14, 15), None]
+    assert got == [dt.datetime(2024, 3, 1, 9, 30), None, None, dt.datetime(2024, 3, 1, 14, 15), None, None, None]
 
 
 def test_six_digit_hash_matches_md5(spark):
