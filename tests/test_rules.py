@@ -18,7 +18,7 @@ from rollwright.plans.legal import legal_lots
 from rollwright.plans.owners import homestead_groups
 from rollwright.plans.taxable import exemption_ledger, taxable_values
 from rollwright.sources.legacy import with_tax_year
-from rollwright.sources.schemas import SCHEMAS
+from rollwright.sources.schemas import SCHEMAS, YEAR_COLUMNS
 
 
 def table(spark, name: str, rows: list[dict]):
@@ -36,6 +36,8 @@ def table(spark, name: str, rows: list[dict]):
 
     data = [tuple(value(f, r.get(f.name)) for f in schema.fields) for r in rows]
     df = spark.createDataFrame(data, schema)
+    if YEAR_COLUMNS[name] is None:
+        return df
     return with_tax_year(df, name).filter(F.col("year").isNotNull())
 
 
@@ -148,3 +150,28 @@ def test_asset_age_rules(spark):
         for age, factor in ((0, 1), (2, 80), (5, 0.5))])
     got = {r.asset_seq: (r.age, float(r.factor), float(r.unit_value)) for r in asset_depreciation(attrs, steps).collect()}
     assert got == {1: (3, 0.8, 80.0), 2: (0, 1.0, 50.0), 3: (0, 1.0, 10.0)}
+
+
+def test_owner_name_rules(spark):
+    from rollwright.plans.owners import owners
+
+    def owner(key, cid, name, conf=None, deleted=None, country=None):
+        return {"OwnerKey": key, "cID": cid, "OwnerNameOne": name, "ConfidentialOwner": conf, "DeletedFlag": deleted,
+                "Country": country, "Address1": "1 MAIN ST"}
+
+    ov = table(spark, "owner_version", [
+        owner(1, 1, "SMITH, JOHN & MARY ", country=" us"),
+        owner(2, 1, "ACME PIPELINE LLC", conf="f", country="Canada "),
+        owner(3, 1, "DOE, JANE, TRUSTEE", conf="t "),
+        owner(4, 1, "JONES & SONS"),
+        owner(5, 1, "SMITH , JOHN &", country=""),
+        owner(6, 2, "GONE, GARY", deleted="y"), owner(6, 1, "KEPT, KIM"),   # the latest version is deleted
+    ])
+    got = {r.owner_id: tuple(r)[1:] for r in owners(ov).collect()}
+    assert got == {
+        1: ("SMITH, JOHN & MARY", "SMITH", "JOHN", "MARY", False, "USA", False),
+        2: ("ACME PIPELINE LLC", "ACME PIPELINE LLC", "ACME PIPELINE LLC", None, False, "Canada", True),
+        3: ("CONFIDENTIAL OWNER", "DOE", "TRUSTEE", None, True, "USA", False),
+        4: ("JONES & SONS", "JONES & SONS", "JONES", "SONS", False, "USA", False),
+        5: ("SMITH , JOHN &", "SMITH", "JOHN", None, False, "USA", False),
+    }
