@@ -175,3 +175,29 @@ def test_owner_name_rules(spark):
         4: ("JONES & SONS", "JONES & SONS", "JONES", "SONS", False, "USA", False),
         5: ("SMITH , JOHN &", "SMITH", "JOHN", None, False, "USA", False),
     }
+
+
+def test_owner_address_rules(spark):
+    from rollwright.plans.owners import owner_addresses
+
+    def addr(key, a1, a2=None, a3=None, att=None, postal=None, cid=1, deleted=None):
+        return {"OwnerKey": key, "cID": cid, "OwnerNameOne": "X", "DeletedFlag": deleted, "Attention": att,
+                "Address1": a1, "Address2": a2, "Address3": a3, "PostalCode": postal}
+
+    ov = table(spark, "owner_version", [
+        addr(1, "% JOHN DOE", "PO BOX 5", att="Jane Roe ", postal="123456789"),
+        addr(2, "% ACME", "#200", "10 MAIN ST"),
+        addr(3, "PMB 12", "400 ELM", "STE 9", postal="75001"),
+        addr(4, "123 OAK ST", "  ", postal=" 12345-6789 "),
+        addr(5, "JOHN SMITH", "55 PINE", "APT 2"),
+        addr(6, "1 OLD RD", cid=1), addr(6, "9 NEW RD", cid=2, deleted="Y"),   # latest version, deleted or not
+    ])
+    got = {r.owner_id: tuple(r)[1:] for r in owner_addresses(ov).collect()}
+    assert got == {
+        1: ("Jane Roe", "PO BOX 5", "12345-6789", True),
+        2: ("% ACME", "10 MAIN ST #200", None, True),
+        3: (None, "PMB 12 400 ELM STE 9", "75001", True),
+        4: (None, "123 OAK ST", "12345-6789", False),
+        5: ("JOHN SMITH", "55 PINE APT 2", None, True),
+        6: (None, "9 NEW RD", None, False),
+    }
