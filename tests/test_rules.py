@@ -201,3 +201,60 @@ def test_owner_address_rules(spark):
         5: ("JOHN SMITH", "55 PINE APT 2", None, True),
         6: (None, "9 NEW RD", None, False),
     }
+
+
+def test_appeal_rules(spark):
+    import datetime as dt
+    import json
+
+    from rollwright.plans.appeals import appeal_events, appeals
+
+    def case(key, **kw):
+        return {"TaxYear": "2023", "PropertyKey": key * 10, "ARB_CaseKey": key, "DWNOTCVAL": 100, **kw}
+
+    rows = [
+        case(1, ScheduledDate="20230510", HearingStartTime=930, HearingEndTime=1045, ArbDispositionDate="20230601",
+             SelectedValue=None, DWDISCODE=" ", DWDISRSN1=" A ", DWDISRSN2="", DWDISRSN3="B", DWPROTEST="x" * 600,
+             DWNOTINJD="   ", DWAPRID=" "),
+        case(2, ScheduledDate="0", HearingStartTime=900, ArbDispositionDate="0", SelectedValue=5, DWDISCODE=" AG "),
+        case(3, ScheduledDate="20230230", HearingStartTime=0, ArbDispositionDate="2023063X", DWOTHERRD=" late ",
+             DWAPRID=" R7 "),
+    ]
+    got = {r.case_key: r for r in appeals(table(spark, "arb_protest", rows)).collect()}
+    one, two, three = got[1], got[2], got[3]
+    assert (one.scheduled_date, one.hearing_start, one.hearing_end) == (
+        dt.date(2023, 5, 10), dt.datetime(2023, 5, 10, 9, 30), dt.datetime(2023, 5, 10, 10, 45))
+    assert (one.finalised, one.final_value, one.disposition) == (True, 0, None)
+    assert (two.scheduled_date, two.hearing_start, two.finalised, two.final_value, two.disposition) == (
+        None, None, False, None, "AG")
+    assert (three.scheduled_date, three.hearing_start, three.finalised) == (None, None, False)
+
+    events = {(r.case_key, r.kind): r for r in appeal_events(table(spark, "arb_protest", rows)).collect()}
+    assert set(events) == {(1, "disposition"), (1, "protest"), (3, "other")}
+    assert events[(1, "disposition")].text == "A B"
+    assert events[(1, "protest")].text == "x" * 500
+    assert events[(1, "protest")].event_date == dt.date(2023, 6, 1) and events[(1, "protest")].appraiser is None
+    assert (events[(3, "other")].text, events[(3, "other")].appraiser, events[(3, "other")].event_date) == ("late", "R7", None)
+    assert json.loads(events[(3, "other")].payload) == {"kind": "other", "text": "late"}
+
+
+def test_tax_ceiling_rules(spark):
+    from rollwright.plans.qualifications import tax_ceilings
+
+    def acct(pk, ceiling, year_text=None, pct=None, status=None):
+        return {"TaxYear": "2023", "PropertyKey": pk, "OwnerKey": 1, "cID": 1, "JurisdictionCd": "CNTY",
+                "FrozenTaxCeiling": ceiling, "FrozenTaxYear": year_text, "FrozenTaxTransferPct": pct,
+                "FrozenTaxStatus": status}
+
+    def qual(pk, code, deleted=None):
+        return {"AuditTaxYear": "2023", "PropertyKey": pk, "JurisdictionCode": "$ALL", "ExemptionCode": code,
+                "DeletedFlag": deleted, "cID": 1}
+
+    aa = table(spark, "appraisal_account", [
+        acct(1, 100, " 2019", "12.5", "ftxp"), acct(2, 0), acct(3, 50), acct(4, 10, "abc", "1e2")])
+    eq = table(spark, "exemption_qualify", [
+        qual(1, "XDIS"), qual(1, " xspo"), qual(2, "XO65"), qual(3, "XO65", deleted="Y"), qual(4, "XO65")])
+    got = {r.property_key: (r.exemption_code, float(r.ceiling_amount), r.ceiling_year,
+                            None if r.transfer_percent is None else float(r.transfer_percent), r.is_transfer)
+           for r in tax_ceilings(aa, eq).collect()}
+    assert got == {1: ("OV65S", 100.0, 2019, 12.5, True), 4: ("OV65", 10.0, None, None, False)}
