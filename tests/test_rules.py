@@ -258,3 +258,23 @@ def test_tax_ceiling_rules(spark):
                             None if r.transfer_percent is None else float(r.transfer_percent), r.is_transfer)
            for r in tax_ceilings(aa, eq).collect()}
     assert got == {1: ("OV65S", 100.0, 2019, 12.5, True), 4: ("OV65", 10.0, None, None, False)}
+
+
+def test_sketch_rules(spark):
+    from rollwright.plans.buildings import building_sketches
+
+    def frag(seg, seq, text):
+        return {"AuditTaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": 1, "SegSeq": seg, "DRWSEQ": seq,
+                "ImprovementDrawingString": text}
+
+    def seg(seq, cid, origin):
+        return {"TaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": 1, "DWSEGSEQ": seq, "cID": cid,
+                "DWSTRCODE": "LA", "DWORIGIN": origin}
+
+    frags = table(spark, "drawing_fragment", [
+        frag(1, 4, "L5A3,4"), frag(1, 1, "U12R10"),      # out of order, with a gap in the numbering
+        frag(2, 1, "12U3 "),                              # starts with a number; trailing blank kept
+    ])
+    segs = table(spark, "improvement_segment", [seg(1, 1, "R1"), seg(1, 2, "D3L2"), seg(2, 1, "  ")])
+    got = {r.segment_seq: (r.sketch, r.fragment_count) for r in building_sketches(frags, segs).collect()}
+    assert got == {1: ("MD3,ML2,U12,R10,L5,3X4", 2), 2: ("12,U3 ", 1)}
