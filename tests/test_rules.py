@@ -278,3 +278,61 @@ def test_sketch_rules(spark):
     segs = table(spark, "improvement_segment", [seg(1, 1, "R1"), seg(1, 2, "D3L2"), seg(2, 1, "  ")])
     got = {r.segment_seq: (r.sketch, r.fragment_count) for r in building_sketches(frags, segs).collect()}
     assert got == {1: ("MD3,ML2,U12,R10,L5,3X4", 2), 2: ("12,U3 ", 1)}
+
+
+def test_deed_and_sale_rules(spark):
+    import datetime as dt
+
+    from rollwright.plans.sales import deeds, sale_properties, sales
+
+    cols = ("PropertyKey", "DWVOLUME", "RecordingPage", "DWINSTNUM", "DWINSTYPE", "DWSELLER1", "DWBUYER1", "DeedDate",
+            "SaleDate", "DWPRICE", "DWCONFSAL")
+    raw = [
+        (1, " 12 ", "34", "000", "wd", "smith  john", "DOE JANE ", "20230105", "20230110", 100, "y"),
+        (2, "12", " 34", "0", "WD ", "SMITH JOHN", "doe jane", "20230105", "20230110", 150, "N"),
+        (2, "12", " 34", "0", "WD ", "SMITH JOHN", "doe jane", "20230105", "20230110", 150, "N"),  # exact repeat
+        (3, None, None, None, "QC", "A", "B", "0", "20230301", None, None),
+        (3, None, None, "", "QC", "A", "B", "bad", "bad", 10, "Y"),
+    ]
+    sale = table(spark, "appraisal_sale", [dict(zip(cols, r)) for r in raw])
+    d = dt.date
+    assert {tuple(r) for r in deeds(sale).collect()} == {
+        ("12", "34", None, "SMITH JOHN", "DOE JANE", d(2023, 1, 5), "WD", 2),
+        (None, None, None, "A", "B", d(2023, 3, 1), "QC", 1),
+        (None, None, None, "A", "B", None, "QC", 1),
+    }
+    got = {(r.seller, r.sale_date): (r.volume, r.page, r.instrument_number, r.buyer,
+                                     None if r.price is None else float(r.price), r.confirmed, r.multi_property)
+           for r in sales(sale).collect()}
+    assert got == {
+        ("SMITH JOHN", d(2023, 1, 10)): ("12", "34", None, "DOE JANE", 150.0, True, True),
+        ("A", d(2023, 3, 1)): (None, None, None, "B", None, False, False),
+    }
+    assert {tuple(r) for r in sale_properties(sale).collect()} == {
+        (1, d(2023, 1, 10), "SMITH JOHN", "DOE JANE"), (2, d(2023, 1, 10), "SMITH JOHN", "DOE JANE"),
+        (3, d(2023, 3, 1), "A", "B"),
+    }
+
+
+def test_subdivision_rules(spark):
+    from rollwright.plans.legal import audit_ambiguous_subdivisions, subdivisions
+
+    def prop(year, pk, xref, legal):
+        return {"AuditTaxYear": str(year), "PropertyKey": pk, "AcctXRef": xref, "LegalDescription": legal}
+
+    py = table(spark, "property_year", [
+        prop(2023, 1, "12345678", "OAK HILLS LOT 1"),
+        prop(2023, 2, " 12399-1", "OAK HILLS LOT 2"),     # a hyphen: no prefix
+        prop(2022, 3, "12399000", "oak hills lots 3"),
+        prop(2023, 4, "45678000", "PINE LOT 1"),          # starts with 4: no prefix
+        prop(2023, 5, "12345000", "PINE BLK 2 LOT 3"),
+        prop(2023, 6, "1234", "ELM LOT 1"),               # fewer than five digits
+        prop(2023, 7, "22222000", "LOT 9"),               # empty name
+    ])
+    assert {tuple(r) for r in subdivisions(py).collect()} == {
+        (2023, "OAK HILLS", "12345", "12345,12399"),
+        (2022, "OAK HILLS", "12399", "12345,12399"),
+        (2023, "PINE BLK 2", "12345", "12345"),
+    }
+    assert {tuple(r) for r in audit_ambiguous_subdivisions(py).collect()} == {
+        (2023, "12345", 2, "OAK HILLS; PINE BLK 2")}
