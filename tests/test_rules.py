@@ -336,3 +336,35 @@ def test_subdivision_rules(spark):
     }
     assert {tuple(r) for r in audit_ambiguous_subdivisions(py).collect()} == {
         (2023, "12345", 2, "OAK HILLS; PINE BLK 2")}
+
+
+def test_property_account_rules(spark):
+    from rollwright.plans.properties import property_accounts
+
+    def acct(year, pk, owner, code, cid=1, share="1", ptype="R", market=100, loss=10, cap=None, jtype=None):
+        return {"TaxYear": str(year), "PropertyKey": pk, "OwnerKey": owner, "cID": cid, "JurisdictionCd": code,
+                "JurisdictionType": jtype or code, "PropType": ptype, "UndividedIntFrac": share,
+                "TotalMarketVal": market, "ProductivityLossVal": loss, "HomesiteCapVal": cap}
+
+    aa = table(spark, "appraisal_account", [
+        acct(2023, 1, 10, "CAD", share=" 0.5 ", cap=900), acct(2023, 1, 10, "S1", jtype="SCHL", share="0.1"),
+        acct(2022, 1, 10, "CAD", cap=1000),
+        acct(2023, 2, 20, "C1", jtype="CNTY", ptype="MN", share="0.25"), acct(2023, 2, 20, "S1", jtype="SCHL"),
+        acct(2023, 3, 30, "S1", jtype="SCHL", cid=1, share="0.2"), acct(2023, 3, 30, "S1", jtype="SCHL", cid=2, share="abc"),
+        acct(2023, 4, 0, "CAD"),                                     # no owner
+        acct(2023, 5, 50, "CAD"), acct(2022, 5, 50, "S1", jtype="SCHL", cap=500),   # prior source in another unit
+        acct(2023, 6, 60, "CAD", share="1,000000"),                  # a decimal comma: too large once removed
+    ])
+    got = {(r.property_key, r.year): (None if r.owner_pct is None else float(r.owner_pct), float(r.market_value),
+                                      float(r.appraised_value), None if r.cap_value is None else float(r.cap_value),
+                                      float(r.allowed_increase), float(r.max_value))
+           for r in property_accounts(aa).collect()}
+    assert got == {
+        (1, 2023): (50.0, 100.0, 90.0, 900.0, 100.0, 1100.0),
+        (1, 2022): (100.0, 100.0, 90.0, 1000.0, 0.0, 0.0),
+        (2, 2023): (100.0, 100.0, 90.0, None, 0.0, 0.0),
+        (3, 2023): (None, 100.0, 90.0, None, 0.0, 0.0),
+        (5, 2023): (100.0, 100.0, 90.0, None, 0.0, 0.0),
+        (5, 2022): (100.0, 100.0, 90.0, 500.0, 0.0, 0.0),
+        (6, 2023): (None, 100.0, 90.0, None, 0.0, 0.0),
+    }
