@@ -368,3 +368,41 @@ def test_property_account_rules(spark):
         (5, 2022): (100.0, 100.0, 90.0, 500.0, 0.0, 0.0),
         (6, 2023): (None, 100.0, 90.0, None, 0.0, 0.0),
     }
+
+
+def test_qualification_rules(spark):
+    import datetime as dt
+
+    from rollwright.plans.qualifications import account_exemptions, exemption_overrides
+
+    def q(code, unit, cls="RES", begin="20230101", end="0", pct=None, app=None, value=None, deleted=None):
+        return {"AuditTaxYear": "2023", "PropertyKey": 1, "JurisdictionCode": unit, "ExemptionCode": code,
+                "ExemptionClass": cls, "ExQualBeginDate": begin, "ExQualEndDate": end, "ExemptionApplicationDate": app,
+                "DeletedFlag": deleted, "ExemptionQualifiedValue": value, "ExemptionQualifiedPercent": pct, "cID": 1}
+
+    eq = table(spark, "exemption_qualify", [
+        q(" xghs", "$ALL", pct=0.5, app="20220115"),
+        q("XGHS", " 01B ", app="20210301", value=5000),
+        q("XGHS", "$ALL", pct=0.75),                      # a second all-units row: the larger percent counts
+        q("XGHS", "CITY", pct=0.123, value=0),
+        q("DV03", "CAD", cls="XXXXXX", begin="bad"),
+        q("ZZZZ", "CAD"),                                  # not a known code
+        q("XO65", "CAD", deleted="y"),                     # deleted
+    ])
+    d = dt.date
+    got = {(r.legacy_code, r.exemption_class): (r.exemption_code, r.begin_date, r.end_date, float(r.percent),
+                                                r.qualify_year, list(r.jurisdictions))
+           for r in account_exemptions(eq).collect()}
+    assert got == {
+        ("XGHS", "RES"): ("HS", d(2023, 1, 1), None, 75.0, 2021, ["$ALL", "01B", "CITY"]),
+        ("DV03", "Placeholder"): ("DV2", None, None, 100.0, None, ["CAD"]),
+    }
+    overrides = {(r.legacy_code, r.unit_code): (r.exemption_code, r.override_type,
+                                                None if r.override_value is None else float(r.override_value),
+                                                None if r.override_percent is None else float(r.override_percent))
+                 for r in exemption_overrides(eq).collect()}
+    assert overrides == {
+        ("XGHS", "01B"): ("HS", "Value", 5000.0, None),
+        ("XGHS", "CITY"): ("HS", "Percent", None, 12.0),
+        ("DV03", "CAD"): ("DV2", "Percent", None, 100.0),
+    }
