@@ -406,3 +406,33 @@ def test_qualification_rules(spark):
         ("XGHS", "CITY"): ("HS", "Percent", None, 12.0),
         ("DV03", "CAD"): ("DV2", "Percent", None, 100.0),
     }
+
+
+def test_unit_rules(spark):
+    from rollwright.plans.units import taxing_units, unit_exemptions, unit_tax_rates
+
+    def unit(year, code, cid, name, jtype, rate=None, ceiling=None, **grants):
+        return {"AuditTaxYear": year, "JurisdictionCode": code, "cID": cid, "JurisdictionName": name,
+                "JurisdictionType": jtype, "TotalTaxRate": rate, "FrozenTaxCeilingFlag": ceiling, **grants}
+
+    tj = table(spark, "taxing_jurisdiction", [
+        unit("2019", "OLD", 1, "Old District", "ESD"),                       # last seen before the window
+        unit("2024", "C1 ", 1, "City One", "CITY", rate=0.4, ceiling="y"),
+        unit("2024", "C1", 2, " City One Renamed ", "CITY", rate=0.45, LocalGenHSPctGrnt=0.2, LocalGenHSValGrnt=0,
+             StateGenHSValGrnt=None, LocalOV65ValGrnt=3000, StateOV65ValGrnt=0, LocalDPValGrnt=0, StateDPValGrnt=0),
+        unit("2023", "C1", 9, "City One Before", "CITY"),
+        unit("2024", "ZZ", 1, "Odd", "ABCD"),
+    ])
+    units = {r.unit_code: tuple(r)[1:] for r in taxing_units(tj).collect()}
+    assert units == {
+        "OLD": ("Old District", "ESD", "Emergency Services", 2019, False),
+        "C1": ("City One Renamed", "CITY", "City", 2024, True),
+        "ZZ": ("Odd", "ABCD", None, 2024, True),
+    }
+    rates = {(r.unit_code, r.year): (None if r.total_rate is None else float(r.total_rate), r.has_ceiling)
+             for r in unit_tax_rates(tj).collect()}
+    assert rates[("C1", 2024)] == (0.45, False)   # the latest version wins, flag and all
+    exemptions = {(r.unit_code, r.year, r.exemption_code): (float(r.local_amount), float(r.state_amount),
+                                                            None if r.local_percent is None else float(r.local_percent))
+                  for r in unit_exemptions(tj).collect()}
+    assert exemptions == {("C1", 2024, "OV65"): (3000.0, 0.0, None)}
