@@ -65,5 +65,10 @@ def accounts_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
-    """Project to the output schema: named columns cast to their declared types, in order."""
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in schema])
+    """Project to the output schema: named columns cast to their declared types, in order.
+
+    A value that does not fit its declared type (an overflowing product of
+    dirty factors, say) becomes null instead of failing the whole run, as a
+    plain cast would under ANSI mode.
+    """
+    return df.select(*[F.col(name).try_cast(dtype).alias(name) for name, dtype in schema])

@@ -436,3 +436,48 @@ def test_unit_rules(spark):
                                                             None if r.local_percent is None else float(r.local_percent))
                   for r in unit_exemptions(tj).collect()}
     assert exemptions == {("C1", 2024, "OV65"): (3000.0, 0.0, None)}
+
+
+def test_building_and_land_rules(spark):
+    from rollwright.plans.buildings import improvement_details, improvements
+    from rollwright.plans.land import land_adjustments
+
+    def imp(seq, cid=1, **kw):
+        base = {"TaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": seq, "cID": cid, "HomesiteCalcVal": 100,
+                "OtherCalcVal": 50, "HomesiteAdditives": 10, "OtherAdditives": 5, "HomesiteExtra": 1, "OtherExtra": 2}
+        return {**base, **kw}
+
+    buildings = table(spark, "appraisal_improvement", [
+        imp(1, ImprovementEffectiveAge=2001, YearBuilt=1990, DWFACTOR=0.9, EconDepreFact=0.5, NewConstructionVal=7),
+        imp(1, cid=0, ImprovementEffectiveAge=1111),                       # an older version
+        imp(2, ImprovementEffectiveAge=0, YearBuilt=0, OtherExtra=None),    # effective year unknown, flat value null
+        imp(3, ImprovementEffectiveAge=None, YearBuilt=1975,
+            DWFACTOR=900, EconDepreFact=900, FunctDepreFact=900, PhyDepreFact=900),   # modifier too large to store
+    ])
+    got = {r.improvement_seq: (r.effective_year, float(r.econ_pct), float(r.funct_pct), float(r.completion_pct),
+                               None if r.modifier is None else float(r.modifier),
+                               None if r.flat_value is None else float(r.flat_value))
+           for r in improvements(buildings).collect()}
+    assert got == {1: (2001, 50.0, 100.0, 90.0, 0.45, 132.0), 2: (None, 100.0, 100.0, 100.0, 1.0, None),
+                   3: (1975, 90000.0, 90000.0, 90000.0, None, 132.0)}
+
+    def seg(bseq, sseq, cid=1, **kw):
+        return {"TaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": bseq, "DWSEGSEQ": sseq, "cID": cid,
+                "DWSTRCODE": " la ", **kw}
+
+    segments = table(spark, "improvement_segment", [
+        seg(1, 1, CalculatedSize=0, OverrideSize=120, YearBuilt=0),
+        seg(1, 2, CalculatedSize=-5, OverrideSize=None, PhyDepreFact=0.7, YearBuilt=1990),
+        seg(1, 2, cid=0, CalculatedSize=999),                              # an older version
+        seg(9, 1, CalculatedSize=10),                                      # no such building
+    ])
+    details = {r.segment_seq: (r.segment_type, None if r.area is None else float(r.area), float(r.phys_pct), r.year_built)
+               for r in improvement_details(segments, buildings).collect()}
+    assert details == {1: ("LA", 120.0, 100.0, None), 2: ("LA", None, 70.0, 1990)}
+
+    def land(seq, cid, factor):
+        return {"TaxYear": "2023", "PropertyKey": 1, "DWLNDSEQ": seq, "cID": cid, "DWMFACTOR": factor}
+
+    adjustments = land_adjustments(table(spark, "appraisal_land", [
+        land(1, 1, 0.8), land(2, 1, 0.5), land(2, 2, 1), land(3, 1, None), land(4, 2, 0.25)]))
+    assert {(r.land_seq, float(r.adjustment_percent)) for r in adjustments.collect()} == {(1, 80.0), (4, 25.0)}
