@@ -481,3 +481,57 @@ def test_building_and_land_rules(spark):
     adjustments = land_adjustments(table(spark, "appraisal_land", [
         land(1, 1, 0.8), land(2, 1, 0.5), land(2, 2, 1), land(3, 1, None), land(4, 2, 0.25)]))
     assert {(r.land_seq, float(r.adjustment_percent)) for r in adjustments.collect()} == {(1, 80.0), (4, 25.0)}
+
+
+def test_property_rules(spark):
+    import datetime as dt
+
+    from rollwright.plans.properties import (account_churn, market_values, prior_year_values, properties,
+                                             situs_addresses)
+
+    def cad(year, pk, cid=1, code="CAD", owner=1, **kw):
+        return {"TaxYear": str(year), "PropertyKey": pk, "OwnerKey": owner, "cID": cid, "JurisdictionCd": code,
+                "JurisdictionType": code, **kw}
+
+    aa = table(spark, "appraisal_account", [
+        cad(2023, 1, PropType=" R", PropUsage=" M3", TaxDeferralDt="20220301", LateRendition=" n",
+            LimitedAppraisedVal=0, TotalAppraisedVal=500, HomesiteNewPersonalVal=1, OtherNewPersonalVal=None,
+            AppraisalDt="20230230", TotalMarketVal=100),
+        cad(2023, 2, PropType="Industrial", TaxDeferralDt="0", LateRendition=None, LimitedAppraisedVal=300,
+            TotalAppraisedVal=500, HomesiteNewPersonalVal=1, OtherNewPersonalVal=2, AppraisalDt="20230115"),
+        cad(2023, 3, cid=1, PropType="M"), cad(2023, 3, cid=2, PropType="X"),
+        cad(2023, 4, code="SCHL"),
+    ])
+    py = table(spark, "property_year", [
+        {"AuditTaxYear": "2023", "PropertyKey": 1, "ACCSTS": " prot"},
+        {"AuditTaxYear": "2023", "PropertyKey": 2, "ACCSTS": "ACTV"},
+    ])
+    d = dt.date
+    got = {r.property_key: tuple(r)[2:] for r in properties(aa, py).collect()}
+    assert got == {1: ("MH", d(2022, 3, 1), True, False), 2: ("P", None, False, True), 3: (None, None, False, True)}
+    mv = {r.property_key: (None if r.appraised_value is None else float(r.appraised_value),
+                           None if r.new_business_value is None else float(r.new_business_value), r.appraisal_date)
+          for r in market_values(aa).collect()}
+    assert mv[1] == (500.0, None, None) and mv[2] == (300.0, 3.0, d(2023, 1, 15)) and 4 not in mv
+
+    situs = table(spark, "appraisal_account", [
+        cad(2023, 1, SitusStNum="12", SitusStName="Main St ", SitusCity="Town"),
+        cad(2023, 1, code="SCHL", SitusStNum=" 12", SitusStName="Main St", SitusCity="Town"),
+        cad(2023, 1, code="CITY", SitusStNum="5", SitusStName="Elm", SitusCity=" "),
+    ])
+    assert {tuple(r)[2:] for r in situs_addresses(situs).collect()} == {
+        ("12", "Main St", "Town", False), ("5", "Elm", None, True)}
+
+    churn = table(spark, "appraisal_account", [
+        cad(2019, 1, owner=10), cad(2020, 1, owner=10), cad(2021, 2, owner=20), cad(2023, 1, owner=10),
+        cad(2023, 1, owner=10, code="SCHL")])
+    assert {tuple(r) for r in account_churn(churn).collect()} == {
+        (2021, 1, 10, "dropped"), (2021, 2, 20, "added"), (2022, 2, 20, "dropped"), (2023, 1, 10, "added"),
+        (2024, 1, 10, "dropped")}
+
+    values = table(spark, "appraisal_account", [
+        cad(2021, 1, TotalMarketVal=100), cad(2022, 1, TotalMarketVal=150), cad(2022, 1, code="SCHL", TotalMarketVal=1),
+        cad(2024, 1, TotalMarketVal=200)])
+    prior = {r.year: (None if r.prior_value is None else float(r.prior_value),
+                      None if r.change is None else float(r.change)) for r in prior_year_values(values).collect()}
+    assert prior == {2021: (None, None), 2022: (100.0, 50.0), 2024: (None, None)}
