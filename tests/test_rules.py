@@ -535,3 +535,56 @@ def test_property_rules(spark):
     prior = {r.year: (None if r.prior_value is None else float(r.prior_value),
                       None if r.change is None else float(r.change)) for r in prior_year_values(values).collect()}
     assert prior == {2021: (None, None), 2022: (100.0, 50.0), 2024: (None, None)}
+
+
+def test_rendition_and_review_rules(spark):
+    import datetime as dt
+
+    from rollwright.plans.properties import rendition_extensions, rendition_filings
+    from rollwright.plans.qualifications import audit_review_worklist, clean_qualification_dates, review_tags
+
+    def cad(pk, ptype, cid=1, **kw):
+        return {"TaxYear": "2023", "PropertyKey": pk, "OwnerKey": 1, "cID": cid, "JurisdictionCd": "CAD",
+                "JurisdictionType": "CAD", "PropType": ptype, **kw}
+
+    aa = table(spark, "appraisal_account", [
+        cad(1, "P", RenditionRcvdDt="20230410", LateRendition=" y", Renditiont1="Y", Renditiont1Dt="20230301",
+            Renditiont2="Y", Renditiont2Dt="20230315"),
+        cad(2, "I", RenditionRcvdDt="20230411", LateRendition="x", Renditiont1="Y", Renditiont1Dt="20230302",
+            Renditiont2="N", Renditiont2Dt="0"),
+        cad(3, "P", RenditionRcvdDt="0", Renditiont1="?", Renditiont1Dt="bad", Renditiont2=None, Renditiont2Dt=None),
+        cad(4, "R", RenditionRcvdDt="20230410"),                                   # real property: no rendition
+        cad(5, "R", cid=2, RenditionRcvdDt="20230410"), cad(5, "P", cid=1, RenditionRcvdDt="20230410"),
+    ])
+    d = dt.date
+    assert {tuple(r)[1:] for r in rendition_filings(aa).collect()} == {
+        (1, d(2023, 4, 10), True, d(2023, 3, 15)), (2, d(2023, 4, 11), None, d(2023, 3, 2))}
+    assert {tuple(r)[1:] for r in rendition_extensions(aa).collect()} == {
+        (1, 30, True, d(2023, 3, 1)), (1, 45, True, d(2023, 3, 15)),
+        (2, 30, True, d(2023, 3, 2)), (2, 45, False, None)}
+
+    def q(year, pk, code, deleted=None, cid=1, **kw):
+        return {"AuditTaxYear": year, "PropertyKey": pk, "JurisdictionCode": "$ALL", "ExemptionCode": code,
+                "DeletedFlag": deleted, "cID": cid, **kw}
+
+    eq = table(spark, "exemption_qualify", [
+        q("2025", 1, " dv11"), q("2025", 1, "DV11", cid=2), q("2025", 1, "DV00"), q("2025", 2, "DV31", deleted="Y"),
+        q("2024", 3, "DV00"), q("2025", 4, "DV03"),
+    ])
+    assert {tuple(r) for r in review_tags(eq).collect()} == {
+        (1, "DV11", "CVCU: DV11 -> DV-UD"), (1, "DV00", "CVCU: DV00 -> DV-UD")}
+    assert {tuple(r) for r in audit_review_worklist(eq).collect()} == {
+        (1, "CVCU: DV11 -> DV-UD", "Legacy veteran code DV11 converted to undetermined disabled veteran", "2025"),
+        (1, "CVCU: DV00 -> DV-UD", "Legacy veteran code DV00 converted to undetermined disabled veteran", "2025")}
+
+    dates = table(spark, "exemption_qualify", [
+        q("2023", 1, " xghs ", cid=7, ExQualBeginDate=" 20230101 ", ExQualEndDate="00000000",
+          ExemptionApplicationDate="19000101", deleted=" y"),
+        q("2023", 1, " xghs ", cid=7, ExQualBeginDate=" 20230101 ", ExQualEndDate="00000000",
+          ExemptionApplicationDate="19000101", deleted=" y"),                   # a repeated row is kept
+        q("2023", 2, "XO65", cid=8, ExQualBeginDate="20230229", ExQualEndDate="", ExemptionApplicationDate="0"),
+    ])
+    assert sorted(tuple(r) for r in clean_qualification_dates(dates).collect()) == [
+        (7, 2023, 1, "XGHS", d(2023, 1, 1), None, None, True),
+        (7, 2023, 1, "XGHS", d(2023, 1, 1), None, None, True),
+        (8, 2023, 2, "XO65", None, None, None, False)]
