@@ -588,3 +588,62 @@ def test_rendition_and_review_rules(spark):
         (7, 2023, 1, "XGHS", d(2023, 1, 1), None, None, True),
         (7, 2023, 1, "XGHS", d(2023, 1, 1), None, None, True),
         (8, 2023, 2, "XO65", None, None, None, False)]
+
+
+def test_audit_rules(spark):
+    from rollwright.plans.audits import audit_source_values, audit_taxable_balance, audit_unconverted_exemptions
+    from rollwright.plans.qualifications import audit_ceiling_conflicts, audit_repeated_qualifications
+
+    def acct(pk, **kw):
+        return {"TaxYear": "2023", "PropertyKey": pk, "OwnerKey": pk * 10, "cID": 1, "JurisdictionCd": "CAD",
+                "JurisdictionType": "CAD", **kw}
+
+    balance = table(spark, "appraisal_account", [
+        acct(1, TotalMarketVal=1, TotalAppraisedVal=1000, TotalTaxableVal=850, GenHSExemption="Y",
+             LocalGenHomesteadVal=100, StateGenHomesteadVal=None, DVExemptionCd="XX", DVVal=50, Ov65Exemption="N",
+             LocalOver65Val=999, Hb1200Val=10, MiscVal=0),
+        acct(2, TotalMarketVal=2, TotalAppraisedVal=100, TotalTaxableVal=5, AbsExemption="y", AbsVal=300, MiscVal=-5),
+        acct(3, TotalMarketVal=3, TotalAppraisedVal=None, TotalTaxableVal=7),
+    ])
+    got = {r.property_key: (float(r.net_appraised) if r.net_appraised is not None else None, float(r.exemption_total),
+                            float(r.taxable_value), None if r.difference is None else float(r.difference))
+           for r in audit_taxable_balance(balance).collect()}
+    assert got == {2: (100.0, 300.0, 5.0, 5.0), 3: (None, 0.0, 7.0, None)}
+    assert {(r.property_key, r.column_name, float(r.amount)) for r in audit_unconverted_exemptions(balance).collect()} == {
+        (1, "Hb1200Val", 10.0)}
+
+    values = table(spark, "appraisal_account", [
+        acct(1, TotalMarketVal=1200, ProductivityLossVal=100, LimitedAppraisedVal=0, TotalAppraisedVal=1000,
+             HomesiteCapLossVal=0),
+        acct(2, TotalMarketVal=100, ProductivityLossVal=0, LimitedAppraisedVal=50, TotalAppraisedVal=50,
+             HomesiteCapLossVal=10),
+        acct(3, TotalMarketVal=100, ProductivityLossVal=0, LimitedAppraisedVal=0, TotalAppraisedVal=None,
+             HomesiteCapLossVal=None),
+    ])
+    py = table(spark, "property_year", [
+        {"AuditTaxYear": "2023", "PropertyKey": 1, "StateCd": " a1 "},
+        {"AuditTaxYear": "2023", "PropertyKey": 2, "StateCd": "  "},
+    ])
+    assert {(r.property_key, r.check_name) for r in audit_source_values(values, py).collect()} == {
+        (1, "net_identity"), (2, "both_caps"), (2, "no_state_code"),
+        (3, "net_identity"), (3, "both_caps"), (3, "no_state_code")}
+
+    def q(pk, code, unit="$ALL", deleted=None, cid=1):
+        return {"AuditTaxYear": "2023", "PropertyKey": pk, "JurisdictionCode": unit, "ExemptionCode": code,
+                "DeletedFlag": deleted, "cID": cid}
+
+    eq = table(spark, "exemption_qualify", [
+        q(1, "XO65"), q(1, "XDIS"), q(1, "XGHS"),
+        q(2, "XSPO"), q(2, "XDSP", deleted="Y"),
+        q(3, " xspo"), q(3, "xdsp"),
+    ])
+    assert {tuple(r) for r in audit_ceiling_conflicts(eq).collect()} == {
+        (2023, 1, "XO65"), (2023, 1, "XDIS"), (2023, 1, "XGHS"), (2023, 3, "XSPO"), (2023, 3, "XDSP")}
+
+    repeated = table(spark, "exemption_qualify", [
+        q(1, "XGHS"), q(1, "XGHS", unit=" 01B"), q(1, "XGHS"),          # an exact repeat counts once
+        q(2, "XO65"), q(2, "XO65"),
+        q(3, "XDIS", unit="CAD", deleted="Y"), q(3, " xdis", unit="CAD"),
+    ])
+    assert {tuple(r) for r in audit_repeated_qualifications(repeated).collect()} == {
+        (2023, 1, "XGHS", 2, "$ALL,01B"), (2023, 3, "XDIS", 2, "CAD")}
