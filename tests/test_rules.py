@@ -647,3 +647,58 @@ def test_audit_rules(spark):
     ])
     assert {tuple(r) for r in audit_repeated_qualifications(repeated).collect()} == {
         (2023, 1, "XGHS", 2, "$ALL,01B"), (2023, 3, "XDIS", 2, "CAD")}
+
+
+def test_quarantine_and_catalog_rules(spark):
+    from rollwright.plans.audits import validate_accounts
+    from rollwright.plans.properties import code_catalog, property_taxing_units, valuations
+
+    schema = spark.createDataFrame([], SCHEMAS["appraisal_account"]).schema
+
+    def raw(cid, year, market, share, appraised):
+        row = {"cID": cid, "PropertyKey": cid * 10, "TaxYear": year, "TotalMarketVal": market,
+               "UndividedIntFrac": share, "AppraisalDt": appraised}
+        return tuple(Decimal(str(row[f.name])) if f.name == "TotalMarketVal" and row[f.name] is not None
+                     else row.get(f.name) for f in schema.fields)
+
+    rows = [raw(1, " 2023", 5, "0,5", "20230101"), raw(2, "20x3", None, " ", "20230230"),
+            raw(2, "20x3", None, " ", "20230230"), raw(3, "2023", 1, "1", "0"), raw(4, "2023", 1, None, None)]
+    clean, failed = validate_accounts(spark.createDataFrame(rows, schema))
+    assert {tuple(r) for r in failed.collect()} == {
+        (1, 10, "bad_share", "0,5"), (2, 20, "bad_year", "20x3"), (2, 20, "null_market", None),
+        (2, 20, "bad_date", "20230230")}
+    assert sorted(r.cID for r in clean.collect()) == [3, 4] and clean.columns == [f.name for f in schema.fields]
+
+    def acct(pk, code, jtype, cid=1, owner=1, **kw):
+        return {"TaxYear": "2023", "PropertyKey": pk, "OwnerKey": owner, "cID": cid, "JurisdictionCd": code,
+                "JurisdictionType": jtype, **kw}
+
+    aa = table(spark, "appraisal_account", [
+        acct(1, "cad ", "CAD", cid=1), acct(1, "cad", "APPR ", cid=2, owner=2), acct(1, "CAD", "CAD"),
+        acct(2, "CAD", "CAD", PropType="R", PropUsage="M3", TotalMarketVal=10, TotalLandVal=4, TotalImprovementVal=6),
+        acct(3, "CAD", "CAD", PropType="Mineral", TotalMarketVal=7),
+        acct(4, "CAD", "CAD", PropType="P", TotalMarketVal=8),
+        acct(5, "CAD", "CAD", PropType="U"),
+    ])
+    units = {(r.property_key, r.unit_code): r.unit_type for r in property_taxing_units(aa).collect()}
+    assert units[(1, "cad")] == "APPR" and units[(1, "CAD")] == "CAD" and len([k for k in units if k[0] == 1]) == 2
+    vals = {(r.property_key, r.value_type): (r.is_primary, float(r.market_value)) for r in valuations(aa).collect()
+            if r.market_value is not None}
+    assert vals == {(2, "cost-local"): (False, 10.0), (2, "flat"): (True, 10.0), (3, "flat"): (True, 7.0),
+                    (4, "bpp"): (False, 8.0)}
+
+    py = table(spark, "property_year", [
+        {"AuditTaxYear": "2023", "PropertyKey": 1, "PropertyType": " real"},
+        {"AuditTaxYear": "2024", "PropertyKey": 1, "PropertyType": "REAL"},
+        {"AuditTaxYear": "2023", "PropertyKey": 2, "PropertyType": "UTIL"},
+        {"AuditTaxYear": "2023", "PropertyKey": 3, "PropertyType": " "},
+    ])
+    imp = table(spark, "appraisal_improvement", [
+        {"TaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": 1, "cID": 1, "Class": " r1 "},
+        {"TaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": 2, "cID": 1, "Class": None},
+        {"TaxYear": "2024", "PropertyKey": 1, "ImprovementSeq": 1, "cID": 1, "Class": "R1"},
+    ])
+    assert {tuple(r) for r in code_catalog(py, imp).collect()} == {
+        ("PropertyType", 0, "REAL", "R"), ("PropertyType", 0, "UTIL", "UTIL"),
+        ("ImprovementClass", 2023, "R1", "R1"), ("ImprovementClass", 2023, "(Empty)", "(Empty)"),
+        ("ImprovementClass", 2024, "R1", "R1")}
