@@ -76,7 +76,8 @@ def lookup_prior_year(df: DataFrame, keys: Sequence[str], year: str, cols: dict[
 
 
 def join_asof(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_step: str,
-              right_cols: Sequence[str], max_broadcast_rows: int = 1_000_000) -> DataFrame:
+              right_cols: Sequence[str], max_broadcast_rows: int = 1_000_000, hot_key_rows: int = 5_000_000,
+              salts: int = 64) -> DataFrame:
     """For each left row, the right row of the same keys with the greatest step not above the value.
 
     When the right side (a step table) provably holds at most
@@ -85,16 +86,19 @@ def join_asof(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value
     of the left side at all. Otherwise left rows and steps are merged in one
     sorted pass per key (steps before rows at equal positions) and each row
     takes the last step seen, so no row is ever paired with every step below
-    it. Rows without a match keep nulls; steps tied on position resolve to the
+    it. A key with more than ``hot_key_rows`` left rows is split over
+    ``salts`` tasks, each holding a share of its rows and a copy of its steps.
+    Rows without a match keep nulls; steps tied on position resolve to the
     largest, as in the broadcast path.
     """
     if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return _join_asof_broadcast(left, right, keys, left_value, right_step, right_cols)
-    return _join_asof_merge(left, right, keys, left_value, right_step, right_cols)
+    return _join_asof_merge(left, right, keys, left_value, right_step, right_cols, hot_key_rows, salts)
 
 
 def _join_asof_merge(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_step: str,
-                     right_cols: Sequence[str]) -> DataFrame:
+                     right_cols: Sequence[str], hot_key_rows: int, salts: int) -> DataFrame:
+    kcols = [f"_k_{k}" for k in keys]
     match = F.struct(F.col(right_step).alias(right_step), *[F.col(c).alias(c) for c in right_cols])
     # Steps with a null key or position can never match (an equality or a comparison with null is not true).
     steps = right.filter(F.col(right_step).isNotNull())
@@ -104,8 +108,20 @@ def _join_asof_merge(left: DataFrame, right: DataFrame, keys: Sequence[str], lef
                          F.lit(0).alias("_side"), match.alias("_m"))
     rows = left.select(*left.columns, *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(left_value).alias("_pos"),
                        F.lit(1).alias("_side"))
-    merged = rows.unionByName(steps, allowMissingColumns=True)
-    w = (Window.partitionBy(*[f"_k_{k}" for k in keys]).orderBy(F.col("_pos").asc_nulls_first(), "_side", F.col("_m").asc_nulls_first())
+    # Keys too large for one task: counted with a map-side combine; at most (left rows / hot_key_rows) of them.
+    hot = (rows.groupBy(*kcols).count().filter(F.col("count") > F.lit(hot_key_rows))
+           .select(*kcols, F.lit(True).alias("_hot")))
+    hot = small_dimension(hot)
+    # Rows with a null key match nothing, so they are spread too, whatever their number.
+    spread = F.coalesce(F.col("_hot"), F.lit(False))
+    for k in kcols:
+        spread = spread | F.col(k).isNull()
+    rows = rows.join(hot, kcols, "left").withColumn(
+        "_salt", F.when(spread, F.pmod(F.xxhash64(*left.columns), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    steps = steps.join(hot, kcols, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    merged = rows.drop("_hot").unionByName(steps.drop("_hot"), allowMissingColumns=True)
+    w = (Window.partitionBy(*kcols, "_salt").orderBy(F.col("_pos").asc_nulls_first(), "_side", F.col("_m").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     picked = merged.withColumn("_m", F.last("_m", ignorenulls=True).over(w)).filter(F.col("_side") == F.lit(1))
     # A row whose own position is null matches nothing.

@@ -34,15 +34,16 @@ def test_join_asof_matches_brute_force(spark):
     left = [(i, rng.choice(["A", "B", "C", None]), rng.choice([None] + list(range(-2, 36)))) for i in range(300)]
     ldf = spark.createDataFrame(left, "id int, cat string, age int")
     rdf = spark.createDataFrame(steps, "cat string, step int, f double")
-    # Both strategies: the broadcast step arrays and the sorted merge used for large step tables.
-    for limit in (1_000_000, 0):
-        out = join_asof(ldf, rdf, ["cat"], "age", "step", ["f"], max_broadcast_rows=limit)
+    # Every strategy: the broadcast step arrays, the sorted merge used for large step tables, and that merge
+    # with every key treated as hot (split over salts).
+    for limit, hot in ((1_000_000, 5_000_000), (0, 5_000_000), (0, 10)):
+        out = join_asof(ldf, rdf, ["cat"], "age", "step", ["f"], max_broadcast_rows=limit, hot_key_rows=hot, salts=7)
         got = {r.id: (r.step, r.f) for r in out.collect()}
         assert len(got) == len(left)
         for i, cat, age in left:
             cands = [(a, f) for c, a, f in steps
                      if cat is not None and c == cat and a is not None and age is not None and a <= age]
-            assert got[i] == (max(cands) if cands else (None, None)), (i, cat, age, limit)
+            assert got[i] == (max(cands) if cands else (None, None)), (i, cat, age, limit, hot)
 
 
 def test_lookup_prior_year_does_not_bridge_gaps(spark):
