@@ -702,3 +702,60 @@ def test_quarantine_and_catalog_rules(spark):
         ("PropertyType", 0, "REAL", "R"), ("PropertyType", 0, "UTIL", "UTIL"),
         ("ImprovementClass", 2023, "R1", "R1"), ("ImprovementClass", 2023, "(Empty)", "(Empty)"),
         ("ImprovementClass", 2024, "R1", "R1")}
+
+
+def test_profile_orphan_portfolio_and_reason_rules(spark):
+    from rollwright.plans.appeals import appeal_reasons
+    from rollwright.plans.audits import audit_code_profile, audit_orphans
+    from rollwright.plans.owners import audit_ungrouped_homesteads, owner_portfolio_summary
+
+    schema = spark.createDataFrame([], SCHEMAS["appraisal_account"]).schema
+
+    def raw(cid, year, hs, dv):
+        row = {"cID": cid, "PropertyKey": 1, "TaxYear": year, "GenHSExemption": hs, "DVExemptionCd": dv}
+        return tuple(row.get(f.name) for f in schema.fields)
+
+    profile_rows = [raw(1, "2023", " y", "  "), raw(1, "2023", " y", "  "), raw(2, "2023", " y", "01"),
+                    raw(3, "bad", "N", None)]
+    profile = {(r.column_name, r.value): (r.row_count, r.fires)
+               for r in audit_code_profile(spark.createDataFrame(profile_rows, schema)).collect()}
+    assert {k: v for k, v in profile.items() if k[0] == "GenHSExemption"} == {
+        ("GenHSExemption", " y"): (2, True), ("GenHSExemption", "N"): (1, False)}
+    assert {k: v for k, v in profile.items() if k[0] == "DVExemptionCd"} == {
+        ("DVExemptionCd", "  "): (1, False), ("DVExemptionCd", "01"): (1, True), ("DVExemptionCd", None): (1, False)}
+    assert profile[("Ov65Exemption", None)] == (3, False) and len(profile) == 5 + 13
+
+    def acct(year, pk, owner, code, cid=1, **kw):
+        return {"TaxYear": str(year), "PropertyKey": pk, "OwnerKey": owner, "cID": cid, "JurisdictionCd": code,
+                "JurisdictionType": code, **kw}
+
+    tj = table(spark, "taxing_jurisdiction", [{"AuditTaxYear": "2023", "JurisdictionCode": "C1 ", "cID": 1}])
+    aa = table(spark, "appraisal_account", [
+        acct(2023, 1, 10, " C1"), acct(2023, 2, 0, "C1"), acct(2023, 3, 30, "X"), acct(2023, 4, 0, "X"),
+        acct(2022, 5, 50, "C1")])
+    assert {(r.property_key, r.reason) for r in audit_orphans(aa, tj).collect()} == {
+        (2, "no_owner"), (3, "no_unit"), (4, "no_unit_no_owner"), (5, "no_unit")}
+
+    def hs(year, pk, owner):
+        return acct(year, pk, owner, "01B", GenHSExemption="Y", GenHSExemptionPct=0.25)
+
+    homes = table(spark, "appraisal_account", [hs(2022, 7, 70), hs(2023, 7, 70), hs(2023, 8, 80), hs(2023, 9, 80)])
+    names = table(spark, "owner_version", [
+        {"OwnerKey": 70, "cID": 1, "OwnerNameOne": "solo "}, {"OwnerKey": 80, "cID": 1, "OwnerNameOne": "PAIR"}])
+    assert {tuple(r) for r in audit_ungrouped_homesteads(homes, names).collect()} == {
+        (2022, 7, "SOLO"), (2023, 7, "SOLO")}
+
+    portfolio_rows = table(spark, "appraisal_account", [
+        acct(2023, 1, 10, "CAD", TotalMarketVal=100), acct(2023, 1, 10, "SCHL", TotalMarketVal=5),
+        acct(2023, 2, 10, "CAD", TotalMarketVal=None), acct(2023, 3, 10, "CITY"), acct(2023, 4, 20, "SCHL")])
+    owners_ov = table(spark, "owner_version", [
+        {"OwnerKey": 10, "cID": 1, "OwnerNameOne": "OLD NAME"}, {"OwnerKey": 10, "cID": 2, "OwnerNameOne": " NEW NAME "}])
+    got = {r.owner_key: (r.owner_name, r.property_count, r.unit_count, float(r.market_total))
+           for r in owner_portfolio_summary(portfolio_rows, owners_ov).collect()}
+    assert got == {10: ("NEW NAME", 3, 3, 100.0), 20: (None, 1, 1, 0.0)}
+
+    protests = table(spark, "arb_protest", [
+        {"TaxYear": "2023", "PropertyKey": 1, "ARB_CaseKey": 1, "DWNOTCVAL": 1, "DWOVERMKT": " y", "DWUNEQUAL": "N",
+         "DWINCDESC": "Y"},
+        {"TaxYear": "2023", "PropertyKey": 2, "ARB_CaseKey": 2, "DWNOTCVAL": 1, "DWOVERMKT": "T"}])
+    assert {tuple(r) for r in appeal_reasons(protests).collect()} == {(1, "01"), (1, "11")}
