@@ -50,7 +50,7 @@ def asset_depreciation(attrs: DataFrame, steps: DataFrame) -> DataFrame:
     assets = pivot_assets(attrs)
     # An acquisition year outside the integer range is as unknown as a missing one.
     acquired = F.col("year_acquired").try_cast("int")
-    age = F.when(acquired.isNull() | (acquired == 0), F.lit(0)).otherwise(F.greatest(F.col("year") - acquired, F.lit(0)))
+    age = F.when(acquired.isNull() | (acquired == 0), F.lit(0)).otherwise(F.greatest(F.coalesce(F.try_subtract(F.col("year"), acquired), F.lit(0)), F.lit(0)))
     assets = assets.withColumn("age", age)
     valued = join_asof(assets, small_dimension(schedule_steps(steps)), ["year", "category"], "age", "step_age",
                        ["step_factor"])

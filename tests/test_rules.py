@@ -143,13 +143,14 @@ def test_asset_age_rules(spark):
         attr(1, "YEARACQ", 2020), attr(1, "UNITCOST", 100),
         attr(2, " yearacq", 0), attr(2, "HISTCOST", 50),
         attr(3, "YEARACQ", 999999999999), attr(3, "UNITCOST", 10),   # not a possible year: age unknown
+        attr(4, "YEARACQ", -2147483648), attr(4, "UNITCOST", 10),    # the age would overflow: unknown too
     ])
     steps = table(spark, "depreciation_step", [
         {"AuditTaxYear": "2023", "CategoryCode": "FURNITURE", "DepreciationScheduleCode": "B", "DSCLIF": 10,
          "DSCAGE": age, "DepreciationFactor": factor}
         for age, factor in ((0, 1), (2, 80), (5, 0.5))])
     got = {r.asset_seq: (r.age, float(r.factor), float(r.unit_value)) for r in asset_depreciation(attrs, steps).collect()}
-    assert got == {1: (3, 0.8, 80.0), 2: (0, 1.0, 50.0), 3: (0, 1.0, 10.0)}
+    assert got == {1: (3, 0.8, 80.0), 2: (0, 1.0, 50.0), 3: (0, 1.0, 10.0), 4: (0, 1.0, 10.0)}
 
 
 def test_owner_name_rules(spark):
