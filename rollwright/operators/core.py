@@ -71,7 +71,7 @@ def lookup_prior_year(df: DataFrame, keys: Sequence[str], year: str, cols: dict[
 
     ``cols`` maps source column to the output name of its prior-year value.
     """
-    prior = df.select(*keys, (F.col(year) + F.lit(1)).alias(year), *[F.col(s).alias(d) for s, d in cols.items()])
+    prior = df.select(*keys, F.try_add(F.col(year), F.lit(1)).alias(year), *[F.col(s).alias(d) for s, d in cols.items()])
     return df.join(prior, on=[*keys, year], how="left")
 
 
@@ -316,7 +316,7 @@ def continue_sequence(new: DataFrame, existing: DataFrame, keys: Sequence[str],
     top = existing.groupBy(*keys).agg(F.max(seq).alias("_top"))
     w = Window.partitionBy(*keys).orderBy(*_order(order))
     numbered = new.join(top, on=list(keys), how="left").withColumn(
-        out or seq, F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(w))
+        out or seq, F.try_add(F.coalesce(F.col("_top"), F.lit(0)), F.row_number().over(w)))
     return numbered.drop("_top")
 
 

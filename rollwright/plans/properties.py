@@ -75,7 +75,7 @@ def account_source_rows(aa: DataFrame) -> DataFrame:
 def property_accounts(aa: DataFrame) -> DataFrame:
     """One account per property, year and owner with share, values, cap and the allowed 10% increase."""
     src = account_source_rows(aa)
-    prior = src.select((F.col("year") + 1).alias("year"), "PropertyKey", "OwnerKey", "unit_code",
+    prior = src.select(F.try_add(F.col("year"), F.lit(1)).alias("year"), "PropertyKey", "OwnerKey", "unit_code",
                        F.col("HomesiteCapVal").alias("prior_cap"))
     joined = src.join(prior, ["year", "PropertyKey", "OwnerKey", "unit_code"], "left")
     has_prior = F.col("prior_cap").isNotNull()
@@ -198,8 +198,8 @@ def account_churn(aa: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
     """
     acc = aa.select("year", "PropertyKey", "OwnerKey")
     marks = acc.select("year", "PropertyKey", "OwnerKey", F.lit(True).alias("_is"), F.lit(False).alias("_was")) \
-        .unionByName(acc.select((F.col("year") + 1).alias("year"), "PropertyKey", "OwnerKey", F.lit(False).alias("_is"),
-                                F.lit(True).alias("_was")))
+        .unionByName(acc.select(F.try_add(F.col("year"), F.lit(1)).alias("year"), "PropertyKey", "OwnerKey",
+                                F.lit(False).alias("_is"), F.lit(True).alias("_was")))
     marks = marks.filter(F.col("year").between(cfg.first_year, cfg.last_year))
     per = marks.groupBy("year", "PropertyKey", "OwnerKey").agg(F.bool_or("_is").alias("_is"),
                                                                F.bool_or("_was").alias("_was"))
