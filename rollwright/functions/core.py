@@ -151,5 +151,6 @@ def patch_json(c: str | Column, key: str, value: Column) -> Column:
 
 
 def year_start(year: Column) -> Column:
-    """1 January of a year."""
-    return F.make_date(year, F.lit(1), F.lit(1))
+    """1 January of a year; null for a year outside 1..9999, which no tax year is (and which ANSI date
+    construction would reject, failing the whole job)."""
+    return F.when(year.between(1, 9999), F.make_date(year, F.lit(1), F.lit(1)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollwright import rules
-from rollwright.functions import is_yes, not_blank, packed_date, share_fraction
+from rollwright.functions import is_yes, not_blank, packed_date, share_fraction, year_start
 from rollwright.operators import group_rows, small_dimension
 from rollwright.plans.base import ACCOUNT_KEY, accounts_of, latest_account_values, latest_accounts, typed, unit_versions
 from rollwright.session import work_path
@@ -109,7 +109,7 @@ def veteran_code(code: F.Column) -> F.Column:
 def _prorated(begin: str, end: str) -> F.Column:
     """Begin date inside the tax year but not 1 January, or an end date other than '0' (blank counts)."""
     b = packed_date(begin)
-    starts_late = (F.year(b) == F.col("year")) & (b != F.make_date(F.col("year"), F.lit(1), F.lit(1)))
+    starts_late = (F.year(b) == F.col("year")) & (b != year_start(F.col("year")))
     ends = F.col(end) != F.lit("0")
     return F.coalesce(starts_late, F.lit(False)) | F.coalesce(ends, F.lit(False))
 

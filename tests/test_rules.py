@@ -760,3 +760,11 @@ def test_profile_orphan_portfolio_and_reason_rules(spark):
          "DWINCDESC": "Y"},
         {"TaxYear": "2023", "PropertyKey": 2, "ARB_CaseKey": 2, "DWNOTCVAL": 1, "DWOVERMKT": "T"}])
     assert {tuple(r) for r in appeal_reasons(protests).collect()} == {(1, "01"), (1, "11")}
+
+
+def test_ledger_survives_absurd_years(spark):
+    rows = [{"TaxYear": "2147483647", "PropertyKey": 9, "OwnerKey": 9, "cID": 1, "JurisdictionCd": "CAD",
+             "GenHSExemption": "Y", "LocalGenHomesteadVal": 1, "StateGenHomesteadVal": 2,
+             "GenHSExemptionBegDt": "20230505", "GenHomesteadExmEndDt": "0"}]
+    got = {(r.year, r.calc_type, r.prorated) for r in exemption_ledger(table(spark, "appraisal_account", rows)).collect()}
+    assert got == {(2147483647, "HS-Local", False), (2147483647, "HS-State", False)}
