@@ -768,3 +768,44 @@ def test_ledger_survives_absurd_years(spark):
              "GenHSExemptionBegDt": "20230505", "GenHomesteadExmEndDt": "0"}]
     got = {(r.year, r.calc_type, r.prorated) for r in exemption_ledger(table(spark, "appraisal_account", rows)).collect()}
     assert got == {(2147483647, "HS-Local", False), (2147483647, "HS-State", False)}
+
+
+def test_additive_feature_area_and_calendar_rules(spark):
+    import datetime as dt
+
+    from rollwright.plans.buildings import improvement_additives, improvement_features
+    from rollwright.plans.legal import market_areas
+    from rollwright.plans.links import appraisal_years
+
+    def imp(seq, hs_add, other_add, cid=1):
+        return {"TaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": seq, "cID": cid,
+                "HomesiteAdditives": hs_add, "OtherAdditives": other_add}
+
+    buildings = table(spark, "appraisal_improvement", [
+        imp(1, 10, 5), imp(2, None, 7), imp(5, 0, 0), imp(2, 99, 99, cid=0)])   # sequence 2's older version ignored
+    adds = {r.improvement_seq: (r.parent_seq, r.improvement_type, float(r.flat_value))
+            for r in improvement_additives(buildings).collect()}
+    assert adds == {6: (1, "I", 15.0), 7: (2, "I", 7.0)}
+
+    def seg(bseq, sseq, code):
+        return {"TaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": bseq, "DWSEGSEQ": sseq, "cID": 1,
+                "DWSTRCODE": code, "CalculatedSize": 10}
+
+    segments = table(spark, "improvement_segment", [
+        seg(1, 1, "MA"), seg(1, 2, "la"), seg(1, 3, "LA"), seg(1, 4, "GAR"), seg(2, 1, "POR")])
+    features = {(r.improvement_seq, r.feature_seq): (r.feature_code, r.segment_seq)
+                for r in improvement_features(segments, buildings).collect()}
+    assert features == {(1, 4): ("GAR", 2)}   # building 2 has no living-area segment to attach to
+
+    py = table(spark, "property_year", [
+        {"AuditTaxYear": "2023", "PropertyKey": 1, "LegalDescription": "oak hills LOT 1"},
+        {"AuditTaxYear": "2024", "PropertyKey": 2, "LegalDescription": "OAK HILLS lot 2"},
+        {"AuditTaxYear": "2024", "PropertyKey": 3, "LegalDescription": "LOT 3"},
+    ])
+    areas = {(r.area_name, r.year) for r in market_areas(py).collect()}
+    assert areas == {("OAK HILLS", y) for y in range(2020, 2026)}
+
+    years = table(spark, "appraisal_account", [
+        {"TaxYear": y, "PropertyKey": 1, "OwnerKey": 1, "cID": 1, "JurisdictionCd": "CAD"} for y in ("2024", " 2025", "2026")])
+    assert {tuple(r) for r in appraisal_years(years).collect()} == {
+        (2024, "Certified", dt.date(2024, 1, 1), False), (2025, "Open", None, True)}
