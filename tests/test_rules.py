@@ -809,3 +809,42 @@ def test_additive_feature_area_and_calendar_rules(spark):
         {"TaxYear": y, "PropertyKey": 1, "OwnerKey": 1, "cID": 1, "JurisdictionCd": "CAD"} for y in ("2024", " 2025", "2026")])
     assert {tuple(r) for r in appraisal_years(years).collect()} == {
         (2024, "Certified", dt.date(2024, 1, 1), False), (2025, "Open", None, True)}
+
+
+def test_link_key_rules(spark):
+    import datetime as dt
+
+    from rollwright.plans.links import deed_properties, event_links
+
+    def key(*parts):
+        return hashlib.md5("|".join("\\N" if p is None else str(p) for p in parts).encode()).hexdigest()
+
+    sale = table(spark, "appraisal_sale", [
+        {"PropertyKey": 1, "DWVOLUME": " 12", "RecordingPage": "34", "DWINSTNUM": "000", "DWSELLER1": "smith  john",
+         "DWBUYER1": "DOE JANE", "DeedDate": "20230105", "SaleDate": "20230110"},
+        {"PropertyKey": 2, "DWVOLUME": "12", "RecordingPage": "34 ", "DWINSTNUM": None, "DWSELLER1": "SMITH JOHN",
+         "DWBUYER1": "doe jane", "DeedDate": "20230105", "SaleDate": "20230110"},
+    ])
+    deed = key("12", "34", None, "SMITH JOHN", "DOE JANE", "2023-01-05")
+    assert {tuple(r) for r in deed_properties(sale).collect()} == {
+        (deed, 1, dt.date(2023, 1, 10)), (deed, 2, dt.date(2023, 1, 10))}
+
+    protests = [
+        {"TaxYear": "2023", "PropertyKey": 10, "ARB_CaseKey": 1, "DWNOTCVAL": 1, "DWPROTEST": "too high",
+         "ArbDispositionDate": "20230601"},
+        {"TaxYear": "bad", "PropertyKey": 20, "ARB_CaseKey": 2, "DWNOTCVAL": 1, "DWPROTEST": "no case row"},
+    ]
+    links = {tuple(r) for r in event_links(raw_all(spark, protests), table(spark, "arb_protest", protests)).collect()}
+    assert links == {(key(1, "protest"), "appeal", 1, 10, "protest", dt.date(2023, 6, 1))}
+
+
+def raw_schema(spark):
+    return spark.createDataFrame([], SCHEMAS["arb_protest"]).schema
+
+
+def raw_all(spark, rows):
+    """All rows of a made-up protest table as read (no year filter)."""
+    schema = raw_schema(spark)
+    data = [tuple(Decimal(str(r[f.name])) if isinstance(f.dataType, DecimalType) and r.get(f.name) is not None
+                  else r.get(f.name) for f in schema.fields) for r in rows]
+    return spark.createDataFrame(data, schema)
