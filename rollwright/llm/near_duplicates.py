@@ -1,12 +1,13 @@
 """Near duplicates: an exact Jaccard join of word shingles with signature trees.
 
 1. Documents with equal shingle sets are one class, known by a digest of the set.
-2. Agreement keys deal classes to blocks. Sets that are similar enough differ
-   in at most D shingles; with the shingles dealt to more than D parts by hash,
-   two such sets agree on a whole part. So every linked pair shares a key, while
-   unrelated texts practically never do. Classes that share keys, directly or
-   through others, are a block.
-3. In a block, signature trees find the links. A node holds the OR of its
+2. A shingle of one class only is in no intersection. A class with more of them than a
+   similar set may differ by has no near duplicate; most of a corpus ends here.
+3. Agreement keys deal the other classes to blocks. Similar sets differ in at most D
+   shingles; with the shingles dealt to more than D parts by hash, two such sets
+   agree on a whole part. So every linked pair shares a key. Classes that share keys,
+   directly or through others, are a block.
+4. In a block, signature trees find the links. A node holds the OR of its
    documents' shingle bitmaps and their range of sizes, and two nodes are
    compared only if their largest possible overlap suffices, their sizes fit and they
    are not linked already. Pairs that remain are compared shingle by shingle.
@@ -30,9 +31,8 @@ from rollwright.session import ensure_checkpoint_dir
 
 CHUNK_DOCS = 1000
 LEAF_DOCS = 16
-# Sizes of one class differ by this factor at most; the spare parts make up for empty ones.
-CLASS_WIDTH = 1.4
-SPARE_PARTS = 2
+# Sizes of one level differ by this factor at most.
+LEVEL_WIDTH = 1.4
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,12 +59,12 @@ def digests(flat: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.where(np.diff(begins) > 0, found, 0)
 
 
-def class_starts(similarity: tuple[int, int], largest: int) -> np.ndarray:
-    """Set sizes at which a new class begins. A set only links within its class and the next ones on either side."""
+def level_starts(similarity: tuple[int, int], largest: int) -> np.ndarray:
+    """Set sizes at which a new level begins. A set only links within its level and the next ones on either side."""
     part, whole = similarity
     starts = [1]
     while starts[-1] <= largest:
-        starts.append(max(int(starts[-1] * CLASS_WIDTH), starts[-1] * whole // part) + 1)
+        starts.append(max(int(starts[-1] * LEVEL_WIDTH), starts[-1] * whole // part) + 1)
     return np.array(starts, np.int64)
 
 
@@ -72,18 +72,19 @@ def agreement_keys(flat: np.ndarray, begins: np.ndarray, similarity: tuple[int,
     """Keys of each set, with the set's index. Two sets as similar as ``similarity``, but not equal, share one."""
     part, whole = similarity
     sizes = np.diff(begins)
-    starts = class_starts(similarity, int(sizes.max(initial=1)) * whole // part + 1)
-    starts = np.append(starts, max(int(starts[-1] * CLASS_WIDTH), starts[-1] * whole // part) + 1)
+    starts = level_starts(similarity, int(sizes.max(initial=1)) * whole // part + 1)
+    starts = np.append(starts, max(int(starts[-1] * LEVEL_WIDTH), starts[-1] * whole // part) + 1)
     own = np.searchsorted(starts, sizes, side="right") - 1
     keys, owners = [], []
     for step in (0, 1):
         level = own + step
-        # The next class matters only to a set that one of its members can be similar to.
+        # The next level matters only to a set that one of its members can be similar to.
         member = (sizes > 0) & ((step == 0) | (sizes * whole >= starts[level] * part))
         most = starts[level + 1] - 1
         differ = 2 * most * (whole - part) // (whole + part)
         member &= differ > 0
-        parts = np.where(member, differ + 1 + SPARE_PARTS, 0)
+        spare = 2 + differ // 4
+        parts = np.where(member, differ + 1 + spare, 0)
         first = np.concatenate([[0], np.cumsum(parts)])
         takes = np.repeat(member, sizes)
         chosen = flat[takes]
@@ -91,40 +92,58 @@ def agreement_keys(flat: np.ndarray, begins: np.ndarray, similarity: tuple[int,
         slot = first[of] + ((chosen >> np.uint64(32)) % parts[of].astype(np.uint64)).astype(np.int64)
         sums = np.zeros(first[-1], np.uint64)
         np.add.at(sums, slot, mix(chosen + np.uint64(0x2545F4914F6CDD1D)))
-        filled = np.zeros(first[-1], bool)
-        filled[slot] = True
+        filled = np.bincount(slot, minlength=first[-1])
         owner = np.repeat(np.arange(len(sizes)), parts)
         index = np.arange(first[-1]) - first[owner]
-        # With so many empty parts, the sets may agree on empty ones only.
-        empty = np.bincount(owner[~filled], minlength=len(sizes))
-        use = filled | (empty > SPARE_PARTS)[owner]
+        # The sets agree on more parts than there are spare ones, so a set's smallest parts, as many as are spare, need no key.
+        ranked = filled[np.lexsort((filled, owner))]
+        least = np.zeros(len(sizes), np.int64)
+        least[member] = ranked[(first[:-1] + spare)[member]]
+        use = filled >= least[owner]
         place = (level[owner] * (1 << 32) + index).astype(np.uint64)
         keys.append(mix(sums + mix(place + np.uint64(1)))[use])
         owners.append(owner[use])
     return np.concatenate(keys).astype(np.int64), np.concatenate(owners)
 
 
-def shared_keys(docs: DataFrame, text: str, size: int, similarity: tuple[int, int]) -> DataFrame:
-    """``key`` and ``node`` (digest) of every class; copies met by one task are written once."""
+def lone_shingles(docs: DataFrame, text: str, size: int, similarity: tuple[int, int]) -> DataFrame:
+    """``node`` and ``alone``: how many shingles a class shares with no other, at least.
+
+    Counted over a fixed part of all hashes, two and a half times the share by which similar sets may differ.
+    """
+    part, whole = similarity
+    below = min(1.0, 2.5 * (whole - part) / whole)
+    limit = np.uint64(int(below * ((1 << 64) - 1)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[int] = set()
         for batch in batches:
             texts = plain_texts(batch.column(0))
             for start, stop in text_slices(texts):
                 flat, begins = shingle_sets(texts.slice(start, stop - start), size)
                 nodes = digests(flat, begins)
-                keys, owner = agreement_keys(flat, begins, similarity)
-                fresh = np.zeros(len(nodes), bool)
-                for i, node in enumerate(nodes.tolist()):
-                    if node not in met:
-                        fresh[i] = True
-                        met.add(node)
-                if len(met) > 500_000:
-                    met.clear()
-                own = fresh[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[own]), pa.array(nodes[owner[own]])], names=["key", "node"])
+                # A slice's copies are written once.
+                once = np.zeros(len(nodes), bool)
+                once[np.unique(nodes, return_index=True)[1]] = True
+                own = np.repeat(once, np.diff(begins)) & (flat <= limit)
+                yield pa.RecordBatch.from_arrays([pa.array(flat[own].view(np.int64)), pa.array(np.repeat(nodes, np.diff(begins))[own])],
+                                                 names=["shingle", "node"])
 
-    return docs.select(text).mapInArrow(run, "key bigint, node bigint")
+    holders = docs.select(text).mapInArrow(run, "shingle bigint, node bigint").groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("_last"))
+    return holders.filter("node = _last").groupBy("node").agg(F.count("*").alias("alone"))
+
+
+def shared_keys(texts: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame:
+    """``key`` and ``node`` for every agreement key of every class."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = plain_texts(batch.column(1))
+            nodes = batch.column(0).to_numpy()
+            for start, stop in text_slices(texts):
+                keys, owner = agreement_keys(*shingle_sets(texts.slice(start, stop - start), size), similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes[start:stop][owner])], names=["key", "node"])
+
+    return texts.select("node", "text").mapInArrow(run, "key bigint, node bigint")
 
 
 class Signatures:
@@ -255,21 +274,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         return facts
 
     classes = map_texts(source, "_text", "n_shingles bigint, node bigint", setup, ["_key"]).checkpoint()
-    dealt = shared_keys(source, "_text", shingle_words, similarity)
-    # One pass over the keys: each node is tied to the smallest node with the same key.
+    part, whole = similarity
+    suspects = (classes.filter("n_shingles > 0").groupBy("node").agg(F.min("_key").alias("_key"), F.first("n_shingles").alias("n"))
+                .join(lone_shingles(source, "_text", shingle_words, similarity), "node", "left")
+                .filter(whole * (F.col("n") - F.coalesce("alone", F.lit(0))) >= part * F.col("n")).select("_key", "node"))
+    # One text a class stands for all its copies; other texts under the same key are not it.
+    texts = (map_texts(source.join(suspects, "_key"), "_text", "n_shingles bigint, _own bigint", setup, ["node", "_text"])
+             .filter("node = _own").groupBy("node").agg(F.first("_text").alias("text")).checkpoint())
     least = F.min("node").over(Window.partitionBy("key"))
-    ties = dealt.withColumn("b", least).filter("node > b").select(F.col("node").alias("a"), "b")
-    blocks = components(ties)
-    # One text a class stands for all its copies.
-    first = classes.filter("n_shingles > 0").groupBy("node").agg(F.min("_key").alias("_key"))
+    ties = shared_keys(texts, shingle_words, similarity).withColumn("b", least).filter("node > b")
+    blocks = components(ties.select(F.col("node").alias("a"), "b"))
     counts = blocks.groupBy("component").agg(F.ceil(F.count("*") / chunk_docs).cast("int").alias("chunks"))
-    places = (blocks.join(first, "node").join(counts, "component")
-              .select("_key", F.col("component").alias("block"), F.col("node").alias("label"), "chunks",
+    places = (blocks.join(counts, "component")
+              .select("node", F.col("component").alias("block"), F.col("node").alias("label"), "chunks",
                       F.pmod(F.xxhash64("node"), "chunks").cast("int").alias("chunk")).checkpoint())
 
     def groups(rows: DataFrame) -> DataFrame:
-        texts = source.join(rows, "_key").withColumnRenamed("_text", "text")
-        return linked(texts, shingle_words, similarity).checkpoint()
+        return linked(texts.join(rows, "node"), shingle_words, similarity).checkpoint()
 
     links = groups(places.withColumns({"visit": F.lit(0), "asks": F.lit(True)}))
     large = places.filter("chunks > 1")
@@ -305,7 +326,7 @@ def _across_chunks(large: DataFrame, links: DataFrame, groups, chunk_docs: int)
     hosts = teams.join(parties, "block").withColumns({"visit": F.explode(F.sequence(F.lit(0), F.col("parties") - 1)),
                                                       "asks": F.lit(False)})
     guests = apart.withColumns({"chunk": F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "asks": F.lit(True)})
-    rows = hosts.unionByName(guests).withColumn("label", F.col("team")).select("_key", "block", "chunk", "visit", "label", "asks")
+    rows = hosts.unionByName(guests).withColumn("label", F.col("team")).select("node", "block", "chunk", "visit", "label", "asks")
     return links.unionByName(groups(rows))
 
 
