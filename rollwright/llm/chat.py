@@ -61,13 +61,14 @@ def best_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     leaves = leaves.withColumn("branch", F.row_number().over(order))
     if branches is not None:
         leaves = leaves.filter(F.col("branch") <= branches)
-    paths = leaves.select("tree", F.col("node").alias("leaf"), F.col("length").alias("place"), "node", "path_score", "branch")
+    paths = leaves.select("tree", F.col("node").alias("leaf"), F.col("length").alias("place"), "node", "path_score", "branch").checkpoint()
     for power in reversed(range(len(steps) - 1)):
         # Each row stands for a stretch of the path; its upper half gets a row of its own.
         upper = (paths.alias("a").join(steps[power].filter("up is not null").alias("b"), same_node("a", "b", "node"))
                  .select("a.tree", "a.leaf", (F.col("a.place") - 2 ** power).alias("place"), F.col("b.up").alias("node"),
                          "a.path_score", "a.branch"))
-        paths = paths.unionByName(upper)
+        # Both halves read the rows so far, so a plan that is not cut off doubles each time.
+        paths = paths.unionByName(upper).checkpoint()
     return paths
 
 
