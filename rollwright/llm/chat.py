@@ -49,10 +49,11 @@ def best_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     steps, open_before = [step], None
     while (still_open := step.filter("up is not null").count()) and still_open != open_before:
         open_before = still_open
-        step = (step.alias("a").join(step.alias("b"), same_node("a", "b", "up"), "left")
-                .select("a.tree", "a.node", F.col("b.up").alias("up"),
-                        (F.col("a.total") + F.coalesce("b.total", F.lit(0.0))).alias("total"),
-                        (F.col("a.length") + F.coalesce("b.length", F.lit(0))).alias("length")).checkpoint())
+        # Only messages whose way goes on take part, so one long thread costs no round for all the short ones.
+        longer = (step.filter("up is not null").alias("a").join(step.alias("b"), same_node("a", "b", "up"))
+                  .select("a.tree", "a.node", F.col("b.up").alias("up"), (F.col("a.total") + F.col("b.total")).alias("total"),
+                          (F.col("a.length") + F.col("b.length")).alias("length")))
+        step = step.filter("up is null").unionByName(longer).checkpoint()
         steps.append(step)
     replied = steps[0].filter("up is not null").select("tree", F.col("up").alias("node")).distinct()
     leaves = (step.filter("up is null").alias("a").join(replied.alias("b"), same_node("a", "b", "node"), "left_anti")
