@@ -16,7 +16,7 @@ from rollwright.functions import blank_null, cut, hmm_timestamp, is_yes, packed_
 from rollwright.plans.base import typed
 from rollwright.session import work_path
 from rollwright.sources.legacy import read_legacy, scan_years
-from rollwright.sources.sinks import read_table, write_table
+from rollwright.sources.sinks import read_table, replace_partitions
 
 MONEY = "decimal(18,2)"
 
@@ -81,7 +81,7 @@ def appeal_events(arb: DataFrame) -> DataFrame:
 
 def write_appeal_events(spark: SparkSession, events: DataFrame, dest: str) -> DataFrame:
     """Replace the appeal partition of the event table at ``dest``; events of other sources stay."""
-    write_table(events.withColumn("source", F.lit(APPEAL_SOURCE)), dest, partition_by=["source"], mode="overwrite")
+    replace_partitions(spark, events.withColumn("source", F.lit(APPEAL_SOURCE)), dest, "source", [APPEAL_SOURCE])
     ddl = ", ".join(f"{n} {t}" for n, t in EVENT_SCHEMA) + ", source string"
     return read_table(spark, dest, ddl).filter(F.col("source") == F.lit(APPEAL_SOURCE)).select(
         *[n for n, _ in EVENT_SCHEMA])

@@ -7,15 +7,13 @@ windows so they scale with any number of years.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwright import rules
 from rollwright.config import DEFAULT, RunConfig
 from rollwright.functions import decode, upper_trim
-from rollwright.operators import first_per_group, insert_ignore
+from rollwright.operators import first_per_group
 from rollwright.plans.base import typed, unit_versions
 from rollwright.session import work_path
 from rollwright.sources.legacy import scan_years
@@ -105,25 +103,22 @@ def unit_version_rows(tj: DataFrame) -> DataFrame:
 
 
 def load_unit_versions(spark: SparkSession, tj: DataFrame, dest: str) -> DataFrame:
-    """Insert unit-years absent from the table at ``dest`` (lowest version of a repeated key); re-runnable.
+    """Append the unit-years that the table at ``dest`` lacks (lowest version of a repeated key) and return the table.
 
-    The next state is written to a new sibling folder (never over an existing
-    one) and read back, so a failed write never leaves a half-updated table
-    behind and no earlier state is deleted.
+    Rows already there are never rewritten, so loading the same source again adds nothing.
     """
-    new = unit_version_rows(tj)
     ddl = ", ".join(f"{n} {t}" for n, t in VERSION_SCHEMA)
-    target = read_table(spark, dest, ddl) if path_exists(spark, dest) else spark.createDataFrame([], ddl)
-    nxt = typed(insert_ignore(target, new, ["unit_code", "year"], [F.col("source_cid").asc()]), VERSION_SCHEMA)
-    out = f"{dest.rstrip('/')}.next-{uuid.uuid4().hex}"
-    write_table(nxt, out)
-    return read_table(spark, out, ddl)
+    key = ["unit_code", "year"]
+    new = typed(first_per_group(unit_version_rows(tj), key, [F.col("source_cid").asc()]), VERSION_SCHEMA)
+    if path_exists(spark, dest):
+        new = new.join(read_table(spark, dest, ddl).select(*key).distinct(), key, "left_anti").select(*new.columns)
+    write_table(new, dest, mode="append")
+    return read_table(spark, dest, ddl)
 
 
 def run_unit_versions_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Load the unit versions twice into an empty table; the second load adds nothing."""
+    """Load the unit versions twice into one table; the second load adds nothing."""
     tj = scan_years(spark, root, "taxing_jurisdiction")
-    base = work_path(spark, "unit_versions", fresh=True)
-    first = load_unit_versions(spark, tj, f"{base}/v1")
-    write_table(first, f"{base}/v2")
-    return load_unit_versions(spark, tj, f"{base}/v2")
+    dest = work_path(spark, "unit_versions", fresh=True)
+    load_unit_versions(spark, tj, dest)
+    return load_unit_versions(spark, tj, dest)

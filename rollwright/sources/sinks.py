@@ -78,14 +78,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, also a table without rows or files."""
+    try:
+        spark.read.schema("x int").parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, dest: str, column: str, chosen: Sequence | None,
+                       sort_within: Sequence[str] = ()) -> None:
+    """Replace the chosen partitions (None: all) of the table at ``dest`` by ``rows``; others stay as they are.
+
+    A chosen partition for which there are no rows any more ends up empty: a dynamic
+    overwrite leaves it alone, so it is overwritten by an empty file.
+    """
+    stale = []
+    if path_exists(spark, dest):
+        values = lambda df: {r[0] for r in df.select(column).distinct().collect()}
+        held = values(spark.read.parquet(dest))
+        stale = sorted((held if chosen is None else held & set(chosen)) - values(rows))
+    write_table(rows, dest, partition_by=[column], mode="overwrite", sort_within=sort_within)
+    for value in stale:
+        rows.limit(0).drop(column).write.mode("overwrite").parquet(f"{dest.rstrip('/')}/{column}={value}")
+
+
 def reload_years(spark: SparkSession, new: DataFrame, dest: str, years: Sequence[int] | None,
                  sort_within: Sequence[str] = ()) -> None:
     """Rewrite chosen year partitions of a table and leave the others untouched.
 
     On a first run (no table yet) every year is written. Re-running with the
     same input gives the same table, because each chosen partition is replaced
-    whole.
+    whole, also by nothing when the source has no rows of that year any more.
     """
     first_run = not path_exists(spark, dest)
     rows = new if first_run or years is None else new.filter(F.col("year").isin(list(years)))
-    write_table(rows, dest, partition_by=["year"], mode="overwrite", sort_within=sort_within)
+    replace_partitions(spark, rows, dest, "year", years, sort_within)

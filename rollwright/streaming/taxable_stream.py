@@ -1,28 +1,21 @@
 """The taxable table kept current while account rows arrive as a stream.
 
 Account rows land as Parquet files in a folder. A file-source stream picks
-them up in micro-batches; each batch is merged into the taxable table by
-account and unit, the highest legacy version winning. The table stores that
-version beside each row, so
+them up in micro-batches. Each batch is written beside the earlier ones, in a
+partition of its own, together with the legacy version every row came from; reading
+the table takes the highest version of each account and unit. So
 
-* a late correction (higher version) replaces the row whenever it arrives,
+* a late correction (higher version) wins whenever it arrives,
 * an older or repeated row changes nothing, and
-* replaying a batch after a restart gives the same table (the merge is
-  idempotent), while the stream checkpoint makes sure no file is skipped.
-
-The stored table is partitioned by year and by a hash bucket of the property
-key, and only the (year, bucket) partitions a batch touches are rewritten
-(dynamic partition overwrite). A batch therefore rewrites about
-``batch rows / rows per bucket`` partitions, not whole years, however large the
-table grows. The merged rows are materialised with ``checkpoint()`` under the
-session's checkpoint folder before the overwrite, so the write never reads
-the partitions it replaces.
+* a batch replayed after a restart or a failed write replaces its own partition
+  and touches no other, while the stream checkpoint makes sure no file is skipped.
+
+``compact_taxable`` writes the current rows as one batch of a new table, for
+streams that have run for long.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,69 +23,34 @@ from pyspark.sql.streaming import StreamingQuery
 from rollwright.operators import latest_version
 from rollwright.plans.base import typed
 from rollwright.plans.taxable import TAXABLE_SCHEMA, taxable_values
-from rollwright.session import input_bytes, work_path
+from rollwright.session import work_path
 from rollwright.sources.legacy import scan_years
 from rollwright.sources.legacy import with_tax_year
 from rollwright.sources.schemas import SCHEMAS
-from rollwright.sources.sinks import path_exists, read_table, write_table
+from rollwright.sources.sinks import folder_exists, read_table, write_table
 
 STREAM_COLUMNS = ["year", "property_key", "owner_key", "unit_code", "market_value", "appraised_value", "taxable_value",
                   "total_rate"]
 STREAM_SCHEMA = [(n, t) for n, t in TAXABLE_SCHEMA if n in STREAM_COLUMNS]
-STORED_SCHEMA = [*STREAM_SCHEMA, ("source_cid", "bigint"), ("bucket", "int")]
+STORED_SCHEMA = [*STREAM_SCHEMA, ("source_cid", "bigint"), ("batch", "bigint")]
 TABLE_KEY = ["year", "property_key", "owner_key", "unit_code"]
-PARTITIONS = ["year", "bucket"]
-# Hash buckets per year of the stored table; fixed when the table is first written.
-DEFAULT_BUCKETS = 64
-# Account source bytes per bucket when the bucket count is sized from the data, and the largest count.
-BYTES_PER_BUCKET = 1024 ** 3
-MAX_BUCKETS = 1024
-
+PARTITIONS = ["batch", "year"]
+COMPACTED = -1
 
-def buckets_for_source(spark: SparkSession, source_dir: str) -> int:
-    """A bucket count for a new table: one per GiB of account files under ``source_dir``, 1 to 1024."""
-    return max(1, min(MAX_BUCKETS, math.ceil(input_bytes(spark, source_dir) / BYTES_PER_BUCKET)))
 
-
-def taxable_stream_rows(batch: DataFrame, tj: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Taxable rows of one batch of raw account rows, with the version they came from and their bucket."""
+def taxable_stream_rows(batch: DataFrame, tj: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Taxable rows of one batch of raw account rows, with the version they came from and their batch."""
     rows = with_tax_year(batch, "appraisal_account").filter(F.col("year").isNotNull())
-    out = taxable_values(rows, tj, with_version=True).withColumn(
-        "bucket", F.pmod(F.xxhash64("property_key"), F.lit(buckets)).cast("int"))
-    return typed(out, STORED_SCHEMA)
-
-
-def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert by table key: the row with the highest source version wins; ties keep either copy."""
-    return latest_version(current.unionByName(incoming), TABLE_KEY, version="source_cid")
+    return typed(taxable_values(rows, tj, with_version=True).withColumn("batch", F.lit(batch_id)), STORED_SCHEMA)
 
 
 def _ddl(schema) -> str:
     return ", ".join(f"{n} {t}" for n, t in schema)
 
 
-def upsert_batch(spark: SparkSession, incoming: DataFrame, target: str) -> None:
-    """Merge one batch into the table at ``target``, rewriting only the (year, bucket) partitions it touches."""
-    incoming = incoming.persist()
-    try:
-        if not path_exists(spark, target):
-            write_table(incoming, target, partition_by=PARTITIONS, sort_within=["property_key"], spread_by=PARTITIONS)
-            return
-        # The touched partition ids are bounded by years x buckets, so they may come to the driver;
-        # listing them as literals lets the scan prune every other partition.
-        touched = [(r["year"], r["bucket"]) for r in incoming.select(*PARTITIONS).distinct().collect()]
-        if not touched:
-            return
-        pairs = spark.createDataFrame(touched, "year int, bucket int")
-        current = (read_table(spark, target, _ddl(STORED_SCHEMA))
-                   .filter(F.col("year").isin(sorted({y for y, _ in touched}))
-                           & F.col("bucket").isin(sorted({b for _, b in touched})))
-                   .join(F.broadcast(pairs), PARTITIONS, "left_semi"))
-        merged = merge_latest(current, incoming).checkpoint(eager=True)
-        write_table(merged, target, partition_by=PARTITIONS, sort_within=["property_key"], spread_by=PARTITIONS,
-                    mode="overwrite")
-    finally:
-        incoming.unpersist()
+def write_batch(rows: DataFrame, target: str) -> None:
+    """Write one batch's rows to the table at ``target``; an earlier attempt at the same batch is replaced."""
+    write_table(rows, target, partition_by=PARTITIONS, sort_within=["property_key"], mode="overwrite")
 
 
 def account_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -107,16 +65,15 @@ def account_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.par
 
 def start_taxable_stream(spark: SparkSession, source_dir: str, tj: DataFrame, target: str, checkpoint: str,
                          file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                         available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the taxable table at ``target`` current.
 
     ``tj`` is the static taxing-unit table; its rates are small and
     broadcast after a size check. With ``available_now`` the stream processes
-    every file present and stops; otherwise it keeps running. ``buckets`` must
-    stay the same for the life of the table.
+    every file present and stops; otherwise it keeps running.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, taxable_stream_rows(batch, tj, buckets), target)
+        write_batch(taxable_stream_rows(batch, tj, batch_id), target)
 
     writer = account_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream \
         .foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -124,16 +81,32 @@ def start_taxable_stream(spark: SparkSession, source_dir: str, tj: DataFrame, ta
     return writer.start()
 
 
+def latest_stored(spark: SparkSession, target: str) -> DataFrame:
+    """The highest version of every account and unit, as stored; no rows while no batch was written."""
+    if not folder_exists(spark, target):
+        return spark.createDataFrame([], _ddl(STORED_SCHEMA))
+    return latest_version(read_table(spark, target, _ddl(STORED_SCHEMA)), TABLE_KEY, version="source_cid")
+
+
 def read_current_taxable(spark: SparkSession, target: str) -> DataFrame:
-    """The taxable table as the stream left it (without the stored source version and bucket)."""
-    return read_table(spark, target, _ddl(STORED_SCHEMA)).select(*STREAM_COLUMNS)
+    """The taxable table as the stream left it (without the stored source version and batch)."""
+    return latest_stored(spark, target).select(*STREAM_COLUMNS)
+
+
+def compact_taxable(spark: SparkSession, target: str, dest: str) -> None:
+    """Write the current rows of the table at ``target`` as one batch of a new table at ``dest``.
+
+    Run it while the stream is stopped and start the stream again with ``dest`` and the same checkpoint.
+    """
+    write_table(latest_stored(spark, target).withColumn("batch", F.lit(COMPACTED).cast("bigint")), dest,
+                partition_by=PARTITIONS, sort_within=["property_key"])
 
 
 def run_taxable_values_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the account table of an export folder into a fresh taxable table and return its final state."""
     base = work_path(spark, "taxable_stream", fresh=True)
-    buckets = buckets_for_source(spark, f"{root.rstrip('/')}/appraisal_account.parquet")
-    query = start_taxable_stream(spark, root, scan_years(spark, root, "taxing_jurisdiction"), f"{base}/table",
-                                 f"{base}/checkpoint", file_glob="appraisal_account.parquet", buckets=buckets)
+    # Written as a pattern, the path may be one file or a folder of part files.
+    source = f"{root.rstrip('/')}/appraisal_account.parque[t]"
+    query = start_taxable_stream(spark, source, scan_years(spark, root, "taxing_jurisdiction"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return read_current_taxable(spark, f"{base}/table")

@@ -18,7 +18,7 @@ from rollwright.plans.taxable import taxable_values
 from rollwright.sources.legacy import read_legacy, scan_years
 from rollwright.sources.schemas import SCHEMAS
 from rollwright.streaming import read_current_taxable, start_taxable_stream
-from rollwright.streaming.taxable_stream import STREAM_COLUMNS, taxable_stream_rows, upsert_batch
+from rollwright.streaming.taxable_stream import STREAM_COLUMNS, compact_taxable, run_taxable_values_stream, taxable_stream_rows, write_batch
 from tests.compare import rows_of
 
 
@@ -63,34 +63,48 @@ def test_stream_final_state_equals_batch(spark, data_dir):
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
-def _files_by_partition(table: str) -> dict[str, set[str]]:
-    out = {}
-    for year_dir in sorted(os.listdir(table)):
-        if not year_dir.startswith("year="):
-            continue
-        for bucket_dir in sorted(os.listdir(f"{table}/{year_dir}")):
-            part = f"{year_dir}/{bucket_dir}"
-            out[part] = {f for f in os.listdir(f"{table}/{part}") if f.endswith(".parquet")}
-    return out
+def _files(table: str) -> set[str]:
+    return {f"{folder}/{f}" for folder, _, files in os.walk(table) for f in files if f.endswith(".parquet")}
 
 
-def test_batch_rewrites_only_touched_partitions(spark, data_dir):
+def test_correction_leaves_earlier_batches_untouched(spark, data_dir):
     root = f"{data_dir}/odd"
     aa = read_legacy(spark, root, "appraisal_account")
     tj = scan_years(spark, root, "taxing_jurisdiction")
-    target = f"{tempfile.mkdtemp(prefix='taxable-upsert-', dir='/tmp')}/table"
-    upsert_batch(spark, taxable_stream_rows(aa, tj, buckets=4), target)
-    before = _files_by_partition(target)
-    assert len(before) > 1
-    one = aa.filter(F.trim("TaxYear").cast("int").isNotNull()).orderBy("PropertyKey", "cID").limit(1)
+    work = tempfile.mkdtemp(prefix="taxable-batches-", dir="/tmp")
+    target = f"{work}/table"
+    write_batch(taxable_stream_rows(aa, tj, 0), target)
+    before, rows = _files(target), read_current_taxable(spark, target).count()
+    one = aa.filter(F.trim("TaxYear").try_cast("int").isNotNull()).orderBy("PropertyKey", "cID").limit(1)
     # A made-up correction: the same account row re-issued with a higher version and a new taxable value.
     fix = one.withColumn("cID", F.col("cID") + F.lit(10**12)).withColumn("TotalTaxableVal", F.lit(12345).cast("decimal(18,2)"))
-    upsert_batch(spark, taxable_stream_rows(fix, tj, buckets=4), target)
-    after = _files_by_partition(target)
-    changed = {p for p in before if before[p] != after.get(p)}
-    assert len(changed) == 1
+    for _ in range(2):  # the second time as a replay after a restart
+        write_batch(taxable_stream_rows(fix, tj, 1), target)
+        assert before < _files(target)
+        assert read_current_taxable(spark, target).count() == rows
     row = one.select(F.trim("TaxYear").cast("int").alias("y"), "PropertyKey", "OwnerKey").first()
-    got = read_current_taxable(spark, target).filter(
-        (F.col("year") == row["y"]) & (F.col("property_key") == row["PropertyKey"])
-        & (F.col("owner_key") == row["OwnerKey"])).select("taxable_value").collect()
-    assert {float(r[0]) for r in got} >= {12345.0}
+    compact_taxable(spark, target, f"{work}/compacted")
+    for table in (target, f"{work}/compacted"):
+        got = read_current_taxable(spark, table).filter(
+            (F.col("year") == row["y"]) & (F.col("property_key") == row["PropertyKey"])
+            & (F.col("owner_key") == row["OwnerKey"])).select("taxable_value").collect()
+        assert {float(r[0]) for r in got} >= {12345.0}
+
+
+def test_first_batch_without_a_valid_year(spark, data_dir):
+    aa = read_legacy(spark, f"{data_dir}/odd", "appraisal_account")
+    tj = scan_years(spark, f"{data_dir}/odd", "taxing_jurisdiction")
+    target = f"{tempfile.mkdtemp(prefix='taxable-empty-', dir='/tmp')}/table"
+    assert read_current_taxable(spark, target).count() == 0
+    write_batch(taxable_stream_rows(aa.limit(5).withColumn("TaxYear", F.lit("none")), tj, 0), target)
+    assert read_current_taxable(spark, target).count() == 0
+    write_batch(taxable_stream_rows(aa, tj, 1), target)
+    assert read_current_taxable(spark, target).count() > 0
+
+
+def test_account_table_of_several_files(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="taxable-parts-", dir="/tmp")
+    for name in ("appraisal_account", "taxing_jurisdiction"):
+        read_legacy(spark, f"{data_dir}/odd", name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    want = run_taxable_values_stream(spark, f"{data_dir}/odd")
+    assert rows_of(run_taxable_values_stream(spark, root).collect()) == rows_of(want.collect())
