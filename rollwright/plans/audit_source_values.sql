@@ -18,7 +18,7 @@ WITH acct AS (
     WHERE NOT coalesce(TotalAppraisedVal = (TotalMarketVal - ProductivityLossVal) - lim, false)
     UNION ALL
     SELECT yr, PropertyKey, OwnerKey, unit, 'both_caps' FROM l
-    WHERE coalesce(HomesiteCapLossVal > 0 AND lim - HomesiteCapLossVal > 0, true)
+    WHERE HomesiteCapLossVal IS NULL OR lim IS NULL OR (HomesiteCapLossVal > 0 AND lim - HomesiteCapLossVal > 0)
     UNION ALL
     SELECT yr, PropertyKey, OwnerKey, unit, 'no_state_code' FROM l WHERE sc IS NULL
 )

@@ -140,7 +140,9 @@ def audit_source_values(aa: DataFrame, py: DataFrame) -> DataFrame:
     limitation = F.when(c("LimitedAppraisedVal") > 0, c("TotalMarketVal") - c("LimitedAppraisedVal")).otherwise(F.lit(0))
     limitation = F.when(c("LimitedAppraisedVal").isNotNull(), limitation)
     net_ok = c("TotalAppraisedVal") == (c("TotalMarketVal") - c("ProductivityLossVal")) - limitation
-    both_caps = (c("HomesiteCapLossVal") > 0) & ((limitation - c("HomesiteCapLossVal")) > 0)
+    # Either value missing fails the check, also where the other alone would settle the comparison.
+    both_caps = (c("HomesiteCapLossVal").isNull() | limitation.isNull()
+                 | ((c("HomesiteCapLossVal") > 0) & ((limitation - c("HomesiteCapLossVal")) > 0)))
     checks = F.array(
         F.struct(F.lit("net_identity").alias("check_name"), (~F.coalesce(net_ok, F.lit(False))).alias("failed")),
         F.struct(F.lit("both_caps").alias("check_name"), F.coalesce(both_caps, F.lit(True)).alias("failed")),
