@@ -13,8 +13,10 @@ fixed by the labelers and features, not by the corpus.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -104,9 +106,11 @@ def candidates(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, i
             if 7 <= digits <= 19 and not text[m.end():m.end() + 1].isalnum():
                 found.append(("card" if digits >= 13 else "phone", *m.span()))
     taken = sorted((s, e) for _, s, e in base)
+    starts, reach = [s for s, _ in taken], list(accumulate((e for _, e in taken), max, initial=0))
     kept, done = [], 0
     for kind, start, end in sorted(found, key=lambda c: (c[1], -c[2])):
-        if start >= done and not any(s < end and start < e for s, e in taken):
+        # Free if no base span that begins before the end reaches beyond the start.
+        if start >= done and reach[bisect_left(starts, end)] <= start:
             kept.append((kind, start, end))
             done = end
     return kept
