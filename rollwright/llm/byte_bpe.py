@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,16 +62,50 @@ def piece_model(tokens: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
+@cache
+def newer_characters() -> str:
+    """Letters and digits of this process's Unicode tables that the rank files' own library does not know as such.
+
+    That library splits texts by an older Unicode version, to which they are symbols.
+    """
+    import tiktoken
+
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([b]): b for b in range(256)}
+    known = tiktoken.Encoding("letters and digits", pat_str=r"[\p{L}\p{N}]+", mergeable_ranks=single, special_tokens={})
+    found = set(regex.findall(r"[\p{L}\p{N}]", every))
+    return "".join(sorted(found.difference(bytes(known.encode_ordinary(every)).decode())))
+
+
+def splitter(pattern: str, newer: str) -> Callable[[str], list[str]]:
+    """Function that splits a text by ``pattern``, with the ``newer`` characters taken for symbols."""
+    compiled = regex.compile(pattern)
+    if not newer:
+        return compiled.findall
+    is_newer = np.zeros(0x110000, bool)
+    is_newer[[ord(c) for c in newer]] = True
+    # A private-use character is neither letter, digit nor white space; it only stands in while splitting.
+    as_symbols = dict.fromkeys(map(ord, newer), "\ue000")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or not is_newer[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any():
+            return compiled.findall(text)
+        return [text[m.start():m.end()] for m in compiled.finditer(text.translate(as_symbols))]
+
+    return split
+
+
 def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | None = None, pattern: str = PATTERN,
            memo_pieces: int = MEMO_PIECES) -> DataFrame:
     """Add ``ids``: the token ids of every whole text, without special tokens. Null and empty texts have none."""
     tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks))
+    newer = newer_characters()
 
     def setup():
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_proto=piece_model(tokens.value))
-        split = regex.compile(pattern).findall
+        split = splitter(pattern, newer)
         # A pre-token that is a token itself is never merged from its parts.
         whole = {token: np.int32(i).tobytes() for i, token in enumerate(tokens.value)}
         memo: dict[str, bytes] = {}

@@ -51,7 +51,8 @@ def test_byte_bpe_equals_the_library_and_decodes_to_the_text(spark):
 
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, special_tokens={},
                                 mergeable_ranks={t: i for i, t in enumerate(byte_bpe.read_ranks(RANKS))})
-    texts = ODD_TEXTS[:6] + ["\x00\x01 tab\t\r\n  end  ", "😀 ünï"]
+    newer = byte_bpe.newer_characters()
+    texts = ODD_TEXTS[:6] + ["\x00\x01 tab\t\r\n  end  ", "😀 ünï", *(f"a{c}b !{c}? {c}{c} 1{c}" for c in newer[::2000])]
     got = by_id(byte_bpe.decode(byte_bpe.encode(rows(spark, texts, ids="old"), RANKS), RANKS))
     for i, text in enumerate(texts):
         assert got[i].ids == library.encode_ordinary(text or "")
@@ -183,6 +184,14 @@ def test_personal_data_spans(spark):
     assert [got[i].all_spans for i in (1, 2, 4, 5)] == [[]] * 4
 
 
+def test_candidates_touch_no_base_span_in_long_texts():
+    # Made-up numbers: a long text with as many base spans as looser ones.
+    text = "call 555 123 4567, a@b.com +49 30 1234567 " * 20_000
+    base = personal_data.base_spans(text)
+    found = personal_data.candidates(text, base)
+    assert len(base) == 40_000 and {text[s:e] for _, s, e in found} == {"555 123 4567"} and len(found) == 20_000
+
+
 def test_labelers_that_agree_are_trusted():
     import numpy as np
 
