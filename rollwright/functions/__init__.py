@@ -10,7 +10,6 @@ from rollwright.functions.core import (
     first_letter_type,
     hmm_timestamp,
     is_yes,
-    natural_key_hash,
     normalise_text,
     not_blank,
     packed_date,
@@ -35,7 +34,6 @@ __all__ = [
     "first_letter_type",
     "hmm_timestamp",
     "is_yes",
-    "natural_key_hash",
     "normalise_text",
     "not_blank",
     "packed_date",

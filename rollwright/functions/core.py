@@ -102,12 +102,6 @@ def six_digit_hash(c: Column) -> Column:
     return F.lpad(F.pmod(number, F.lit(1000000)).cast("string"), 6, "0")
 
 
-def natural_key_hash(*cols: str | Column) -> Column:
-    """Surrogate key: MD5 of the delimited natural key, with nulls marked so they differ from ''."""
-    parts = [F.coalesce(col(c).cast("string"), F.lit("\\N")) for c in cols]
-    return F.md5(F.concat_ws("|", *parts))
-
-
 def cut(c: Column, width: int) -> Column:
     return F.substring(c, 1, width)
 

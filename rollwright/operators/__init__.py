@@ -27,7 +27,6 @@ from rollwright.operators.core import (
     preview_changes,
     rank_with_count,
     representative_row,
-    small_dimension,
     sort_report,
     stitch,
     union_distinct,
@@ -65,7 +64,6 @@ __all__ = [
     "preview_changes",
     "rank_with_count",
     "representative_row",
-    "small_dimension",
     "sort_report",
     "stitch",
     "union_distinct",

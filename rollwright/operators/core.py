@@ -67,77 +67,40 @@ def stitch(text: Column, seq: Column) -> Column:
 
 
 def lookup_prior_year(df: DataFrame, keys: Sequence[str], year: str, cols: dict[str, str]) -> DataFrame:
-    """Left self-join to exactly the previous year of the same key (a gap is not bridged).
+    """Values of exactly the previous year of the same key (a gap is not bridged).
 
-    ``cols`` maps source column to the output name of its prior-year value.
+    ``df`` holds at most one row per key and year, so the row before in year
+    order is the only candidate: one keyed window, no self-join. ``cols`` maps
+    source column to the output name of its prior-year value. Null keys have no previous year.
     """
-    prior = df.select(*keys, F.try_add(F.col(year), F.lit(1)).alias(year), *[F.col(s).alias(d) for s, d in cols.items()])
-    return df.join(prior, on=[*keys, year], how="left")
+    w = Window.partitionBy(*keys).orderBy(year)
+    before = F.lag(F.struct(F.col(year).alias("_year"), *[F.col(s).alias(d) for s, d in cols.items()])).over(w)
+    follows = F.try_add(F.col("_before._year"), F.lit(1)) == F.col(year)
+    for k in keys:
+        follows = follows & F.col(k).isNotNull()
+    return df.withColumn("_before", before).withColumns(
+        {d: F.when(follows, F.col(f"_before.{d}")) for d in cols.values()}).drop("_before")
 
 
 def join_asof(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_step: str,
-              right_cols: Sequence[str], max_broadcast_rows: int = 1_000_000, hot_key_rows: int = 5_000_000,
-              salts: int = 64) -> DataFrame:
+              right_cols: Sequence[str]) -> DataFrame:
     """For each left row, the right row of the same keys with the greatest step not above the value.
 
-    When the right side (a step table) provably holds at most
-    ``max_broadcast_rows`` rows, its steps are gathered per key into a sorted
-    array, broadcast, and the match is picked inside each left row: no shuffle
-    of the left side at all. Otherwise left rows and steps are merged in one
-    sorted pass per key (steps before rows at equal positions) and each row
-    takes the last step seen, so no row is ever paired with every step below
-    it. A key with more than ``hot_key_rows`` left rows is split over
-    ``salts`` tasks, each holding a share of its rows and a copy of its steps.
-    Rows without a match keep nulls; steps tied on position resolve to the
-    largest, as in the broadcast path.
+    Every step becomes the range up to the next step of its key, so a value
+    falls into one range at most and the match is a plain equi-join with a range condition:
+    Spark broadcasts a small step table by itself, and splits hot keys of a
+    large one. Rows without a match keep nulls; of steps tied on position the largest wins.
     """
-    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return _join_asof_broadcast(left, right, keys, left_value, right_step, right_cols)
-    return _join_asof_merge(left, right, keys, left_value, right_step, right_cols, hot_key_rows, salts)
-
-
-def _join_asof_merge(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_step: str,
-                     right_cols: Sequence[str], hot_key_rows: int, salts: int) -> DataFrame:
     kcols = [f"_k_{k}" for k in keys]
-    match = F.struct(F.col(right_step).alias(right_step), *[F.col(c).alias(c) for c in right_cols])
-    # Steps with a null key or position can never match (an equality or a comparison with null is not true).
-    steps = right.filter(F.col(right_step).isNotNull())
-    for k in keys:
-        steps = steps.filter(F.col(k).isNotNull())
-    steps = steps.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(right_step).alias("_pos"),
-                         F.lit(0).alias("_side"), match.alias("_m"))
-    rows = left.select(*left.columns, *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(left_value).alias("_pos"),
-                       F.lit(1).alias("_side"))
-    # Keys too large for one task: counted with a map-side combine; at most (left rows / hot_key_rows) of them.
-    hot = (rows.groupBy(*kcols).count().filter(F.col("count") > F.lit(hot_key_rows))
-           .select(*kcols, F.lit(True).alias("_hot")))
-    hot = small_dimension(hot)
-    # Rows with a null key match nothing, so they are spread too, whatever their number.
-    spread = F.coalesce(F.col("_hot"), F.lit(False))
-    for k in kcols:
-        spread = spread | F.col(k).isNull()
-    rows = rows.join(hot, kcols, "left").withColumn(
-        "_salt", F.when(spread, F.pmod(F.xxhash64(*left.columns), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    steps = steps.join(hot, kcols, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-    merged = rows.drop("_hot").unionByName(steps.drop("_hot"), allowMissingColumns=True)
-    w = (Window.partitionBy(*kcols, "_salt").orderBy(F.col("_pos").asc_nulls_first(), "_side", F.col("_m").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    picked = merged.withColumn("_m", F.last("_m", ignorenulls=True).over(w)).filter(F.col("_side") == F.lit(1))
-    # A row whose own position is null matches nothing.
-    best = F.when(F.col("_pos").isNotNull(), F.col("_m"))
-    return picked.select(*[F.col(c) for c in left.columns], *[best[c].alias(c) for c in [right_step, *right_cols]])
-
-
-def _join_asof_broadcast(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_step: str,
-                         right_cols: Sequence[str]) -> DataFrame:
-    steps = right.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.array_sort(F.collect_list(
-        F.struct(F.col(right_step).alias(right_step), *[F.col(c).alias(c) for c in right_cols]))).alias("_steps"))
-    cond = [left[k] == steps[f"_k_{k}"] for k in keys]
-    joined = left.join(F.broadcast(steps), cond, "left")
-    fit = F.filter(F.col("_steps"), lambda s: s[right_step] <= F.col(left_value))
-    last = F.try_element_at(fit, F.lit(-1))
-    return joined.select(*[left[c] for c in left.columns], *[last[c].alias(c) for c in [right_step, *right_cols]])
+    match = F.struct(*[F.col(c).alias(c) for c in right_cols])
+    steps = (right.filter(F.col(right_step).isNotNull())
+             .groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(right_step).alias("_from")).agg(F.max(match).alias("_m"))
+             .withColumn("_to", F.lead("_from").over(Window.partitionBy(*kcols).orderBy("_from"))))
+    value = F.col(left_value)
+    inside = (value >= F.col("_from")) & (F.col("_to").isNull() | (value < F.col("_to")))
+    joined = left.join(steps, [*[left[k] == steps[f"_k_{k}"] for k in keys], inside], "left")
+    return joined.select(*[left[c] for c in left.columns], F.col("_from").alias(right_step),
+                         *[F.col(f"_m.{c}").alias(c) for c in right_cols])
 
 
 def diff_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], left_name: str, right_name: str,
@@ -245,17 +208,6 @@ def align_columns(df: DataFrame, template: Sequence[str]) -> DataFrame:
     return df.toDF(*names)
 
 
-def small_dimension(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger table is returned
-    unhinted so Spark falls back to a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 # --- lookups and joins ---------------------------------------------------------------------------------------
 
 def lookup_best(left: DataFrame, right: DataFrame, keys: Sequence[str], order: OrderSpec, how: str = "left") -> DataFrame:
@@ -323,10 +275,12 @@ def continue_sequence(new: DataFrame, existing: DataFrame, keys: Sequence[str],
 def assign_keys(df: DataFrame, natural_key: Sequence[str], name: str = "id") -> DataFrame:
     """Surrogate key children can join to: a hash of the natural key, equal across runs and executors.
 
-    No global counter is involved, so assigning keys needs no single-task window.
+    No global counter is involved, so assigning keys needs no single-task window. Each value is
+    hashed behind its length (null as ``-``), so different keys never give the same text.
     """
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in natural_key]
-    return df.withColumn(name, F.md5(F.concat_ws("|", *parts)))
+    texts = [F.col(c).cast("string") for c in natural_key]
+    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return df.withColumn(name, F.md5(F.concat(*parts)))
 
 
 # --- sets, sorting, literal tables ---------------------------------------------------------------------------

@@ -20,7 +20,7 @@ WITH a AS (
     FROM aged g
 ), v AS (
     SELECT *, coalesce(step_factor, 0) AS factor,
-           CAST(coalesce(CAST(unit AS DECIMAL(38,9)), CASE WHEN qty <> 0 THEN CAST(hist / qty AS DECIMAL(38,9)) END, CAST(hist AS DECIMAL(38,9)), CAST(0 AS DECIMAL(38,9))) AS DECIMAL(18,3)) AS unit_cost
+           CAST(coalesce(CAST(unit AS DECIMAL(38,9)), CASE WHEN qty <> 0 THEN CAST(hist / qty AS DECIMAL(38,9)) END, CAST(hist AS DECIMAL(38,9)), CAST(0 AS DECIMAL(38,9))) AS DECIMAL(38,9)) AS unit_cost
     FROM m
 )
 SELECT yr AS year, PropertyKey AS property_key, PerPropSeq AS segment_seq, ALPSEQ AS asset_seq, age,

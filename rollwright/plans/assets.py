@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from rollwright import rules
 from rollwright.functions import upper_trim
-from rollwright.operators import join_asof, small_dimension
+from rollwright.operators import join_asof
 from rollwright.plans.base import typed
 from rollwright.sources.legacy import scan_years
 
 FACTOR = "decimal(12,6)"
-COST = "decimal(18,3)"
+COST = "decimal(28,9)"
 ASSET_KEY = ["year", "PropertyKey", "PerPropSeq", "ALPSEQ"]
 SCHEMA = [("year", "int"), ("property_key", "bigint"), ("segment_seq", "int"), ("asset_seq", "int"), ("age", "int"),
           ("factor", "decimal(12,6)"), ("unit_cost", "decimal(18,3)"), ("unit_value", "decimal(18,2)"),
@@ -45,25 +45,29 @@ def schedule_steps(steps: DataFrame) -> DataFrame:
                     F.col("DSCLIF").alias("life"), F.when(f > 1, f / F.lit(100)).otherwise(f).cast(FACTOR).alias("step_factor")))
 
 
-def asset_depreciation(attrs: DataFrame, steps: DataFrame) -> DataFrame:
-    """Unit and total value of each asset: unit cost times the schedule factor for the asset's age."""
+def valued_assets(attrs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each asset with its segment category, age, factor, unit cost, and unit and total value."""
     assets = pivot_assets(attrs)
     # An acquisition year outside the integer range is as unknown as a missing one.
     acquired = F.col("year_acquired").try_cast("int")
     age = F.when(acquired.isNull() | (acquired == 0), F.lit(0)).otherwise(F.greatest(F.coalesce(F.try_subtract(F.col("year"), acquired), F.lit(0)), F.lit(0)))
     assets = assets.withColumn("age", age)
-    valued = join_asof(assets, small_dimension(schedule_steps(steps)), ["year", "category"], "age", "step_age",
+    valued = join_asof(assets, schedule_steps(steps), ["year", "category"], "age", "step_age",
                        ["step_factor"])
-    # Values are computed from the factor and unit cost as stored (six and three decimals).
+    # Values are computed from the cost before it is rounded to its column.
     factor = F.coalesce(F.col("step_factor"), F.lit(0)).cast(FACTOR)
     unit_cost = F.coalesce(F.col("unit_cost"), F.try_divide(F.col("hist_cost"), F.col("quantity")), F.col("hist_cost"),
                            F.lit(0)).cast(COST)
-    out = valued.select(
+    return valued.select(
         "year", F.col("PropertyKey").alias("property_key"), F.col("PerPropSeq").alias("segment_seq"),
-        F.col("ALPSEQ").alias("asset_seq"), "age", factor.alias("factor"), unit_cost.alias("unit_cost"),
+        F.col("ALPSEQ").alias("asset_seq"), "category", "age", factor.alias("factor"), unit_cost.alias("unit_cost"),
         F.round(unit_cost * factor, 2).alias("unit_value"),
         F.round(unit_cost * factor * F.coalesce(F.col("quantity"), F.lit(1)), 0).alias("total_value"))
-    return typed(out, SCHEMA)
+
+
+def asset_depreciation(attrs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Unit and total value of each asset: unit cost times the schedule factor for the asset's age."""
+    return typed(valued_assets(attrs, steps), SCHEMA)
 
 
 def run_asset_depreciation(spark: SparkSession, root: str) -> DataFrame:
@@ -87,16 +91,13 @@ def segment_category_code(category: F.Column) -> F.Column:
 def personal_details(attrs: DataFrame, steps: DataFrame) -> DataFrame:
     """Business segments at flat market value: the sum of their assets' depreciated values.
 
-    Asset values come from ``asset_depreciation``; segments are aggregated
-    from those rows, so the segment value always equals the sum of its assets.
+    The asset rows carry their category along, so the attributes are read once
+    and a segment's value always equals the sum of its assets.
     """
-    values = asset_depreciation(attrs, steps)
-    cats = attrs.groupBy("year", "PropertyKey", "PerPropSeq").agg(F.max(upper_trim("SegmentCategory")).alias("category"))
+    values = typed(valued_assets(attrs, steps), [*SCHEMA, ("category", "string")])
     segs = values.groupBy("year", "property_key", "segment_seq").agg(
-        F.count(F.lit(1)).alias("asset_count"), F.sum("total_value").alias("market_value"))
-    joined = segs.join(cats.withColumnRenamed("PropertyKey", "property_key").withColumnRenamed("PerPropSeq", "segment_seq"),
-                       ["year", "property_key", "segment_seq"], "left")
-    out = joined.select("year", "property_key", "segment_seq", "category",
+        F.count(F.lit(1)).alias("asset_count"), F.sum("total_value").alias("market_value"), F.max("category").alias("category"))
+    out = segs.select("year", "property_key", "segment_seq", "category",
                         segment_category_code(F.col("category")).alias("category_code"), "asset_count", "market_value")
     return typed(out, DETAIL_SCHEMA)
 

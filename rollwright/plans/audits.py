@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwright import rules
-from rollwright.functions import blank_null, is_yes, not_blank, share_fraction
+from rollwright.functions import blank_null, is_yes, not_blank
+from rollwright.functions.core import NBSP
 from rollwright.plans.base import ACCOUNT_KEY, accounts_of, latest_account_values, latest_accounts, typed
 from rollwright.session import work_path
 from rollwright.sources.legacy import read_legacy, scan_years
@@ -165,17 +166,18 @@ def account_corrections(aa: DataFrame) -> DataFrame:
     """Re-issued account rows: values of the first and the latest version where they differ.
 
     One aggregation per account key picks both versions with ``min_by`` and
-    ``max_by`` on the version, so no self-join is needed.
+    ``max_by`` on the version, so no self-join is needed. Each value is picked by
+    itself: unlike a struct of them, fixed-width values aggregate by hash, without a sort.
     """
     rows = aa.withColumn("unit_code", F.trim(F.col("JurisdictionCd")))
-    vals = F.struct(*[F.col(c) for c in COMPARED_VALUES])
     per = rows.groupBy(*ACCOUNT_KEY).agg(
         F.min("cID").alias("old_cid"), F.max("cID").alias("new_cid"),
-        F.min_by(vals, F.col("cID")).alias("_old"), F.max_by(vals, F.col("cID")).alias("_new"))
+        *[F.min_by(c, "cID").alias(f"_old_{c}") for c in COMPARED_VALUES],
+        *[F.max_by(c, "cID").alias(f"_new_{c}") for c in COMPARED_VALUES])
     per = per.filter(F.col("old_cid") != F.col("new_cid"))
-    diffs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_old.{c}").cast("string").alias("old_value"),
-                               F.col(f"_new.{c}").cast("string").alias("new_value"),
-                               (~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))).alias("changed"))
+    diffs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_old_{c}").cast("string").alias("old_value"),
+                               F.col(f"_new_{c}").cast("string").alias("new_value"),
+                               (~F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}"))).alias("changed"))
                       for c in COMPARED_VALUES])
     out = per.select(*_account_key(), "old_cid", "new_cid", F.inline(F.filter(diffs, lambda s: s["changed"])))
     return typed(out, CORRECTION_SCHEMA)
@@ -194,7 +196,9 @@ def account_checks() -> Column:
     """The named row checks of an account row as an array of (check_name, failed, raw_value)."""
     year_ok = F.coalesce(F.trim(F.col("TaxYear")).rlike("^[0-9]{4}$"), F.lit(False))
     share_text = F.col("UndividedIntFrac")
-    share = share_fraction(share_text)
+    # Compared before any rounding, and also without a digit before the point.
+    share_digits = F.regexp_replace(share_text, "[, \\t" + NBSP + "]", "")
+    share = F.when(share_digits.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), share_digits.try_cast("double"))
     share_ok = (F.trim(F.coalesce(share_text, F.lit(""))) == F.lit("")) | F.coalesce(share.between(0, 1), F.lit(False))
     dt = F.trim(F.col("AppraisalDt"))
     date_ok = (F.coalesce(dt, F.lit("")).isin("", "0")

@@ -60,8 +60,8 @@ def unit_versions(tj: DataFrame) -> DataFrame:
     return latest_version(tj.withColumn("unit_code", F.trim(F.col("JurisdictionCode"))), ["unit_code", "year"])
 
 
-def accounts_of(spark: SparkSession, root: str) -> DataFrame:
-    return scan_years(spark, root, "appraisal_account")
+def accounts_of(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    return scan_years(spark, root, "appraisal_account", lo, hi)
 
 
 def typed(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:

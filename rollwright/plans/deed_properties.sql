@@ -14,7 +14,7 @@ WITH s AS (
            CASE WHEN regexp_full_match(trim(SaleDate), '[0-9]{8}') THEN CAST(try_strptime(trim(SaleDate), '%Y%m%d') AS DATE) END AS sale_date
     FROM s
 )
-SELECT DISTINCT md5(concat_ws('|', coalesce(volume, '\N'), coalesce(page, '\N'), coalesce(inst, '\N'), coalesce(seller, '\N'),
-                              coalesce(buyer, '\N'), coalesce(CAST(deed_date AS VARCHAR), '\N'))) AS deed_id,
+SELECT DISTINCT md5(concat(coalesce(length(volume) || ':' || volume, '-'), coalesce(length(page) || ':' || page, '-'), coalesce(length(inst) || ':' || inst, '-'),
+                           coalesce(length(seller) || ':' || seller, '-'), coalesce(length(buyer) || ':' || buyer, '-'), coalesce(length(CAST(deed_date AS VARCHAR)) || ':' || CAST(deed_date AS VARCHAR), '-'))) AS deed_id,
        PropertyKey AS property_key, sale_date
 FROM r

@@ -1,6 +1,6 @@
 -- builds on: appeal_events, appeals
 -- Each appeal event (keyed by the hash of case and kind) linked to its appeal and property; events of cases
 -- missing from the appeal table are left out.
-SELECT md5(concat_ws('|', coalesce(CAST(e.case_key AS VARCHAR), '\N'), coalesce(e.kind, '\N'))) AS event_id,
+SELECT md5(concat(coalesce(length(CAST(e.case_key AS VARCHAR)) || ':' || CAST(e.case_key AS VARCHAR), '-'), coalesce(length(e.kind) || ':' || e.kind, '-'))) AS event_id,
        'appeal' AS from_kind, e.case_key AS from_id, a.property_key, e.kind, e.event_date
 FROM appeal_events e JOIN appeals a ON a.case_key = e.case_key

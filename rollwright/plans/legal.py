@@ -8,7 +8,7 @@ thousands of characters stay in one vectorised expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollwright.config import DEFAULT, RunConfig
@@ -91,9 +91,10 @@ SUBDIVISION_SCHEMA = [("year", "int"), ("name", "string"), ("prefix", "string"),
 
 def subdivisions(py: DataFrame) -> DataFrame:
     """A row per subdivision name, prefix and year, with all of the name's prefixes listed."""
-    rows = subdivision_prefixes(py)
-    lists = rows.groupBy("name").agg(ordered_list(F.col("prefix"), ",").alias("prefixes"))
-    return typed(rows.join(lists, "name"), SUBDIVISION_SCHEMA)
+    held = F.collect_set("prefix").over(Window.partitionBy("name"))
+    rows = subdivision_prefixes(py).withColumn("_held", held)
+    listed = F.when(F.size("_held") > 0, F.array_join(F.array_sort("_held"), ","))
+    return typed(rows.withColumn("prefixes", listed), SUBDIVISION_SCHEMA)
 
 
 def run_subdivisions(spark: SparkSession, root: str) -> DataFrame:

@@ -74,11 +74,10 @@ def account_source_rows(aa: DataFrame) -> DataFrame:
 
 def property_accounts(aa: DataFrame) -> DataFrame:
     """One account per property, year and owner with share, values, cap and the allowed 10% increase."""
-    src = account_source_rows(aa)
-    prior = src.select(F.try_add(F.col("year"), F.lit(1)).alias("year"), "PropertyKey", "OwnerKey", "unit_code",
-                       F.col("HomesiteCapVal").alias("prior_cap"))
-    joined = src.join(prior, ["year", "PropertyKey", "OwnerKey", "unit_code"], "left")
-    has_prior = F.col("prior_cap").isNotNull()
+    joined = lookup_prior_year(account_source_rows(aa), ["PropertyKey", "OwnerKey"], "year",
+                               {"HomesiteCapVal": "prior_cap", "unit_code": "prior_unit"})
+    # The caps compare only between rows of the same unit.
+    has_prior = F.col("prior_cap").isNotNull() & (F.col("prior_unit") == F.col("unit_code"))
     # A share written with a decimal comma ('1,000000') reads as a million and does not fit: null.
     pct = F.when(F.trim(F.col("PropType")).startswith("M"), F.lit(100)).otherwise(
         share_fraction("UndividedIntFrac") * F.lit(100)).try_cast(PCT)
@@ -194,12 +193,11 @@ def account_churn(aa: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
 
     Each account-year is emitted for its own year ("is here") and the next
     ("was here"); one aggregation per (year, property, owner) then tells added
-    from dropped, with map-side partial aggregation and no join.
+    from dropped, with one scan, map-side partial aggregation and no join.
     """
-    acc = aa.select("year", "PropertyKey", "OwnerKey")
-    marks = acc.select("year", "PropertyKey", "OwnerKey", F.lit(True).alias("_is"), F.lit(False).alias("_was")) \
-        .unionByName(acc.select(F.try_add(F.col("year"), F.lit(1)).alias("year"), "PropertyKey", "OwnerKey",
-                                F.lit(False).alias("_is"), F.lit(True).alias("_was")))
+    mark = lambda year, here: F.struct(year.alias("year"), F.lit(here).alias("_is"), F.lit(not here).alias("_was"))
+    marks = aa.select("PropertyKey", "OwnerKey", F.inline(F.array(
+        mark(F.col("year"), True), mark(F.try_add(F.col("year"), F.lit(1)), False))))
     marks = marks.filter(F.col("year").between(cfg.first_year, cfg.last_year))
     per = marks.groupBy("year", "PropertyKey", "OwnerKey").agg(F.bool_or("_is").alias("_is"),
                                                                F.bool_or("_was").alias("_was"))
@@ -210,7 +208,7 @@ def account_churn(aa: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
 
 
 def run_account_churn(spark: SparkSession, root: str) -> DataFrame:
-    return account_churn(accounts_of(spark, root))
+    return account_churn(accounts_of(spark, root, DEFAULT.first_year - 1, DEFAULT.last_year))
 
 
 # --- descriptive attributes ----------------------------------------------------------------------------------

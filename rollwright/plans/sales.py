@@ -8,7 +8,7 @@ they are normalised before any grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollwright.functions import normalise_text, packed_date, upper_trim
@@ -20,9 +20,9 @@ DEED_KEY = ["volume", "page", "instrument_number", "seller", "buyer", "deed_date
 
 
 def sale_rows(sale: DataFrame) -> DataFrame:
-    """Distinct sale rows with the normalised deed key, sale date and price."""
+    """Sale rows with the normalised deed key, sale date and price; exact copies stay, for every job on them to fold."""
     inst = normalise_text("DWINSTNUM")
-    return sale.distinct().select(
+    return sale.select(
         "PropertyKey", normalise_text("DWVOLUME").alias("volume"), normalise_text("RecordingPage").alias("page"),
         F.when(~inst.rlike("^0+$"), inst).alias("instrument_number"),
         normalise_text("DWSELLER1").alias("seller"), normalise_text("DWBUYER1").alias("buyer"),
@@ -52,15 +52,17 @@ SALE_SCHEMA = [("volume", "string"), ("page", "string"), ("instrument_number", "
 
 
 def sales(sale: DataFrame) -> DataFrame:
-    """One sale per deed and sale date at the highest price; multi-property when the deed covers several."""
-    rows = sale_rows(sale)
-    per_deed = rows.groupBy(*DEED_KEY).agg((F.count_distinct("PropertyKey") > 1).alias("multi_property"))
-    per_sale = rows.filter(F.col("sale_date").isNotNull()).groupBy(*DEED_KEY, "sale_date").agg(
-        F.max("DWPRICE").alias("price"), any_flag(upper_trim("DWCONFSAL") == F.lit("Y")).alias("confirmed"))
-    joined = per_sale.join(per_deed, [per_sale[k].eqNullSafe(per_deed[k]) for k in DEED_KEY], "inner")
-    out = joined.select(*[per_sale[k] for k in DEED_KEY if k != "deed_date"], "sale_date", "price", "confirmed",
-                        "multi_property")
-    return typed(out, SALE_SCHEMA)
+    """One sale per deed and sale date at the highest price; multi-property when the deed covers several.
+
+    Rows are folded per deed and date first; a window over those few rows then
+    sees whether the deed's smallest and largest property differ.
+    """
+    per_sale = sale_rows(sale).groupBy(*DEED_KEY, "sale_date").agg(
+        F.max("DWPRICE").alias("price"), any_flag(upper_trim("DWCONFSAL") == F.lit("Y")).alias("confirmed"),
+        F.min("PropertyKey").alias("_low"), F.max("PropertyKey").alias("_high"))
+    deed = Window.partitionBy(*DEED_KEY)
+    several = F.coalesce(F.min("_low").over(deed) != F.max("_high").over(deed), F.lit(False))
+    return typed(per_sale.withColumn("multi_property", several).filter(F.col("sale_date").isNotNull()), SALE_SCHEMA)
 
 
 def run_sales(spark: SparkSession, root: str) -> DataFrame:

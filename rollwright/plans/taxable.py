@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollwright import rules
 from rollwright.functions import is_yes, not_blank, packed_date, share_fraction, year_start
-from rollwright.operators import group_rows, small_dimension
+from rollwright.operators import group_rows
 from rollwright.plans.base import ACCOUNT_KEY, accounts_of, latest_account_values, latest_accounts, typed, unit_versions
 from rollwright.session import work_path
 from rollwright.sources.legacy import scan_years
@@ -54,7 +54,7 @@ def taxable_values(aa: DataFrame, tj: DataFrame, with_version: bool = False) ->
     from, which incremental loads need to let the highest version win.
     """
     acc = latest_accounts(aa, TAXABLE_SOURCE_COLUMNS)
-    rates = small_dimension(unit_rates(tj))
+    rates = unit_rates(tj)
     c = F.col
     lim = limitation(c("TotalMarketVal"), c("LimitedAppraisedVal"))
     out = acc.join(rates, on=["unit_code", "year"], how="left").select(

@@ -2,8 +2,8 @@
 -- Per valuation (keyed by the hash of year, property and value type): a property link, a cost record for
 -- cost-local rows and a business record, carrying the market value three times, for bpp rows.
 WITH v AS (
-    SELECT md5(concat_ws('|', coalesce(CAST(year AS VARCHAR), '\N'), coalesce(CAST(property_key AS VARCHAR), '\N'),
-                         coalesce(value_type, '\N'))) AS valuation_id, *
+    SELECT md5(concat(coalesce(length(CAST(year AS VARCHAR)) || ':' || CAST(year AS VARCHAR), '-'), coalesce(length(CAST(property_key AS VARCHAR)) || ':' || CAST(property_key AS VARCHAR), '-'),
+                      coalesce(length(value_type) || ':' || value_type, '-'))) AS valuation_id, *
     FROM valuations
 ), r AS (
     SELECT *, 'property' AS record FROM v

@@ -58,6 +58,9 @@ def test_assign_keys_is_stable_and_null_safe(spark):
     df = spark.createDataFrame([("a", None), ("a", ""), ("a", None)], "x string, y string")
     ids = [r.id for r in assign_keys(df, ["x", "y"]).collect()]
     assert ids[0] == ids[2] and ids[0] != ids[1]
+    # Values that hold a separator stay apart.
+    mixed = spark.createDataFrame([("a|b", "c"), ("a", "b|c"), ("1:a", "-"), ("1:a-", None)], "x string, y string")
+    assert len({r.id for r in assign_keys(mixed, ["x", "y"]).collect()}) == 4
 
 
 def test_unions_sort_and_pattern(spark):

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from rollwright.operators import (diff_keys, first_per_group, insert_ignore, join_asof, latest_version,
-                                  lookup_prior_year, ordered_list, small_dimension, stitch, unpivot_groups, update_from)
+                                  lookup_prior_year, ordered_list, stitch, unpivot_groups, update_from)
 
 
 def test_latest_version_picks_highest(spark):
@@ -34,16 +34,15 @@ def test_join_asof_matches_brute_force(spark):
     left = [(i, rng.choice(["A", "B", "C", None]), rng.choice([None] + list(range(-2, 36)))) for i in range(300)]
     ldf = spark.createDataFrame(left, "id int, cat string, age int")
     rdf = spark.createDataFrame(steps, "cat string, step int, f double")
-    # Every strategy: the broadcast step arrays, the sorted merge used for large step tables, and that merge
-    # with every key treated as hot (split over salts).
-    for limit, hot in ((1_000_000, 5_000_000), (0, 5_000_000), (0, 10)):
-        out = join_asof(ldf, rdf, ["cat"], "age", "step", ["f"], max_broadcast_rows=limit, hot_key_rows=hot, salts=7)
+    # As Spark plans it for a small step table, and with a shuffled join as for a large one.
+    for steps_df in (rdf, rdf.hint("merge")):
+        out = join_asof(ldf, steps_df, ["cat"], "age", "step", ["f"])
         got = {r.id: (r.step, r.f) for r in out.collect()}
         assert len(got) == len(left)
         for i, cat, age in left:
             cands = [(a, f) for c, a, f in steps
                      if cat is not None and c == cat and a is not None and age is not None and a <= age]
-            assert got[i] == (max(cands) if cands else (None, None)), (i, cat, age, limit, hot)
+            assert got[i] == (max(cands) if cands else (None, None)), (i, cat, age)
 
 
 def test_lookup_prior_year_does_not_bridge_gaps(spark):
@@ -82,10 +81,3 @@ def test_ordered_list_and_stitch(spark):
 def test_first_per_group_total_order(spark):
     df = spark.createDataFrame([(1, 2, "x"), (1, 2, "w"), (1, 1, "z")], "k int, o int, v string")
     assert first_per_group(df, ["k"], [F.col("o").desc(), F.col("v")]).collect()[0].v == "w"
-
-
-def test_small_dimension_checks_size(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "broadcast" in small_dimension(small, max_rows=10)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in small_dimension(big, max_rows=10)._jdf.queryExecution().logical().toString().lower()

@@ -144,13 +144,16 @@ def test_asset_age_rules(spark):
         attr(2, " yearacq", 0), attr(2, "HISTCOST", 50),
         attr(3, "YEARACQ", 999999999999), attr(3, "UNITCOST", 10),   # not a possible year: age unknown
         attr(4, "YEARACQ", -2147483648), attr(4, "UNITCOST", 10),    # the age would overflow: unknown too
+        attr(5, "HISTCOST", 1), attr(5, "QTY", 3000),                # 0.000333 each: only the column is rounded
     ])
     steps = table(spark, "depreciation_step", [
         {"AuditTaxYear": "2023", "CategoryCode": "FURNITURE", "DepreciationScheduleCode": "B", "DSCLIF": 10,
          "DSCAGE": age, "DepreciationFactor": factor}
         for age, factor in ((0, 1), (2, 80), (5, 0.5))])
-    got = {r.asset_seq: (r.age, float(r.factor), float(r.unit_value)) for r in asset_depreciation(attrs, steps).collect()}
-    assert got == {1: (3, 0.8, 80.0), 2: (0, 1.0, 50.0), 3: (0, 1.0, 10.0), 4: (0, 1.0, 10.0)}
+    rows = asset_depreciation(attrs, steps).collect()
+    got = {r.asset_seq: (r.age, float(r.factor), float(r.unit_value)) for r in rows}
+    assert got == {1: (3, 0.8, 80.0), 2: (0, 1.0, 50.0), 3: (0, 1.0, 10.0), 4: (0, 1.0, 10.0), 5: (0, 1.0, 0.0)}
+    assert {r.asset_seq: (float(r.unit_cost), int(r.total_value)) for r in rows}[5] == (0.0, 1)
 
 
 def test_owner_name_rules(spark):
@@ -817,7 +820,7 @@ def test_link_key_rules(spark):
     from rollwright.plans.links import deed_properties, event_links
 
     def key(*parts):
-        return hashlib.md5("|".join("\\N" if p is None else str(p) for p in parts).encode()).hexdigest()
+        return hashlib.md5("".join("-" if p is None else f"{len(str(p))}:{p}" for p in parts).encode()).hexdigest()
 
     sale = table(spark, "appraisal_sale", [
         {"PropertyKey": 1, "DWVOLUME": " 12", "RecordingPage": "34", "DWINSTNUM": "000", "DWSELLER1": "smith  john",
