@@ -6,6 +6,10 @@ beside it; the newest logged landing is the current one. A re-run therefore
 replaces the current landing without deleting or rewriting any earlier files,
 and a landing that fails half way is never logged, so readers never see it.
 
+Landed tables are partitioned by tax year and lie as in an export, so every job
+can read the current landing in place of the export, and a job with a year
+window then reads only those years' files.
+
 Counts are built as one union of per-table aggregates, so Spark runs them as a
 single job that reads only Parquet footers and row groups, not the columns.
 """
@@ -23,11 +27,10 @@ from pyspark.sql import functions as F
 from rollwright.functions import parse_year
 from rollwright.plans.base import typed
 from rollwright.session import work_path
-from rollwright.sources.legacy import read_legacy
+from rollwright.sources.legacy import YEAR_COLUMN, read_legacy, table_path
 from rollwright.sources.schemas import LEGACY_TABLES, YEAR_COLUMNS
 from rollwright.sources.sinks import path_exists, read_table, write_table
 
-YEAR_COLUMN = "tax_year"
 LANDING_THREADS = 4
 
 
@@ -86,8 +89,8 @@ def ingest_legacy_snapshot(spark: SparkSession, root: str, dest: str) -> DataFra
     run = f"{dest.rstrip('/')}/runs/{run_id}"
 
     def land(name: str) -> tuple[str, str]:
-        path = f"{run}/{name}"
-        write_table(landed(read_legacy(spark, root, name), name), path, mode="errorifexists")
+        path = table_path(run, name)
+        write_table(landed(read_legacy(spark, root, name), name), path, partition_by=[YEAR_COLUMN] if YEAR_COLUMNS[name] else ())
         return name, path
 
     # The tables are independent, so their writes run as concurrent Spark jobs sharing the cluster.

@@ -9,12 +9,20 @@ from rollwright.functions.core import parse_year
 from rollwright.sources.schemas import SCHEMAS, YEAR_COLUMNS
 
 
+# Partition column of landed tables: the tax year as an integer.
+YEAR_COLUMN = "tax_year"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_legacy(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one legacy table with its declared schema; nothing is inferred."""
+    """Scan one legacy table, as exported or as landed, with its declared schema; nothing is inferred."""
+    return _scan(spark, root, name).drop(YEAR_COLUMN)
+
+
+def _scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -29,10 +37,15 @@ def with_tax_year(df: DataFrame, name: str, out: str = "year") -> DataFrame:
 def scan_years(spark: SparkSession, root: str, name: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Scan a yearly table, keeping rows whose trimmed year text parses.
 
-    ``lo``/``hi`` limit the scan to a year window; the bound is a filter on the
-    parsed column, which Catalyst keeps next to the scan.
+    ``lo``/``hi`` limit the scan to a year window. In a landed table the year is
+    the partition column, so files of other years are never opened; in a raw
+    export it is parsed from text and filtered next to the scan.
     """
-    df = with_tax_year(read_legacy(spark, root, name), name)
+    df = _scan(spark, root, name)
+    if YEAR_COLUMN in df.columns:
+        df = df.withColumn("year", F.col(YEAR_COLUMN).cast("int")).drop(YEAR_COLUMN)
+    else:
+        df = with_tax_year(df, name)
     cond = F.col("year").isNotNull()
     if lo is not None:
         cond = cond & (F.col("year") >= F.lit(lo))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+import re
 import tempfile
 
 import pytest
@@ -71,6 +72,10 @@ KEYS = {
     "quarantine_account_rows": ["cid", "check_name"],
     "table_row_counts": ["table_name"],
     "unit_versions_upsert": ["unit_code", "year"],
+    "account_events": ["year", "property_key", "kind"],
+    "property_timeline": ["property_key", "event_number"],
+    "certified_totals": ["year", "unit_code", "property_type"],
+    "sales_ratio_study": ["year", "property_class"],
     "taxable_values_stream": ["year", "property_key", "owner_key", "unit_code"],
 }
 
@@ -185,15 +190,21 @@ def test_relanding_replaces_current_landing_and_keeps_earlier_files(spark, data_
     assert current_landing(spark, dest) is None
     first = rows_of(ingest_legacy_snapshot(spark, root, dest).collect())
     first_run = current_landing(spark, dest)
-    first_files = sorted(os.listdir(f"{first_run}/appraisal_account"))
+    first_files = sorted(os.listdir(f"{first_run}/appraisal_account.parquet"))
     second = rows_of(ingest_legacy_snapshot(spark, root, dest).collect())
     second_run = current_landing(spark, dest)
     assert second_run != first_run
     assert first == second
-    assert sorted(os.listdir(f"{first_run}/appraisal_account")) == first_files
-    landed = spark.read.parquet(f"{second_run}/appraisal_account")
+    assert sorted(os.listdir(f"{first_run}/appraisal_account.parquet")) == first_files
+    landed = spark.read.parquet(f"{second_run}/appraisal_account.parquet")
     assert landed.count() == read_legacy(spark, root, "appraisal_account").count()
     assert "tax_year" in landed.columns
+    # Jobs read the landing like an export, and a year window opens only its own partitions.
+    window = accounts_of(spark, second_run, 2023, 2024)
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*tax_year[^]]*2023", plan), plan
+    wanted = accounts_of(spark, root, 2023, 2024)
+    assert rows_of(window.select(wanted.columns).collect()) == rows_of(wanted.collect())
 
 
 # Jobs whose result is one global count per table: the final merge of per-task counts runs in one task.
