@@ -24,11 +24,12 @@ YEAR_SCHEMA = [("year", "int"), ("status", "string"), ("certified_date", "date")
 
 
 def appraisal_years(aa: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """One row per tax year in the account data: the current year open, earlier years certified on 1 January."""
-    years = aa.select("year").distinct().filter(F.col("year") <= F.lit(cfg.current_year))
-    current = F.col("year") == F.lit(cfg.current_year)
-    out = years.select("year", F.when(current, F.lit("Open")).otherwise(F.lit("Certified")).alias("status"),
-                       F.when(~current, year_start(F.col("year"))).alias("certified_date"), current.alias("is_current"))
+    """One row per tax year in the account data: the current year and later ones open, earlier years
+    certified on 1 January."""
+    years = aa.select("year").distinct()
+    current, past = F.col("year") == F.lit(cfg.current_year), F.col("year") < F.lit(cfg.current_year)
+    out = years.select("year", F.when(past, F.lit("Certified")).otherwise(F.lit("Open")).alias("status"),
+                       F.when(past, year_start(F.col("year"))).alias("certified_date"), current.alias("is_current"))
     return typed(out, YEAR_SCHEMA)
 
 

@@ -13,6 +13,7 @@ from rollwright.plans.properties import (derived_codes, property_appraisers, pro
 from rollwright.plans.qualifications import audit_exemption_mismatch
 from rollwright.plans.roll_reports import certified_totals, medians, sales_ratio_study
 from rollwright.plans.tag_refresh import cleanup_tags, refresh_review_tags
+from rollwright.plans.taxable import flag_exemption_counts, resolve_veteran_overlap
 from rollwright.sources.schemas import LEGACY_TABLES, SCHEMAS
 from rollwright.sources.sinks import stamp, write_table
 from tests.test_rules import table
@@ -132,3 +133,24 @@ def test_tag_refresh_keeps_tags_of_others(spark):
         assert [r.code for r in spark.read.parquet(f"{folder}/codes").collect()] == [tag]
     # Nothing left to tag: the cleanup's tags go.
     assert len(found(refresh_review_tags(spark, eq.limit(0), f"{folder}/tags", f"{folder}/codes", 2025))) == 2
+
+
+def ledger(spark, *entries):
+    """Made-up ledger entries of one taxable row: code, calculation type and amount."""
+    return spark.createDataFrame([(2024, 1, 10, "CAD", *e) for e in entries],
+                                 "year int, property_key bigint, owner_key bigint, unit_code string, exemption_code string, "
+                                 "calc_type string, amount int").selectExpr(
+        "* except (amount)", "cast(amount as decimal(18,2)) amount", "false as prorated")
+
+
+def test_lower_veteran_entries_lose_their_amount(spark):
+    got = resolve_veteran_overlap(ledger(spark, ("DVHS", "DVHS-Local", 5), ("DVHS", "DVHS-State", 6), ("DV1", "DV1", 7),
+                                         ("DV2", "DV2", 8), ("HS", "HS", 9))).collect()
+    assert {r.calc_type: (r.veteran_rank, int(r.amount)) for r in got} == {
+        "DVHS-Local": (1, 5), "DVHS-State": (1, 6), "DV2": (3, 0), "DV1": (4, 0), "HS": (None, 9)}
+
+
+def test_the_largest_entry_of_an_exemption_counts(spark):
+    got = flag_exemption_counts(ledger(spark, ("HS", "HS-Local", 5), ("HS", "HS-State", 6), ("OA", "OA-State", 7), ("OA", "OA-Local", 7),
+                                       ("DP", "DP-Local", None), ("DP", "DP-State", 0))).collect()
+    assert {r.calc_type for r in got if r.counts} == {"HS-State", "OA-Local", "DP-State"}
