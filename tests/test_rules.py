@@ -811,7 +811,7 @@ def test_additive_feature_area_and_calendar_rules(spark):
     years = table(spark, "appraisal_account", [
         {"TaxYear": y, "PropertyKey": 1, "OwnerKey": 1, "cID": 1, "JurisdictionCd": "CAD"} for y in ("2024", " 2025", "2026")])
     assert {tuple(r) for r in appraisal_years(years).collect()} == {
-        (2024, "Certified", dt.date(2024, 1, 1), False), (2025, "Open", None, True)}
+        (2024, "Certified", dt.date(2024, 1, 1), False), (2025, "Open", None, True), (2026, "Open", None, False)}
 
 
 def test_link_key_rules(spark):
