@@ -320,16 +320,19 @@ def explode_json(df: DataFrame, column: str, element_schema: str, keep: Sequence
     return df.select(*keep, F.inline_outer(parsed))
 
 
-def preview_changes(current: DataFrame, proposed: DataFrame, key: Sequence[str], cols: Sequence[str]) -> DataFrame:
+def preview_changes(current: DataFrame, proposed: DataFrame, key: Sequence[str], cols: Sequence[str],
+                    added: str | None = None) -> DataFrame:
     """Preview an update before writing it: one row per key and column whose value would change.
 
     Keys present on one side only are reported too (old or new value null).
-    Values are compared null-safely and shown as text.
+    Values are compared null-safely and shown as text. ``added`` names a
+    boolean column that marks keys which ``current`` lacks.
     """
-    cur = current.select(*key, *[F.col(c).alias(f"_old_{c}") for c in cols])
+    cur = current.select(*key, F.lit(True).alias("_held"), *[F.col(c).alias(f"_old_{c}") for c in cols])
     new = proposed.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols])
     joined = cur.join(new, on=list(key), how="full_outer")
     diffs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_old_{c}").cast("string").alias("old_value"),
                                F.col(f"_new_{c}").cast("string").alias("new_value"),
                                (~F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}"))).alias("_changed")) for c in cols])
-    return joined.select(*key, F.inline(F.filter(diffs, lambda s: s["_changed"]))).drop("_changed")
+    marks = [F.col("_held").isNull().alias(added)] if added else []
+    return joined.select(*key, *marks, F.inline(F.filter(diffs, lambda s: s["_changed"]))).drop("_changed")

@@ -54,6 +54,11 @@ def scan_years(spark: SparkSession, root: str, name: str, lo: int | None = None,
     return df.filter(cond)
 
 
+def of_kind(records: DataFrame, kind: str) -> DataFrame:
+    """The records of one kind in a table that holds several."""
+    return records.filter(F.col("RecordKind") == F.lit(kind))
+
+
 class Legacy:
     """Lazy accessors for the legacy tables under one root folder."""
 

@@ -128,6 +128,32 @@ DEPRECIATION_STEP = (
     "DepreciationFactor DECIMAL(12,6)"
 )
 
+# Three tables that hold several kinds of records; a kind fills only its own columns and the common ones.
+PROPERTY_RECORD = (
+    f"RecordKind STRING, TaxYear STRING, PropertyKey BIGINT, ImprovementSeq INT, cID BIGINT, "
+    f"ImprovementAdditiveDescription STRING, ImprovementAdditiveValue {_MONEY}, ImprovementFeatureType STRING, "
+    f"ImprovementFeatureCode STRING, ImprovementFeatureDesc STRING, LandCharType STRING, LandCharCode STRING, DWPERSEQ INT, "
+    f"PersonalPropertyDescription STRING, ClientComptrollerCategoryCode STRING, DqBusinessType STRING, MarketValue {_MONEY}, "
+    f"RenderedValue {_MONEY}, AccountEventSeq INT, AccountEventCode STRING, AccountEventOverrideDesc STRING, BeginningTs STRING, "
+    f"UserCd STRING, FlagType STRING, FlagCode STRING, AgentKey BIGINT, ApplicationReceivedDate STRING, AgentEndDate STRING, "
+    f"AgentReceivesInfoFromJurisdictions STRING, AgentReceivesInfoFromArb STRING, AgentReceivesInfoFromCad STRING, "
+    f"AgentNegotiatesTaxMatters STRING, AgentReceivesConfidentialInfo STRING, AgentFilesNoticeOfProtest STRING, "
+    f"OtherAgentRole STRING, ZoneCode STRING"
+)
+
+NOTE_RECORD = (
+    "RecordKind STRING, NotesKey BIGINT, NoteSource STRING, NoteRemark STRING, NOTRM2 STRING, NoteSeq INT, Subject STRING, "
+    "CreatedBy STRING, CreatedOn STRING, NDTSEQ INT, NoteText STRING"
+)
+
+CODE_RECORD = (
+    f"RecordKind STRING, TaxYear STRING, NeighborhoodCode STRING, NeighborhoodDescription STRING, ModelType STRING, "
+    f"ModelClass STRING, ModelKey BIGINT, UnitPrice {_MONEY}, CCD_Type STRING, CCD_Code STRING, CCD_Description STRING, "
+    f"FlagCategoryType STRING, FlagCode STRING, FlagDescription STRING, ZoneCode STRING, ZoneDescription STRING, "
+    f"JurisdictionCode STRING, BaseYear INT, BaseValue {_MONEY}, DWAGNKEY BIGINT, DWAGENT STRING, Address1 STRING, "
+    f"Address2 STRING, City STRING, DWPOSTAL STRING"
+)
+
 SCHEMAS: dict[str, str] = {
     "appraisal_account": APPRAISAL_ACCOUNT,
     "property_year": PROPERTY_YEAR,
@@ -142,6 +168,9 @@ SCHEMAS: dict[str, str] = {
     "arb_protest": ARB_PROTEST,
     "asset_attribute": ASSET_ATTRIBUTE,
     "depreciation_step": DEPRECIATION_STEP,
+    "property_record": PROPERTY_RECORD,
+    "note_record": NOTE_RECORD,
+    "code_record": CODE_RECORD,
 }
 
 YEAR_COLUMNS: dict[str, str | None] = {
@@ -158,6 +187,11 @@ YEAR_COLUMNS: dict[str, str | None] = {
     "arb_protest": "TaxYear",
     "asset_attribute": "AuditTaxYear",
     "depreciation_step": "AuditTaxYear",
+    "property_record": "TaxYear",
+    "note_record": None,
+    "code_record": "TaxYear",
 }
 
-LEGACY_TABLES = tuple(SCHEMAS)
+RECORD_TABLES = ("property_record", "note_record", "code_record")
+# The tables that are landed and counted; jobs read the record tables from the export itself.
+LEGACY_TABLES = tuple(name for name in SCHEMAS if name not in RECORD_TABLES)

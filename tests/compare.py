@@ -8,12 +8,12 @@ from collections import Counter
 
 import duckdb
 
-from rollwright.sources.schemas import LEGACY_TABLES
+from rollwright.sources.schemas import SCHEMAS
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in LEGACY_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
