@@ -8,8 +8,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rollwright.llm import byte_bpe, chat, components, decontaminate, html_text, near_duplicates, neighbours
+from rollwright.llm import byte_bpe, chat, decontaminate, html_text, near_duplicates, neighbours
 from rollwright.llm import personal_data, token_counts, toxicity, url_filter
+from rollwright.operators.components import components
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 RANKS = f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken"
@@ -120,7 +121,7 @@ def test_near_duplicates_equal_all_pairs(spark, size, similarity, chunk):
 
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
-    got = components.components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    got = components(spark.createDataFrame(edges, "a bigint, b bigint"))
     assert {r.node: r.component for r in got.collect()} == {i: 0 for i in range(51)} | {i: 100 for i in range(100, 140)}
 
 
