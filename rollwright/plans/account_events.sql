@@ -1,14 +1,9 @@
--- Dated facts of the latest appraisal-district row per year and property, one row each.
-WITH a AS (
-    SELECT TRY_CAST(trim(TaxYear) AS INTEGER) AS yr, * FROM appraisal_account
-    WHERE trim(JurisdictionCd) = 'CAD' AND TRY_CAST(trim(TaxYear) AS INTEGER) IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY TRY_CAST(trim(TaxYear) AS INTEGER), PropertyKey ORDER BY cID DESC) = 1
-), e AS (
-    SELECT yr, PropertyKey, 'appraisal' AS kind, AppraisalDt AS packed FROM a
-    UNION ALL SELECT yr, PropertyKey, 'deferral', TaxDeferralDt FROM a
-    UNION ALL SELECT yr, PropertyKey, 'rendition', RenditionRcvdDt FROM a
-    UNION ALL SELECT yr, PropertyKey, 'extension_1', Renditiont1Dt FROM a WHERE upper(trim(Renditiont1)) = 'Y'
-    UNION ALL SELECT yr, PropertyKey, 'extension_2', Renditiont2Dt FROM a WHERE upper(trim(Renditiont2)) = 'Y'
-)
-SELECT yr AS year, PropertyKey AS property_key, kind, CAST(try_strptime(trim(packed), '%Y%m%d') AS DATE) AS event_date
-FROM e WHERE regexp_full_match(trim(packed), '[0-9]{8}') AND try_strptime(trim(packed), '%Y%m%d') IS NOT NULL
+-- Legacy account events from 2020 to 2025, dated by their override or else by the time of entry.
+SELECT e.cID AS event_id, e.year, e.PropertyKey AS property_key, e.code AS event_code, nullif(trim(trim(trim(c.CCD_Description), '"')), '') AS description,
+       coalesce(CASE WHEN regexp_full_match(trim(AccountEventOverrideDesc), '[0-9]{8}') THEN CAST(try_strptime(trim(AccountEventOverrideDesc), '%Y%m%d') AS DATE) END,
+                CAST(try_strptime(left(trim(BeginningTs), 8), '%Y%m%d') AS DATE)) AS event_date,
+       nullif(trim(UserCd), '') AS created_by
+FROM (SELECT DISTINCT TRY_CAST(trim(TaxYear) AS INTEGER) AS year, upper(trim(AccountEventCode)) AS code, PropertyKey, cID,
+             AccountEventOverrideDesc, BeginningTs, UserCd FROM property_record WHERE RecordKind = 'account_event') e
+LEFT JOIN (SELECT DISTINCT CCD_Code, CCD_Description FROM code_record WHERE RecordKind = 'common_code' AND CCD_Type = 'AEVCOD') c ON trim(c.CCD_Code) = e.code
+WHERE e.year BETWEEN 2020 AND 2025

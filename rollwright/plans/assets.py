@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwright import rules
-from rollwright.functions import upper_trim
-from rollwright.operators import join_asof
+from rollwright.functions import blank_null, upper_trim
+from rollwright.operators import join_asof, latest_version
 from rollwright.plans.base import typed
-from rollwright.sources.legacy import scan_years
+from rollwright.sources.legacy import of_kind, scan_years
 
 FACTOR = "decimal(12,6)"
 COST = "decimal(28,9)"
@@ -102,5 +102,29 @@ def personal_details(attrs: DataFrame, steps: DataFrame) -> DataFrame:
     return typed(out, DETAIL_SCHEMA)
 
 
+BUSINESS_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("segment_seq", "int"), ("description", "string"), ("category_code", "string"),
+                   ("state_code", "string"), ("business_code", "string"), ("value_source", "string"), ("market_value", "decimal(18,2)"),
+                   ("rendered_value", "decimal(18,2)")]
+FLAT_SOURCE = "F"
+
+
+def business_segments(records: DataFrame) -> DataFrame:
+    """Segments of business properties at the flat market value of their latest version, with a category from their description.
+
+    A rendered value of 0 means that nothing was rendered.
+    """
+    rows = latest_version(of_kind(records, "personal_segment"), ["year", "PropertyKey", "DWPERSEQ"])
+    description = F.upper(blank_null("PersonalPropertyDescription"))
+    return typed(rows.select(
+        "year", F.col("PropertyKey").alias("property_key"), F.col("DWPERSEQ").alias("segment_seq"), description.alias("description"),
+        segment_category_code(description).alias("category_code"), F.upper(blank_null("ClientComptrollerCategoryCode")).alias("state_code"),
+        F.upper(blank_null("DqBusinessType")).alias("business_code"), F.lit(FLAT_SOURCE).alias("value_source"),
+        F.col("MarketValue").alias("market_value"), F.nullif(F.col("RenderedValue"), F.lit(0)).alias("rendered_value")), BUSINESS_SCHEMA)
+
+
+def run_business_segments(spark: SparkSession, root: str) -> DataFrame:
+    return business_segments(scan_years(spark, root, "property_record"))
+
+
 def run_personal_details(spark: SparkSession, root: str) -> DataFrame:
     return personal_details(scan_years(spark, root, "asset_attribute"), scan_years(spark, root, "depreciation_step"))

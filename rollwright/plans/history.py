@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollwright.functions import is_yes, packed_date
+from rollwright.config import DEFAULT
+from rollwright.functions import blank_null, is_yes, packed_date, upper_trim
 from rollwright.plans.base import accounts_of, cad_rows, typed
-from rollwright.sources.legacy import read_legacy
+from rollwright.sources.legacy import of_kind, read_legacy, scan_years
 
 # Event kinds of an account row: the date, and the flag that has to be set for it to count.
 ACCOUNT_DATES = (("appraisal", "AppraisalDt", None), ("deferral", "TaxDeferralDt", None), ("rendition", "RenditionRcvdDt", None),
@@ -22,7 +23,7 @@ def dated(kinds: dict[str, Column]) -> Column:
     return F.inline(F.filter(events, lambda e: e["event_date"].isNotNull()))
 
 
-def account_events(aa: DataFrame) -> DataFrame:
+def account_dates(aa: DataFrame) -> DataFrame:
     """Appraisals, deferrals, renditions and extension requests of each property-year as dated events."""
     cad = cad_rows(aa, [c for _, date, flag in ACCOUNT_DATES for c in (date, flag) if c])
     kinds = {kind: packed_date(date) if flag is None else F.when(is_yes(flag), packed_date(date))
@@ -30,8 +31,36 @@ def account_events(aa: DataFrame) -> DataFrame:
     return typed(cad.select("year", F.col("PropertyKey").alias("property_key"), dated(kinds)), EVENT_SCHEMA)
 
 
+def run_account_dates(spark: SparkSession, root: str) -> DataFrame:
+    return account_dates(accounts_of(spark, root))
+
+
+LEGACY_EVENT_SCHEMA = [("event_id", "bigint"), ("year", "int"), ("property_key", "bigint"), ("event_code", "string"),
+                       ("description", "string"), ("event_date", "date"), ("created_by", "string")]
+# The common codes that describe account events.
+EVENT_CODES = "AEVCOD"
+DESCRIPTION_CHARS = 500
+
+
+def account_events(records: DataFrame, codes: DataFrame) -> DataFrame:
+    """One event per legacy account event, described by its code.
+
+    The event is dated by the date that staff gave it, else by the time it was
+    entered. An unknown code, or one without a description, leaves the description empty.
+    """
+    text = F.regexp_replace(F.trim("CCD_Description"), '^"+|"+$', "")
+    names = of_kind(codes, "common_code").filter(upper_trim("CCD_Type") == EVENT_CODES).groupBy(
+        upper_trim("CCD_Code").alias("event_code")).agg(F.max(blank_null(F.substring(text, 1, DESCRIPTION_CHARS))).alias("description"))
+    events = of_kind(records, "account_event").dropDuplicates(["cID"]).select(
+        F.col("cID").alias("event_id"), "year", F.col("PropertyKey").alias("property_key"), upper_trim("AccountEventCode").alias("event_code"),
+        F.coalesce(packed_date("AccountEventOverrideDesc"), packed_date(F.substring(F.trim("BeginningTs"), 1, 8))).alias("event_date"),
+        blank_null("UserCd").alias("created_by"))
+    return typed(events.join(names, "event_code", "left"), LEGACY_EVENT_SCHEMA)
+
+
 def run_account_events(spark: SparkSession, root: str) -> DataFrame:
-    return account_events(accounts_of(spark, root))
+    return account_events(scan_years(spark, root, "property_record", DEFAULT.first_year, DEFAULT.last_year),
+                          read_legacy(spark, root, "code_record"))
 
 
 TIMELINE_SCHEMA = [("property_key", "bigint"), ("event_number", "bigint"), ("event_date", "date"), ("kind", "string")]
@@ -44,7 +73,7 @@ def property_timeline(aa: DataFrame, sale: DataFrame, arb: DataFrame) -> DataFra
     and no property has more rows than days times kinds.
     """
     key = F.col("PropertyKey").alias("property_key")
-    events = (account_events(aa).drop("year")
+    events = (account_dates(aa).drop("year")
               .unionByName(sale.select(key, dated({"sale": packed_date("SaleDate")})))
               .unionByName(arb.select(key, dated({"hearing": packed_date("ScheduledDate"),
                                                   "decision": packed_date("ArbDispositionDate")})))).distinct()

@@ -1,17 +1,9 @@
--- Building attachments (segments other than main and living area) attached to the building's first living-area segment.
-WITH s AS (
-    SELECT TRY_CAST(trim(TaxYear) AS INTEGER) AS yr, * FROM improvement_segment WHERE TRY_CAST(trim(TaxYear) AS INTEGER) IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY TRY_CAST(trim(TaxYear) AS INTEGER), PropertyKey, ImprovementSeq, DWSEGSEQ ORDER BY cID DESC) = 1
-), b AS (
-    SELECT DISTINCT TRY_CAST(trim(TaxYear) AS INTEGER) AS yr, PropertyKey, ImprovementSeq FROM appraisal_improvement
-), d AS (
-    SELECT s.*, upper(trim(DWSTRCODE)) AS st FROM s SEMI JOIN b ON b.yr = s.yr AND b.PropertyKey = s.PropertyKey AND b.ImprovementSeq = s.ImprovementSeq
-), la AS (
-    SELECT yr, PropertyKey, ImprovementSeq, min(DWSEGSEQ) AS living FROM d WHERE st = 'LA' GROUP BY ALL
-)
-SELECT d.yr AS year, d.PropertyKey AS property_key, d.ImprovementSeq AS improvement_seq, d.DWSEGSEQ AS feature_seq,
-       st AS feature_code, la.living AS segment_seq,
-       CAST(CASE WHEN CalculatedSize > 0 THEN CalculatedSize ELSE OverrideSize END AS DECIMAL(18,3)) AS area,
-       CAST(CalculatedValue AS DECIMAL(18,2)) AS value
-FROM d JOIN la ON la.yr = d.yr AND la.PropertyKey = d.PropertyKey AND la.ImprovementSeq = d.ImprovementSeq
-WHERE st NOT IN ('LA', 'MA')
+-- builds on: improvement_details
+-- Building features, each attached to its building's lowest-numbered living-area segment.
+SELECT f.year, f.property_key, f.improvement_seq, f.feature_id, f.feature_type, f.feature_code, f.description, s.segment_seq
+FROM (SELECT DISTINCT TRY_CAST(trim(TaxYear) AS INTEGER) AS year, PropertyKey AS property_key, ImprovementSeq AS improvement_seq, cID AS feature_id,
+             upper(nullif(trim(ImprovementFeatureType), '')) AS feature_type, upper(nullif(trim(ImprovementFeatureCode), '')) AS feature_code,
+             nullif(trim(ImprovementFeatureDesc), '') AS description
+      FROM property_record WHERE RecordKind = 'improvement_feature') f
+JOIN (SELECT year, property_key, improvement_seq, min(segment_seq) AS segment_seq FROM improvement_details WHERE segment_type = 'LA' GROUP BY ALL) s
+  ON s.year = f.year AND s.property_key = f.property_key AND s.improvement_seq = f.improvement_seq

@@ -14,12 +14,13 @@ description with very many flags is reduced before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwright.config import DEFAULT, RunConfig
-from rollwright.functions import packed_date, year_start
-from rollwright.plans.base import typed
+from rollwright.functions import blank_null, packed_date, upper_trim, year_start
+from rollwright.plans.base import accounts_of, typed
+from rollwright.sources.legacy import of_kind, read_legacy, scan_years
 
 INSPECTION_SCHEMA = [("property_key", "bigint"), ("active_date", "date"), ("reason", "string"), ("notes", "string"),
                      ("completed", "boolean")]
@@ -57,3 +58,13 @@ def inspections(flags: DataFrame, aa: DataFrame, codes: DataFrame | None = None,
         F.col("description").alias("notes"),
         F.coalesce(F.col("latest_appraisal") >= active, F.lit(False)).alias("completed"))
     return typed(out, INSPECTION_SCHEMA)
+
+
+def run_inspections(spark: SparkSession, root: str) -> DataFrame:
+    """Inspections from the account flags of the export, described by its flag codes."""
+    flags = of_kind(scan_years(spark, root, "property_record"), "account_flag").select(
+        "year", "PropertyKey", upper_trim("FlagType").alias("flag_type"), upper_trim("FlagCode").alias("flag_code"))
+    codes = of_kind(read_legacy(spark, root, "code_record"), "flag_code").groupBy(
+        upper_trim("FlagCategoryType").alias("flag_type"), upper_trim("FlagCode").alias("flag_code")).agg(
+        F.max(blank_null("FlagDescription")).alias("description"))
+    return inspections(flags, accounts_of(spark, root), codes)

@@ -6,13 +6,15 @@ and, for special-use land, the agricultural or timber model (``DWACLASS``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwright.functions import blank_null, is_yes, upper_trim
-from rollwright.operators import latest_version
+from rollwright.operators import first_per_group, latest_version
 from rollwright.plans.base import typed
-from rollwright.sources.legacy import scan_years
+from rollwright.sources.legacy import of_kind, scan_years
 
 MONEY = "decimal(18,2)"
 SIZE = "decimal(18,3)"
@@ -32,20 +34,46 @@ def special_use_family(cls: Column) -> Column:
     return out
 
 
+# Pricing models by type; where a class is in several, the first of these types counts.
+MODEL_TYPES = ("AC", "LOT", "AG", "FF", "TIM")
+MODEL_SCHEMA = [("year", "int"), ("model_type", "string"), ("model_class", "string"), ("model_key", "bigint"), ("unit_price", MONEY)]
+
+
+def land_models(codes: DataFrame) -> DataFrame:
+    """The pricing models of all types (acreage, lot, agricultural, front foot, timber) as one table."""
+    return typed(of_kind(codes, "land_model").select(
+        "year", upper_trim("ModelType").alias("model_type"), upper_trim("ModelClass").alias("model_class"),
+        F.col("ModelKey").alias("model_key"), F.col("UnitPrice").alias("unit_price")), MODEL_SCHEMA).distinct()
+
+
+def run_land_models(spark: SparkSession, root: str) -> DataFrame:
+    return land_models(scan_years(spark, root, "code_record"))
+
+
+def model_of(models: DataFrame, side: str, types: Sequence[str]) -> DataFrame:
+    """The one model of each year and class among ``types``, under the names that ``side`` of a land row gives it."""
+    rank = F.array_position(F.lit(list(types)), F.col("model_type"))
+    picked = first_per_group(models.filter(F.col("model_type").isin(*types)), ["year", "model_class"], [rank, "model_key"])
+    return picked.select("year", F.col("model_class").alias(f"{side}_class"), F.col("model_type").alias(f"{side}_type"),
+                         F.col("model_key").alias(f"{side}_key"))
+
+
 SEGMENT_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("land_seq", "int"), ("use_code", "string"),
                   ("market_model", "string"), ("special_use_class", "string"), ("special_use_model", "string"),
                   ("market_source", "string"), ("size", SIZE), ("homesite_size", SIZE), ("non_homesite_size", SIZE),
                   ("market_factor_pct", "decimal(12,6)"), ("unit_price", MONEY), ("market_value", MONEY),
-                  ("special_use_value", MONEY), ("restricted_timber", "boolean")]
+                  ("special_use_value", MONEY), ("restricted_timber", "boolean"), ("market_model_type", "string"),
+                  ("market_model_key", "bigint"), ("special_use_model_key", "bigint")]
 
 
-def land_segments(land: DataFrame) -> DataFrame:
+def land_segments(land: DataFrame, models: DataFrame) -> DataFrame:
     """Land rows with both pricing models, size and the homesite split.
 
     The market value is the override when positive, else the flat value when
     positive, else the calculated value; the special-use value likewise takes
     its flat value before its calculated value. A homesite flag that is
     neither ``Y`` nor ``N`` counts the size on both sides, as the legacy load did.
+    Land of a class that no model prices stays, without a model.
     """
     rows = latest_land(land)
     hs = upper_trim("DWHOMSITE")
@@ -66,11 +94,14 @@ def land_segments(land: DataFrame) -> DataFrame:
         F.when(aclass.isNull(), F.lit(None)).when(c("DWAFLAT") > 0, c("DWAFLAT")).otherwise(c("DWACALC"))
         .alias("special_use_value"),
         is_yes("DWRTIMBER").alias("restricted_timber"))
-    return typed(out, SEGMENT_SCHEMA)
+    market = model_of(models, "market_model", MODEL_TYPES).withColumnRenamed("market_model_class", "market_model")
+    special = model_of(models, "special_use_model", ("AG", "TIM")).withColumnRenamed("special_use_model_class", "special_use_class")
+    priced = out.join(market, ["year", "market_model"], "left").join(special, ["year", "special_use_class"], "left")
+    return typed(priced, SEGMENT_SCHEMA)
 
 
 def run_land_segments(spark: SparkSession, root: str) -> DataFrame:
-    return land_segments(scan_years(spark, root, "appraisal_land"))
+    return land_segments(scan_years(spark, root, "appraisal_land"), land_models(scan_years(spark, root, "code_record")))
 
 
 ADJUSTMENT_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("land_seq", "int"),

@@ -1,3 +1,4 @@
+-- builds on: land_models
 -- Land rows at their latest version with both pricing models, size and the homesite split.
 WITH l AS (
     SELECT TRY_CAST(trim(TaxYear) AS INTEGER) AS yr, * FROM appraisal_land
@@ -5,6 +6,12 @@ WITH l AS (
     QUALIFY row_number() OVER (PARTITION BY TRY_CAST(trim(TaxYear) AS INTEGER), PropertyKey, DWLNDSEQ ORDER BY cID DESC) = 1
 ), c AS (
     SELECT *, upper(nullif(trim(DWACLASS), '')) AS aclass, upper(trim(DWHOMSITE)) AS hs FROM l
+), m AS (
+    SELECT * FROM land_models
+    QUALIFY row_number() OVER (PARTITION BY year, model_class ORDER BY list_position(['AC', 'LOT', 'AG', 'FF', 'TIM'], model_type), model_key) = 1
+), s AS (
+    SELECT * FROM land_models WHERE model_type IN ('AG', 'TIM')
+    QUALIFY row_number() OVER (PARTITION BY year, model_class ORDER BY model_type, model_key) = 1
 )
 SELECT yr AS year, PropertyKey AS property_key, DWLNDSEQ AS land_seq,
        upper(nullif(trim(PropUse), '')) AS use_code, upper(nullif(trim(MarketClass), '')) AS market_model,
@@ -18,5 +25,6 @@ SELECT yr AS year, PropertyKey AS property_key, DWLNDSEQ AS land_seq,
        CAST(DWMUNIT AS DECIMAL(18,2)) AS unit_price,
        CAST(CASE WHEN DWMOVER > 0 THEN DWMOVER WHEN MarketFlatValue > 0 THEN MarketFlatValue ELSE DWMCALC END AS DECIMAL(18,2)) AS market_value,
        CAST(CASE WHEN aclass IS NULL THEN NULL WHEN DWAFLAT > 0 THEN DWAFLAT ELSE DWACALC END AS DECIMAL(18,2)) AS special_use_value,
-       coalesce(upper(trim(DWRTIMBER)) = 'Y', false) AS restricted_timber
-FROM c
+       coalesce(upper(trim(DWRTIMBER)) = 'Y', false) AS restricted_timber,
+       m.model_type AS market_model_type, m.model_key AS market_model_key, s.model_key AS special_use_model_key
+FROM c LEFT JOIN m ON m.year = c.yr AND m.model_class = upper(trim(c.MarketClass)) LEFT JOIN s ON s.year = c.yr AND s.model_class = c.aclass

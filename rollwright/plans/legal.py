@@ -15,7 +15,7 @@ from rollwright.config import DEFAULT, RunConfig
 from rollwright.functions import blank_null
 from rollwright.operators import ordered_list
 from rollwright.plans.base import typed
-from rollwright.sources.legacy import scan_years
+from rollwright.sources.legacy import of_kind, read_legacy, scan_years
 
 LOT_WORDS = ("LOT", "LOTS")
 # The subdivision name is the text before the first of these words.
@@ -121,17 +121,16 @@ MARKET_AREA_SCHEMA = [("area_name", "string"), ("year", "int"), ("land_pct", "de
 FULL_FACTOR = 100
 
 
-def market_areas(py: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Neighbourhoods (the subdivision names found in legal descriptions) with a row per window year at 100%.
+def market_areas(codes: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Neighbourhoods by their description (case and outer blanks do not matter) with a row per window year at 100%.
 
     Years are generated per name with ``sequence`` and ``explode``; there is no join.
     """
-    names = py.select(subdivision_name(F.col("LegalDescription")).alias("area_name")).filter(
-        F.col("area_name").isNotNull()).distinct()
+    names = of_kind(codes, "neighborhood").select(F.upper(blank_null("NeighborhoodDescription")).alias("area_name")).dropna().distinct()
     out = names.select("area_name", F.explode(F.sequence(F.lit(cfg.first_year), F.lit(cfg.last_year))).alias("year"),
                        F.lit(FULL_FACTOR).alias("land_pct"), F.lit(FULL_FACTOR).alias("building_pct"))
     return typed(out, MARKET_AREA_SCHEMA)
 
 
 def run_market_areas(spark: SparkSession, root: str) -> DataFrame:
-    return market_areas(scan_years(spark, root, "property_year"))
+    return market_areas(read_legacy(spark, root, "code_record"))

@@ -1,6 +1,4 @@
--- Subdivision names from legal descriptions, one row per window year at full land and building factors.
-WITH n AS (
-    SELECT DISTINCT nullif(trim(upper(CASE WHEN regexp_matches(LegalDescription, '(^|\s)(LOT|LOTS|PT)(\s|$)', 'is') THEN regexp_extract(LegalDescription, '^(.*?)(?:^|\s)(?:LOT|LOTS|PT)(?:\s|$)', 1, 'is') ELSE LegalDescription END)), '') AS area_name FROM property_year WHERE TRY_CAST(trim(AuditTaxYear) AS INTEGER) IS NOT NULL
-)
+-- Neighbourhood names, one row per window year at full land and building factors.
 SELECT area_name, CAST(y.range AS INTEGER) AS year, CAST(100 AS DECIMAL(12,6)) AS land_pct, CAST(100 AS DECIMAL(12,6)) AS building_pct
-FROM n, range(2020, 2026) y WHERE area_name IS NOT NULL
+FROM (SELECT DISTINCT upper(trim(NeighborhoodDescription)) AS area_name FROM code_record
+      WHERE RecordKind = 'neighborhood' AND trim(NeighborhoodDescription) <> ''), range(2020, 2026) y

@@ -8,16 +8,18 @@ is one keyed shuffle over only the columns each job needs; the small
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollwright import rules
 from rollwright.config import DEFAULT, RunConfig
-from rollwright.functions import (blank_null, decode, first_letter_type, normalise_text, packed_date, share_fraction,
+from rollwright.functions import (blank_null, decode, first_letter_type, is_yes, normalise_text, packed_date, share_fraction,
                                   tri_flag, upper_trim)
-from rollwright.operators import any_flag, first_per_group, lookup_prior_year, ordered_list
+from rollwright.operators import any_flag, first_per_group, latest_version, lookup_prior_year, ordered_list
 from rollwright.plans.base import account_rows, accounts_of, cad_rows, latest_accounts, typed
-from rollwright.sources.legacy import read_legacy, scan_years
+from rollwright.sources.legacy import of_kind, read_legacy, scan_years
 
 MONEY = "decimal(18,2)"
 PCT = "decimal(12,6)"
@@ -362,31 +364,32 @@ def run_code_catalog(spark: SparkSession, root: str) -> DataFrame:
     return code_catalog(scan_years(spark, root, "property_year"), scan_years(spark, root, "appraisal_improvement"))
 
 
-CHARACTERISTIC_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("business_code", "string"),
-                         ("late_filing", "boolean")]
+CHARACTERISTIC_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("business_code", "string"), ("utility_code", "string"),
+                         ("zoning_code", "string"), ("late_filing", "boolean")]
 
 
-def property_characteristics(py: DataFrame, aa: DataFrame) -> DataFrame:
-    """Per property-year: the largest business use code of its business account rows and any late-filing flag.
+def property_characteristics(py: DataFrame, aa: DataFrame, records: DataFrame) -> DataFrame:
+    """Per property-year: the largest business, utility and zoning code, and any late-filing flag.
 
-    Each source is aggregated to one row per property-year before the join,
-    so the join never multiplies rows.
+    Business segments count with their latest version. All sources are brought to one shape
+    and aggregated together, so nothing is joined.
     """
-    first = F.substring(F.trim(F.col("PropType")), 1, 1)
-    acc = aa.groupBy("year", "PropertyKey").agg(
-        F.max(F.when(first.isin("P", "I"), F.upper(blank_null("PropUsage")))).alias("business_code"),
-        any_flag(upper_trim("LateRendition") == F.lit("Y")).alias("_late_acc"))
-    prop = py.groupBy("year", "PropertyKey").agg(
-        any_flag(upper_trim("LateRenditionPenaltyFlag") == F.lit("Y")).alias("_late_py"))
-    joined = prop.join(acc, ["year", "PropertyKey"], "full_outer")
-    out = joined.select(*_key(joined), "business_code",
-                        (F.coalesce(F.col("_late_py"), F.lit(False)) | F.coalesce(F.col("_late_acc"), F.lit(False)))
-                        .alias("late_filing"))
+    code = lambda column, kind=None: F.when(F.lit(True) if kind is None else upper_trim(kind[0]) == kind[1], F.upper(blank_null(column)))
+    segments = latest_version(of_kind(records, "personal_segment"), ["year", "PropertyKey", "DWPERSEQ"])
+    parts = [segments.select(*_key(segments), code("DqBusinessType").alias("business_code")),
+             of_kind(records, "improvement_feature").select(*_key(records), code(
+                 "ImprovementFeatureCode", ("ImprovementFeatureType", "UTIL")).alias("utility_code")),
+             of_kind(records, "land_characteristic").select(*_key(records), code("LandCharCode", ("LandCharType", "ZONE")).alias("zoning_code")),
+             py.select(*_key(py), is_yes("LateRenditionPenaltyFlag").alias("late_filing")),
+             aa.select(*_key(aa), is_yes("LateRendition").alias("late_filing"))]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    out = rows.groupBy("year", "property_key").agg(
+        *[F.max(c).alias(c) for c in ("business_code", "utility_code", "zoning_code")], any_flag(F.col("late_filing")).alias("late_filing"))
     return typed(out, CHARACTERISTIC_SCHEMA)
 
 
 def run_property_characteristics(spark: SparkSession, root: str) -> DataFrame:
-    return property_characteristics(scan_years(spark, root, "property_year"), accounts_of(spark, root))
+    return property_characteristics(scan_years(spark, root, "property_year"), accounts_of(spark, root), scan_years(spark, root, "property_record"))
 
 
 DERIVED_CODE_SCHEMA = [("kind", "string"), ("year", "int"), ("code", "string")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollwright.plans.buildings import building_roll
 from rollwright.plans.assets import asset_depreciation, personal_details, segment_category_code
-from rollwright.plans.land import land_segments
+from rollwright.plans.land import land_models, land_segments
 from rollwright.plans.taxable import exemption_ledger, flag_exemption_counts, resolve_veteran_overlap
 from rollwright.sources.legacy import scan_years
 from rollwright.plans.base import accounts_of
@@ -36,7 +36,7 @@ def test_segment_category_first_keyword_wins(spark):
 
 
 def test_land_homesite_split(spark, data_dir):
-    rows = land_segments(scan_years(spark, f"{data_dir}/odd", "appraisal_land")).collect()
+    rows = land_segments(scan_years(spark, f"{data_dir}/odd", "appraisal_land"), land_models(scan_years(spark, f"{data_dir}/odd", "code_record"))).collect()
     assert rows
     for r in rows:
         if r.size is None:
@@ -90,7 +90,7 @@ def test_event_links_point_at_existing_appeals(spark, data_dir):
 
 
 def test_building_roll_is_dense_and_keeps_sequence_order(spark, data_dir):
-    rows = building_roll(scan_years(spark, f"{data_dir}/odd", "appraisal_improvement")).collect()
+    rows = building_roll(*[scan_years(spark, f"{data_dir}/odd", t) for t in ("property_record", "appraisal_improvement")]).collect()
     by_property = defaultdict(list)
     for r in rows:
         by_property[(r.year, r.property_key)].append((r.improvement_seq, r.roll_seq))

@@ -47,7 +47,14 @@ def test_profiles_and_characteristics(spark):
         account(JurisdictionCd="S1", JurisdictionType="SCHL", PropType="P", PropUsage="b2"),
         account(PropertyKey=2, JurisdictionCd="C9", JurisdictionType="CITY", PropType="R", PropUsage="zz")])
     assert found(property_profiles(py, aa)) == [(2024, 1, "L1", "S1", None, "F1, L1"), (2024, 2, "A1", None, "C9", "A1")]
-    assert found(property_characteristics(py, aa)) == [(2024, 1, "B2", True), (2024, 2, None, True)]
+    record = lambda key, **values: {"TaxYear": "2024", "PropertyKey": key, "DWPERSEQ": 1, "cID": 1} | values
+    records = table(spark, "property_record", [
+        record(1, RecordKind="personal_segment", DqBusinessType="99"), record(1, RecordKind="personal_segment", DqBusinessType="12 ", cID=2),
+        record(2, RecordKind="improvement_feature", ImprovementFeatureType="util ", ImprovementFeatureCode="elec"),
+        record(2, RecordKind="improvement_feature", ImprovementFeatureType="ROOF", ImprovementFeatureCode="TILE"),
+        record(2, RecordKind="land_characteristic", LandCharType="ZONE", LandCharCode=" r2"),
+        record(2, RecordKind="land_characteristic", LandCharType="ZONE", LandCharCode="R1")])
+    assert found(property_characteristics(py, aa, records)) == [(2024, 1, "12", None, None, True), (2024, 2, None, "ELEC", "R2", True)]
 
 
 def test_derived_codes(spark):

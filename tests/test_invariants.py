@@ -72,7 +72,14 @@ KEYS = {
     "quarantine_account_rows": ["cid", "check_name"],
     "table_row_counts": ["table_name"],
     "unit_versions_upsert": ["unit_code", "year"],
-    "account_events": ["year", "property_key", "kind"],
+    "account_dates": ["year", "property_key", "kind"],
+    "account_events": ["event_id"],
+    "property_notes": ["property_key", "notes_key", "remark_column"],
+    "note_events": ["property_key", "notes_key", "note_seq"],
+    "zone_properties": ["year", "property_key", "unit_code"],
+    "reinvestment_zones": ["year", "zone_code", "unit_code"],
+    "improvement_features": ["feature_id"],
+    "business_segments": ["year", "property_key", "segment_seq"],
     "property_timeline": ["property_key", "event_number"],
     "certified_totals": ["year", "unit_code", "property_type"],
     "sales_ratio_study": ["year", "property_class"],

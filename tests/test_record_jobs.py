@@ -6,6 +6,10 @@ import datetime as dt
 import tempfile
 
 from rollwright.plans.agents import agents
+from rollwright.plans.assets import business_segments
+from rollwright.plans.history import account_events
+from rollwright.plans.inspections import inspections
+from rollwright.plans.land import land_models, land_segments
 from rollwright.plans.notes import note_events, property_notes
 from rollwright.plans.owner_links import owner_clusters
 from rollwright.plans.owner_refresh import refresh_owners
@@ -98,3 +102,42 @@ def test_zone_of_a_property_is_the_lowest_code(spark):
     inside = table(spark, "property_record", [{"RecordKind": "property_zone", "TaxYear": "2024", "PropertyKey": 1, "ZoneCode": z} for z in ("Z2", "z1 ")])
     aa = table(spark, "appraisal_account", [account(JurisdictionCd="C1 ", TotalLandVal=3, TotalImprovementVal=4, cID=c) for c in (1, 2)])
     assert found(reinvestment_zones(inside, codes, aa)) == [(2024, "Z1", "C1", None, 2010, 5, 1, 3, 4), (2024, "Z2", "C1", None, 2010, 5, 0, 0, 0)]
+
+
+def test_inspections_open_with_the_earliest_flag(spark):
+    flags = spark.createDataFrame([
+        (2018, 1, "T", "A"),   # before the first inspection year: ignored
+        (2021, 1, "T", "A"), (2023, 1, "T", "A"), (2022, 1, "T", "B"),
+        (2020, 1, "T", "Z"),   # no description
+        (2020, 2, "T", "A"),   # no appraisal-district row: no inspection
+        (2024, 3, "T", "A"),   # its only appraisal date is invalid: not complete
+    ], "year int, PropertyKey long, flag_type string, flag_code string")
+    codes = spark.createDataFrame([("T", "A", "alpha"), ("T", "B", "beta")], "flag_type string, flag_code string, description string")
+    aa = spark.createDataFrame([(1, "CAD", "20220315"), (1, "CAD", "20210101"), (1, "SCHL", "20990101"), (2, "CITY", "20250101"),
+                                (3, "CAD ", "2024013X")], "PropertyKey long, JurisdictionType string, AppraisalDt string")
+    got = {(r.property_key, r.notes): (r.active_date, r.completed, r.reason) for r in inspections(flags, aa, codes).collect()}
+    assert got == {(1, "alpha"): (dt.date(2021, 1, 1), True, "Legacy"), (1, "beta"): (dt.date(2022, 1, 1), True, "Legacy"),
+                   (1, None): (dt.date(2020, 1, 1), True, "Legacy"), (3, "alpha"): (dt.date(2024, 1, 1), False, "Legacy")}
+
+
+def test_account_events_take_the_given_date_first(spark):
+    codes = table(spark, "code_record", [{"RecordKind": "common_code", "TaxYear": "0", "CCD_Type": t, "CCD_Code": "X", "CCD_Description": d}
+                                         for t, d in (("AEVCOD", ' "RETURNED MAIL"'), ("OTHER", "no"))])
+    event = {"RecordKind": "account_event", "TaxYear": "2024", "PropertyKey": 1, "BeginningTs": "20240506101500"}
+    records = table(spark, "property_record", [event | {"cID": c, "AccountEventCode": code, "AccountEventOverrideDesc": text}
+                                               for c, code, text in ((1, "x ", "20240229"), (1, "x ", "20240229"), (2, "Y", "20230229"))])
+    assert found(account_events(records, codes)) == [(1, 2024, 1, "X", "RETURNED MAIL", dt.date(2024, 2, 29), None),
+                                                     (2, 2024, 1, "Y", None, dt.date(2024, 5, 6), None)]
+
+
+def test_business_segments_and_land_models(spark):
+    segment = {"RecordKind": "personal_segment", "TaxYear": "2024", "PropertyKey": 1, "DWPERSEQ": 1, "RenderedValue": 0}
+    rows = table(spark, "property_record", [segment | {"cID": 1, "MarketValue": 5, "PersonalPropertyDescription": "other"},
+                                            segment | {"cID": 2, "MarketValue": 6, "PersonalPropertyDescription": "vehicle assets "}])
+    assert found(business_segments(rows)) == [(2024, 1, 1, "VEHICLE ASSETS", "299", None, None, "F", 6, None)]
+    models = land_models(table(spark, "code_record", [{"RecordKind": "land_model", "TaxYear": "2024", "ModelType": t, "ModelClass": c, "ModelKey": k}
+                                                      for t, c, k in (("LOT", "C1", 1), ("AC", "C1", 2), ("TIM", "TIM1", 3))]))
+    land = table(spark, "appraisal_land", [{"TaxYear": "2024", "PropertyKey": 1, "DWLNDSEQ": n, "cID": 1, "MarketClass": m, "DWACLASS": a}
+                                           for n, m, a in ((1, "c1 ", "TIM1"), (2, "C9", None))])
+    got = {r.land_seq: (r.market_model_type, r.market_model_key, r.special_use_model_key) for r in land_segments(land, models).collect()}
+    assert got == {1: ("AC", 2, 3), 2: (None, None, None)}

@@ -780,15 +780,16 @@ def test_additive_feature_area_and_calendar_rules(spark):
     from rollwright.plans.legal import market_areas
     from rollwright.plans.links import appraisal_years
 
-    def imp(seq, hs_add, other_add, cid=1):
-        return {"TaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": seq, "cID": cid,
-                "HomesiteAdditives": hs_add, "OtherAdditives": other_add}
-
+    building = {"TaxYear": "2023", "PropertyKey": 1, "cID": 1}
     buildings = table(spark, "appraisal_improvement", [
-        imp(1, 10, 5), imp(2, None, 7), imp(5, 0, 0), imp(2, 99, 99, cid=0)])   # sequence 2's older version ignored
-    adds = {r.improvement_seq: (r.parent_seq, r.improvement_type, float(r.flat_value))
-            for r in improvement_additives(buildings).collect()}
-    assert adds == {6: (1, "I", 15.0), 7: (2, "I", 7.0)}
+        building | {"ImprovementSeq": seq, "PropUse": use, "cID": cid} for seq, use, cid in ((1, "A1", 1), (2, "A2", 1), (5, "A5", 1), (2, "A9", 0))])
+    additive = {"RecordKind": "improvement_additive", "TaxYear": "2023", "PropertyKey": 1}
+    records = table(spark, "property_record", [
+        additive | {"ImprovementSeq": seq, "cID": cid, "ImprovementAdditiveValue": value}
+        for seq, cid, value in ((2, 7, 7), (1, 9, 15), (1, 9, 15), (1, 8, None), (4, 6, 1))])   # one repeated; building 4 does not exist
+    adds = {r.improvement_seq: (r.parent_seq, r.improvement_type, r.use_code, r.flat_value)
+            for r in improvement_additives(records, buildings).collect()}
+    assert adds == {6: (1, "I", "A1", None), 7: (1, "I", "A1", 15), 8: (2, "I", "A2", 7)}
 
     def seg(bseq, sseq, code):
         return {"TaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": bseq, "DWSEGSEQ": sseq, "cID": 1,
@@ -796,17 +797,17 @@ def test_additive_feature_area_and_calendar_rules(spark):
 
     segments = table(spark, "improvement_segment", [
         seg(1, 1, "MA"), seg(1, 2, "la"), seg(1, 3, "LA"), seg(1, 4, "GAR"), seg(2, 1, "POR")])
-    features = {(r.improvement_seq, r.feature_seq): (r.feature_code, r.segment_seq)
-                for r in improvement_features(segments, buildings).collect()}
-    assert features == {(1, 4): ("GAR", 2)}   # building 2 has no living-area segment to attach to
-
-    py = table(spark, "property_year", [
-        {"AuditTaxYear": "2023", "PropertyKey": 1, "LegalDescription": "oak hills LOT 1"},
-        {"AuditTaxYear": "2024", "PropertyKey": 2, "LegalDescription": "OAK HILLS lot 2"},
-        {"AuditTaxYear": "2024", "PropertyKey": 3, "LegalDescription": "LOT 3"},
-    ])
-    areas = {(r.area_name, r.year) for r in market_areas(py).collect()}
-    assert areas == {("OAK HILLS", y) for y in range(2020, 2026)}
+    given = table(spark, "property_record", [
+        {"RecordKind": "improvement_feature", "TaxYear": "2023", "PropertyKey": 1, "ImprovementSeq": seq, "cID": seq, "ImprovementFeatureCode": "elec "}
+        for seq in (1, 2)])
+    features = [(r.improvement_seq, r.feature_code, r.segment_seq) for r in improvement_features(given, segments, buildings).collect()]
+    assert features == [(1, "ELEC", 2)]   # building 2 has no living-area segment to attach to
+
+    codes = table(spark, "code_record", [
+        {"RecordKind": "neighborhood", "TaxYear": y, "NeighborhoodDescription": name}
+        for y, name in (("2023", "oak hills "), ("2024", "OAK HILLS"), ("2024", " "), ("2024", None))])
+    areas = [(r.area_name, r.year) for r in market_areas(codes).collect()]
+    assert sorted(areas) == [("OAK HILLS", y) for y in range(2020, 2026)]
 
     years = table(spark, "appraisal_account", [
         {"TaxYear": y, "PropertyKey": 1, "OwnerKey": 1, "cID": 1, "JurisdictionCd": "CAD"} for y in ("2024", " 2025", "2026")])
