@@ -6,9 +6,9 @@ beside it; the newest logged landing is the current one. A re-run therefore
 replaces the current landing without deleting or rewriting any earlier files,
 and a landing that fails half way is never logged, so readers never see it.
 
-Landed tables are partitioned by tax year and lie as in an export, so every job
-can read the current landing in place of the export, and a job with a year
-window then reads only those years' files.
+Landed tables are partitioned by tax year and lie as in an export, so jobs can
+read the current landing in place of the export, and a job with a year
+window then reads only those years' files. Tables of mixed records are not landed.
 
 Counts are built as one union of per-table aggregates, so Spark runs them as a
 single job that reads only Parquet footers and row groups, not the columns.
