@@ -61,6 +61,16 @@ def usable(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.array([i for i, _ in rows], np.int64), np.stack([v for _, v in rows])
 
 
+def by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows in the order of their ids, exact copies once."""
+    order = np.argsort(ids, kind="stable")
+    ids, vectors = ids[order], vectors[order]
+    if (ids[1:] == ids[:-1]).any():
+        kept = list({(i, v.tobytes()): n for n, (i, v) in enumerate(zip(ids.tolist(), vectors, strict=True))}.values())
+        ids, vectors = ids[kept], vectors[kept]
+    return ids, vectors
+
+
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
             block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` candidates with the largest inner product for each query, without the query's own id.
@@ -113,7 +123,7 @@ def _against(candidates: DataFrame, block: tuple[np.ndarray, Rounded], k: int) -
         query_ids, queries = shared.value
         heaps: list[list[tuple[float, int]]] = [[] for _ in query_ids]
         for batch in batches:
-            ids, vectors = usable(batch)
+            ids, vectors = by_id(*usable(batch))
             for at in range(0, len(ids), TILE_CANDIDATES):
                 own, tile = ids[at:at + TILE_CANDIDATES], Rounded(vectors[at:at + TILE_CANDIDATES])
                 for start in range(0, len(query_ids), TILE_QUERIES):
@@ -129,13 +139,20 @@ def _against(candidates: DataFrame, block: tuple[np.ndarray, Rounded], k: int) -
 
 
 def _merge(heaps, start, query_ids, queries: Rounded, ids: np.ndarray, tile: Rounded, k: int) -> None:
-    """Offer a tile's candidates to the heaps of its queries, smallest score (then largest id) on top."""
+    """Offer a tile's candidates to the heaps of its queries, smallest score (then largest id) on top.
+
+    The tile's rows are in the order of their ids. An id counts once, with its best row, in the cut-off and in a heap.
+    """
     low, high = bounds(queries, tile)
     own = query_ids[start:start + len(low)]
     held = np.array([heaps[start + i][0][0] if len(heaps[start + i]) == k else -np.inf for i in range(len(low))])
-    if low.shape[1] > k:
-        # One of the k + 1 best may be the query itself.
-        held = np.maximum(held, np.partition(low, -k - 1, axis=1)[:, -k - 1])
+    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    if len(first) >= k:
+        best = low if len(first) == len(ids) else np.maximum.reduceat(low, first, axis=1)
+        at = np.minimum(np.searchsorted(ids[first], own), len(first) - 1)
+        itself = np.flatnonzero(ids[first][at] == own)
+        best[itself, at[itself]] = -np.inf
+        held = np.maximum(held, np.partition(best, -k, axis=1)[:, -k])
     q, c = np.nonzero(high >= held[:, None])
     other = ids[c] != own[q]
     q, c = q[other], c[other]
@@ -143,10 +160,16 @@ def _merge(heaps, start, query_ids, queries: Rounded, ids: np.ndarray, tile: Rou
                              for i in range(0, len(q), 65536)] or [np.zeros(0)])
     for i, score, vec in zip(q.tolist(), scores.tolist(), ids[c].tolist(), strict=True):
         heap, entry = heaps[start + i], (score, -vec)
-        if len(heap) < k:
-            if entry not in heap:
-                heapq.heappush(heap, entry)
-        elif entry > heap[0] and entry not in heap:
+        if len(heap) == k and entry <= heap[0]:
+            continue
+        same = next((at for at, (_, minus) in enumerate(heap) if minus == -vec), None)
+        if same is not None:
+            if entry > heap[same]:
+                heap[same] = entry
+                heapq.heapify(heap)
+        elif len(heap) < k:
+            heapq.heappush(heap, entry)
+        else:
             heapq.heapreplace(heap, entry)
 
 

@@ -141,6 +141,25 @@ def test_neighbours_equal_all_products(spark):
     assert neighbours.nearest(df.limit(0), df).count() == 0
 
 
+def test_neighbours_count_a_repeated_id_once(spark):
+    rng = random.Random(5)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(60)]
+    near = [x * 2 for x in rows[0][1]]
+    # Many rows of one id close to the first query, some of them exact copies, and copies of the query itself.
+    rows += [(7, [x + rng.gauss(0, 0.01) for x in near]) for _ in range(40)] + [(7, near)] * 40 + [rows[0]] * 30
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").coalesce(1)
+    queries = {i: v for i, v in rows if i in (0, 20, 40)}
+    got = defaultdict(list)
+    for r in neighbours.nearest(df.filter("vec_id in (0, 20, 40)"), df, k=20).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    for q, vector in queries.items():
+        best = {}
+        for i, v in rows:
+            best[i] = max(best.get(i, -1e9), sum(x * y for x, y in zip(vector, v, strict=True)))
+        assert got[q] == sorted(best.keys() - {q}, key=lambda i: (-best[i], i))[:20]
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["https://WWW.Example.com/en/1?q=1", "http://a.example.com/en/x#y", "http://example.com/fr/", "http://b.net/es/1", "c.net/es/1",
             None, "", "http://notexample.com/en/", "http://x.org/?a=1&b=2", "http://example.com"]
