@@ -257,6 +257,12 @@ def test_main_text(spark):
     assert html_text.extract_main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("around", ['div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div class="sidebar"', "form"])
+def test_article_is_kept_whatever_is_around_it(around):
+    page = f'<body><{around}><article><p>long enough text<div class="share-buttons">no</div></article></{around.split()[0]}><p>end</body>'
+    assert html_text.main_text(html_text.Page(page), "article") == "long enough text"
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     streams = [html_text.stream(html_text.Page(h)) for h in
                ("<div><p>a<p>b<p>c</div>", "<div><p>a</p><h2>t</h2></div>", "<div><h2>t</h2></div>")]
