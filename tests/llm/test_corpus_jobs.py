@@ -263,6 +263,12 @@ def test_article_is_kept_whatever_is_around_it(around):
     assert html_text.main_text(html_text.Page(page), "article") == "long enough text"
 
 
+def test_skipped_elements_end_where_they_should():
+    page = ("<body><title-bar>Bar</title-bar><p>one <svg class='a' viewBox=\"0 0\"/>two<svg/><p>three<svg-icon></svg-icon>"
+            "<p>four<svg width=1><text>no</text></svg><style>no</style><p>five")
+    assert html_text.main_text(html_text.Page(page), "body") == "Bar\none two\nthree\nfour\nfive"
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     streams = [html_text.stream(html_text.Page(h)) for h in
                ("<div><p>a<p>b<p>c</div>", "<div><p>a</p><h2>t</h2></div>", "<div><h2>t</h2></div>")]
