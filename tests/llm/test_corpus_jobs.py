@@ -269,6 +269,16 @@ def test_skipped_elements_end_where_they_should():
     assert html_text.main_text(html_text.Page(page), "body") == "Bar\none two\nthree\nfour\nfive"
 
 
+def test_template_texts_without_names_are_left_out(spark):
+    # Made-up pages whose menu, notice and footer have no telling tag or name.
+    page = ("<body><div><ul><li>Home<li>News</ul></div><div><b>All rights</b></div><div><h1>Title {0}</h1><h2>Summary</h2>{1}</div>"
+            "<div><p>Call us</div></body>")
+    pages = [page.format(n, "".join(f"<p>Text {n} {i} of some length" for i in range(n % 3 + 1))) for n in range(12)]
+    df = spark.createDataFrame([(n, "http://t.example/", p) for n, p in enumerate(pages)], "page_id int, url string, html string")
+    for n, r in by_id(html_text.extract_main_text(df, keep=["page_id"])).items():
+        assert r.text.split("\n") == [f"Title {n}", "Summary", *(f"Text {n} {i} of some length" for i in range(n % 3 + 1))]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     streams = [html_text.stream(html_text.Page(h)) for h in
                ("<div><p>a<p>b<p>c</div>", "<div><p>a</p><h2>t</h2></div>", "<div><h2>t</h2></div>")]
