@@ -279,6 +279,12 @@ def test_template_texts_without_names_are_left_out(spark):
         assert r.text.split("\n") == [f"Title {n}", "Summary", *(f"Text {n} {i} of some length" for i in range(n % 3 + 1))]
 
 
+def test_wrappers_are_merged_in_rounds(spark):
+    pages = ["<main>" + "".join(f"<h{1 + (n >> i & 1)}>{n}</h{1 + (n >> i & 1)}>" for i in range(5)) + "</main>" for n in range(32)]
+    df = spark.createDataFrame([("h", p) for p in pages], "host string, html string")
+    assert [r.element for r in html_text.wrappers(df, "host", "html", party_streams=4).collect()] == ["main"]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     streams = [html_text.stream(html_text.Page(h)) for h in
                ("<div><p>a<p>b<p>c</div>", "<div><p>a</p><h2>t</h2></div>", "<div><h2>t</h2></div>")]
