@@ -260,7 +260,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     smallest key reachable by links. Words are runs of characters other than ASCII white space,
     A-Z lower-cased. A text with fewer words than a shingle is one shingle. A null text, or one
     without words, has no shingle and is linked with nothing; its component is its own key. Repeated rows are
-    kept. Shingles and sets are compared by 64-bit hashes.
+    kept. Documents with a null key take part like others; a component of them alone has a null ``component_id``. Shingles and sets are compared by 64-bit hashes.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -277,10 +277,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     part, whole = similarity
     suspects = (classes.filter("n_shingles > 0").groupBy("node").agg(F.min("_key").alias("_key"), F.first("n_shingles").alias("n"))
                 .join(lone_shingles(source, "_text", shingle_words, similarity), "node", "left")
-                .filter(whole * (F.col("n") - F.coalesce("alone", F.lit(0))) >= part * F.col("n")).select("_key", "node"))
+                .filter(whole * (F.col("n") - F.coalesce("alone", F.lit(0))) >= part * F.col("n")).select("_key", "node").checkpoint())
     # One text a class stands for all its copies; other texts under the same key are not it.
-    texts = (map_texts(source.join(suspects, "_key"), "_text", "n_shingles bigint, _own bigint", setup, ["node", "_text"])
-             .filter("node = _own").groupBy("node").agg(F.first("_text").alias("text")).checkpoint())
+    keyed = map_texts(source.join(suspects, "_key"), "_text", "n_shingles bigint, _own bigint", setup, ["node", "_text"]).filter("node = _own")
+    # Classes without any key are found by their digest.
+    unkeyed = (map_texts(source.filter("_key is null"), "_text", "n_shingles bigint, node bigint", setup, ["_text"])
+               .join(suspects.filter("_key is null").select("node"), "node"))
+    texts = (keyed.select("node", "_text").unionByName(unkeyed.select("node", "_text"))
+             .groupBy("node").agg(F.first("_text").alias("text")).checkpoint())
     least = F.min("node").over(Window.partitionBy("key"))
     ties = shared_keys(texts, shingle_words, similarity).withColumn("b", least).filter("node > b")
     blocks = components(ties.select(F.col("node").alias("a"), "b"))

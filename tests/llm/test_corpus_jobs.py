@@ -119,6 +119,15 @@ def test_near_duplicates_equal_all_pairs(spark, size, similarity, chunk):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute_components(texts, size, *similarity)
 
 
+def test_documents_without_a_key_link_others(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(t) for t in ([*words[:96], *"abcd"], words, [*"abcd", *words[4:]])]
+    # The first and the last text are similar to the one in the middle only.
+    df = spark.createDataFrame([(5, texts[0]), (None, texts[1]), (9, texts[2])], "doc_id bigint, text string")
+    got = near_duplicates.near_duplicates(df)
+    assert sorted((r.doc_id or 0, r.component_id) for r in got.collect()) == [(0, 5), (5, 5), (9, 5)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = components(spark.createDataFrame(edges, "a bigint, b bigint"))
