@@ -73,9 +73,14 @@ def plain_number(c: str | Column, dtype: str) -> Column:
 
 
 def share_fraction(c: str | Column) -> Column:
-    """Owner share text such as ``'0.500000'`` or ``'1,000000'`` with commas and spaces removed."""
-    t = F.regexp_replace(col(c), "[, \\t" + NBSP + "]", "")
-    return plain_number(t, "decimal(18,6)")
+    """Owner share text such as ``'0.500000'`` or ``'1,000000'`` as a number.
+
+    Spaces are ignored. A single comma in a text without a point is a decimal
+    comma; other commas separate thousands and are ignored too.
+    """
+    t = F.regexp_replace(col(c), "[ \\t" + NBSP + "]", "")
+    return plain_number(F.when(t.rlike("^[^,.]*,[^,.]*$"), F.translate(t, ",", ".")).otherwise(F.translate(t, ",", "")),
+                        "decimal(18,6)")
 
 
 def percent_of(fraction: Column, default: float | None = 100, dtype: str = "decimal(12,6)") -> Column:

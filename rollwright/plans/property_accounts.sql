@@ -3,6 +3,10 @@ WITH acct AS (
     SELECT DISTINCT * FROM appraisal_account
 ), parsed AS (
     SELECT TRY_CAST(trim(TaxYear) AS INTEGER) AS yr, trim(JurisdictionCd) AS unit,
+           regexp_replace(UndividedIntFrac, '[ \t' || chr(160) || ']', '', 'g') AS spaceless,
+           -- One comma and no point: a decimal comma.
+           CASE WHEN regexp_full_match(spaceless, '[^,.]*,[^,.]*') THEN replace(spaceless, ',', '.')
+                ELSE replace(spaceless, ',', '') END AS share,
            CASE WHEN trim(JurisdictionCd) = 'CAD' OR trim(JurisdictionType) = 'CAD' THEN 0
                 WHEN trim(JurisdictionCd) = 'CNTY' OR trim(JurisdictionType) = 'CNTY' THEN 1 ELSE 2 END AS pick, *
     FROM acct WHERE OwnerKey <> 0
@@ -12,8 +16,7 @@ WITH acct AS (
 )
 SELECT s.yr AS year, s.PropertyKey AS property_key, s.OwnerKey AS owner_key,
        TRY_CAST(CASE WHEN starts_with(trim(s.PropType), 'M') THEN 100
-            ELSE CASE WHEN regexp_full_match(trim(regexp_replace(s.UndividedIntFrac, '[, \t' || chr(160) || ']', '', 'g')), '[+-]?[0-9]+(\.[0-9]+)?')
-                      THEN TRY_CAST(trim(regexp_replace(s.UndividedIntFrac, '[, \t' || chr(160) || ']', '', 'g')) AS DECIMAL(18,6)) END * 100 END
+            WHEN regexp_full_match(s.share, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(s.share AS DECIMAL(18,6)) * 100 END
             AS DECIMAL(12,6)) AS owner_pct,
        CAST(s.TotalMarketVal AS DECIMAL(18,2)) AS market_value,
        CAST(s.TotalMarketVal - s.ProductivityLossVal AS DECIMAL(18,2)) AS appraised_value,

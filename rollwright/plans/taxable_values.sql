@@ -2,7 +2,11 @@
 WITH acct AS (
     SELECT DISTINCT * FROM appraisal_account
 ), parsed AS (
-    SELECT TRY_CAST(trim(TaxYear) AS INTEGER) AS yr, trim(JurisdictionCd) AS unit, *
+    SELECT TRY_CAST(trim(TaxYear) AS INTEGER) AS yr, trim(JurisdictionCd) AS unit,
+           regexp_replace(UndividedIntFrac, '[ \t' || chr(160) || ']', '', 'g') AS spaceless,
+           -- One comma and no point: a decimal comma.
+           CASE WHEN regexp_full_match(spaceless, '[^,.]*,[^,.]*') THEN replace(spaceless, ',', '.')
+                ELSE replace(spaceless, ',', '') END AS share, *
     FROM acct
 ), top_version AS (
     SELECT yr, PropertyKey, OwnerKey, unit, max(cID) AS top_cid
@@ -33,8 +37,7 @@ SELECT DISTINCT
     CAST(p.TotalAppraisedVal AS DECIMAL(18,2)) AS net_appraised,
     CAST(p.TotalTaxableVal AS DECIMAL(18,2)) AS taxable_value,
     CAST(p.TotalTaxLevy AS DECIMAL(18,2)) AS actual_tax,
-    coalesce(TRY_CAST(regexp_replace(p.UndividedIntFrac, '[, \t' || chr(160) || ']', '', 'g') AS DECIMAL(18,6)) * 100 <> 100,
-             false) AS is_udi,
+    coalesce(TRY_CAST(p.share AS DECIMAL(18,6)) * 100 <> 100, false) AS is_udi,
     CAST(coalesce(r.rate, 0) AS DECIMAL(9,6)) AS total_rate
 FROM picked p
 LEFT JOIN rates r ON r.yr = p.yr AND r.unit = p.unit

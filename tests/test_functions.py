@@ -32,8 +32,10 @@ def test_clean_date_sentinel(spark):
 
 
 def test_share_fraction(spark):
-    got = one_col(spark, ["0.500000", "1", " 0.25 ", "1,000000", "", "abc", None, "1e-1"], "string", share_fraction)
-    assert got == [Decimal("0.5"), Decimal("1"), Decimal("0.25"), Decimal("1000000"), None, None, None, None]
+    got = one_col(spark, ["0.500000", "1", " 0.25 ", "1,000000", "0,5", "1,000,000", "1,000.5", "", "abc", None, "1e-1"],
+                  "string", share_fraction)
+    assert got == [Decimal("0.5"), Decimal("1"), Decimal("0.25"), Decimal("1"), Decimal("0.5"), Decimal("1000000"),
+                   Decimal("1000.5"), None, None, None, None]
 
 
 def test_plain_number(spark):

@@ -59,7 +59,7 @@ ACCOUNTS = [
      "TotalMarketVal": 1, "FreeportExemption": "Y", "FreeportVal": 7},
     # Property 2: unlisted veteran code with no amount, homestead ending in the year with equal local and state amounts.
     {"TaxYear": "2023", "PropertyKey": 2, "OwnerKey": 20, "cID": 1, "JurisdictionCd": "CAD", "JurisdictionType": "CAD",
-     "UndividedIntFrac": "1", "TotalMarketVal": 10, "OtherLandVal": 0, "UnqualAgTimberLandVal": 0,
+     "UndividedIntFrac": "1,000000", "TotalMarketVal": 10, "OtherLandVal": 0, "UnqualAgTimberLandVal": 0,
      "AgLandProdVal": 0, "TimberLandProdVal": 0, "RestrictedUseTimberProdVal": 0, "ProductivityLossVal": 0,
      "LimitedAppraisedVal": 0, "HomesiteCapLossVal": 0,
      "DVExemptionCd": "ZZ", "DVVal": None, "DVExemptionBegDt": "2023013X", "DisabledVetExmEndDt": "0",
@@ -357,7 +357,8 @@ def test_property_account_rules(spark):
         acct(2023, 3, 30, "S1", jtype="SCHL", cid=1, share="0.2"), acct(2023, 3, 30, "S1", jtype="SCHL", cid=2, share="abc"),
         acct(2023, 4, 0, "CAD"),                                     # no owner
         acct(2023, 5, 50, "CAD"), acct(2022, 5, 50, "S1", jtype="SCHL", cap=500),   # prior source in another unit
-        acct(2023, 6, 60, "CAD", share="1,000000"),                  # a decimal comma: too large once removed
+        acct(2023, 6, 60, "CAD", share="1,000000"),                  # a decimal comma
+        acct(2023, 7, 70, "CAD", share="1,000,000"),                 # thousands: too large
     ])
     got = {(r.property_key, r.year): (None if r.owner_pct is None else float(r.owner_pct), float(r.market_value),
                                       float(r.appraised_value), None if r.cap_value is None else float(r.cap_value),
@@ -370,7 +371,8 @@ def test_property_account_rules(spark):
         (3, 2023): (None, 100.0, 90.0, None, 0.0, 0.0),
         (5, 2023): (100.0, 100.0, 90.0, None, 0.0, 0.0),
         (5, 2022): (100.0, 100.0, 90.0, 500.0, 0.0, 0.0),
-        (6, 2023): (None, 100.0, 90.0, None, 0.0, 0.0),
+        (6, 2023): (100.0, 100.0, 90.0, None, 0.0, 0.0),
+        (7, 2023): (None, 100.0, 90.0, None, 0.0, 0.0),
     }
 
 
