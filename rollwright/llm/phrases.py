@@ -10,19 +10,21 @@ word, so none is lost or counted twice.
 
 Phrases grow word by word. One can only be frequent if the phrases without its
 last and without its first word are, which a bitmap of fixed size tells the
-tasks; it may let others through, and exact counts of the words themselves decide.
+tasks; it may let others through, and exact counts of the words themselves decide
+at the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollwright.llm.texts import Words, plain_texts, run_hashes, text_offsets, text_slices
+from rollwright.llm.texts import Words, mix, plain_texts, run_hashes, text_offsets, text_slices
 from rollwright.session import work_path
 
 LONGEST_PHRASE = 5
@@ -105,60 +107,101 @@ def _chunks(texts: pa.Array, overlap: int, chunk_words: int) -> tuple[np.ndarray
     return owner, spans_of(row, place[begins], place[last]), ends - begins
 
 
-def count_phrases(dictionary: DataFrame, size: int, known: np.ndarray | None) -> DataFrame:
-    """How often each phrase of ``size`` words occurs: ``language``, ``phrase``, ``times`` and its ``mark``.
+class Phrases:
+    """The phrases that the chunks of a slice own, found by the places of their first words."""
 
-    ``known`` is the packed bitmap of the marks of frequent phrases that are one word shorter.
-    """
-    shared = None if known is None else dictionary.sparkSession.sparkContext.broadcast(known)
-    spaces = np.ones(256, bool)
-    spaces[[10, 32]] = False
+    _inside = np.ones(256, bool)
+    _inside[[10, 32]] = False
+
+    def __init__(self, languages: pa.Array, chunks: pa.Array, owned: np.ndarray, parsed: np.ndarray):
+        self.languages, self.parsed = languages, parsed
+        self.data, self.words = text_bytes(chunks), Words(chunks, self._inside)
+        self.chunk = self.words.owners()
+        self.first = np.flatnonzero(np.arange(len(self.chunk)) - self.words.bounds[self.chunk] < owned[self.chunk])
+        # The word after which each word's piece of text ends, or its chunk.
+        last = self.data[self.words.ends] == 10
+        last[self.words.bounds[1:][self.words.counts() > 0] - 1] = True
+        stops = np.flatnonzero(last)
+        self.stop = stops[np.searchsorted(stops, np.arange(len(self.chunk)))]
+        named = languages.dictionary_encode()
+        seeds = np.array([int.from_bytes(hashlib.md5(name.encode()).digest()[:8]) for name in named.dictionary.to_pylist()], np.uint64)
+        self.seed = seeds[named.indices.to_numpy()]
+
+    def keys(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of language and words."""
+        return mix(run_hashes(self.words.hashes, at, size) ^ self.seed[self.chunk[at]])
+
+    def possible(self, size: int, known: list[np.ndarray]) -> np.ndarray:
+        """Places of phrases of ``size`` words whose parts of one word less may both be frequent."""
+        at = self.first[self.first + size - 1 <= self.stop[self.first]]
+        if size > 1:
+            at = at[known[size - 2][_marks(self.keys(at, size - 1))]]
+            at = at[known[size - 2][_marks(self.keys(at + 1, size - 1))]]
+        return at
+
+    def times(self, at: np.ndarray, keys: dict[str, pa.Array]) -> pa.Table:
+        """How often each of the phrases was parsed, by the given columns."""
+        table = pa.table(keys | {"times": self.parsed[self.chunk[at]]})
+        found = table.group_by(list(keys), use_threads=False).aggregate([("times", "sum")])
+        return found.select([*keys, "times_sum"]).rename_columns([*keys, "times"])
+
+
+def _marks(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+
+
+def map_phrases(dictionary: DataFrame, known: list[np.ndarray], results: str,
+                find: Callable[[Phrases, list[np.ndarray]], Iterator[pa.Table]]) -> DataFrame:
+    """Tables that ``find`` makes of every slice of chunks and the bitmaps ``known`` by number of words, which are sent packed."""
+    shared = dictionary.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = None if shared is None else np.unpackbits(shared.value, bitorder="little").view(bool)
+        bitmaps = [np.unpackbits(bits, bitorder="little").view(bool) for bits in shared.value]
         for batch in batches:
-            texts = plain_texts(batch.column("chunk"))
-            owned, parsed = batch.column("owned").to_numpy(), batch.column("parsed").to_numpy()
-            for start, stop in text_slices(texts, SLICE_BYTES):
-                some = texts.slice(start, stop - start)
-                data, words = text_bytes(some), Words(some, spaces)
-                chunk = words.owners()
-                at = np.flatnonzero(np.arange(len(chunk)) - words.bounds[chunk] < owned[start:stop][chunk])
-                pieces = np.cumsum(data[words.ends] == 10)
-                at = at[at + size <= words.bounds[chunk[at] + 1]]
-                at = at[pieces[at + size - 1] - (data[words.ends[at + size - 1]] == 10) == pieces[at] - (data[words.ends[at]] == 10)]
-                if frequent is not None:
-                    shorter = np.zeros(len(chunk) + 1, bool)
-                    inner = np.arange(len(chunk) - size + 2)
-                    shorter[inner] = frequent[_marks(words, inner, size - 1)]
-                    at = at[shorter[at] & shorter[at + 1]]
-                table = pa.table({"language": batch.column("language").take(pa.array(start + chunk[at])),
-                                  "phrase": spans_of(data, words.starts[at], words.ends[at + size - 1]),
-                                  "mark": _marks(words, at, size).astype(np.int32), "times": parsed[start:stop][chunk[at]]})
-                found = table.group_by(["language", "phrase", "mark"], use_threads=False).aggregate([("times", "sum")])
-                yield from (found.select(["language", "phrase", "mark", "times_sum"])
-                            .cast(pa.schema([("language", pa.string()), ("phrase", pa.string()), ("mark", pa.int32()),
-                                             ("times_sum", pa.int64())])).rename_columns(["language", "phrase", "mark", "times"])
-                            .to_batches())
-
-    counted = dictionary.mapInArrow(run, "language string, phrase string, mark int, times bigint")
-    return counted.groupBy("language", "phrase").agg(F.sum("times").alias("times"), F.max("mark").alias("mark"))
-
-
-def _marks(words: Words, at: np.ndarray, size: int) -> np.ndarray:
-    return (run_hashes(words.hashes, at, size) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-
-
-def _bitmap(frequent: DataFrame) -> np.ndarray:
-    """The marks of all phrases as a bitmap of 2 MiB, whatever their number."""
-    place = F.col("mark").cast("bigint") + 1
-    blocks = frequent.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+            chunks = plain_texts(batch.column("chunk"))
+            for start, stop in text_slices(chunks, SLICE_BYTES):
+                some = [batch.column(name).slice(start, stop - start) for name in ("language", "owned", "parsed")]
+                slice_ = Phrases(some[0], chunks.slice(start, stop - start), some[1].to_numpy(), some[2].to_numpy())
+                for table in find(slice_, bitmaps):
+                    yield from table.to_batches()
+
+    return dictionary.mapInArrow(run, results)
+
+
+def frequent_marks(dictionary: DataFrame, size: int, known: list[np.ndarray], at_least: int) -> np.ndarray:
+    """Packed bitmap of the marks of all phrases of ``size`` words that may be frequent: 2 MiB, whatever their number.
+
+    They are counted by hash, which moves far fewer bytes than their words.
+    """
+    def find(some: Phrases, bitmaps: list[np.ndarray]) -> Iterator[pa.Table]:
+        at = some.possible(size, bitmaps)
+        yield some.times(at, {"key": pa.array(some.keys(at, size).view(np.int64))})
+
+    frequent = (map_phrases(dictionary, known, "key bigint, times bigint", find).groupBy("key").agg(F.sum("times").alias("times"))
+                .filter(F.col("times") >= at_least))
+    place = F.shiftrightunsigned("key", 64 - MARK_BITS) + 1
+    blocks = frequent.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
     bits = np.zeros((1 << MARK_BITS) // 8, np.uint8)
     for block, some in blocks.collect():
         bits[(block - 1) * len(some):block * len(some)] = np.frombuffer(some, np.uint8)
     return bits
 
 
+def count_phrases(dictionary: DataFrame, known: list[np.ndarray]) -> DataFrame:
+    """Exact number of ``times`` of every phrase that may be frequent: ``language``, ``phrase``, ``size`` (words), ``times``."""
+    def find(some: Phrases, bitmaps: list[np.ndarray]) -> Iterator[pa.Table]:
+        for size, bitmap in enumerate(bitmaps, 1):
+            at = some.possible(size, bitmaps)
+            at = at[bitmap[_marks(some.keys(at, size))]]
+            found = some.times(at, {"language": some.languages.take(pa.array(some.chunk[at])),
+                                    "phrase": spans_of(some.data, some.words.starts[at], some.words.ends[at + size - 1])})
+            yield pa.table({"language": found["language"], "phrase": found["phrase"].cast(pa.string()),
+                            "size": pa.array(np.full(len(found), size, np.int32)), "times": found["times"]})
+
+    counted = map_phrases(dictionary, known, "language string, phrase string, size int, times bigint", find)
+    return counted.groupBy("language", "phrase", "size").agg(F.sum("times").alias("times"))
+
+
 def frequent_phrases(docs: DataFrame, text: str = "text", language: str = "lang", missing_language: str = "und",
                      at_least: int = FREQUENT, longest: int = LONGEST_PHRASE,
                      chunk_words: int = CHUNK_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -169,13 +212,12 @@ def frequent_phrases(docs: DataFrame, text: str = "text", language: str = "lang"
     spark, folder = docs.sparkSession, work_path(docs.sparkSession, "phrases", fresh=True)
     parse(docs, text, language, missing_language, longest - 1, chunk_words).write.option("compression", "zstd").parquet(f"{folder}/dictionary")
     dictionary = spark.read.parquet(f"{folder}/dictionary")
-    known = None
+    known: list[np.ndarray] = []
     for size in range(1, longest + 1):
-        path = f"{folder}/phrases/size={size}"
-        count_phrases(dictionary, size, known).filter(F.col("times") >= at_least).write.parquet(path)
-        known = _bitmap(spark.read.parquet(path)) if size < longest else None
+        known.append(frequent_marks(dictionary, size, known, at_least))
+    count_phrases(dictionary, known).filter(F.col("times") >= at_least).write.parquet(f"{folder}/phrases")
     totals = dictionary.groupBy("language").agg(F.sum(F.col("owned") * F.col("parsed")).alias("words"))
-    return spark.read.parquet(f"{folder}/phrases").drop("mark"), totals
+    return spark.read.parquet(f"{folder}/phrases"), totals
 
 
 def cut_score(a: Column, n: Column, left: Column, right: Column) -> Column:
