@@ -1,4 +1,4 @@
--- Each sold property linked to its deed (hash of the normalised deed key) and sale date.
+-- Each sold property linked to its deed (hash of the normalised deed key) and sale date, numbered with the latest sale first.
 WITH s AS (
     SELECT DISTINCT * FROM appraisal_sale
 ), r AS (
@@ -13,8 +13,10 @@ WITH s AS (
                     CASE WHEN regexp_full_match(trim(SaleDate), '[0-9]{8}') THEN CAST(try_strptime(trim(SaleDate), '%Y%m%d') AS DATE) END) AS deed_date,
            CASE WHEN regexp_full_match(trim(SaleDate), '[0-9]{8}') THEN CAST(try_strptime(trim(SaleDate), '%Y%m%d') AS DATE) END AS sale_date
     FROM s
-)
+), link AS (
 SELECT DISTINCT md5(concat(coalesce(length(volume) || ':' || volume, '-'), coalesce(length(page) || ':' || page, '-'), coalesce(length(inst) || ':' || inst, '-'),
                            coalesce(length(seller) || ':' || seller, '-'), coalesce(length(buyer) || ':' || buyer, '-'), coalesce(length(CAST(deed_date AS VARCHAR)) || ':' || CAST(deed_date AS VARCHAR), '-'))) AS deed_id,
        PropertyKey AS property_key, sale_date
 FROM r
+)
+SELECT *, row_number() OVER (ORDER BY sale_date DESC NULLS LAST, deed_id, property_key) AS deed_order FROM link

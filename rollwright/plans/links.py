@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from rollwright.config import DEFAULT, RunConfig
 from rollwright.functions import year_start
 from rollwright.operators import assign_keys
+from rollwright.operators.ordering import number_in_order
 from rollwright.plans.appeals import appeal_events, appeals
 from rollwright.plans.base import accounts_of, typed
 from rollwright.plans.properties import valuations
 from rollwright.plans.sales import DEED_KEY, sale_rows
+from rollwright.session import work_path
 from rollwright.sources.legacy import read_legacy, scan_years
 
 YEAR_SCHEMA = [("year", "int"), ("status", "string"), ("certified_date", "date"), ("is_current", "boolean")]
@@ -65,18 +67,23 @@ def run_valuation_links(spark: SparkSession, root: str) -> DataFrame:
     return valuation_links(accounts_of(spark, root))
 
 
-DEED_LINK_SCHEMA = [("deed_id", "string"), ("property_key", "bigint"), ("sale_date", "date")]
+DEED_LINK_SCHEMA = [("deed_id", "string"), ("property_key", "bigint"), ("sale_date", "date"), ("deed_order", "bigint")]
 
 
-def deed_properties(sale: DataFrame) -> DataFrame:
-    """Link every sold property to its deed (keyed by the hashed deed key) and sale date."""
+def deed_properties(sale: DataFrame, folder: str) -> DataFrame:
+    """Link every sold property to its deed (keyed by the hashed deed key) and sale date.
+
+    ``deed_order`` numbers all links without gaps, the latest sale first and
+    links without a date last; ``folder`` takes the sorted links while they are numbered.
+    """
     rows = assign_keys(sale_rows(sale), DEED_KEY, "deed_id")
     out = rows.select("deed_id", F.col("PropertyKey").alias("property_key"), "sale_date").distinct()
-    return typed(out, DEED_LINK_SCHEMA)
+    latest_first = [F.desc_nulls_last("sale_date"), F.asc("deed_id"), F.asc("property_key")]
+    return typed(number_in_order(out, latest_first, folder, "deed_order"), DEED_LINK_SCHEMA)
 
 
 def run_deed_properties(spark: SparkSession, root: str) -> DataFrame:
-    return deed_properties(read_legacy(spark, root, "appraisal_sale"))
+    return deed_properties(read_legacy(spark, root, "appraisal_sale"), work_path(spark, "deed-order", fresh=True))
 
 
 EVENT_LINK_SCHEMA = [("event_id", "string"), ("from_kind", "string"), ("from_id", "bigint"), ("property_key", "bigint"),

@@ -817,7 +817,7 @@ def test_additive_feature_area_and_calendar_rules(spark):
         (2024, "Certified", dt.date(2024, 1, 1), False), (2025, "Open", None, True), (2026, "Open", None, False)}
 
 
-def test_link_key_rules(spark):
+def test_link_key_rules(spark, tmp_path):
     import datetime as dt
 
     from rollwright.plans.links import deed_properties, event_links
@@ -832,8 +832,8 @@ def test_link_key_rules(spark):
          "DWBUYER1": "doe jane", "DeedDate": "20230105", "SaleDate": "20230110"},
     ])
     deed = key("12", "34", None, "SMITH JOHN", "DOE JANE", "2023-01-05")
-    assert {tuple(r) for r in deed_properties(sale).collect()} == {
-        (deed, 1, dt.date(2023, 1, 10)), (deed, 2, dt.date(2023, 1, 10))}
+    assert {tuple(r) for r in deed_properties(sale, f"{tmp_path}/links").collect()} == {
+        (deed, 1, dt.date(2023, 1, 10), 1), (deed, 2, dt.date(2023, 1, 10), 2)}
 
     protests = [
         {"TaxYear": "2023", "PropertyKey": 10, "ARB_CaseKey": 1, "DWNOTCVAL": 1, "DWPROTEST": "too high",
