@@ -143,10 +143,13 @@ def extract_json(c: str | Column, path: str) -> Column:
 
 
 def patch_json(c: str | Column, key: str, value: Column) -> Column:
-    """Replace a top-level member's value only when the member exists; other members stay as they are."""
-    m = F.from_json(col(c), "map<string,string>")
-    patched = F.transform_values(m, lambda k, v: F.when(k == F.lit(key), value.cast("string")).otherwise(v))
-    return F.when(m.isNotNull(), F.to_json(patched))
+    """Replace a top-level member's value only when the member exists; others keep their value and type.
+
+    Numbers may be written differently afterwards (``2.50`` as ``2.5``). Text that is no JSON object gives null.
+    """
+    members = F.from_json(col(c), "map<string,variant>")
+    patched = F.transform_values(members, lambda k, v: F.when(k == F.lit(key), value.cast("variant")).otherwise(v))
+    return F.to_json(patched, {"ignoreNullFields": "false"})
 
 
 def year_start(year: Column) -> Column:

@@ -21,6 +21,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def norm(v):
     if isinstance(v, (decimal.Decimal, float)):
         return round(float(v), 4)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
