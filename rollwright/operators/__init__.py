@@ -29,6 +29,7 @@ from rollwright.operators.core import (
     representative_row,
     sort_report,
     stitch,
+    template_names,
     union_distinct,
     union_tagged,
     group_rows,
@@ -66,6 +67,7 @@ __all__ = [
     "representative_row",
     "sort_report",
     "stitch",
+    "template_names",
     "union_distinct",
     "union_tagged",
     "group_rows",

@@ -192,20 +192,26 @@ def add_column_if_missing(df: DataFrame, name: str, dtype: str, expr: Column | N
     return df.withColumn(name, (expr if expr is not None else F.lit(None)).cast(dtype))
 
 
-def align_columns(df: DataFrame, template: Sequence[str]) -> DataFrame:
-    """Rename columns to the template's name at the same position.
+def template_names(columns: Sequence[str], template: Sequence[str]) -> list[str]:
+    """The name that each column takes in a table with the columns ``template``.
 
-    A template name that the table already holds elsewhere is skipped; extra
-    columns and all types stay as they are.
+    Names match ignoring case. A column that the template does not know takes
+    the template's name at its position, unless the table has that one already; otherwise it keeps its own.
     """
-    existing = {c.lower() for c in df.columns}
-    names = list(df.columns)
-    for i, want in enumerate(template[: len(names)]):
-        if names[i].lower() != want.lower() and want.lower() not in existing:
-            existing.discard(names[i].lower())
-            existing.add(want.lower())
-            names[i] = want
-    return df.toDF(*names)
+    known = {t.lower(): t for t in template}
+    held = {c.lower() for c in columns}
+    names = []
+    for i, column in enumerate(columns):
+        name = known.get(column.lower())
+        if name is None and i < len(template) and template[i].lower() not in held:
+            name = template[i]
+        names.append(name or column)
+    return names
+
+
+def align_columns(df: DataFrame, template: Sequence[str]) -> DataFrame:
+    """Rename columns to a template's by name, or by position where the template does not know the name."""
+    return df.toDF(*template_names(df.columns, template))
 
 
 # --- lookups and joins ---------------------------------------------------------------------------------------
