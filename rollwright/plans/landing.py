@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -80,6 +81,18 @@ def current_landing(spark: SparkSession, dest: str) -> str | None:
     return row["path"] if row else None
 
 
+def land_tables(spark: SparkSession, root: str, run: str, names: Sequence[str]) -> dict[str, str]:
+    """Write the named tables of an export to the new folder ``run``, partitioned by tax year, and return their paths."""
+    def land(name: str) -> tuple[str, str]:
+        path = table_path(run, name)
+        write_table(landed(read_legacy(spark, root, name), name), path, partition_by=[YEAR_COLUMN] if YEAR_COLUMNS[name] else ())
+        return name, path
+
+    # The tables are independent, so their writes run as concurrent Spark jobs sharing the cluster.
+    with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
+        return dict(pool.map(land, names))
+
+
 INGEST_SCHEMA = [("table_name", "string"), ("rows_landed", "bigint"), ("year_column", "string")]
 
 
@@ -88,14 +101,7 @@ def ingest_legacy_snapshot(spark: SparkSession, root: str, dest: str) -> DataFra
     run_id = uuid.uuid4().hex
     run = f"{dest.rstrip('/')}/runs/{run_id}"
 
-    def land(name: str) -> tuple[str, str]:
-        path = table_path(run, name)
-        write_table(landed(read_legacy(spark, root, name), name), path, partition_by=[YEAR_COLUMN] if YEAR_COLUMNS[name] else ())
-        return name, path
-
-    # The tables are independent, so their writes run as concurrent Spark jobs sharing the cluster.
-    with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
-        paths = dict(pool.map(land, LEGACY_TABLES))
+    paths = land_tables(spark, root, run, LEGACY_TABLES)
     # Logged only once every table has landed: a failed landing never becomes current.
     entry = spark.createDataFrame([(run_id, run)], "run_id string, path string").select(
         F.current_timestamp().cast("timestamp_ntz").alias("landed_at"), "run_id", "path")
