@@ -35,8 +35,8 @@ def same_node(a: str, b: str, node: str) -> Column:
 def best_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     """Root-to-leaf paths of reply trees: ``tree``, ``leaf``, ``place`` (from 1), ``node``, ``path_score``, ``branch``.
 
-    ``messages`` has ``tree``, ``node`` (unique in its tree), ``parent`` and
-    ``score``. A path's score is the mean of its messages' (null: 0); ``branch`` ranks the
+    ``messages`` has ``tree``, ``node``, ``parent`` and ``score``, one row for each
+    message (``distinct_messages`` sees to that). A path's score is the mean of its messages' (null: 0); ``branch`` ranks the
     paths of a tree, best first, ties by leaf. With ``branches`` only that many
     of each tree are returned. A reply to a message that is not there starts a path of its
     own. Messages whose replies form a circle, and those below, are on no path.
@@ -73,8 +73,22 @@ def best_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     return paths
 
 
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each message once: of several rows for one node, the first by parent, score, role and text counts."""
+    first = F.min(F.struct("parent", "score", "role", "text")).alias("first")
+    return messages.groupBy("tree", "node").agg(first).select("tree", "node", "first.*")
+
+
 def format_conversations(messages: DataFrame, branches: int | None = None, learn_from: str = "assistant") -> DataFrame:
-    """One formatted conversation per chosen path.
+    """One formatted conversation per chosen path of the reply trees in ``messages``; repeated messages count once.
+
+    See ``format_distinct`` for the columns.
+    """
+    return format_distinct(distinct_messages(messages), branches, learn_from)
+
+
+def format_distinct(messages: DataFrame, branches: int | None = None, learn_from: str = "assistant") -> DataFrame:
+    """One formatted conversation per chosen path; every message is one row.
 
     ``messages`` has ``tree``, ``node``, ``parent``, ``score``, ``role`` and
     ``text``; null roles and texts are empty. Returns ``tree``, ``leaf``,
@@ -126,7 +140,7 @@ def threads(conversations: DataFrame) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations and describe what can be read back: turns, and the text under the loss mask."""
     ensure_checkpoint_dir(conversations.sparkSession)
-    whole = format_conversations(threads(conversations))
+    whole = format_distinct(threads(conversations))
     turns, learnt = turns_of(F.col("formatted")), loss_text(F.col("formatted"), F.col("loss_spans"))
     read = whole.select(F.col("tree").alias("conv_id"), "formatted", turns.alias("turns"), learnt.alias("learnt"))
     every = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

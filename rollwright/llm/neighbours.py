@@ -1,16 +1,15 @@
 """Exact nearest neighbours by inner product: an int8 block matrix join with error bounds.
 
-Queries are taken in blocks of ``BLOCK_QUERIES`` and meet the candidates tile
-by tile. A tile multiplies vectors rounded to 8 bits; the rounding errors'
+Blocks of queries and blocks of candidates are brought together by key, one
+pair a task, and meet tile by tile. A tile multiplies vectors rounded to 8 bits; the rounding errors'
 lengths bound how far each product can be off. Candidates whose upper bound
 reaches the k-th best lower bound are computed again in double precision, and a
-heap per query merges the tiles of a task. A last window merges the tasks.
+heap per query merges the tiles of a pair. A last window merges the pairs.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-BLOCK_QUERIES = 16_384
+BLOCK_QUERIES, BLOCK_CANDIDATES = 8_192, 65_536
 TILE_QUERIES, TILE_CANDIDATES = 512, 2048
 
 
@@ -50,15 +49,15 @@ def bounds(q: Rounded, c: Rounded) -> tuple[np.ndarray, np.ndarray]:
     return near - off, near + off
 
 
-def usable(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors (double precision) of the rows that take part."""
-    ids, lists = batch.column(0), batch.column(1)
-    rows = [(i, np.asarray(v, float)) for i, v in zip(ids.to_pylist(), lists.to_numpy(zero_copy_only=False), strict=True)
-            if i is not None and v is not None and len(v)]
-    rows = [(i, v) for i, v in rows if np.isfinite(v).all() and v.any()]
-    if not rows:
-        return np.zeros(0, np.int64), np.zeros((0, 0))
-    return np.array([i for i, _ in rows], np.int64), np.stack([v for _, v in rows])
+def usable(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors (double precision) of the rows that take part, by number of components."""
+    found: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for i, v in zip(table.column("id").to_pylist(), table.column("v").to_pandas(), strict=True):
+        if i is not None and v is not None and len(v):
+            vector = np.asarray(v, float)
+            if np.isfinite(vector).all() and vector.any():
+                found.setdefault(len(vector), []).append((i, vector))
+    return {width: (np.array([i for i, _ in rows], np.int64), np.stack([v for _, v in rows])) for width, rows in found.items()}
 
 
 def by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +71,7 @@ def by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-            block_queries: int = BLOCK_QUERIES) -> DataFrame:
+            block_queries: int = BLOCK_QUERIES, block_candidates: int = BLOCK_CANDIDATES) -> DataFrame:
     """The ``k`` candidates with the largest inner product for each query, without the query's own id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner
@@ -80,62 +79,52 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20, key: str = "
     id. A query with fewer candidates gets all of them. Ids or vectors that are
     null, and vectors that are empty, zero or hold a null or non-finite
     component, take no part; of several rows with one id, each vector counts as
-    a candidate, and the best one is reported. All vectors need one length.
+    a candidate, and the best one is reported. Vectors only meet vectors with as many components.
     """
     def read(df: DataFrame) -> DataFrame:
-        return df.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v"))
-
-    found = [_against(read(candidates), block, k) for block in _blocks(read(queries), block_queries)]
-    if not found:
-        return candidates.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    merged = found[0]
-    for more in found[1:]:
-        merged = merged.unionByName(more)
-    best = merged.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        # Copies of a row would all fall into one block.
+        return df.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v")).distinct()
+
+    def blocks(df: DataFrame, rows: int, least: int = 1) -> int:
+        return max(least, -(-df.count() // rows))
+
+    # Every block of queries meets every block of candidates in a task of its own; both are dealt by hash.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    across, down = blocks(queries, block_queries), blocks(candidates, block_candidates, cores)
+    # Little data is much work here, so small blocks must not be merged into one task.
+    tasks = min(across * down, 32 * cores)
+
+    def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return read(df).select("id", "v", F.pmod(F.xxhash64("id", "v"), F.lit(parts)).cast("int").alias(own),
+                               F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)).repartition(tasks, "across", "down")
+
+    def best_of(asked: pa.Table, held: pa.Table) -> pa.Table:
+        found = []
+        rows = usable(held)
+        for width, (query_ids, vectors) in usable(asked).items():
+            if width in rows:
+                found += _search(query_ids, Rounded(vectors), *by_id(*rows[width]), k)
+        columns = list(zip(*found, strict=True)) or [(), (), ()]
+        return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
+                        names=["query_id", "vec_id", "score"])
+
+    asked = dealt(queries, "across", across, "down", down).groupBy("across", "down")
+    held = dealt(candidates, "down", down, "across", across).groupBy("across", "down")
+    found = asked.cogroup(held).applyInArrow(best_of, "query_id bigint, vec_id bigint, score double")
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _blocks(queries: DataFrame, limit: int) -> Iterator[tuple[np.ndarray, Rounded]]:
-    """Usable queries in blocks of ``limit``, one block at a time on the driver."""
-    ids, vectors = [], []
-
-    def block():
-        return np.array(ids, np.int64), Rounded(np.array(vectors, float))
-
-    for i, v in queries.toLocalIterator():
-        if i is not None and v and None not in v and np.isfinite(v).all() and np.any(v):
-            ids.append(i)
-            vectors.append(v)
-            if len(ids) == limit:
-                yield block()
-                ids.clear()
-                vectors.clear()
-    if ids:
-        yield block()
-
-
-def _against(candidates: DataFrame, block: tuple[np.ndarray, Rounded], k: int) -> DataFrame:
-    shared = candidates.sparkSession.sparkContext.broadcast(block)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = shared.value
-        heaps: list[list[tuple[float, int]]] = [[] for _ in query_ids]
-        for batch in batches:
-            ids, vectors = by_id(*usable(batch))
-            for at in range(0, len(ids), TILE_CANDIDATES):
-                own, tile = ids[at:at + TILE_CANDIDATES], Rounded(vectors[at:at + TILE_CANDIDATES])
-                for start in range(0, len(query_ids), TILE_QUERIES):
-                    _merge(heaps, start, query_ids, queries.tile(start, start + TILE_QUERIES), own, tile, k)
-        for start in range(0, len(heaps), 1000):
-            rows = [(int(query_ids[i]), -minus, score) for i in range(start, min(start + 1000, len(heaps)))
-                    for score, minus in heaps[i]]
-            columns = list(zip(*rows, strict=True)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                                              pa.array(columns[2], pa.float64())], names=["query_id", "vec_id", "score"])
-
-    return candidates.mapInArrow(run, "query_id bigint, vec_id bigint, score double")
+def _search(query_ids: np.ndarray, queries: Rounded, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[int, int, float]]:
+    """Query, candidate and score of the best candidates of a block, tile by tile."""
+    heaps: list[list[tuple[float, int]]] = [[] for _ in query_ids]
+    for at in range(0, len(ids), TILE_CANDIDATES):
+        own, tile = ids[at:at + TILE_CANDIDATES], Rounded(vectors[at:at + TILE_CANDIDATES])
+        for start in range(0, len(query_ids), TILE_QUERIES):
+            _merge(heaps, start, query_ids, queries.tile(start, start + TILE_QUERIES), own, tile, k)
+    return [(query, -minus, score) for query, heap in zip(query_ids.tolist(), heaps, strict=True) for score, minus in heap]
 
 
 def _merge(heaps, start, query_ids, queries: Rounded, ids: np.ndarray, tile: Rounded, k: int) -> None:

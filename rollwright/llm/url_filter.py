@@ -81,14 +81,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url:
     shares = by_suffix.select("suffix", (F.col("_rows") / rows).alias("suffix_share"),
                               ((F.col("_blocked") + 10 * total / labelled) / (F.col("_labelled") + 10)).alias("suffix_blocked"))
     known = formed.join(shares, "suffix")
-    model = train_trees(known.filter("blocked is not null"), sample_rows)
+    model = train_trees(known.filter("blocked is not null"), page, sample_rows)
     judged = model.transform(known)
     return judged.select(*out, F.coalesce("_given", F.when(F.col("prediction") == 1, "block").otherwise("allow")).alias("verdict"))
 
 
-def train_trees(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PipelineModel:
-    """Boosted trees for the column ``blocked`` (0 or 1) from the features in ``FORM``."""
-    sample = labelled.select("blocked", *FORM).orderBy(F.xxhash64(*FORM)).limit(sample_rows)
+def train_trees(labelled: DataFrame, page: str, sample_rows: int = SAMPLE_ROWS) -> PipelineModel:
+    """Boosted trees for the column ``blocked`` (0 or 1) from the features in ``FORM``.
+
+    The hash of the page id comes first in the order of the sample, so that URLs of one form cannot fill it.
+    """
+    sample = labelled.orderBy(F.xxhash64(page), *FORM, "blocked").select("blocked", *FORM).limit(sample_rows)
     trees = GBTClassifier(labelCol="blocked", featuresCol="_form", maxIter=10, maxDepth=4, seed=1)
     return Pipeline(stages=[VectorAssembler(inputCols=FORM, outputCol="_form"), trees]).fit(sample)
 

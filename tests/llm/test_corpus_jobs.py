@@ -299,3 +299,35 @@ def test_wrapper_has_optional_and_repeated_groups():
                ("<div><p>a<p>b<p>c</div>", "<div><p>a</p><h2>t</h2></div>", "<div><h2>t</h2></div>")]
     wrapper = html_text.align(html_text.align(*streams[:2]), streams[2])
     assert " ".join(wrapper) == "<div> ( ( <p> # </p> )+ )? ( <h2> # </h2> )? </div>"
+
+
+@pytest.mark.parametrize("entries", [3, 12, 40])
+def test_long_menus_and_short_articles(spark, entries):
+    # Made-up pages: an unnamed menu that is longer than the article, with entries of many elements.
+    entry = "<div><div><b>{0}</b></div><div><p>{0} one<p>{0} two</div><div><h3>{0} three</h3><h4>four</h4></div></div>"
+    menu = "".join(entry.format(f"Entry {i}") for i in range(entries))
+    pages = [f"<body><div>{menu}</div><div><h1>Title {n}</h1><p>Text {n}</div></body>" for n in range(12)]
+    df = spark.createDataFrame([(n, "http://m.example/", p) for n, p in enumerate(pages)], "page_id int, url string, html string")
+    assert {n: r.text for n, r in by_id(html_text.extract_main_text(df, keep=["page_id"])).items()} == {
+        n: f"Title {n}\nText {n}" for n in range(12)}
+    # Pages that are copies of one text keep it.
+    same = df.withColumn("html", F.lit(pages[0]))
+    assert {r.text.split("\n")[-1] for r in html_text.extract_main_text(same, keep=["page_id"]).collect()} == {"Text 0"}
+
+
+def test_lone_article_in_an_aside_counts_and_a_list_of_links_does_not():
+    lone = html_text.Page("<body><p>a much longer text beside it</p><aside><article>short</article></aside>")
+    several = html_text.Page("<body><p>text</p><aside><article>a much longer link</article><article>and one more</article></aside>")
+    assert (html_text.main_text(lone, "body"), html_text.main_text(several, "body")) == ("short", "text")
+
+
+def test_repeated_messages_count_once(spark):
+    messages = [("t", 1, None, 1.0, "user", "a"), ("t", 2, 1, 1.0, "assistant", "b"), ("t", 2, 1, 1.0, "assistant", "b")]
+    df = spark.createDataFrame(messages, "tree string, node int, parent int, score double, role string, text string")
+    turns = chat.format_conversations(df).select(chat.turns_of(F.col("formatted")).alias("turns")).collect()
+    assert [[tuple(t) for t in r.turns] for r in turns] == [[("user", "a"), ("assistant", "b")]]
+
+
+def test_vectors_only_meet_vectors_of_their_length(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.0]), (3, [9.0]), (4, [2.0]), (5, [7.0, 7.0, 7.0])], "vec_id int, embedding array<double>")
+    assert {(r.query_id, r.vec_id, r.score) for r in neighbours.nearest(df, df).collect()} == {(1, 2, 0.5), (2, 1, 0.5), (3, 4, 18.0), (4, 3, 18.0)}
