@@ -35,11 +35,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows with one id and text stay once. Documents without an id cannot be told apart and all stay.
     """
-    named = docs.filter("doc_id is not null")
-    groups = near_duplicates.near_duplicates(named, shingle_words=5, similarity=(4, 5))
-    heads = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return (named.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-            .unionByName(docs.filter("doc_id is null")).select(*docs.columns))
+    # A document is known by its id and text: one id may have several texts, each with copies of its own.
+    named = docs.filter("doc_id is not null").withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = near_duplicates.near_duplicates(named, key="_row", shingle_words=5, similarity=(4, 5))
+    heads = groups.filter("_row = component_id").select("_row").distinct()
+    return (named.join(heads, "_row", "left_semi").dropDuplicates(["_row"])
+            .unionByName(docs.filter("doc_id is null"), allowMissingColumns=True).select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
