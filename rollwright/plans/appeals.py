@@ -64,19 +64,24 @@ EVENT_SCHEMA = [("case_key", "bigint"), ("kind", "string"), ("text", "string"),
 APPEAL_SOURCE = "appeal"
 
 
-def appeal_events(arb: DataFrame) -> DataFrame:
-    """Non-blank case comments as dated events with a JSON payload of kind and text."""
+def case_comments(arb: DataFrame) -> DataFrame:
+    """Non-blank case comments as dated events with a JSON payload of kind and text, and the property of their case."""
     cases = arb.dropDuplicates(["ARB_CaseKey"])
     kinds = []
     for kind, cols in rules.APPEAL_EVENT_TEXTS:
         text = blank_null(F.concat_ws(" ", *[blank_null(c) for c in cols]))
         kinds.append(F.struct(F.lit(kind).alias("kind"), cut(text, rules.EVENT_TEXT_WIDTH).alias("text")))
-    rows = cases.select("ARB_CaseKey", "ArbDispositionDate", "DWAPRID",
+    rows = cases.select("ARB_CaseKey", "PropertyKey", "ArbDispositionDate", "DWAPRID",
                         F.inline(F.filter(F.array(*kinds), lambda s: s["text"].isNotNull())))
-    out = rows.select(
+    return rows.select(
         F.col("ARB_CaseKey").alias("case_key"), "kind", "text", packed_date("ArbDispositionDate").alias("event_date"),
-        blank_null("DWAPRID").alias("appraiser"), F.to_json(F.struct("kind", "text")).alias("payload"))
-    return typed(out, EVENT_SCHEMA)
+        blank_null("DWAPRID").alias("appraiser"), F.to_json(F.struct("kind", "text")).alias("payload"),
+        F.col("PropertyKey").alias("property_key"))
+
+
+def appeal_events(arb: DataFrame) -> DataFrame:
+    """The case comments as rows of the event table."""
+    return typed(case_comments(arb), EVENT_SCHEMA)
 
 
 def write_appeal_events(spark: SparkSession, events: DataFrame, dest: str) -> DataFrame:

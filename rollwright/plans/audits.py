@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollwright import rules
 from rollwright.functions import blank_null, is_yes, not_blank
 from rollwright.functions.core import NBSP
+from rollwright.operators.ordering import in_order
 from rollwright.plans.base import ACCOUNT_KEY, accounts_of, latest_account_values, latest_accounts, typed
 from rollwright.session import work_path
 from rollwright.sources.legacy import read_legacy, scan_years
@@ -64,7 +65,11 @@ def audit_taxable_balance(aa: DataFrame) -> DataFrame:
 
 
 def run_audit_taxable_balance(spark: SparkSession, root: str) -> DataFrame:
-    return audit_taxable_balance(accounts_of(spark, root))
+    """Write the audit with the largest market values first, over as many files as it needs, and return it."""
+    report = audit_taxable_balance(accounts_of(spark, root))
+    folder = work_path(spark, "balance-audit", fresh=True)
+    in_order(report, [F.desc("market_value"), *map(F.asc, ("year", "property_key", "owner_key", "unit_code"))]).write.parquet(folder)
+    return spark.read.schema(report.schema).parquet(folder)
 
 
 ORPHAN_SCHEMA = [("year", "int"), ("property_key", "bigint"), ("owner_key", "bigint"), ("unit_code", "string"),

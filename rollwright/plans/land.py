@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwright.config import DEFAULT
 from rollwright.functions import blank_null, is_yes, upper_trim
 from rollwright.operators import first_per_group, latest_version
 from rollwright.plans.base import typed
@@ -46,8 +47,22 @@ def land_models(codes: DataFrame) -> DataFrame:
         F.col("ModelKey").alias("model_key"), F.col("UnitPrice").alias("unit_price")), MODEL_SCHEMA).distinct()
 
 
+def fill_model_years(models: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The models, with copies for each of ``years`` that lacks a type: those of the nearest later year that has it.
+
+    ``source_year`` is the year a model was made for. A type without a later year stays missing.
+    """
+    held = models.select("year", "model_type").distinct()
+    wanted = held.select("model_type").distinct().select("model_type", F.explode(F.lit(list(years))).alias("filled"))
+    later = (wanted.join(held, "model_type").filter("year >= filled").groupBy("model_type", "filled").agg(F.min("year").alias("year"))
+             .filter("year > filled"))
+    copies = models.join(later, ["model_type", "year"]).withColumn("source_year", F.col("year")).drop("year").withColumnRenamed("filled", "year")
+    return models.withColumn("source_year", F.col("year")).unionByName(copies)
+
+
 def run_land_models(spark: SparkSession, root: str) -> DataFrame:
-    return land_models(scan_years(spark, root, "code_record"))
+    """Land models of the conversion window's years, none without those it needs as far as later years have them."""
+    return fill_model_years(land_models(scan_years(spark, root, "code_record")), DEFAULT.years())
 
 
 def model_of(models: DataFrame, side: str, types: Sequence[str]) -> DataFrame:

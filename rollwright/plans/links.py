@@ -15,8 +15,10 @@ from rollwright.config import DEFAULT, RunConfig
 from rollwright.functions import year_start
 from rollwright.operators import assign_keys
 from rollwright.operators.ordering import number_in_order
-from rollwright.plans.appeals import appeal_events, appeals
+from rollwright.plans.appeals import case_comments
 from rollwright.plans.base import accounts_of, typed
+from rollwright.plans.history import run_account_events
+from rollwright.plans.notes import run_note_events
 from rollwright.plans.properties import valuations
 from rollwright.plans.sales import DEED_KEY, sale_rows
 from rollwright.session import work_path
@@ -90,14 +92,22 @@ EVENT_LINK_SCHEMA = [("event_id", "string"), ("from_kind", "string"), ("from_id"
                      ("kind", "string"), ("event_date", "date")]
 
 
-def event_links(arb_raw: DataFrame, arb: DataFrame) -> DataFrame:
-    """Link each appeal event to its appeal; events whose appeal is not in the appeal table are left out."""
-    events = assign_keys(appeal_events(arb_raw), ["case_key", "kind"], "event_id")
-    cases = appeals(arb).select("case_key", "property_key")
-    out = events.join(cases, "case_key").select("event_id", F.lit("appeal").alias("from_kind"),
-                                                F.col("case_key").alias("from_id"), "property_key", "kind", "event_date")
+def event_links(arb: DataFrame, notes: DataFrame, account: DataFrame) -> DataFrame:
+    """Link every event to its property and to what it belongs to: an appeal, a note or an account event.
+
+    ``arb`` has the protests whose year is known; comments on others have no appeal to link to. ``notes``
+    and ``account`` are note events and account events.
+    """
+    def linked(events: DataFrame, key: list[str], source: str, source_id: str, kind: str) -> DataFrame:
+        return assign_keys(events, key, "event_id").select(
+            "event_id", F.lit(source).alias("from_kind"), F.col(source_id).alias("from_id"), "property_key",
+            (F.col(kind) if kind in events.columns else F.lit(kind)).alias("kind"), "event_date")
+
+    out = (linked(case_comments(arb), ["case_key", "kind"], "appeal", "case_key", "kind")
+           .unionByName(linked(notes, ["property_key", "notes_key", "note_seq"], "note", "notes_key", "note"))
+           .unionByName(linked(account.withColumnRenamed("event_id", "legacy_id"), ["legacy_id"], "account", "legacy_id", "event_code")))
     return typed(out, EVENT_LINK_SCHEMA)
 
 
 def run_event_links(spark: SparkSession, root: str) -> DataFrame:
-    return event_links(read_legacy(spark, root, "arb_protest"), scan_years(spark, root, "arb_protest"))
+    return event_links(scan_years(spark, root, "arb_protest"), run_note_events(spark, root), run_account_events(spark, root))

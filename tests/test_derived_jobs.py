@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollwright.plans.buildings import building_roll
 from rollwright.plans.assets import asset_depreciation, personal_details, segment_category_code
-from rollwright.plans.land import land_models, land_segments
+from rollwright.plans.land import fill_model_years, land_models, land_segments
 from rollwright.plans.taxable import exemption_ledger, flag_exemption_counts, resolve_veteran_overlap
 from rollwright.sources.legacy import scan_years
 from rollwright.plans.base import accounts_of
@@ -77,14 +77,18 @@ def test_valuation_links_records(spark, data_dir):
 
 def test_event_links_point_at_existing_appeals(spark, data_dir):
     from rollwright.plans.appeals import appeal_events, appeals
+    from rollwright.plans.history import run_account_events
     from rollwright.plans.links import event_links
+    from rollwright.plans.notes import run_note_events
     from rollwright.sources.legacy import read_legacy
 
     root = f"{data_dir}/odd"
     raw, arb = read_legacy(spark, root, "arb_protest"), scan_years(spark, root, "arb_protest")
     cases = {r.case_key: r.property_key for r in appeals(arb).collect()}
     events = [e for e in appeal_events(raw).collect() if e.case_key in cases]
-    links = event_links(raw, arb).collect()
+    every = event_links(arb, run_note_events(spark, root), run_account_events(spark, root)).collect()
+    assert len({r.event_id for r in every}) == len(every) and {r.from_kind for r in every} == {"appeal", "note", "account"}
+    links = [r for r in every if r.from_kind == "appeal"]
     assert len(links) == len(events) and len({r.event_id for r in links}) == len(links)
     assert all(cases[r.from_id] == r.property_key for r in links)
 
@@ -98,3 +102,11 @@ def test_building_roll_is_dense_and_keeps_sequence_order(spark, data_dir):
     for pairs in by_property.values():
         pairs.sort()
         assert [roll for _, roll in pairs] == list(range(1, len(pairs) + 1))
+
+
+def test_years_without_land_models_take_the_next_ones(spark):
+    models = spark.createDataFrame([(2022, "AC", "A1"), (2024, "AC", "A2"), (2024, "AC", "A3"), (2021, "LOT", "L1")],
+                                   "year int, model_type string, model_class string")
+    got = {(r.year, r.model_class, r.source_year) for r in fill_model_years(models, range(2020, 2026)).collect()}
+    assert got == {(2020, "A1", 2022), (2021, "A1", 2022), (2022, "A1", 2022), (2023, "A2", 2024), (2023, "A3", 2024),
+                   (2024, "A2", 2024), (2024, "A3", 2024), (2020, "L1", 2021), (2021, "L1", 2021)}

@@ -840,8 +840,11 @@ def test_link_key_rules(spark, tmp_path):
          "ArbDispositionDate": "20230601"},
         {"TaxYear": "bad", "PropertyKey": 20, "ARB_CaseKey": 2, "DWNOTCVAL": 1, "DWPROTEST": "no case row"},
     ]
-    links = {tuple(r) for r in event_links(raw_all(spark, protests), table(spark, "arb_protest", protests)).collect()}
-    assert links == {(key(1, "protest"), "appeal", 1, 10, "protest", dt.date(2023, 6, 1))}
+    notes = spark.createDataFrame([(10, 7, 1, None)], "property_key bigint, notes_key bigint, note_seq int, event_date date")
+    account = spark.createDataFrame([(5, 20, "SPLIT", dt.date(2023, 7, 1))], "event_id bigint, property_key bigint, event_code string, event_date date")
+    links = {tuple(r) for r in event_links(table(spark, "arb_protest", protests), notes, account).collect()}
+    assert links == {(key(1, "protest"), "appeal", 1, 10, "protest", dt.date(2023, 6, 1)), (key(10, 7, 1), "note", 7, 10, "note", None),
+                     (key(5), "account", 5, 20, "SPLIT", dt.date(2023, 7, 1))}
 
 
 def raw_schema(spark):
