@@ -15,7 +15,6 @@ from rollwright.functions.core import (
     packed_date,
     parse_year,
     patch_json,
-    percent_of,
     plain_number,
     share_fraction,
     six_digit_hash,
@@ -39,7 +38,6 @@ __all__ = [
     "packed_date",
     "parse_year",
     "patch_json",
-    "percent_of",
     "plain_number",
     "share_fraction",
     "six_digit_hash",

@@ -83,14 +83,6 @@ def share_fraction(c: str | Column) -> Column:
                         "decimal(18,6)")
 
 
-def percent_of(fraction: Column, default: float | None = 100, dtype: str = "decimal(12,6)") -> Column:
-    """Fraction times 100, with a default percent when the fraction is null."""
-    p = (fraction * F.lit(100))
-    if default is not None:
-        p = F.coalesce(p, F.lit(default))
-    return p.try_cast(dtype)
-
-
 def hmm_timestamp(day: Column, hmm: Column) -> Column:
     """A date plus an ``Hmm`` integer time (``930`` is 09:30); null when the time is 0 or missing."""
     text = F.lpad(hmm.cast("string"), 4, "0")

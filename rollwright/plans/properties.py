@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollwright import rules
@@ -395,22 +397,29 @@ def run_property_characteristics(spark: SparkSession, root: str) -> DataFrame:
 DERIVED_CODE_SCHEMA = [("kind", "string"), ("year", "int"), ("code", "string")]
 
 
-def derived_codes(sale: DataFrame, arb: DataFrame, seg: DataFrame, eq: DataFrame) -> DataFrame:
+def derived_codes(sale: DataFrame, arb: DataFrame, seg: DataFrame, eq: DataFrame, buildings: DataFrame) -> DataFrame:
     """Codes the converted data uses and a code table must hold.
 
-    Deed instrument types, appeal decisions and building segment types (year
-    0), and the undetermined veteran code for each year in which a legacy
-    veteran code converts to it.
+    Deed instrument types, appeal decisions and reasons, building classes and
+    segment types (year 0), and the undetermined veteran code for each year in
+    which a legacy veteran code converts to it.
     """
-    deeds = sale.select(F.lit("DeedType").alias("kind"), F.lit(0).alias("year"), normalise_text("DWINSTYPE").alias("code"))
-    decisions = arb.select(F.lit("AppealDecision"), F.lit(0), F.upper(blank_null("DWDISCODE")))
-    segments = seg.select(F.lit("SegmentType"), F.lit(0), F.upper(blank_null("DWSTRCODE")))
+    def codes(df: DataFrame, **kinds: Sequence[Column]) -> DataFrame:
+        """The codes of each kind that a row uses, in one pass over the table."""
+        entries = [F.struct(F.lit(kind).alias("kind"), F.lit(0).alias("year"), c.alias("code")) for kind, used in kinds.items() for c in used]
+        return df.select(F.inline(F.array(*entries)))
+
     veterans = eq.filter(upper_trim("ExemptionCode").isin(*rules.UNDETERMINED_VETERAN_CODES)).select(
-        F.lit("ExemptionCode"), F.col("year"), F.lit(rules.UNDETERMINED_VETERAN))
-    out = deeds.union(decisions).union(segments).union(veterans).filter(F.col("code").isNotNull()).distinct()
-    return typed(out, DERIVED_CODE_SCHEMA)
+        F.lit("ExemptionCode").alias("kind"), "year", F.lit(rules.UNDETERMINED_VETERAN).alias("code"))
+    out = (codes(sale, DeedType=[normalise_text("DWINSTYPE")])
+           .unionByName(codes(arb, AppealDecision=[F.upper(blank_null("DWDISCODE"))],
+                              AppealReason=[F.when(is_yes(flag), F.lit(reason)) for reason, flag in rules.APPEAL_REASONS]))
+           .unionByName(codes(seg, SegmentType=[F.upper(blank_null("DWSTRCODE"))]))
+           .unionByName(codes(buildings, BuildingClass=[F.upper(blank_null("Class"))])).unionByName(veterans))
+    return typed(out.filter(F.col("code").isNotNull()).distinct(), DERIVED_CODE_SCHEMA)
 
 
 def run_derived_codes(spark: SparkSession, root: str) -> DataFrame:
     return derived_codes(read_legacy(spark, root, "appraisal_sale"), read_legacy(spark, root, "arb_protest"),
-                         read_legacy(spark, root, "improvement_segment"), scan_years(spark, root, "exemption_qualify"))
+                         read_legacy(spark, root, "improvement_segment"), scan_years(spark, root, "exemption_qualify"),
+                         read_legacy(spark, root, "appraisal_improvement"))

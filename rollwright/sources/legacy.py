@@ -57,17 +57,3 @@ def scan_years(spark: SparkSession, root: str, name: str, lo: int | None = None,
 def of_kind(records: DataFrame, kind: str) -> DataFrame:
     """The records of one kind in a table that holds several."""
     return records.filter(F.col("RecordKind") == F.lit(kind))
-
-
-class Legacy:
-    """Lazy accessors for the legacy tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def raw(self, name: str) -> DataFrame:
-        return read_legacy(self.spark, self.root, name)
-
-    def yearly(self, name: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
-        return scan_years(self.spark, self.root, name, lo, hi)

@@ -68,8 +68,7 @@ def start_taxable_stream(spark: SparkSession, source_dir: str, tj: DataFrame, ta
                          available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the taxable table at ``target`` current.
 
-    ``tj`` is the static taxing-unit table; its rates are small and
-    broadcast after a size check. With ``available_now`` the stream processes
+    ``tj`` is the static taxing-unit table. With ``available_now`` the stream processes
     every file present and stops; otherwise it keeps running.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:

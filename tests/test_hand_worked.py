@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from rollwright import rules
 from rollwright.plans.audits import account_corrections
 from rollwright.plans.history import property_timeline
 from rollwright.plans.landing import table_row_counts
@@ -59,11 +60,13 @@ def test_profiles_and_characteristics(spark):
 
 def test_derived_codes(spark):
     got = derived_codes(table(spark, "appraisal_sale", [{"DWINSTYPE": " warranty  deed"}, {"DWINSTYPE": ""}]),
-                        table(spark, "arb_protest", [{"TaxYear": "2024", "DWDISCODE": "w"}]),
+                        table(spark, "arb_protest", [{"TaxYear": "2024", "DWDISCODE": "w", "DWOVERMKT": "y"}]),
                         table(spark, "improvement_segment", [{"TaxYear": "2024", "DWSTRCODE": "la"}, {"TaxYear": "2023", "DWSTRCODE": "LA "}]),
                         table(spark, "exemption_qualify", [{"AuditTaxYear": "2024", "ExemptionCode": "dv00"},
-                                                           {"AuditTaxYear": "2023", "ExemptionCode": "HS"}]))
-    assert found(got) == [("AppealDecision", 0, "W"), ("DeedType", 0, "WARRANTY DEED"), ("ExemptionCode", 2024, "DV-UD"),
+                                                           {"AuditTaxYear": "2023", "ExemptionCode": "HS"}]),
+                        table(spark, "appraisal_improvement", [{"TaxYear": "2024", "Class": "a1 "}, {"TaxYear": "2024", "Class": " "}]))
+    reason = next(code for code, flag in rules.APPEAL_REASONS if flag == "DWOVERMKT")
+    assert found(got) == [("AppealDecision", 0, "W"), ("AppealReason", 0, reason), ("BuildingClass", 0, "A1"), ("DeedType", 0, "WARRANTY DEED"), ("ExemptionCode", 2024, "DV-UD"),
                           ("SegmentType", 0, "LA")]
 
 
