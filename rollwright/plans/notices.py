@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwright.functions import blank_null
@@ -35,7 +35,7 @@ def value_notices(aa: DataFrame, ov: DataFrame, current_year: DataFrame) -> Data
     this_year = F.col("year") == current_year.scalar()
     district = F.col("unit_code") == F.lit("CAD")
 
-    def latest(value: str, when: F.Column) -> F.Column:
+    def latest(value: str, when: Column) -> Column:
         return F.max_by(value, F.when(when, F.col("cID")))
 
     values = rows.filter(district).groupBy("PropertyKey").agg(
