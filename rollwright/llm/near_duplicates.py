@@ -12,8 +12,8 @@
    compared only if their largest possible overlap suffices, their sizes fit and they
    are not linked already. Pairs that remain are compared shingle by shingle.
 
-A large block is dealt to chunks. Leaders of the chunks' groups are linked next; only
-documents that are still apart from the largest group then visit every chunk.
+A large block is dealt to chunks. Leaders of the chunks' groups are linked next. Documents
+that are still apart from the largest group then meet those that share a key with them.
 """
 
 from __future__ import annotations
@@ -299,7 +299,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     links = groups(places.withColumns({"visit": F.lit(0), "asks": F.lit(True)}))
     large = places.filter("chunks > 1")
     if not large.isEmpty():
-        links = _across_chunks(large, links, groups, chunk_docs)
+        links = _across_chunks(large, links, groups, texts, lambda rows: shared_keys(rows, shingle_words, similarity), chunk_docs)
     found = components(links)
     tied = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     heads = tied.filter("n_shingles > 0").groupBy("component").agg(F.min("_key").alias("component_id"))
@@ -308,7 +308,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("_key")).alias("component_id"))
 
 
-def _across_chunks(large: DataFrame, links: DataFrame, groups, chunk_docs: int) -> DataFrame:
+def _across_chunks(large: DataFrame, links: DataFrame, groups, texts: DataFrame, keys_of, chunk_docs: int) -> DataFrame:
     """Links of the blocks that fill several chunks, in addition to those inside the chunks."""
     def named(links: DataFrame) -> DataFrame:
         """The blocks' classes with the groups they are in so far."""
@@ -320,18 +320,34 @@ def _across_chunks(large: DataFrame, links: DataFrame, groups, chunk_docs: int)
     links = links.unionByName(groups(
         leaders.join(many, "block").withColumns({"chunk": F.pmod(F.xxhash64("label"), "_n").cast("int"), "visit": F.lit(-1),
                                                  "asks": F.lit(True)}).drop("_n", "team")))
-    teams = named(links).checkpoint()
-    # All but the largest group of a block visit every chunk, in parties of bounded size.
-    largest = (teams.groupBy("block", "team").count().groupBy("block")
+    keys = keys_of(texts.join(large.select("node"), "node", "left_semi"))
+    return links.unionByName(groups(meetings(named(links).select("node", "block", "team"), keys, chunk_docs)))
+
+
+def meetings(teams: DataFrame, keys: DataFrame, chunk_docs: int) -> DataFrame:
+    """Groups in which every two classes meet that share a key and are not in one team yet.
+
+    ``teams`` has ``node``, ``block`` and ``team``, ``keys`` has ``key`` and ``node``. All but the largest team
+    of a block are guests, dealt to parties of bounded size. A party's hosts are the classes that share a key
+    with one of its guests, so a block whose keys only chain its classes together costs in proportion to its size.
+    """
+    held = keys.join(teams, "node")
+    several = held.groupBy("key").agg(F.min("team").alias("_a"), F.max("team").alias("_b")).filter("_a != _b").select("key")
+    held = held.join(several, "key").select("key", "node", "block", "team").checkpoint()
+    members = held.select("node", "block", "team").distinct()
+    largest = (members.groupBy("block", "team").count().groupBy("block")
                .agg(F.max_by("team", F.struct("count", "team")).alias("_main")))
-    apart = teams.join(largest, "block").filter("team != _main").drop("_main")
-    parties = apart.groupBy("block").agg(F.ceil(F.count("*") / chunk_docs).cast("int").alias("parties"))
-    apart = apart.join(parties, "block").withColumn("visit", F.pmod(F.xxhash64("label", F.lit(1)), "parties").cast("int"))
-    hosts = teams.join(parties, "block").withColumns({"visit": F.explode(F.sequence(F.lit(0), F.col("parties") - 1)),
-                                                      "asks": F.lit(False)})
-    guests = apart.withColumns({"chunk": F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "asks": F.lit(True)})
-    rows = hosts.unionByName(guests).withColumn("label", F.col("team")).select("node", "block", "chunk", "visit", "label", "asks")
-    return links.unionByName(groups(rows))
+    apart = members.join(largest, "block").filter("team != _main")
+    parties = apart.groupBy("block").agg(F.ceil(F.count("*") / chunk_docs).cast("int").alias("_n"))
+    guests = apart.join(parties, "block").select("node", "block", "team", F.pmod(F.xxhash64("node", F.lit(1)), "_n").cast("int").alias("visit"))
+    asked = held.select("key", "node").join(guests.select("node", "visit"), "node").select("key", "visit").distinct()
+    hosts = held.join(asked, "key").select("node", "block", "team", "visit").distinct()
+    chunks = hosts.groupBy("block", "visit").agg(F.ceil(F.count("*") / chunk_docs).cast("int").alias("_n"))
+    hosts = hosts.join(chunks, ["block", "visit"]).withColumns({
+        "chunk": F.pmod(F.xxhash64("node"), "_n").cast("int"), "asks": F.lit(False)})
+    guests = guests.join(chunks, ["block", "visit"]).withColumns({
+        "chunk": F.explode(F.sequence(F.lit(0), F.col("_n") - 1)), "asks": F.lit(True)})
+    return hosts.unionByName(guests).select("node", "block", "chunk", "visit", F.col("team").alias("label"), "asks")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -119,6 +119,21 @@ def test_near_duplicates_equal_all_pairs(spark, size, similarity, chunk):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute_components(texts, size, *similarity)
 
 
+def test_chained_classes_only_meet_those_they_share_a_key_with(spark):
+    cost = {}
+    for count in (200, 800):
+        # One block: each class shares a key with the next one, and no two are similar.
+        teams = spark.range(count).select(F.col("id").alias("node"), F.lit(0).cast("bigint").alias("block"), F.col("id").alias("team"))
+        keys = teams.select(F.explode(F.array("node", F.col("node") + 1)).alias("key"), "node")
+        groups = defaultdict(lambda: (set(), set()))
+        for r in near_duplicates.meetings(teams, keys, chunk_docs=10).collect():
+            groups[r.block, r.chunk, r.visit][r.asks].add(r.node)
+        met = {frozenset((a, b)) for hosts, guests in groups.values() for a in guests for b in hosts}
+        assert all({i, i + 1} in met for i in range(count - 1))
+        cost[count] = sum(len(hosts) * len(guests) for hosts, guests in groups.values())
+    assert cost[800] < 5 * cost[200]
+
+
 def test_documents_without_a_key_link_others(spark):
     words = [f"w{i}" for i in range(100)]
     texts = [" ".join(t) for t in ([*words[:96], *"abcd"], words, [*"abcd", *words[4:]])]
