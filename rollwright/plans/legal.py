@@ -8,7 +8,7 @@ thousands of characters stay in one vectorised expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwright.config import DEFAULT, RunConfig
@@ -78,12 +78,12 @@ def run_legal_lots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subdivision_prefixes(py: DataFrame) -> DataFrame:
-    """Distinct (year, name, prefix) of rows whose account reference carries a subdivision prefix."""
+    """Year, name and prefix of rows whose account reference carries a subdivision prefix."""
     ref = F.trim(F.col("AcctXRef"))
     ok = ref.rlike(PREFIX_PATTERN) & ~ref.contains("-") & ~F.substring(ref, 1, 1).isin(*EXCLUDED_PREFIX_STARTS)
     rows = py.filter(ok).select("year", subdivision_name(F.col("LegalDescription")).alias("name"),
                                 F.substring(ref, 1, 5).alias("prefix"))
-    return rows.filter(F.col("name").isNotNull()).distinct()
+    return rows.filter(F.col("name").isNotNull())
 
 
 SUBDIVISION_SCHEMA = [("year", "int"), ("name", "string"), ("prefix", "string"), ("prefixes", "string")]
@@ -91,10 +91,9 @@ SUBDIVISION_SCHEMA = [("year", "int"), ("name", "string"), ("prefix", "string"),
 
 def subdivisions(py: DataFrame) -> DataFrame:
     """A row per subdivision name, prefix and year, with all of the name's prefixes listed."""
-    held = F.collect_set("prefix").over(Window.partitionBy("name"))
-    rows = subdivision_prefixes(py).withColumn("_held", held)
-    listed = F.when(F.size("_held") > 0, F.array_join(F.array_sort("_held"), ","))
-    return typed(rows.withColumn("prefixes", listed), SUBDIVISION_SCHEMA)
+    names = subdivision_prefixes(py).groupBy("name").agg(F.collect_set(F.struct("year", "prefix")).alias("_held"))
+    held = F.array_sort(F.array_distinct(F.col("_held.prefix")))
+    return typed(names.select("name", F.array_join(held, ",").alias("prefixes"), F.inline("_held")), SUBDIVISION_SCHEMA)
 
 
 def run_subdivisions(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +105,7 @@ AMBIGUOUS_SCHEMA = [("year", "int"), ("prefix", "string"), ("name_count", "bigin
 
 def audit_ambiguous_subdivisions(py: DataFrame) -> DataFrame:
     """Prefixes with more than one subdivision name in a year."""
-    rows = subdivision_prefixes(py)
+    rows = subdivision_prefixes(py).distinct()
     out = rows.groupBy("year", "prefix").agg(F.count(F.lit(1)).alias("name_count"),
                                              ordered_list(F.col("name"), "; ").alias("names"))
     return typed(out.filter(F.col("name_count") > 1), AMBIGUOUS_SCHEMA)

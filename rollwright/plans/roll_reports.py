@@ -77,11 +77,12 @@ def sale_ratios(sale: DataFrame, aa: DataFrame, py: DataFrame) -> DataFrame:
     party = lambda c: F.coalesce(upper_trim(c), F.lit(""))
     deals = sale.select("PropertyKey", packed_date("SaleDate").alias("sale_date"), party("DWSELLER1").alias("_seller"),
                         party("DWBUYER1").alias("_buyer"), "DWPRICE").filter(F.col("sale_date").isNotNull())
-    deals = deals.groupBy("PropertyKey", "sale_date", "_seller", "_buyer").agg(F.max("DWPRICE").alias("price"))
-    day = Window.partitionBy("sale_date", "_seller", "_buyer")
-    single = deals.withColumn("_single", F.min("PropertyKey").over(day) == F.max("PropertyKey").over(day))
-    sales = (single.filter(F.col("_single") & (F.col("price") > 0)).groupBy("PropertyKey", "sale_date")
-             .agg(F.max("price").cast("double").alias("price")).withColumn("year", F.year("sale_date")))
+    # Parties that traded one property that day: its lowest and highest key are the same.
+    single = deals.groupBy("sale_date", "_seller", "_buyer").agg(
+        F.min("PropertyKey").alias("PropertyKey"), F.max("PropertyKey").alias("_last"), F.max("DWPRICE").alias("price")
+    ).filter((F.col("PropertyKey") == F.col("_last")) & (F.col("price") > 0))
+    sales = (single.groupBy("PropertyKey", "sale_date").agg(F.max("price").cast("double").alias("price"))
+             .withColumn("year", F.year("sale_date")))
     values = cad_rows(aa, ["TotalMarketVal"]).filter(F.col("TotalMarketVal") > 0).select(
         "year", "PropertyKey", F.col("TotalMarketVal").cast("double").alias("value"))
     classes = py.groupBy("year", "PropertyKey").agg(F.substring(F.max(F.upper(blank_null("StateCd"))), 1, 1).alias("property_class"))

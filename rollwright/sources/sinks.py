@@ -9,6 +9,7 @@ the years it carries.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,21 +88,24 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def table_files(spark: SparkSession, path: str) -> set[str]:
+    """The data files of the table at ``path``; none if there is no table."""
+    return set(spark.read.parquet(path).inputFiles()) if path_exists(spark, path) else set()
+
+
 def replace_partitions(spark: SparkSession, rows: DataFrame, dest: str, column: str, chosen: Sequence | None,
                        sort_within: Sequence[str] = ()) -> None:
     """Replace the chosen partitions (None: all) of the table at ``dest`` by ``rows``; others stay as they are.
 
     A chosen partition for which there are no rows any more ends up empty: a dynamic
-    overwrite leaves it alone, so it is overwritten by an empty file.
+    overwrite leaves it alone, so it is overwritten by an empty file. Its files tell, as they are
+    still there after the write; ``rows`` is computed once.
     """
-    stale = []
-    if path_exists(spark, dest):
-        values = lambda df: {r[0] for r in df.select(column).distinct().collect()}
-        held = values(spark.read.parquet(dest))
-        stale = sorted((held if chosen is None else held & set(chosen)) - values(rows))
+    before = table_files(spark, dest)
     write_table(rows, dest, partition_by=[column], mode="overwrite", sort_within=sort_within)
-    for value in stale:
-        rows.limit(0).drop(column).write.mode("overwrite").parquet(f"{dest.rstrip('/')}/{column}={value}")
+    folders = {unquote(file.rsplit("/", 2)[1]) for file in before & table_files(spark, dest)}
+    for folder in sorted(folders if chosen is None else folders & {f"{column}={value}" for value in chosen}):
+        rows.limit(0).drop(column).write.mode("overwrite").parquet(f"{dest.rstrip('/')}/{folder}")
 
 
 def reload_years(spark: SparkSession, new: DataFrame, dest: str, years: Sequence[int] | None,
