@@ -1,6 +1,7 @@
 """Column expressions for cleansing legacy values (dates, numbers, flags, text, hashes, JSON)."""
 
 from rollwright.functions.core import (
+    any_case,
     blank_null,
     build_json,
     clean_date,
@@ -24,6 +25,7 @@ from rollwright.functions.core import (
 )
 
 __all__ = [
+    "any_case",
     "blank_null",
     "build_json",
     "clean_date",

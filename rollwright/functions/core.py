@@ -33,6 +33,11 @@ def upper_trim(c: str | Column) -> Column:
     return F.upper(F.trim(col(c)))
 
 
+def any_case(c: str | Column) -> Column:
+    """Trimmed text that keeps its spelling but compares, groups and joins whatever its case; accents count."""
+    return F.collate(F.trim(col(c)), "UTF8_LCASE")
+
+
 def normalise_text(c: str | Column) -> Column:
     """Trimmed, upper-cased text with inner white space collapsed; blank is null."""
     t = F.trim(F.regexp_replace(F.upper(col(c)), r"\s+", " "))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollwright.config import DEFAULT
-from rollwright.functions import blank_null, is_yes, packed_date, upper_trim
+from rollwright.functions import any_case, blank_null, is_yes, packed_date, upper_trim
 from rollwright.plans.base import accounts_of, cad_rows, typed
 from rollwright.sources.legacy import of_kind, read_legacy, scan_years
 
@@ -47,15 +47,16 @@ def account_events(records: DataFrame, codes: DataFrame) -> DataFrame:
 
     The event is dated by the date that staff gave it, else by the time it was
     entered. An unknown code, or one without a description, leaves the description empty.
+    Codes match whatever their case and outer blanks; accents make another code.
     """
     text = F.regexp_replace(F.trim("CCD_Description"), '^"+|"+$', "")
     names = of_kind(codes, "common_code").filter(upper_trim("CCD_Type") == EVENT_CODES).groupBy(
-        upper_trim("CCD_Code").alias("event_code")).agg(F.max(blank_null(F.substring(text, 1, DESCRIPTION_CHARS))).alias("description"))
+        any_case("CCD_Code").alias("_code")).agg(F.max(blank_null(F.substring(text, 1, DESCRIPTION_CHARS))).alias("description"))
     events = of_kind(records, "account_event").dropDuplicates(["cID"]).select(
         F.col("cID").alias("event_id"), "year", F.col("PropertyKey").alias("property_key"), upper_trim("AccountEventCode").alias("event_code"),
         F.coalesce(packed_date("AccountEventOverrideDesc"), packed_date(F.substring(F.trim("BeginningTs"), 1, 8))).alias("event_date"),
         blank_null("UserCd").alias("created_by"))
-    return typed(events.join(names, "event_code", "left"), LEGACY_EVENT_SCHEMA)
+    return typed(events.join(names, any_case("event_code") == F.col("_code"), "left"), LEGACY_EVENT_SCHEMA)
 
 
 def run_account_events(spark: SparkSession, root: str) -> DataFrame:

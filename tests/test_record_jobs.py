@@ -130,6 +130,15 @@ def test_account_events_take_the_given_date_first(spark):
                                                      (2, 2024, 1, "Y", None, dt.date(2024, 5, 6), None)]
 
 
+def test_account_event_codes_match_in_any_case_but_not_without_accents(spark):
+    codes = table(spark, "code_record", [{"RecordKind": "common_code", "TaxYear": "0", "CCD_Type": "AEVCOD", "CCD_Code": c, "CCD_Description": d}
+                                         for c, d in (("née ", "accent"), ("Mail", "letter"))])
+    records = table(spark, "property_record", [{"RecordKind": "account_event", "TaxYear": "2024", "PropertyKey": 1, "cID": c, "AccountEventCode": code}
+                                               for c, code in ((1, "NÉE"), (2, "nee"), (3, " mAIL"))])
+    got = {r.event_id: (r.event_code, r.description) for r in account_events(records, codes).collect()}
+    assert got == {1: ("NÉE", "accent"), 2: ("NEE", None), 3: ("MAIL", "letter")}
+
+
 def test_business_segments_and_land_models(spark):
     segment = {"RecordKind": "personal_segment", "TaxYear": "2024", "PropertyKey": 1, "DWPERSEQ": 1, "RenderedValue": 0}
     rows = table(spark, "property_record", [segment | {"cID": 1, "MarketValue": 5, "PersonalPropertyDescription": "other"},
