@@ -91,9 +91,12 @@ SUBDIVISION_SCHEMA = [("year", "int"), ("name", "string"), ("prefix", "string"),
 
 def subdivisions(py: DataFrame) -> DataFrame:
     """A row per subdivision name, prefix and year, with all of the name's prefixes listed."""
-    names = subdivision_prefixes(py).groupBy("name").agg(F.collect_set(F.struct("year", "prefix")).alias("_held"))
-    held = F.array_sort(F.array_distinct(F.col("_held.prefix")))
-    return typed(names.select("name", F.array_join(held, ",").alias("prefixes"), F.inline("_held")), SUBDIVISION_SCHEMA)
+    rows = subdivision_prefixes(py).distinct()
+    # Names are joined to their list row by row: expanding them from it would hold all copies of a long list at once.
+    # A merge join keeps the rows of a name together, so that Parquet stores a list once and not in every row.
+    lists = (rows.select("name", "prefix").distinct().groupBy("name")
+             .agg(F.array_join(F.array_sort(F.collect_list("prefix")), ",").alias("prefixes")))
+    return typed(rows.join(lists.hint("merge"), "name"), SUBDIVISION_SCHEMA)
 
 
 def run_subdivisions(spark: SparkSession, root: str) -> DataFrame:

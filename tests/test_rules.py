@@ -342,6 +342,15 @@ def test_subdivision_rules(spark):
         (2023, "12345", 2, "OAK HILLS; PINE BLK 2")}
 
 
+def test_long_prefix_lists_do_not_pile_up(spark):
+    from rollwright.plans.legal import subdivisions
+
+    # One name with 15,000 prefixes: its rows hold 1.35 GB of lists together, more than the session's memory.
+    py = spark.range(15000).selectExpr("2023 as year", "cast(10000 + id as string) as AcctXRef", "'OAK HILLS LOT 1' as LegalDescription")
+    found = subdivisions(py).selectExpr("count(*)", "min(length(prefixes))", "max(length(prefixes))", "count(distinct prefix)").first()
+    assert tuple(found) == (15000, 89999, 89999, 15000)
+
+
 def test_property_account_rules(spark):
     from rollwright.plans.properties import property_accounts
 
