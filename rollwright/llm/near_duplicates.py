@@ -5,8 +5,10 @@
    similar set may differ by has no near duplicate; most of a corpus ends here.
 3. Agreement keys deal the other classes to blocks. Similar sets differ in at most D
    shingles; with the shingles dealt to more than D parts by hash, two such sets
-   agree on a whole part. So every linked pair shares a key. Classes that share keys,
-   directly or through others, are a block.
+   agree on a whole part. They agree on some more if there are spare parts, so each set
+   can go without its most common keys, and a passage that many documents quote does not
+   tie them together. Every linked pair still shares a key. Classes that share keys, directly
+   or through others, are a block.
 4. In a block, signature trees find the links. A node holds the OR of its
    documents' shingle bitmaps and their range of sizes, and two nodes are
    compared only if their largest possible overlap suffices, their sizes fit and they
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rollwright.llm.texts import NOT_SPACE, Words, map_texts, mix, plain_texts, run_hashes, text_slices
 from rollwright.operators.components import components
-from rollwright.session import ensure_checkpoint_dir
+from rollwright.session import ensure_checkpoint_dir, work_path
 
 CHUNK_DOCS = 1000
 LEAF_DOCS = 16
@@ -68,14 +70,17 @@ def level_starts(similarity: tuple[int, int], largest: int) -> np.ndarray:
     return np.array(starts, np.int64)
 
 
-def agreement_keys(flat: np.ndarray, begins: np.ndarray, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each set, with the set's index. Two sets as similar as ``similarity``, but not equal, share one."""
+def agreement_keys(flat: np.ndarray, begins: np.ndarray, similarity: tuple[int, int]) -> tuple[np.ndarray, ...]:
+    """Keys of each set, with the set's index, the step (0: its own level, 1: the next one) and the spare keys of that step.
+
+    Two sets as similar as ``similarity``, but not equal, share more keys of one level than are spare there.
+    """
     part, whole = similarity
     sizes = np.diff(begins)
     starts = level_starts(similarity, int(sizes.max(initial=1)) * whole // part + 1)
     starts = np.append(starts, max(int(starts[-1] * LEVEL_WIDTH), starts[-1] * whole // part) + 1)
     own = np.searchsorted(starts, sizes, side="right") - 1
-    keys, owners = [], []
+    found = []
     for step in (0, 1):
         level = own + step
         # The next level matters only to a set that one of its members can be similar to.
@@ -92,18 +97,11 @@ def agreement_keys(flat: np.ndarray, begins: np.ndarray, similarity: tuple[int,
         slot = first[of] + ((chosen >> np.uint64(32)) % parts[of].astype(np.uint64)).astype(np.int64)
         sums = np.zeros(first[-1], np.uint64)
         np.add.at(sums, slot, mix(chosen + np.uint64(0x2545F4914F6CDD1D)))
-        filled = np.bincount(slot, minlength=first[-1])
         owner = np.repeat(np.arange(len(sizes)), parts)
         index = np.arange(first[-1]) - first[owner]
-        # The sets agree on more parts than there are spare ones, so a set's smallest parts, as many as are spare, need no key.
-        ranked = filled[np.lexsort((filled, owner))]
-        least = np.zeros(len(sizes), np.int64)
-        least[member] = ranked[(first[:-1] + spare)[member]]
-        use = filled >= least[owner]
         place = (level[owner] * (1 << 32) + index).astype(np.uint64)
-        keys.append(mix(sums + mix(place + np.uint64(1)))[use])
-        owners.append(owner[use])
-    return np.concatenate(keys).astype(np.int64), np.concatenate(owners)
+        found.append((mix(sums + mix(place + np.uint64(1))).astype(np.int64), owner, np.full(len(owner), step), spare[owner]))
+    return tuple(np.concatenate(columns) for columns in zip(*found, strict=True))
 
 
 def lone_shingles(docs: DataFrame, text: str, size: int, similarity: tuple[int, int]) -> DataFrame:
@@ -134,16 +132,23 @@ def lone_shingles(docs: DataFrame, text: str, size: int, similarity: tuple[int,
 
 
 def shared_keys(texts: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame:
-    """``key`` and ``node`` for every agreement key of every class."""
+    """``key`` and ``node`` for the agreement keys of every class, without its most common ones, as many as are spare.
+
+    Of the keys that two similar sets share, the rarest is in neither set's spare ones: there are too many more common ones.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = plain_texts(batch.column(1))
             nodes = batch.column(0).to_numpy()
             for start, stop in text_slices(texts):
-                keys, owner = agreement_keys(*shingle_sets(texts.slice(start, stop - start), size), similarity)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes[start:stop][owner])], names=["key", "node"])
+                keys, owner, step, spare = agreement_keys(*shingle_sets(texts.slice(start, stop - start), size), similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes[start:stop][owner]), pa.array(step, pa.int32()),
+                                                  pa.array(spare, pa.int32())], names=["key", "node", "step", "spare"])
 
-    return texts.select("node", "text").mapInArrow(run, "key bigint, node bigint")
+    keys = texts.select("node", "text").mapInArrow(run, "key bigint, node bigint, step int, spare int")
+    shared = keys.groupBy("key").agg(F.count("*").alias("holders")).filter("holders > 1")
+    commonest = Window.partitionBy("node", "step").orderBy(F.desc("holders"), "key")
+    return keys.join(shared, "key").withColumn("_rank", F.row_number().over(commonest)).filter("_rank > spare").select("key", "node")
 
 
 class Signatures:
@@ -275,9 +280,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     classes = map_texts(source, "_text", "n_shingles bigint, node bigint", setup, ["_key"]).checkpoint()
     part, whole = similarity
-    suspects = (classes.filter("n_shingles > 0").groupBy("node").agg(F.min("_key").alias("_key"), F.first("n_shingles").alias("n"))
+    # Written first: Spark then knows their size, and sends them to the texts instead of moving all texts if they are few.
+    chosen = work_path(spark, "suspects", fresh=True)
+    (classes.filter("n_shingles > 0").groupBy("node").agg(F.min("_key").alias("_key"), F.first("n_shingles").alias("n"))
                 .join(lone_shingles(source, "_text", shingle_words, similarity), "node", "left")
-                .filter(whole * (F.col("n") - F.coalesce("alone", F.lit(0))) >= part * F.col("n")).select("_key", "node").checkpoint())
+                .filter(whole * (F.col("n") - F.coalesce("alone", F.lit(0))) >= part * F.col("n")).select("_key", "node").write.parquet(chosen))
+    suspects = spark.read.parquet(chosen)
     # One text a class stands for all its copies; other texts under the same key are not it.
     keyed = map_texts(source.join(suspects, "_key"), "_text", "n_shingles bigint, _own bigint", setup, ["node", "_text"]).filter("node = _own")
     # Classes without any key are found by their digest.
@@ -331,16 +339,16 @@ def meetings(teams: DataFrame, keys: DataFrame, chunk_docs: int) -> DataFrame:
     of a block are guests, dealt to parties of bounded size. A party's hosts are the classes that share a key
     with one of its guests, so a block whose keys only chain its classes together costs in proportion to its size.
     """
-    held = keys.join(teams, "node")
+    held = keys.join(teams, "node").checkpoint()
     several = held.groupBy("key").agg(F.min("team").alias("_a"), F.max("team").alias("_b")).filter("_a != _b").select("key")
-    held = held.join(several, "key").select("key", "node", "block", "team").checkpoint()
-    members = held.select("node", "block", "team").distinct()
-    largest = (members.groupBy("block", "team").count().groupBy("block")
-               .agg(F.max_by("team", F.struct("count", "team")).alias("_main")))
-    apart = members.join(largest, "block").filter("team != _main")
-    parties = apart.groupBy("block").agg(F.ceil(F.count("*") / chunk_docs).cast("int").alias("_n"))
-    guests = apart.join(parties, "block").select("node", "block", "team", F.pmod(F.xxhash64("node", F.lit(1)), "_n").cast("int").alias("visit"))
-    asked = held.select("key", "node").join(guests.select("node", "visit"), "node").select("key", "visit").distinct()
+    held = held.join(several, "key")
+    members = held.select("node", "block", "team").distinct().checkpoint()
+    sizes = members.groupBy("block", "team").count()
+    parties = sizes.groupBy("block").agg(F.max_by("team", F.struct("count", "team")).alias("_main"),
+                                         F.ceil((F.sum("count") - F.max("count")) / chunk_docs).cast("int").alias("_n"))
+    visit = F.pmod(F.xxhash64("node", F.lit(1)), "_n").cast("int").alias("visit")
+    guests = members.join(parties, "block").filter("team != _main").select("node", "block", "team", visit)
+    asked = held.join(parties, "block").filter("team != _main").select("key", visit).distinct()
     hosts = held.join(asked, "key").select("node", "block", "team", "visit").distinct()
     chunks = hosts.groupBy("block", "visit").agg(F.ceil(F.count("*") / chunk_docs).cast("int").alias("_n"))
     hosts = hosts.join(chunks, ["block", "visit"]).withColumns({

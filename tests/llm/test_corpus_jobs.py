@@ -119,6 +119,20 @@ def test_near_duplicates_equal_all_pairs(spark, size, similarity, chunk):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute_components(texts, size, *similarity)
 
 
+def test_a_common_passage_does_not_tie_documents_together(spark):
+    random.seed(11)
+    word = lambda: f"w{random.randrange(100_000)}"
+    passage = [word() for _ in range(50)]
+    texts = [" ".join([*passage, *(word() for _ in range(150))]) for _ in range(60)]
+    texts += [t.replace(t.split()[150], "edited") for t in texts[:5]]
+    classes = spark.createDataFrame(list(enumerate(texts)), "node bigint, text string")
+    holders = defaultdict(set)
+    for r in near_duplicates.shared_keys(classes, 5, (4, 5)).collect():
+        holders[r.key].add(r.node)
+    # Only a document and its edited copy share keys.
+    assert {frozenset(h) for h in holders.values() if len(h) > 1} == {frozenset((i, 60 + i)) for i in range(5)}
+
+
 def test_chained_classes_only_meet_those_they_share_a_key_with(spark):
     cost = {}
     for count in (200, 800):
