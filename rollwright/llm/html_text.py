@@ -4,8 +4,9 @@ A wrapper is a union-free regular expression over a page's blocks: tags, text
 slots, optional groups ``( )?`` and repeated groups ``( )+``. It starts as one page's
 token stream with neighbouring repeats folded, and is aligned with the next
 streams of its host one by one; what does not match becomes optional or repeated.
-Equal streams are merged before the shuffle, so a host with very many pages sends
-few, and a host's streams are aligned in parties of bounded size, whose wrappers are aligned in the next round.
+Streams with equal tags are merged before the shuffle, so a host with very many pages
+sends few; their slots keep a text only if all of these pages have it. A host's streams are aligned
+in parties of bounded size, whose wrappers are aligned in the next round.
 
 The wrapper says which element holds a host's main text: one that marks an article by its tag or name. Every text
 inside it is kept, also where it is the same on all pages. Without such an element, the slots decide: the main
@@ -15,6 +16,7 @@ Slots outside it hold the template of the host, and pages are read without the t
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -26,10 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwright.llm.texts import map_texts
+from rollwright.llm.texts import map_texts, plain_texts, text_slices
 from rollwright.session import work_path
 
 PARTY_STREAMS = 64
+# Tokens that a task holds while it merges streams with equal tags.
+HELD_TOKENS = 2_000_000
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>
     |<(script|style|noscript|template|textarea|svg|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)
@@ -356,8 +360,28 @@ def main_text(page: Page, element: str, outside: frozenset[str] = frozenset()) -
 
 def wrappers(pages: DataFrame, host: str, html: str, party_streams: int = PARTY_STREAMS) -> DataFrame:
     """The wrapper of each host, as a string of tokens, the main element it shows, and the template's texts if it shows none."""
-    def setup():
-        return lambda texts: [pa.array([written(stream(Page(t))) for t in texts.to_pylist()])]
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, str], list[str]] = {}
+        size = 0
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([h for h, _ in held], pa.string()), pa.array([t for _, t in held], pa.string()),
+                                               pa.array(map(written, held.values()), pa.string())], names=["host", "tags", "wrapper"])
+
+        for batch in batches:
+            texts = plain_texts(batch.column(1))
+            for start, stop in text_slices(texts):
+                for own, text in zip(batch.column(0).slice(start, stop - start).to_pylist(), texts.slice(start, stop - start).to_pylist(), strict=True):
+                    tokens = stream(Page(text))
+                    key = own, hashlib.md5(" ".join(tokens).encode("utf-8", "replace")).hexdigest()
+                    size += 0 if key in held else len(tokens)
+                    held[key] = common(held[key], tokens) if key in held else tokens
+                if size > HELD_TOKENS:
+                    yield rows()
+                    held.clear()
+                    size = 0
+        if held:
+            yield rows()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, wrapper = None, []
@@ -382,11 +406,10 @@ def wrappers(pages: DataFrame, host: str, html: str, party_streams: int = PARTY_
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(elements, pa.string()), pa.array(fixed, pa.string())],
                                              names=["host", "wrapper", "element", "template"])
 
-    # Of the pages with equal tags, two with different texts tell which slots change.
-    streams = (map_texts(pages, html, "_stream string", setup, [host])
-               .groupBy(F.col(host).alias("host"), F.regexp_replace("_stream", "(^| )#[0-9a-f,]+", "$1#").alias("_tags"))
-               .agg(F.min("_stream").alias("a"), F.max("_stream").alias("b")))
-    rows = streams.select("host", F.explode(F.array_distinct(F.array("a", "b"))).alias("wrapper")).checkpoint()
+    # All pages with equal tags tell which slots change: one stream for each host and tags.
+    same_tags = (pages.select(host, html).mapInArrow(read, "host string, tags string, wrapper string")
+                 .repartition("host", "tags").sortWithinPartitions("host", "tags"))
+    rows = same_tags.mapInArrow(merge, "host string, wrapper string").checkpoint()
     while True:
         most = rows.groupBy("host").count().agg(F.max("count")).first()[0] or 0
         parties = -(-most // party_streams)

@@ -317,6 +317,15 @@ def test_template_texts_without_names_are_left_out(spark):
         assert r.text.split("\n") == [f"Title {n}", "Summary", *(f"Text {n} {i} of some length" for i in range(n % 3 + 1))]
 
 
+def test_every_page_tells_which_texts_change(spark):
+    # On each host, the second block is the same on all pages but one.
+    pages = [(f"http://h{h}.org/{p}", f"<body><div>Text {p}</div><section>{'Other' if p == h else 'Same'} words</section></body>")
+             for h in range(6) for p in range(6)]
+    got = html_text.extract_main_text(spark.createDataFrame(pages, "url string, html string"), keep=["url"])
+    assert {r.url: r.text for r in got.collect()} == {
+        f"http://h{h}.org/{p}": f"Text {p}\n{'Other' if p == h else 'Same'} words" for h in range(6) for p in range(6)}
+
+
 def test_wrappers_are_merged_in_rounds(spark):
     pages = ["<main>" + "".join(f"<h{1 + (n >> i & 1)}>{n}</h{1 + (n >> i & 1)}>" for i in range(5)) + "</main>" for n in range(32)]
     df = spark.createDataFrame([("h", p) for p in pages], "host string, html string")
