@@ -33,6 +33,8 @@ from rollwright.session import ensure_checkpoint_dir, work_path
 
 CHUNK_DOCS = 1000
 LEAF_DOCS = 16
+# Of the bitmap that tells which texts are needed: 16 MB at most.
+KEY_BITS = 1 << 27
 # Sizes of one level differ by this factor at most.
 LEVEL_WIDTH = 1.4
 
@@ -131,6 +133,20 @@ def lone_shingles(docs: DataFrame, text: str, size: int, similarity: tuple[int,
     return holders.filter("node = _last").groupBy("node").agg(F.count("*").alias("alone"))
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi", most_bits: int = KEY_BITS) -> DataFrame:
+    """All rows whose key is among the ``wanted`` ones, null included, and a few others; with "left_anti" the rest.
+
+    Every task gets a bitmap of hashed keys, so that only the rows found move later. It has 16 bits a key up to
+    ``most_bits``; with many more keys than that, more of the other rows pass.
+    """
+    bits = min(most_bits, 16 * wanted.count() + 1)
+    slot = F.pmod(F.xxhash64(key), F.lit(bits))
+    maps = wanted.groupBy(F.bitmap_bucket_number(slot).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_map"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_map", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(slot) == F.col("_part")) & (F.getbit(byte, (place % 8).cast("int")) == 1), how)
+
+
 def shared_keys(texts: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame:
     """``key`` and ``node`` for the agreement keys of every class, without its most common ones, as many as are spare.
 
@@ -280,19 +296,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     classes = map_texts(source, "_text", "n_shingles bigint, node bigint", setup, ["_key"]).checkpoint()
     part, whole = similarity
-    # Written first: Spark then knows their size, and sends them to the texts instead of moving all texts if they are few.
+    # Written first: they are counted, and then read twice.
     chosen = work_path(spark, "suspects", fresh=True)
     (classes.filter("n_shingles > 0").groupBy("node").agg(F.min("_key").alias("_key"), F.first("n_shingles").alias("n"))
                 .join(lone_shingles(source, "_text", shingle_words, similarity), "node", "left")
                 .filter(whole * (F.col("n") - F.coalesce("alone", F.lit(0))) >= part * F.col("n")).select("_key", "node").write.parquet(chosen))
     suspects = spark.read.parquet(chosen)
-    # One text a class stands for all its copies; other texts under the same key are not it.
-    keyed = map_texts(source.join(suspects, "_key"), "_text", "n_shingles bigint, _own bigint", setup, ["node", "_text"]).filter("node = _own")
-    # Classes without any key are found by their digest.
-    unkeyed = (map_texts(source.filter("_key is null"), "_text", "n_shingles bigint, node bigint", setup, ["_text"])
-               .join(suspects.filter("_key is null").select("node"), "node"))
-    texts = (keyed.select("node", "_text").unionByName(unkeyed.select("node", "_text"))
-             .groupBy("node").agg(F.first("_text").alias("text")).checkpoint())
+    # One text a class stands for all its copies; other texts under the same key have another digest.
+    texts = (map_texts(with_keys(source, suspects, "_key"), "_text", "n_shingles bigint, node bigint", setup, ["_text"])
+             .groupBy("node").agg(F.first("_text").alias("text")).join(suspects, "node", "left_semi").checkpoint())
     least = F.min("node").over(Window.partitionBy("key"))
     ties = shared_keys(texts, shingle_words, similarity).withColumn("b", least).filter("node > b")
     blocks = components(ties.select(F.col("node").alias("a"), "b"))
@@ -302,7 +314,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                       F.pmod(F.xxhash64("node"), "chunks").cast("int").alias("chunk")).checkpoint())
 
     def groups(rows: DataFrame) -> DataFrame:
-        return linked(texts.join(rows, "node"), shingle_words, similarity).checkpoint()
+        return linked(with_keys(texts, rows, "node").join(rows, "node"), shingle_words, similarity).checkpoint()
 
     links = groups(places.withColumns({"visit": F.lit(0), "asks": F.lit(True)}))
     large = places.filter("chunks > 1")
@@ -327,9 +339,9 @@ def _across_chunks(large: DataFrame, links: DataFrame, groups, texts: DataFrame,
     many = leaders.groupBy("block").agg(F.ceil(F.count("*") / chunk_docs).alias("_n"))
     links = links.unionByName(groups(
         leaders.join(many, "block").withColumns({"chunk": F.pmod(F.xxhash64("label"), "_n").cast("int"), "visit": F.lit(-1),
-                                                 "asks": F.lit(True)}).drop("_n", "team")))
-    keys = keys_of(texts.join(large.select("node"), "node", "left_semi"))
-    return links.unionByName(groups(meetings(named(links).select("node", "block", "team"), keys, chunk_docs)))
+                                                 "asks": F.lit(True)}).drop("_n", "team").checkpoint()))
+    keys = keys_of(with_keys(texts, large, "node").join(large.select("node"), "node", "left_semi"))
+    return links.unionByName(groups(meetings(named(links).select("node", "block", "team"), keys, chunk_docs).checkpoint()))
 
 
 def meetings(teams: DataFrame, keys: DataFrame, chunk_docs: int) -> DataFrame:

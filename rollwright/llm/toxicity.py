@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwright.llm.texts import ALPHANUMERIC, Words, list_array, map_texts, run_hashes
+from rollwright.llm.texts import ALPHANUMERIC, Words, list_array, map_texts, release_memory, run_hashes
 
 PLACES_BITS = 20
 ROWS_PER_LABEL = 5000
@@ -111,6 +111,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
         data = [(places, label) for b in batches
                 for places, label in zip(b.column(0).to_numpy(zero_copy_only=False), b.column(1).to_pylist(), strict=True)]
         weights = learn(data, how)
+        data.clear()
+        release_memory()
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([list_array(pa.array(kept, pa.int32()), [0, len(kept)]),
                                           list_array(pa.array(weights[kept]), [0, len(kept)])], names=["places", "weights"])

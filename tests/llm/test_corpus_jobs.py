@@ -5,11 +5,13 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rollwright.llm import byte_bpe, chat, decontaminate, html_text, near_duplicates, neighbours
 from rollwright.llm import personal_data, token_counts, toxicity, url_filter
+from rollwright.llm.texts import map_texts
 from rollwright.operators.components import components
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -148,6 +150,32 @@ def test_chained_classes_only_meet_those_they_share_a_key_with(spark):
     assert cost[800] < 5 * cost[200]
 
 
+def test_only_needed_texts_are_picked(spark):
+    # One key in fifty is wanted; a hundredth of the rows has no key.
+    name = F.struct(F.when(F.col("id") % 100 != 0, F.col("id")).alias("id"))
+    for key in (name["id"], name):
+        docs = spark.range(20_000).select(key.alias("key"), "id")
+        wanted = docs.filter("id % 100 = 7 or id = 300 or id % 100 = 57").select("key")
+        found = {r.id for r in near_duplicates.with_keys(docs, wanted, "key").collect()}
+        assert found >= {i for i in range(20_000) if i % 50 == 7 or i % 100 == 0} and len(found) < 3000
+        # A bitmap that is too small for its keys lets more rows pass and loses none.
+        crowded = {r.id for r in near_duplicates.with_keys(docs, wanted, "key", most_bits=500).collect()}
+        assert crowded >= {i for i in range(20_000) if i % 50 == 7 or i % 100 == 0}
+        assert near_duplicates.with_keys(docs, wanted.limit(0), "key").count() == 0
+        assert {r.id for r in near_duplicates.with_keys(docs, wanted, "key", "left_anti").collect()} == set(range(20_000)) - found
+
+
+def test_long_texts_come_in_small_batches(spark):
+    docs = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+
+    def held(texts):
+        # A slice shares the buffers of the whole batch.
+        return [pa.array([texts.buffers()[2].size] * len(texts))]
+
+    sizes = [r.held for r in map_texts(docs, "text", "held bigint", lambda: held, []).collect()]
+    assert len(sizes) == 3000 and max(sizes) < 6 << 20
+
+
 def test_documents_without_a_key_link_others(spark):
     words = [f"w{i}" for i in range(100)]
     texts = [" ".join(t) for t in ([*words[:96], *"abcd"], words, [*"abcd", *words[4:]])]

@@ -41,6 +41,13 @@ def folder(spark, tmp_path_factory):
 ODD = [(None, "a text without an id"), (None, None), (900, None), (901, ""), (902, text(902, 150_000))]
 
 
+def test_texts_are_carried_once(spark):
+    docs = documents(spark, ODD)
+    packed = corpus_pipeline.packed(docs)
+    assert str(packed.schema).count("'text'") == 1
+    assert corpus_pipeline.unpacked(packed, docs).columns == docs.columns and kept(corpus_pipeline.unpacked(packed, docs)) == sorted(ODD, key=str)
+
+
 def test_toxic_documents_go(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     odd = documents(spark, [*ODD, (903, text(1) + " vile scum hate you" * 5), (904, text(904)), (904, text(904))])
