@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollwright.llm.texts import map_texts
+from rollwright.llm.texts import map_texts, release_memory
 from rollwright.llm.token_counts import batches_by_bytes
 
 # How texts for this kind of vocabulary are split before merging.
@@ -156,6 +156,8 @@ def decode(encoded: DataFrame, ranks: str, ids: str = "ids", decoded: str = "dec
                 joined = pa.Array.from_buffers(pa.large_binary(), len(lists),
                                                [None, pa.py_buffer(ends.astype(np.int64)), found.buffers()[2]])
                 yield pa.RecordBatch.from_arrays([*batch.columns, joined.cast(pa.binary())], names=schema.names)
+        pieces = whole = batch = lists = found = joined = None
+        release_memory()
 
     return source.mapInArrow(run, schema).toDF(*others, decoded)
 

@@ -23,6 +23,8 @@ from rollwright.llm.texts import ALPHANUMERIC, Words, list_array, map_texts, rel
 PLACES_BITS = 20
 ROWS_PER_LABEL = 5000
 TOXIC_FROM = 0.7
+# Features take many times the room of their texts.
+SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def with_features(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
 
         return places
 
-    return map_texts(docs, text, "places array<int>", setup, keep)
+    return map_texts(docs, text, "places array<int>", setup, keep, SLICE_BYTES)
 
 
 def learn(rows: list[tuple[np.ndarray, int]], how: Ftrl) -> np.ndarray:
@@ -146,7 +148,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text: str = "te
 
         return scores
 
-    return map_texts(docs, text, "score double", setup, keep)
+    return map_texts(docs, text, "score double", setup, keep, SLICE_BYTES)
 
 
 def held_out(key: str = "doc_id") -> Column:
